@@ -23,6 +23,15 @@ def genre_list_text(genres: Column | str) -> Column:
     return list_text(F.transform(genres, written))
 
 
+def without_brackets(text: Column | str) -> Column:
+    return F.btrim(text, F.lit("[]"))
+
+
+def genre_fields_in_text(text: Column | str, field: str) -> Column:
+    """The genres' ``id`` or ``name`` values, from text written by ``genre_list_text``."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"'{field}': (.*?)(?:, 'name': |\}})"), 1), NULL_TEXT)
+
+
 def flatten_list_text(text: Column | str, keep_keys: bool = False) -> Column:
     """The items of a list written as text, unquoted and separated by spaces. Null gives empty text.
 
@@ -32,7 +41,7 @@ def flatten_list_text(text: Column | str, keep_keys: bool = False) -> Column:
     def cleaned(item: Column) -> Column:
         return F.btrim(strip(item if keep_keys else F.substring_index(item, ":", -1)), F.lit("'\""))
 
-    return F.concat_ws(" ", F.transform(F.split(F.btrim(text, F.lit("[]")), ","), cleaned))
+    return F.concat_ws(" ", F.transform(F.split(without_brackets(text), ","), cleaned))
 
 
 def display_list(values: Column | str, missing: str | None = None) -> Column:

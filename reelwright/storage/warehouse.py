@@ -54,6 +54,10 @@ class Warehouse:
         """One row of counts per finished load of the dataset."""
         return self.table(f"audit/{dataset.name}", LOAD_AUDIT)
 
+    def model_location(self, show_type: str, name: str) -> str:
+        """Where a type's model of this name or job id is saved."""
+        return self.path(f"models/{schemas.CONTENT_TYPES[show_type]}/{name}")
+
     def set_aside(self, name: str, rows: DataFrame, token: str | None = None) -> int:
         """Keep unusable ``rows`` in a quarantine table, and log and return how many it now holds.
 
