@@ -28,26 +28,25 @@ class Table:
         With ``source`` the table starts as that Parquet table, which is read in place and never
         copied or changed.
         """
-        if self.versions.live() and not replace:
-            return
-        folder = self.versions.next_folder(FULL)
-        files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", self.schema.json())
-        if source:
-            files.write_text(self.spark, f"{folder}/{_SOURCE_FILE}", source)
-        self.versions.publish(folder)
+        if replace or not self.versions.live():
+            folder = self._start_over(source)
+            files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", self.schema.json())
+            self.versions.publish(folder)
 
     def read(self) -> DataFrame:
-        return self.read_marked().drop("is_new")
+        source = self._source()
+        return self._combine(self._read_source(source), self.read_written()) if source else self.read_written()
+
+    def read_written(self) -> DataFrame:
+        """The rows that were written to the table, without those of its source."""
+        return self._load(self._written_folders())
 
     def read_marked(self) -> DataFrame:
         """The rows, with ``is_new`` false for those of the table's source and true for written ones."""
-        folders = self.versions.live()
-        written = self._read_written(folders).withColumn("is_new", F.lit(True))
-        if not folders or not files.exists(self.spark, f"{folders[0]}/{_SOURCE_FILE}"):
+        source, written = self._source(), self.read_written().withColumn("is_new", F.lit(True))
+        if not source:
             return written
-        source = files.read_text(self.spark, f"{folders[0]}/{_SOURCE_FILE}")
-        inherited = PARQUET.reader(self.spark, self.schema).load(source).withColumn("is_new", F.lit(False))
-        return self._combine(inherited, written) if len(folders) > 1 else inherited
+        return self._combine(self._read_source(source).withColumn("is_new", F.lit(False)), written)
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add ``rows``. A repeated ``token`` adds nothing, which makes a replayed step harmless."""
@@ -56,18 +55,35 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
-        self._write(rows, self.versions.next_folder(FULL))
+        self._write(rows, self._start_over())
+
+    def _start_over(self, source: str | None = None) -> str:
+        folder = self.versions.next_folder(FULL)
+        if source:
+            files.write_text(self.spark, f"{folder}/{_SOURCE_FILE}", source)
+        return folder
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        self.file_format.writer(conform(rows, self.schema)).save(folder)
+        self.file_format.writer(conform(rows, self.schema)).mode("append").save(folder)
         self.versions.publish(folder)
 
+    def _source(self) -> str | None:
+        for folder in self.versions.live()[:1]:
+            if files.exists(self.spark, f"{folder}/{_SOURCE_FILE}"):
+                return files.read_text(self.spark, f"{folder}/{_SOURCE_FILE}")
+        return None
+
+    def _read_source(self, source: str) -> DataFrame:
+        return PARQUET.reader(self.spark, self.schema).load(source)
+
+    def _written_folders(self) -> list[str]:
+        folders = self.versions.live()
+        just_created = bool(folders) and files.exists(self.spark, f"{folders[0]}/{_SCHEMA_FILE}")
+        return folders[1:] if just_created else folders
+
     def _load(self, folders: list[str]) -> DataFrame:
         return self.file_format.load(self.spark, self.schema, folders)
 
-    def _read_written(self, folders: list[str]) -> DataFrame:
-        return self._load(folders)
-
     def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return older.unionByName(newer)
 
@@ -75,7 +91,8 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only the changed rows, and the newest row wins."""
 
-    MAX_DELTAS = 16
+    # With this many written folders, the next upsert first folds them into one.
+    MAX_FOLDERS = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
         super().__init__(spark, path, schema)
@@ -83,16 +100,15 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. Doing it twice changes nothing."""
-        if len(self.versions.live()) > self.MAX_DELTAS:
-            self.replace(self.read())
+        if len(self._written_folders()) >= self.MAX_FOLDERS:
+            self._write(self.read_written(), self._start_over(self._source()))
         self.append(rows)
 
-    def _read_written(self, folders: list[str]) -> DataFrame:
-        if folders and files.exists(self.spark, f"{folders[0]}/{_SCHEMA_FILE}"):
-            folders = folders[1:]
+    def read_written(self) -> DataFrame:
+        folders = self._written_folders()
         if len(folders) <= 1:
             return self._load(folders)
-        deltas = [self._load([folder]).withColumn("version", F.lit(n)) for n, folder in enumerate(folders[1:])]
+        deltas = (self._load([folder]).withColumn("version", F.lit(n)) for n, folder in enumerate(folders[1:]))
         changes = first_per_group(union_all(deltas), self.keys, [F.desc("version")])
         return self._combine(self._load(folders[:1]), changes.drop("version"))
 
