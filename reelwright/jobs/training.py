@@ -112,6 +112,7 @@ def register(warehouse: Warehouse, trained: Trained) -> None:
     run, model = trained.run, trained.model
     if is_registered(warehouse, run.job_id):
         return
+    metrics = _name_value_pairs("metric", {METRIC_NAMES[name]: value for name, value in trained.metrics.items()})
     parameters = _name_value_pairs("parameter", {"k": str(run.n_neighbors), "metric": run.metric})
     row = warehouse.spark.range(1, numPartitions=1).withColumns(
         {
@@ -126,7 +127,7 @@ def register(warehouse: Warehouse, trained: Trained) -> None:
             "created_at": time_literal(run.created_at),
         }
     )
-    warehouse.run_metrics.append(row.select("*", F.inline(_name_value_pairs("metric", trained.metrics))), run.job_id)
+    warehouse.run_metrics.append(row.select("*", F.inline(metrics)), run.job_id)
     warehouse.run_parameters.append(row.select("*", F.inline(parameters)), run.job_id)
     warehouse.model_runs.append(row, run.job_id)
 

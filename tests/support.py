@@ -7,11 +7,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelwright.plans.statements import statement
 from reelwright.schemas import INPUT_TABLES
+from reelwright.storage.tables import Table
 
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
@@ -111,3 +113,22 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
 }
+
+
+@contextmanager
+def stopped_while_writing(table: str, after_writes: int = 0):
+    """Expect the block to be stopped while it writes to ``table``, leaving data files but no finished folder."""
+    original, finished = Table._write, []
+
+    def write(self, rows, folder):
+        if table in folder:
+            if len(finished) >= after_writes:
+                unfinished = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+                unfinished.mode("append").parquet(folder)
+                raise RuntimeError("stopped by the test")
+            finished.append(folder)
+        original(self, rows, folder)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Table, "_write", write)
+        yield
