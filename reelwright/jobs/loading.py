@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators import incremental
-from reelwright.operators.relational import number_rows, union_all
+from reelwright.operators.relational import union_all
 from reelwright.schemas import CATALOG_RECORD, CHART_GLOBAL, INPUT_TABLES, TEXT, record
 from reelwright.session import side_by_side
 from reelwright.sources import datasets
@@ -57,9 +57,9 @@ def _unseen(dataset: Dataset, batch: DataFrame, stage: DataFrame) -> DataFrame:
     rows = unseen(batch, stage, dataset.load_key)
     if not dataset.arrival_order:
         return rows
-    last_row_no = stage.agg(F.coalesce(F.max("row_no"), F.lit(0))).scalar()
-    numbered = number_rows(rows, [], list(dataset.arrival_order))
-    return numbered.withColumn("row_no", F.col("place") + last_row_no)
+    next_row_no = stage.agg(F.coalesce(F.max("row_no") + 1, F.lit(0))).scalar()
+    # Sorted by a unique key, the ids rise in that order and come out the same if a task is retried.
+    return rows.orderBy(*dataset.arrival_order).withColumn("row_no", next_row_no + F.monotonically_increasing_id())
 
 
 def _load_counts(dataset: Dataset, job_id: str | None, raw: DataFrame, stage: DataFrame) -> DataFrame:

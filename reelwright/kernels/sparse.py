@@ -24,12 +24,16 @@ class Entries(NamedTuple):
         return Entries(self.rows[chosen], self.codes[chosen], self.weights[chosen])
 
 
-def _entries(table: pa.Table, column: str, vocabulary: pa.Array, weighted: bool = True) -> Entries:
-    """Elements that ``vocabulary`` lacks get the code -1."""
-    lists = table[column].combine_chunks()
-    codes = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
-    weights = pc.list_flatten(table["weights"]).to_numpy() if weighted else np.ones(len(codes))
-    return Entries(pc.list_parent_indices(lists).to_numpy(), codes, weights)
+def _entries(*tables: pa.Table) -> tuple[int, list[Entries]]:
+    """The number of distinct terms in ``tables``, and each table's entries under one numbering of them."""
+    terms = [table["terms"].combine_chunks() for table in tables]
+    encoded = pa.concat_arrays([lists.flatten() for lists in terms]).dictionary_encode()
+    codes, entries = encoded.indices.to_numpy(), []
+    for table, lists in zip(tables, terms):
+        rows = pc.list_parent_indices(lists).to_numpy()
+        entries.append(Entries(rows, codes[: len(rows)], pc.list_flatten(table["weights"]).to_numpy()))
+        codes = codes[len(rows) :]
+    return len(encoded.dictionary), entries
 
 
 def _dense(table: pa.Table) -> np.ndarray:
@@ -60,16 +64,15 @@ class Overlap:
     """Sums over shared terms of the product, or the minimum, of the two weights."""
 
     def __init__(self, queries: pa.Table, items: pa.Table, combine: np.ufunc):
-        vocabulary = pc.unique(pc.list_flatten(items["terms"]))
-        asked, held = _entries(queries, "terms", vocabulary), _entries(items, "terms", vocabulary)
-        asked = asked.take(asked.codes >= 0)
-        common = np.bincount(asked.codes, minlength=len(vocabulary)) > COMMON_SHARE * len(queries)
-        common &= np.bincount(held.codes, minlength=len(vocabulary)) > COMMON_SHARE * len(items)
+        n_terms, (asked, held) = _entries(queries, items)
+        askers, holders = (np.bincount(side.codes, minlength=n_terms) for side in (asked, held))
+        common = (askers > COMMON_SHARE * len(queries)) & (holders > COMMON_SHARE * len(items))
+        rare = ~common & (askers > 0) & (holders > 0)
         self.combine = combine
         self.query_matrix = self._matrix(asked, common, len(queries)).T
         self.item_matrix = self._matrix(held, common, padded(len(items)))
-        self.rare = asked.take(~common[asked.codes])
-        self.postings = Postings(held.take(~common[held.codes]), len(vocabulary))
+        self.rare = asked.take(rare[asked.codes])
+        self.postings = Postings(held.take(rare[held.codes]), n_terms)
 
     @staticmethod
     def _matrix(entries: Entries, common: np.ndarray, width: int) -> np.ndarray:
@@ -101,12 +104,12 @@ class Exclusions:
         self.skipped = pc.index_in(queries["skip_id"], items["item_id"].combine_chunks()).fill_null(-1).to_numpy()
         self.labelled = None
         if "skip_labels" in queries.column_names:
-            labels = pc.unique(items["label"])
-            codes = pc.index_in(items["label"], labels).to_numpy()
-            bars = Entries(np.arange(len(items)), codes, np.full(len(items), -np.inf))
-            self.labelled = Postings(bars, len(labels))
-            asked = _entries(queries, "skip_labels", labels, weighted=False)
-            self.asked = asked.take(asked.codes >= 0)
+            labels = items["label"].combine_chunks().dictionary_encode()
+            bars = Entries(np.arange(len(items)), labels.indices.to_numpy(), np.full(len(items), -np.inf))
+            self.labelled = Postings(bars, len(labels.dictionary))
+            named = queries["skip_labels"].combine_chunks()
+            codes = pc.index_in(named.flatten(), labels.dictionary).fill_null(-1).to_numpy()
+            self.asked = Entries(pc.list_parent_indices(named).to_numpy(), codes, np.ones(len(codes))).take(codes >= 0)
 
     def apply(self, rows: slice, block: np.ndarray) -> None:
         skipped = self.skipped[rows]
@@ -167,12 +170,9 @@ def similarity_to_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _with_earlier_products(listed: pa.Table) -> list[pa.RecordBatch]:
     list_of_row = np.cumsum(listed["item_rank"].to_numpy() == 1)
-    terms = listed["terms"].combine_chunks()
-    encoded = terms.flatten().dictionary_encode()
-    rows = pc.list_parent_indices(terms).to_numpy()
-    keys = list_of_row[rows] * len(encoded.dictionary) + encoded.indices.to_numpy()
+    n_terms, [(rows, codes, weights)] = _entries(listed)
+    keys = list_of_row[rows] * n_terms + codes
     order = np.argsort(keys, kind="stable")
-    weights = pc.list_flatten(listed["weights"]).to_numpy()
     products = np.bincount(rows[order], _times_earlier(keys[order], weights[order]), len(listed)).astype(float)
     for coordinate in _dense(listed).T:
         products += _times_earlier(list_of_row, coordinate)

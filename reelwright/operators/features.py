@@ -1,11 +1,11 @@
 """From catalog rows and requests to the vectors that the recommenders compare."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions import lists, parsing, text
 from reelwright.operators.catalog import first_records
-from reelwright.operators.relational import skew_join
+from reelwright.operators.relational import skew_join, spread
 
 COUNTS = ("episode_count", "season_count")
 LIST_FEATURES = ("genres", "cast_members", "directors")
@@ -90,47 +90,37 @@ def split(rows: DataFrame, holdout: float, seed: int = SPLIT_SEED) -> DataFrame:
     return drawn.withColumn("split", F.when(F.col("draw") < holdout, "test").otherwise("train"))
 
 
-def fit_vocabulary(training: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Document frequency and smoothed inverse document frequency of every term, per show type."""
-    held = training.select("show_type", F.explode(F.array_distinct(text.terms("feature_text"))).alias("term"))
-    counted = held.groupBy("show_type", "term").agg(F.count("*").alias("df"))
+def fit_vocabulary(training: DataFrame, stop_words: DataFrame, n_documents: int) -> DataFrame:
+    """Document frequency and smoothed inverse document frequency of every term in ``n_documents`` texts."""
+    held = training.select(F.explode(F.array_distinct(text.terms("feature_text"))).alias("term"))
+    counted = held.groupBy("term").agg(F.count("*").alias("df"))
     kept = counted.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
-    # One row per show type.
-    sizes = F.broadcast(training.groupBy("show_type").count())
-    idf = F.log((1 + F.col("count")) / (1 + F.col("df"))) + 1
-    return kept.join(sizes, "show_type").select("show_type", "term", "df", idf.alias("idf"))
-
-
-def term_vectors(texts: DataFrame, vocabulary: DataFrame, key: str = "id") -> DataFrame:
-    """Unit-length TF-IDF vectors as parallel ``terms``, ``counts`` and ``weights``, in term order.
-
-    Terms outside ``vocabulary`` are dropped first, and a text without any other gives no row.
-    """
-    tokens = texts.select(key, "show_type", F.explode(text.terms("feature_text")).alias("term"))
-    known = skew_join(tokens, vocabulary.select("show_type", "term", "idf"), ["show_type", "term"])
-    counted = known.repartition(key).groupBy(key, "show_type", "term", "idf").count()
-    entry = F.struct("term", "count", (F.col("count") * F.col("idf")).alias("weight"))
-    gathered = counted.groupBy(key, "show_type").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    # Summing in term order gives equal texts bit-equal vectors, which lets the search spot copies.
-    length = F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda total, weight: total + weight * weight))
-    return gathered.withColumn("length", parsing.evaluated_once(length)).select(
-        key,
-        "show_type",
-        F.col("entries.term").alias("terms"),
-        F.col("entries.count").alias("counts"),
-        F.transform("entries.weight", lambda weight: weight / F.col("length")).alias("weights"),
-    )
+    return kept.withColumn("idf", F.log((1 + n_documents) / (1 + F.col("df"))) + 1)
+
+
+def term_weights(texts: DataFrame, vocabulary: DataFrame, key: str = "id") -> DataFrame:
+    """One row per text and term of ``vocabulary``: its ``term_count``, and its TF-IDF ``weight`` at length 1."""
+    tokens = texts.select(key, F.explode(text.terms("feature_text")).alias("term"))
+    known = skew_join(tokens, vocabulary.select("term", "idf"), ["term"])
+    # One shuffle serves the counting, the scaling and whatever gathers a text's terms afterwards.
+    counted = spread(known, key, texts).groupBy(key, "term", "idf").agg(F.count("*").alias("term_count"))
+    # Summing in term order gives equal texts bit-equal weights.
+    in_order = Window.partitionBy(key).orderBy("term")
+    weight = F.col("term_count") * F.col("idf")
+    squares = F.sum(weight * weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return counted.select(key, "term", "term_count", (weight / F.sqrt(squares)).alias("weight"))
 
 
-def fit_scaling(training: DataFrame) -> Scaling:
-    """The mean and population deviation of both counts. A constant count is divided by 1."""
+def count_and_scaling(training: DataFrame, counts: tuple[str, ...]) -> tuple[int, Scaling]:
+    """The number of rows, and the mean and population deviation of ``counts``. A constant is divided by 1."""
 
     def fitted(count: str) -> Column:
-        varying = F.struct(F.avg(count), F.stddev_pop(count))
-        constant = F.struct(F.coalesce(F.min(count), F.lit(0.0)), F.lit(1.0))
+        varying = F.array(F.avg(count), F.stddev_pop(count))
+        constant = F.array(F.coalesce(F.min(count), F.lit(0.0)), F.lit(1.0))
         return F.when(F.min(count) < F.max(count), varying).otherwise(constant)
 
-    return {count: tuple(pair) for count, pair in zip(COUNTS, training.agg(*map(fitted, COUNTS)).first())}
+    n_rows, *pairs = training.agg(F.count("*"), *map(fitted, counts)).first()
+    return n_rows, {count: tuple(pair) for count, pair in zip(counts, pairs)}
 
 
 def z_scores(scaling: Scaling) -> Column:
@@ -139,11 +129,16 @@ def z_scores(scaling: Scaling) -> Column:
     return F.array(*scores).cast("array<double>")
 
 
-def feature_vectors(texts: DataFrame, vocabulary: DataFrame, scaling: Scaling, key: str = "id") -> DataFrame:
+def feature_vectors(
+    texts: DataFrame, vocabulary: DataFrame, scaling: Scaling, key: str = "id", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """One vector per row: its TF-IDF ``terms`` and ``weights``, and its scaled counts as ``dense``."""
-    dense = texts.select(key, z_scores(scaling).alias("dense"))
-    parts = (F.coalesce(part, F.array()).alias(part) for part in ("terms", "weights"))
-    return dense.join(term_vectors(texts, vocabulary, key), key, "left").select(key, *parts, "dense")
+    dense = texts.select(key, *keep, z_scores(scaling).alias("dense"))
+    entries = F.collect_list(F.struct("term", "weight")).alias("entries")
+    # The vectors are already partitioned by key, and far larger than size estimates say.
+    sparse = term_weights(texts, vocabulary, key).groupBy(key).agg(entries).hint("merge")
+    parts = (F.coalesce(f"entries.{part}", F.array()).alias(f"{part}s") for part in ("term", "weight"))
+    return dense.join(sparse, key, "left").select(key, *keep, *parts, "dense")
 
 
 def vector_norm(has_terms: Column) -> Column:
@@ -155,7 +150,8 @@ def standardized_counts(series: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Both z-scores of each series, and the length of its feature vector."""
     tokens = series.select("id", F.explode(text.terms("feature_text")).alias("word"))
     worded = skew_join(tokens, stop_words, ["word"], "left_anti").select("id", F.lit(True).alias("worded")).distinct()
-    scored = series.select("id", z_scores(fit_scaling(series)).alias("dense")).join(worded, "id", "left")
+    _, scaling = count_and_scaling(series, COUNTS)
+    scored = series.select("id", z_scores(scaling).alias("dense")).join(worded, "id", "left")
     return scored.select(
         "id",
         F.get("dense", 0).alias("episode_z"),

@@ -60,8 +60,8 @@ def close_keys(probes: DataFrame, candidates: DataFrame, max_edits: int) -> Data
     crowding = union_all([indexed, offered]).groupBy("position", "text").count()
     chosen = first_per_group(skew_join(offered, crowding, ["position", "text"]), ["key"], ["count", "position"])
     # Deleting multiplies the rows in a way that size estimates miss, so neither side may be broadcast.
-    known = _deletions(indexed, max_edits).withColumnRenamed("key", "candidate").hint("merge")
-    met = _deletions(chosen, max_edits).join(known, "signature")
+    known = _deletions(spread(indexed, "key"), max_edits).withColumnRenamed("key", "candidate").hint("merge")
+    met = _deletions(spread(chosen, "key", probes), max_edits).join(known, "signature")
     measured = met.select("key", "candidate", F.levenshtein("key", "candidate", max_edits).alias("edits"))
     return measured.where(F.col("edits") >= 0).distinct()
 
@@ -78,7 +78,7 @@ def _windows(keys: DataFrame, slack: int) -> DataFrame:
 
 def _deletions(windows: DataFrame, max_edits: int) -> DataFrame:
     """One hash per way to delete up to ``max_edits`` characters. A cut past the end deletes nothing."""
-    variants = spread(windows, "key").withColumn("cut", F.lit(1))
+    variants = windows.withColumn("cut", F.lit(1))
     end = F.length("text") + 1
     for _ in range(max_edits):
         variants = variants.withColumn("cut", F.explode(F.sequence(F.least("cut", end), end)))

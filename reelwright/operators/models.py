@@ -37,7 +37,7 @@ TABLES = {
         directors=TEXT,
         held_out=BOOLEAN,
     ),
-    "vocabulary": record(show_type=TEXT, term=TEXT, df=LONG, idf=DOUBLE),
+    "vocabulary": record(term=TEXT, df=LONG, idf=DOUBLE),
     "vectors": record(id=LONG, terms=TEXTS, weights=ArrayType(DOUBLE), dense=ArrayType(DOUBLE)),
 }
 
@@ -52,8 +52,8 @@ class Model:
 
     path: str
     show_type: str
+    holdout: float
     n_items: int
-    n_held_out: int
     scaling: features.Scaling
     items: DataFrame
     vocabulary: DataFrame
@@ -63,10 +63,9 @@ class Model:
     def content_type(self) -> str:
         return CONTENT_TYPES[self.show_type]
 
-    def vectorize(self, texts: DataFrame, key: str = "id") -> DataFrame:
+    def vectorize(self, texts: DataFrame, key: str = "id", keep: tuple[str, ...] = ()) -> DataFrame:
         """Feature vectors for rows with a ``feature_text`` and, for series, both counts."""
-        typed = texts.withColumn("show_type", F.lit(self.show_type))
-        return features.feature_vectors(typed, self.vocabulary, self.scaling, key)
+        return features.feature_vectors(texts, self.vocabulary, self.scaling, key, keep)
 
     def search(self, queries: DataFrame, n_neighbors: int = N_NEIGHBORS, metric: str = "cosine", **options) -> DataFrame:
         """Lists of ``n_neighbors - 1`` training titles for feature vectors with a ``query_id`` and a ``skip_id``.
@@ -115,11 +114,10 @@ def fit_model(
     chosen = documents.where(F.col("show_type") == show_type).withColumn("held_out", features.draw() < holdout)
     items = scratch.materialize(chosen, f"{path}/items")
     training = items.where(~F.col("held_out"))
-    n_items, n_held_out = items.agg(F.count_if(~F.col("held_out")), F.count_if("held_out")).first()
-    scaling = features.fit_scaling(training) if show_type == "series" else {}
-    vocabulary = scratch.materialize(features.fit_vocabulary(training, stop_words), f"{path}/vocabulary")
+    n_items, scaling = features.count_and_scaling(training, features.COUNTS if show_type == "series" else ())
+    vocabulary = scratch.materialize(features.fit_vocabulary(training, stop_words, n_items), f"{path}/vocabulary")
     scratch.materialize(features.feature_vectors(training, vocabulary, scaling), f"{path}/vectors")
-    settings = {"show_type": show_type, "n_items": n_items, "n_held_out": n_held_out, "scaling": scaling}
+    settings = {"show_type": show_type, "holdout": holdout, "n_items": n_items, "scaling": scaling}
     files.write_text(spark, f"{path}/{SETTINGS_FILE}", json.dumps(settings))
     versions.publish(path)
     return load_model(spark, versions.root)

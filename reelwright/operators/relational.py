@@ -12,6 +12,9 @@ from reelwright.storage.scratch import materialize
 
 Columns = list[str | Column]
 
+_BYTES_PER_COSTLY_TASK = 128 << 10
+_BYTES_PER_SPLIT = 64 << 20
+
 
 def conform(rows: DataFrame, schema: StructType, renames: dict[str, str] | None = None) -> DataFrame:
     """Give ``rows`` the columns of ``schema``, matched by name after ``renames``. Absent ones are null."""
@@ -30,13 +33,29 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over the whole cluster, ahead of work that is far larger than its input.
+def _tasks_if_small(rows: DataFrame) -> int | None:
+    """How many tasks costly work on ``rows`` deserves; None if they fill the cluster by size alone."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    slots = task_slots(rows.sparkSession)
+    return min(slots, size // _BYTES_PER_COSTLY_TASK + 1) if size < slots * _BYTES_PER_SPLIT else None
+
+
+def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+    """Partition by ``key`` ahead of work that is far larger than the rows, or than their ``source``.
+
+    Left to itself, adaptive execution would pack a small input into one or two tasks.
+    """
+    tasks = _tasks_if_small(rows if source is None else source)
+    return rows.repartition(tasks, key) if tasks else rows.repartition(key)
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Shuffle a scan that feeds costly parsing, if it is too small to give every core a file split.
 
-    Left to itself, adaptive execution would pack such a small input into a few tasks.
+    A large input, or a stream, is left as it is.
     """
-    spark = rows.sparkSession
-    return rows.repartition(max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    worthwhile = not rows.isStreaming and (_tasks_if_small(rows) or 0) > 1
+    return rows.hint("rebalance") if worthwhile else rows
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -44,10 +63,10 @@ def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later step
     relies on the join's partitioning. Joining to an aggregate by the same key, or grouping by it
-    afterwards, silently rules that out. Passing the keys through ``greatest(key, key)`` keeps their
+    afterwards, silently rules that out. Passing the keys through ``greatest(key, NULL)`` keeps their
     values but hides how they are partitioned. A side that proves small is still broadcast.
     """
-    opaque = {key: F.greatest(key, key) for key in keys}
+    opaque = {key: F.greatest(key, F.lit(None)) for key in keys}
     return left.join(right.withColumns(opaque), keys, how).withColumns(opaque)
 
 

@@ -23,9 +23,11 @@ def _newest_batch(inputs: Inputs, feed: Dataset) -> DataFrame:
     return materialize(datasets.accepted(feed.extract(feed.newest_download(inputs.read(feed.downloads)))))
 
 
-def daily_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def daily_load(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, drop_stage: bool = False
+) -> DataFrame:
     """Run the daily flow from raw downloads to all five stage tables, and return the row counts."""
-    return loading.daily_load(Warehouse(spark, warehouse_dir), Inputs(spark, tables_dir)).drop("null_keys")
+    return loading.daily_load(Warehouse(spark, warehouse_dir), Inputs(spark, tables_dir), drop_stage).drop("null_keys")
 
 
 def load_titles(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

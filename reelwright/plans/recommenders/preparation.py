@@ -1,10 +1,14 @@
 """The steps from catalog rows and requests to feature vectors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.jobs import training
 from reelwright.operators import features
+from reelwright.operators.relational import union_all
+from reelwright.schemas import SHOW_TYPES
 from reelwright.sources.inputs import Inputs
 from reelwright.storage.scratch import materialize
 from reelwright.storage.warehouse import Warehouse
@@ -40,19 +44,28 @@ def split_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.split(_documents(Inputs(spark, tables_dir)), training.SERVING_HOLDOUT)
 
 
+def _vocabularies(inputs: Inputs) -> Iterator[tuple[Column, DataFrame, DataFrame]]:
+    """For movies and for series: a ``show_type`` column, their documents and their vocabulary."""
+    documents = materialize(_documents(inputs, "feature_text"))
+    sizes = documents.agg(*(F.count_if(F.col("show_type") == show_type) for show_type in SHOW_TYPES)).first()
+    for show_type, size in zip(SHOW_TYPES, sizes):
+        texts = documents.where(F.col("show_type") == show_type)
+        vocabulary = features.fit_vocabulary(texts, inputs.read("stop_words"), size)
+        yield F.lit(show_type).alias("show_type"), texts, vocabulary
+
+
 def fit_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vocabularies of movies and of series, with inverse document frequencies."""
-    inputs = Inputs(spark, tables_dir)
-    return features.fit_vocabulary(_documents(inputs, "feature_text"), inputs.read("stop_words"))
+    fitted = _vocabularies(Inputs(spark, tables_dir))
+    return union_all(vocabulary.select(show_type, "*") for show_type, _, vocabulary in fitted)
 
 
 def apply_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete title's unit-length term weights, one row per term."""
-    inputs = Inputs(spark, tables_dir)
-    documents = materialize(_documents(inputs, "feature_text"))
-    vectors = features.term_vectors(documents, features.fit_vocabulary(documents, inputs.read("stop_words")))
-    entries = F.inline(F.arrays_zip("terms", "counts", "weights")).alias("term", "term_count", "weight")
-    return vectors.select("id", "show_type", entries)
+    return union_all(
+        features.term_weights(texts, vocabulary).select("id", show_type, "term", "term_count", "weight")
+        for show_type, texts, vocabulary in _vocabularies(Inputs(spark, tables_dir))
+    )
 
 
 def standardize_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

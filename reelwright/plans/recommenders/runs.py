@@ -37,7 +37,7 @@ def _serving_model(spark: SparkSession, tables_dir: str, warehouse_dir: str | No
 def _labelled(metrics: DataFrame, model: Model, **counts: int) -> DataFrame:
     """``metrics`` behind the model's type and ``counts``. A type without titles gives no rows."""
     labels = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
-    has_titles = model.n_items + model.n_held_out > 0
+    has_titles = bool(model.n_items or any(counts.values()))
     return metrics.where(F.lit(has_titles)).select(F.lit(model.show_type).alias("show_type"), *labels, "*")
 
 
@@ -82,7 +82,7 @@ def train_and_register_models(
 
 def fit_movie_model_from_csv(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit and save the serving model for movies from the CSV export, and return its saved vocabulary."""
-    return _serving_model(spark, tables_dir, warehouse_dir, "movie").vocabulary.drop("show_type")
+    return _serving_model(spark, tables_dir, warehouse_dir, "movie").vocabulary
 
 
 def fit_series_model_from_csv(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def measured(model: Model) -> DataFrame:
         metrics = evaluation.holdout_metrics(model).drop("n_neighbors")
-        return _labelled(metrics, model, n_train=model.n_items, n_test=model.n_held_out)
+        return _labelled(metrics, model, n_train=model.n_items, n_test=model.items.where("held_out").count())
 
     return training.for_both_models(Inputs(spark, tables_dir), measured, training.SERVING_HOLDOUT)
 

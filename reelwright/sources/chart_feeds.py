@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwright import schemas
 from reelwright.functions import parsing
 from reelwright.functions.job_ids import snapshot_tuesday
+from reelwright.operators.relational import spread_if_small
 
 # The fields of a line, per feed.
 FEED_SCHEMAS = {
@@ -42,7 +43,8 @@ def feed_records(lines: DataFrame, feed: str) -> DataFrame:
     """
     schema = FEED_SCHEMAS[feed]
     data = lines.where((F.col("dataset") == feed) & (F.col("line_no") != 0) & (F.col("line_text") != ""))
-    split = data.withColumn("fields", parsing.evaluated_once(F.transform(F.split("line_text", "\t"), _field_value)))
+    fields = F.transform(F.split("line_text", "\t"), _field_value)
+    split = spread_if_small(data).withColumn("fields", parsing.evaluated_once(fields))
 
     values = {}
     reason = F.when(F.size("fields") != len(schema), "wrong field count")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.parsing import evaluated_once
+from reelwright.operators.relational import spread_if_small
 
 
 def with_document(responses: DataFrame) -> DataFrame:
@@ -13,7 +14,8 @@ def with_document(responses: DataFrame) -> DataFrame:
     trimmed = F.btrim("body", F.lit(" \t\r\n"))
     values = F.when(trimmed.startswith("{") & trimmed.endswith("}"), bracketed)
     only_value = F.when(~has_path("values", "$[1]"), F.try_variant_get("values", "$[0]", "variant"))
-    return responses.withColumn("values", evaluated_once(values)).withColumn("document", only_value).drop("values")
+    parsed = spread_if_small(responses).withColumn("values", evaluated_once(values))
+    return parsed.withColumn("document", only_value).drop("values")
 
 
 def endpoint_documents(responses: DataFrame, endpoint: str) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -20,7 +20,7 @@ class FileFormat:
     def load(self, spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
         """The rows of all files under ``folders``; no folders give no rows."""
         if not folders:
-            return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+            return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
         return self.reader(spark, schema).option("recursiveFileLookup", "true").load(folders)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -15,7 +15,7 @@ ODD_OVERVIEWS = [
     None,
     'a "quoted", back\\slashed\r\nline \\" end\\',
     "\xa0padded\ttext ",
-    "café o'neil well-known 🎬",
+    "cafe\u0301 o'neil well-known 🎬",
     "x" * 800,
     "\n\n".join(" ".join(WORDS * 3) for _ in range(4)),
 ]
