@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators import incremental
 from reelwright.operators.relational import union_all
-from reelwright.schemas import CATALOG_RECORD, CHART_GLOBAL, INPUT_TABLES, TEXT, record
+from reelwright.schemas import CATALOG_RECORD, CHART_GLOBAL, INPUT_TABLES, TEXT, TITLES, record
 from reelwright.session import side_by_side
 from reelwright.sources import datasets
 from reelwright.sources.datasets import Dataset
@@ -27,6 +27,12 @@ def set_up(warehouse: Warehouse, dataset: Dataset, inputs: Inputs | None = None,
     warehouse.stage(dataset).create(None if drop_stage else source, replace=drop_stage)
 
 
+def loaded_titles(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """The catalog that later jobs work from: the stage table once a load has created it, else the input."""
+    stage = warehouse.stage(datasets.TITLES)
+    return stage.read().select(*TITLES.names) if stage.exists() else inputs.read("titles")
+
+
 def extract(warehouse: Warehouse, inputs: Inputs, wanted: Sequence[Dataset] = datasets.ALL) -> None:
     """Land the new jobs of the ``wanted`` datasets. They run side by side, so one failure stops no other."""
 
@@ -39,7 +45,7 @@ def extract(warehouse: Warehouse, inputs: Inputs, wanted: Sequence[Dataset] = da
 def load_job(warehouse: Warehouse, dataset: Dataset, job_id: str, records: DataFrame) -> None:
     """Make one job's ``records`` the raw table, append the unseen ones to stage, and record the counts."""
     raw, stage, audit = warehouse.raw(dataset), warehouse.stage(dataset), warehouse.load_audit(dataset)
-    if audit.versions.has(job_id):
+    if audit.has_appended(job_id):
         return
     raw.replace(records)
     batch = raw.read()
@@ -47,7 +53,7 @@ def load_job(warehouse: Warehouse, dataset: Dataset, job_id: str, records: DataF
         keyless = batch.where(F.isnull(dataset.load_key))
         if not keyless.isEmpty():
             warehouse.set_aside(f"{dataset.name}_without_key", keyless, token=job_id)
-    if not stage.versions.has(job_id):
+    if not stage.has_appended(job_id):
         stage.append(_unseen(dataset, batch, stage.read()), token=job_id)
     audit.append(_load_counts(dataset, job_id, batch, stage.read()), token=job_id)
 
@@ -83,18 +89,17 @@ def _load_counts(dataset: Dataset, job_id: str | None, raw: DataFrame, stage: Da
 def load_newest(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """Load the dataset's newest snapshot and return that load's counts. Without one, nothing loads."""
     landing = warehouse.landing(dataset)
-    snapshots = landing.snapshots()
-    if not snapshots:
+    newest = landing.newest()
+    if not newest:
         return _load_counts(dataset, None, warehouse.raw(dataset).read().limit(0), warehouse.stage(dataset).read())
-    newest = snapshots[-1]
     load_job(warehouse, dataset, newest.job_id, landing.read(newest))
     return warehouse.load_audit(dataset).read().where(F.col("job_id") == newest.job_id)
 
 
 def backfill(warehouse: Warehouse, dataset: Dataset) -> None:
-    """Load every landed snapshot of the dataset in turn, oldest first."""
+    """Load each landed snapshot of the dataset that has not been loaded, oldest first."""
     landing = warehouse.landing(dataset)
-    for snapshot in landing.snapshots():
+    for snapshot in landing.snapshots(except_jobs=warehouse.load_audit(dataset).read()):
         load_job(warehouse, dataset, snapshot.job_id, landing.read(snapshot))
 
 
@@ -118,7 +123,7 @@ def merge_chart_revisions(warehouse: Warehouse, batch: DataFrame, chart_global:
     table = warehouse.table("stage/chart_global_revised", record(CHART_GLOBAL, action=TEXT))
     incomplete = F.greatest(*map(F.isnull, incremental.GLOBAL_SLOT))
     warehouse.set_aside("chart_global_without_slot", batch.where(incomplete))
-    current = table.read().drop("action") if table.versions.live() else chart_global
+    current = table.read().drop("action") if table.exists() else chart_global
     table.replace(incremental.merge_chart_revisions(batch, current))
     return table.read()
 

@@ -4,26 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reelwright.jobs.training import fit_catalog_model
-from reelwright.operators import catalog, feedback, registry, serving
-from reelwright.operators.models import Model, has_model, load_model
-from reelwright.operators.relational import union_all
-from reelwright.schemas import LONG, SHOW_TYPES, TEXT, record
+from reelwright.jobs.loading import loaded_titles
+from reelwright.jobs.training import set_up_registry
+from reelwright.operators import catalog, features, feedback, registry, serving
+from reelwright.operators.models import Model, fit_model, has_model, load_model, read_model
+from reelwright.operators.relational import conform, union_all
+from reelwright.schemas import CONTENT_TYPES, DOUBLE, LONG, SHOW_TYPES, TEXT, record
 from reelwright.session import side_by_side
 from reelwright.sources.inputs import Inputs
+from reelwright.storage.scratch import materialize
 from reelwright.storage.warehouse import Warehouse
 
 CURRENT = "current"
+ROUTED = record(
+    record(request_id=LONG, status=TEXT, title_id=LONG, show_type=TEXT),
+    record(model_job_id=TEXT, model_path=TEXT, map_at_k=DOUBLE, item_ids=ArrayType(LONG)),
+)
 PROMPTS = record(request_id=LONG, seed_id=LONG, candidate_ids=ArrayType(LONG), prompt=TEXT, ranked_answer=TEXT)
 COMPLETIONS = record(prompt_id=TEXT, completion=TEXT)
 
 
-def current_model(warehouse: Warehouse, inputs: Inputs, show_type: str, refit: bool = False) -> Model:
-    """The warehouse's saved model of the whole catalog, fitted first if it is missing or ``refit`` is set."""
+def refit_current_model(warehouse: Warehouse, inputs: Inputs, show_type: str) -> Model:
+    """Fit a model of the whole catalog as it now stands, which from then on answers requests."""
+    documents = features.documents(loaded_titles(warehouse, inputs))
+    return fit_model(documents, inputs.read("stop_words"), show_type, warehouse.model_location(show_type, CURRENT))
+
+
+def current_model(warehouse: Warehouse, inputs: Inputs, show_type: str) -> Model:
+    """The saved model that answers requests, fitted first if there is none."""
     location = warehouse.model_location(show_type, CURRENT)
-    if refit or not has_model(warehouse.spark, location):
-        return fit_catalog_model(inputs, show_type, location)
-    return load_model(warehouse.spark, location)
+    if has_model(warehouse.spark, location):
+        return load_model(warehouse.spark, location)
+    return refit_current_model(warehouse, inputs, show_type)
 
 
 def current_models(warehouse: Warehouse, inputs: Inputs) -> list[Model]:
@@ -39,10 +51,25 @@ def recommend(warehouse: Warehouse, requests: DataFrame, model: Model) -> DataFr
 
 
 def route(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """Validate every request's title, and answer it with the model of that title's type."""
-    resolved = catalog.resolve_title_type(inputs.read("titles"), inputs.read("rec_requests"))
-    latest = registry.latest_models(inputs.read("model_runs"), inputs.read("run_metrics"))
-    return serving.route(resolved, latest, current_models(warehouse, inputs))
+    """Validate every request's title, and answer it with the newest registered model of that title's type.
+
+    If that run's files are not in this warehouse, the current model stands in for it.
+    """
+    set_up_registry(warehouse, inputs)
+    latest = registry.latest_models(warehouse.model_runs.read(), warehouse.run_metrics.read())
+    resolved = materialize(catalog.resolve_title_type(loaded_titles(warehouse, inputs), inputs.read("rec_requests")))
+    valid = F.col("status") == "ok"
+
+    def routed(show_type: str) -> DataFrame:
+        requests = resolved.where(valid & (F.col("show_type") == show_type))
+        run = latest.where(F.col("content_type") == CONTENT_TYPES[show_type]).first()
+        if not run:
+            return requests.withColumn("status", F.lit("no_model"))
+        if (run.model_path or "").startswith(warehouse.model_location(show_type, run.job_id)):
+            return serving.lists_by_title(requests, read_model(warehouse.spark, run.model_path), run)
+        return serving.lists_by_title(requests, current_model(warehouse, inputs, show_type), run)
+
+    return conform(union_all([resolved.where(~valid), *side_by_side(warehouse.spark, routed, SHOW_TYPES)]), ROUTED)
 
 
 def write_prompts(warehouse: Warehouse, inputs: Inputs) -> DataFrame:

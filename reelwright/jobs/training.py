@@ -32,12 +32,17 @@ RUN_HOLDOUT = {"movie": 0.0, "series": 0.5}
 
 @dataclass(frozen=True)
 class Run:
-    """What one training run is asked to do."""
+    """What one training run is asked to do. ``holdout`` defaults to the type's ``RUN_HOLDOUT``.
+
+    With ``match_genre_words``, precision uses the lenient test of ``evaluation.genre_word_labels``.
+    """
 
     show_type: str
     job_id: str = field(default_factory=new_job_id)
     n_neighbors: int = N_NEIGHBORS
     metric: str = "cosine"
+    holdout: float | None = None
+    match_genre_words: bool = False
     created_at: datetime = field(default_factory=utc_now)
 
     def __post_init__(self):
@@ -97,9 +102,11 @@ def set_up_registry(warehouse: Warehouse, inputs: Inputs | None = None) -> None:
 def train(warehouse: Warehouse, titles: DataFrame, stop_words: DataFrame, run: Run) -> Trained:
     """Fit a model, save it under the run's job id, and measure the lists of its training titles."""
     location = warehouse.model_location(run.show_type, run.job_id)
-    model = fit_model(features.documents(titles), stop_words, run.show_type, location, RUN_HOLDOUT[run.show_type])
+    holdout = RUN_HOLDOUT[run.show_type] if run.holdout is None else run.holdout
+    model = fit_model(features.documents(titles), stop_words, run.show_type, location, holdout)
+    labels = evaluation.genre_word_labels(titles) if run.match_genre_words else None
     lists = model.neighbours(n_neighbors=run.n_neighbors, metric=run.metric)
-    measured = evaluation.model_metrics(lists, model, [run.n_neighbors]).first()
+    measured = evaluation.model_metrics(lists, model, [run.n_neighbors], labels).first()
     return Trained(run, model, {name: measured[name] for name in METRIC_NAMES})
 
 

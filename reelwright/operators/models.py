@@ -120,7 +120,7 @@ def fit_model(
     settings = {"show_type": show_type, "holdout": holdout, "n_items": n_items, "scaling": scaling}
     files.write_text(spark, f"{path}/{SETTINGS_FILE}", json.dumps(settings))
     versions.publish(path)
-    return load_model(spark, versions.root)
+    return read_model(spark, path)
 
 
 def has_model(spark: SparkSession, location: str) -> bool:
@@ -132,6 +132,10 @@ def load_model(spark: SparkSession, location: str) -> Model:
     saved = Versions(spark, location).live()
     if not saved:
         raise FileNotFoundError(f"no model has been saved at {location}")
-    path = saved[-1]
+    return read_model(spark, saved[-1])
+
+
+def read_model(spark: SparkSession, path: str) -> Model:
+    """The model whose ``path`` this is."""
     tables = {name: PARQUET.reader(spark, schema).load(f"{path}/{name}") for name, schema in TABLES.items()}
     return Model(path, **json.loads(files.read_text(spark, f"{path}/{SETTINGS_FILE}")), **tables)

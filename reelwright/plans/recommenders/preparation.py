@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.jobs import training
+from reelwright.jobs.loading import loaded_titles
 from reelwright.operators import features
 from reelwright.operators.relational import union_all
 from reelwright.schemas import SHOW_TYPES
@@ -20,7 +21,8 @@ def _documents(inputs: Inputs, *columns: str) -> DataFrame:
 
 def export_training_dataset(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the catalog as a timestamped view, export it as CSV with lists as text, and read that back."""
-    return training.export_training_dataset(Warehouse(spark, warehouse_dir), Inputs(spark, tables_dir).read("titles"))
+    warehouse = Warehouse(spark, warehouse_dir)
+    return training.export_training_dataset(warehouse, loaded_titles(warehouse, Inputs(spark, tables_dir)))
 
 
 def flatten_list_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.jobs import training
+from reelwright.jobs import scoring, training
+from reelwright.jobs.loading import loaded_titles
 from reelwright.operators import evaluation, features, registry
 from reelwright.operators.models import METRICS, N_NEIGHBORS, Model
 from reelwright.operators.relational import union_all
+from reelwright.schemas import SHOW_TYPES
 from reelwright.session import side_by_side
 from reelwright.sources.inputs import Inputs
 from reelwright.storage.warehouse import Warehouse
@@ -19,7 +21,7 @@ SCHEDULED_FOR = datetime(2024, 10, 16, 7)
 
 def _train_one(spark: SparkSession, tables_dir: str, warehouse_dir: str | None, run: training.Run) -> DataFrame:
     inputs, warehouse = Inputs(spark, tables_dir), Warehouse(spark, warehouse_dir)
-    (trained,) = training.train_and_register(warehouse, inputs.read("titles"), inputs.read("stop_words"), [run])
+    (trained,) = training.train_and_register(warehouse, loaded_titles(warehouse, inputs), inputs.read("stop_words"), [run])
     return spark.range(1, numPartitions=1).select(
         F.lit(run.job_id).alias("job_id"),
         F.lit(trained.model.path).alias("model_path"),
@@ -30,7 +32,7 @@ def _train_one(spark: SparkSession, tables_dir: str, warehouse_dir: str | None,
 
 def _serving_model(spark: SparkSession, tables_dir: str, warehouse_dir: str | None, show_type: str) -> Model:
     inputs, warehouse = Inputs(spark, tables_dir), Warehouse(spark, warehouse_dir)
-    exported = training.export_training_dataset(warehouse, inputs.read("titles"))
+    exported = training.export_training_dataset(warehouse, loaded_titles(warehouse, inputs))
     return training.fit_serving_model(warehouse, exported, inputs.read("stop_words"), show_type)
 
 
@@ -76,7 +78,7 @@ def train_and_register_models(
         for show_type, suffix in (("movie", "0a"), ("series", "0b"))
     ]
     training.set_up_registry(warehouse, inputs)
-    training.train_and_register(warehouse, inputs.read("titles"), inputs.read("stop_words"), runs)
+    training.train_and_register(warehouse, loaded_titles(warehouse, inputs), inputs.read("stop_words"), runs)
     return warehouse.run_metrics.read_marked()
 
 
@@ -92,6 +94,17 @@ def fit_series_model_from_csv(spark: SparkSession, tables_dir: str, warehouse_di
     return _serving_model(spark, tables_dir, warehouse_dir, "series").vectors.select("id", entries)
 
 
+def refresh_current_models(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Refit the two models that answer requests on the catalog as it now stands, and return their sizes."""
+    inputs, warehouse = Inputs(spark, tables_dir), Warehouse(spark, warehouse_dir)
+
+    def refitted(show_type: str) -> DataFrame:
+        model = scoring.refit_current_model(warehouse, inputs, show_type)
+        return _labelled(model.vocabulary.agg(F.count("*").alias("n_terms")), model, n_items=model.n_items)
+
+    return union_all(side_by_side(spark, refitted, SHOW_TYPES))
+
+
 def retrain_after_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the nightly load and retraining, and report how each movie's recommendations changed."""
     return training.retrain_after_load(Warehouse(spark, warehouse_dir), Inputs(spark, tables_dir))

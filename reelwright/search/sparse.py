@@ -33,7 +33,7 @@ class SparseLimits:
         cell_rows: the items in one cell of the term index.
     """
 
-    small_side: int = 250_000
+    small_side: int = 400_000
     tile_values: int = 1_000_000
     cell_rows: int = 1024
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions import parsing
-from reelwright.schemas import CATALOG_RECORD, DOUBLE, LONG
+from reelwright.schemas import CATALOG_RECORD, DOUBLE, LONG, TEXT
 from reelwright.sources.responses import endpoint_documents, has_path, read_path
 
 # The source's JSON key for each catalog column.
@@ -30,20 +30,26 @@ SOURCE_KEYS = {
     "episode_count": "episodeCount",
 }
 
-# Numbers arrive as JSON numbers or strings, so they are read as text and checked afterwards.
-_NUMBER_READERS = {LONG: parsing.whole_number, DOUBLE: parsing.number}
+
+def _scalar_text(value: Column) -> Column:
+    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), value.try_cast("string"))
+
+
+# How a column of each type is read from JSON, and then checked. Numbers may arrive as strings.
+_READ_AS = {LONG: "string", DOUBLE: "string", TEXT: "variant"}
+_CHECKS = {LONG: parsing.whole_number, DOUBLE: parsing.number, TEXT: _scalar_text}
 
 
 def _shows_schema() -> str:
     kinds = {key: CATALOG_RECORD[name].dataType for name, key in SOURCE_KEYS.items()}
-    fields = (f"`{key}`:{'string' if kind in _NUMBER_READERS else kind.simpleString()}" for key, kind in kinds.items())
-    return f"array<struct<{','.join(fields)}>>"
+    fields = (f"`{key}`: {_READ_AS.get(kind, kind.simpleString())}" for key, kind in kinds.items())
+    return f"array<struct<{', '.join(fields)}>>"
 
 
 def _catalog_column(name: str) -> Column:
     value = F.col("request_key" if name == "crawl_year" else f"show.{SOURCE_KEYS[name]}")
-    reader = _NUMBER_READERS.get(CATALOG_RECORD[name].dataType)
-    return (reader(value) if reader else value).alias(name)
+    check = _CHECKS.get(CATALOG_RECORD[name].dataType)
+    return (check(value) if check else value).alias(name)
 
 
 def catalog_pages(responses: DataFrame) -> DataFrame:

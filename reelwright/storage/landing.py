@@ -85,10 +85,16 @@ class Landing:
         schema = record(self.dataset.schema, reject_reason=TEXT, rejected_text=TEXT)
         return self._read_everywhere("rows/outcome=rejected", schema)
 
-    def snapshots(self) -> list[Snapshot]:
-        """The snapshots of jobs with valid ids, oldest first."""
-        listed = self.manifest().where(is_valid_job()).select(job_order().alias("order"), "job_id", "location")
-        return [Snapshot(job_id, location) for _, job_id, location in sorted(listed.collect())]
+    def newest(self) -> Snapshot | None:
+        """The snapshot of the newest job with a valid id."""
+        listed = self.manifest().where(is_valid_job()).orderBy(job_order().desc()).first()
+        return Snapshot(listed.job_id, listed.location) if listed else None
+
+    def snapshots(self, except_jobs: DataFrame) -> list[Snapshot]:
+        """The snapshots of the valid jobs whose ``job_id`` is not in ``except_jobs``, oldest first."""
+        waiting = self.manifest().where(is_valid_job()).join(except_jobs, "job_id", "left_anti")
+        listed = waiting.select(job_order(), "job_id", "location").collect()
+        return [Snapshot(job_id, location) for _, job_id, location in sorted(listed)]
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         return self._read([snapshot.location], self.dataset.schema)

@@ -22,20 +22,22 @@ class Table:
         self.file_format = file_format
         self.versions = Versions(spark, path)
 
+    def exists(self) -> bool:
+        return bool(self.versions.live())
+
     def create(self, source: str | None = None, replace: bool = False) -> None:
         """Create the table if it is missing; start it afresh only if ``replace`` is set.
 
         With ``source`` the table starts as that Parquet table, which is read in place and never
         copied or changed.
         """
-        if replace or not self.versions.live():
+        if replace or not self.exists():
             folder = self._start_over(source)
             files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", self.schema.json())
             self.versions.publish(folder)
 
     def read(self) -> DataFrame:
-        source = self._source()
-        return self._combine(self._read_source(source), self.read_written()) if source else self.read_written()
+        return self.read_marked().drop("is_new")
 
     def read_written(self) -> DataFrame:
         """The rows that were written to the table, without those of its source."""
@@ -50,9 +52,12 @@ class Table:
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add ``rows``. A repeated ``token`` adds nothing, which makes a replayed step harmless."""
-        if token is None or not self.versions.has(token):
+        if token is None or not self.has_appended(token):
             self._write(rows, self.versions.next_folder(DELTA, token))
 
+    def has_appended(self, token: str) -> bool:
+        return bool(self.versions.live(token))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
         self._write(rows, self._start_over())

@@ -30,20 +30,18 @@ class Versions:
     def _names(self) -> list[str]:
         return sorted(name for name in files.child_names(self.spark, self.root) if _FOLDER_NAME.fullmatch(name))
 
-    def live(self) -> list[str]:
-        """The finished folders from the last full one onwards, oldest first."""
+    def live(self, token: str | None = None) -> list[str]:
+        """The finished folders from the last full one onwards, oldest first; with a ``token``, only its own."""
         folders = []
         for name in reversed(self._names()):
-            if files.exists(self.spark, f"{self.root}/{name}/{MARKER}"):
-                folders.append(f"{self.root}/{name}")
+            wanted = name.endswith(_suffix(token))
+            if (wanted or FULL in name) and files.exists(self.spark, f"{self.root}/{name}/{MARKER}"):
+                if wanted:
+                    folders.append(f"{self.root}/{name}")
                 if FULL in name:
                     break
         return folders[::-1]
 
-    def has(self, token: str) -> bool:
-        """Whether a live folder was written under ``token``."""
-        return any(folder.endswith(_suffix(token)) for folder in self.live())
-
     def next_folder(self, kind: str, token: str | None = None) -> str:
         """The path for the next write, numbered past unfinished attempts too."""
         names = self._names()
