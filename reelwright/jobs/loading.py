@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators import incremental
 from reelwright.operators.relational import union_all
-from reelwright.schemas import CATALOG_RECORD, CHART_GLOBAL, INPUT_TABLES, TEXT, TITLES, record
+from reelwright.schemas import CATALOG_RECORD, INPUT_TABLES, TEXT, TITLES, record
 from reelwright.session import side_by_side
 from reelwright.sources import datasets
 from reelwright.sources.datasets import Dataset
@@ -118,14 +118,13 @@ def refresh(warehouse: Warehouse, inputs: Inputs, dataset: Dataset) -> DataFrame
     return load_newest(warehouse, dataset)
 
 
-def merge_chart_revisions(warehouse: Warehouse, batch: DataFrame, chart_global: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the revised worldwide chart, which starts as ``chart_global``, and return it."""
-    table = warehouse.table("stage/chart_global_revised", record(CHART_GLOBAL, action=TEXT))
+def merge_chart_revisions(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into the worldwide chart's stage table, and return that with each row's ``action``."""
+    stage = warehouse.stage(datasets.CHART_GLOBAL, action=TEXT)
     incomplete = F.greatest(*map(F.isnull, incremental.GLOBAL_SLOT))
     warehouse.set_aside("chart_global_without_slot", batch.where(incomplete))
-    current = table.read().drop("action") if table.exists() else chart_global
-    table.replace(incremental.merge_chart_revisions(batch, current))
-    return table.read()
+    stage.replace(incremental.merge_chart_revisions(batch, stage.read().drop("action")))
+    return stage.read()
 
 
 def merge_catalog_updates(warehouse: Warehouse) -> DataFrame:

@@ -84,7 +84,9 @@ def write_prompts(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     return table.read()
 
 
-def answer_prompts(warehouse: Warehouse, prompts: DataFrame, language_model: feedback.LanguageModel | None) -> DataFrame:
+def answer_prompts(
+    warehouse: Warehouse, prompts: DataFrame, language_model: feedback.LanguageModel | None
+) -> DataFrame:
     """Answer every prompt. Completions are kept, so a later run pays only for prompts that still lack one."""
     completions = warehouse.table("feedback/completions", COMPLETIONS)
     if language_model:

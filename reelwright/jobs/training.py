@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright import schemas
@@ -14,7 +14,7 @@ from reelwright.operators import catalog, discovery, evaluation, features
 from reelwright.operators.models import N_NEIGHBORS, SETTINGS_FILE, Model, check_settings, fit_model
 from reelwright.operators.registry import METRIC_NAMES
 from reelwright.operators.relational import union_all
-from reelwright.session import side_by_side
+from reelwright.session import concurrently, side_by_side
 from reelwright.sources import datasets
 from reelwright.sources.inputs import Inputs
 from reelwright.storage.formats import CSV
@@ -139,13 +139,16 @@ def register(warehouse: Warehouse, trained: Trained) -> None:
     warehouse.model_runs.append(row, run.job_id)
 
 
-def _name_value_pairs(kind: str, values: dict):
-    return F.array(
-        *(F.struct(F.lit(name).alias(f"{kind}_name"), F.lit(value).alias(f"{kind}_value")) for name, value in values.items())
-    )
+def _name_value_pairs(kind: str, values: dict) -> Column:
+    def pair(name: str, value) -> Column:
+        return F.struct(F.lit(name).alias(f"{kind}_name"), F.lit(value).alias(f"{kind}_value"))
+
+    return F.array(*(pair(name, value) for name, value in values.items()))
 
 
-def train_and_register(warehouse: Warehouse, titles: DataFrame, stop_words: DataFrame, runs: Sequence[Run]) -> list[Trained]:
+def train_and_register(
+    warehouse: Warehouse, titles: DataFrame, stop_words: DataFrame, runs: Sequence[Run]
+) -> list[Trained]:
     """Train the ``runs`` that the registry lacks side by side, and log them in the given order."""
     set_up_registry(warehouse)
     pending = [run for run in runs if not is_registered(warehouse, run.job_id)]
@@ -164,15 +167,15 @@ def retrain_after_load(warehouse: Warehouse, inputs: Inputs, show_type: str = "m
     stage = warehouse.stage(datasets.TITLES)
     before = stage.read()
 
-    def after_load() -> DataFrame:
-        loading.refresh(warehouse, inputs, datasets.TITLES)
-        return publish_training_view(stage.read())
-
-    def fitted(titles: Callable[[], DataFrame]) -> tuple[Model, DataFrame]:
+    def fitted(titles: DataFrame) -> tuple[Model, DataFrame]:
         location = warehouse.model_location(show_type, new_job_id())
-        model = fit_model(features.documents(titles()), inputs.read("stop_words"), show_type, location)
+        model = fit_model(features.documents(titles), inputs.read("stop_words"), show_type, location)
         return model, materialize(model.neighbours())
 
-    (_, old_lists), (model, new_lists) = side_by_side(warehouse.spark, fitted, [lambda: before, after_load])
-    added = stage.read().select("id").subtract(before.select("id").distinct())
-    return discovery.list_changes(model.items, old_lists, new_lists, added)
+    def loaded_and_fitted() -> tuple[Model, DataFrame]:
+        loading.refresh(warehouse, inputs, datasets.TITLES)
+        return fitted(publish_training_view(stage.read()))
+
+    (_, old_lists), (model, new_lists) = concurrently(warehouse.spark, lambda: fitted(before), loaded_and_fitted)
+    added = model.items.select("id").join(before.select("id").distinct(), "id", "left_anti")
+    return discovery.list_changes(model.items, old_lists, new_lists, materialize(added))

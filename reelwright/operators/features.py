@@ -64,8 +64,9 @@ def _flattened_feature_text() -> Column:
 
 def with_request_features(requests: DataFrame) -> DataFrame:
     """Add ``has_text`` and ``feature_text`` to scoring requests, and turn their counts into numbers."""
-    features = {"has_text": F.coalesce(*LIST_FEATURES, "overview").isNotNull(), "feature_text": _flattened_feature_text()}
-    return requests.withColumns(features | {count: parsing.number(count) for count in COUNTS})
+    has_text = F.coalesce(*LIST_FEATURES, "overview").isNotNull()
+    counts = {count: parsing.number(count) for count in COUNTS}
+    return requests.withColumns({"has_text": has_text, "feature_text": _flattened_feature_text(), **counts})
 
 
 def flattened_lists(requests: DataFrame) -> DataFrame:

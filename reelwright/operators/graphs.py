@@ -43,9 +43,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that has a parent is on no other link."""
     mentions = links.select(F.posexplode(F.array("node", "parent")).alias("side", "end"))
-    return mentions.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("links")).where(
-        "side = 0 AND links > 1"
-    ).isEmpty()
+    per_node = mentions.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("links"))
+    return per_node.where((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
 
 
 def nearest_start(nodes: DataFrame) -> DataFrame:

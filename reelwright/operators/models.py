@@ -67,7 +67,9 @@ class Model:
         """Feature vectors for rows with a ``feature_text`` and, for series, both counts."""
         return features.feature_vectors(texts, self.vocabulary, self.scaling, key, keep)
 
-    def search(self, queries: DataFrame, n_neighbors: int = N_NEIGHBORS, metric: str = "cosine", **options) -> DataFrame:
+    def search(
+        self, queries: DataFrame, n_neighbors: int = N_NEIGHBORS, metric: str = "cosine", **options
+    ) -> DataFrame:
         """Lists of ``n_neighbors - 1`` training titles for feature vectors with a ``query_id`` and a ``skip_id``.
 
         Every row has a ``distance``, and for cosine a ``similarity``. ``options`` go to ``sparse.nearest``.

@@ -34,7 +34,8 @@ def run_history(model_runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
         named = F.filter("run_parameters", lambda entry: entry["parameter_name"] == name)
         return F.get(named, 0)["parameter_value"].alias(name)
 
-    metrics = run_metrics.groupBy(*RUN_KEY).agg(*(_last_logged(name)["metric_value"].alias(name) for name in METRIC_NAMES))
+    values = (_last_logged(name)["metric_value"].alias(name) for name in METRIC_NAMES)
+    metrics = run_metrics.groupBy(*RUN_KEY).agg(*values)
     runs = model_runs.select(*RUN_KEY, "created_at", parameter("k"), parameter("metric")).join(metrics, RUN_KEY, "left")
     history = previous_value(runs, ["content_type"], ["created_at", "job_id"], "map_at_k", "previous_map_at_k")
     return history.withColumn("map_change", F.col("map_at_k") - F.col("previous_map_at_k"))

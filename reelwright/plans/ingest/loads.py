@@ -1,6 +1,7 @@
 """Loading landed snapshots into the stage tables, which start as the input tables of the same name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwright import schemas
 from reelwright.jobs import loading
@@ -16,7 +17,7 @@ def _stage_after_load(spark: SparkSession, tables_dir: str, warehouse_dir: str |
     warehouse = Warehouse(spark, warehouse_dir)
     loading.refresh(warehouse, Inputs(spark, tables_dir), dataset)
     columns = [name for name in schemas.INPUT_TABLES[dataset.name].names if name in dataset.schema.names]
-    return warehouse.stage(dataset).read_marked().select(*columns, "is_new")
+    return warehouse.stage(dataset).read().select(*columns, F.isnotnull("job_id").alias("is_new"))
 
 
 def _newest_batch(inputs: Inputs, feed: Dataset) -> DataFrame:
@@ -68,9 +69,10 @@ def late_country_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_global_revisions(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The worldwide chart after upserting its newest download, so that revised figures replace loaded ones."""
-    inputs = Inputs(spark, tables_dir)
-    batch = _newest_batch(inputs, datasets.CHART_GLOBAL)
-    return loading.merge_chart_revisions(Warehouse(spark, warehouse_dir), batch, inputs.read("chart_global"))
+    inputs, warehouse = Inputs(spark, tables_dir), Warehouse(spark, warehouse_dir)
+    loading.set_up(warehouse, datasets.CHART_GLOBAL, inputs)
+    merged = loading.merge_chart_revisions(warehouse, _newest_batch(inputs, datasets.CHART_GLOBAL))
+    return merged.select(*schemas.CHART_GLOBAL.names, "action")
 
 
 def merge_catalog_updates(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ SELECT request_id, coalesce(genres, cast_members, directors, overview) IS NOT NU
 FROM rec_requests
 JOIN (
     SELECT request_id,
-           string_agg(value_text, ' ' ORDER BY list_position(['genres', 'cast_members', 'directors'], field)) AS list_words
+           string_agg(value_text, ' ' ORDER BY list_position(['genres', 'cast_members', 'directors'], field))
+               AS list_words
     FROM {{flatten_list_text}}
     GROUP BY request_id
 ) USING (request_id)

@@ -21,7 +21,8 @@ SCHEDULED_FOR = datetime(2024, 10, 16, 7)
 
 def _train_one(spark: SparkSession, tables_dir: str, warehouse_dir: str | None, run: training.Run) -> DataFrame:
     inputs, warehouse = Inputs(spark, tables_dir), Warehouse(spark, warehouse_dir)
-    (trained,) = training.train_and_register(warehouse, loaded_titles(warehouse, inputs), inputs.read("stop_words"), [run])
+    titles = loaded_titles(warehouse, inputs)
+    (trained,) = training.train_and_register(warehouse, titles, inputs.read("stop_words"), [run])
     return spark.range(1, numPartitions=1).select(
         F.lit(run.job_id).alias("job_id"),
         F.lit(trained.model.path).alias("model_path"),

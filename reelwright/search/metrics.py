@@ -45,7 +45,8 @@ class Metric:
         if not self.power:
             return sum((F.greatest(value * low, value * high) for value, low, high in corners), overlap)
         text = F.greatest(F.col("size") + F.col("min_size") - 2 * overlap, F.lit(0.0))
-        total = sum((self.mass(F.greatest(low - value, value - high, F.lit(0.0))) for value, low, high in corners), text)
+        gaps = (F.greatest(low - value, value - high, F.lit(0.0)) for value, low, high in corners)
+        total = sum(map(self.mass, gaps), text)
         return -total if self.power == 1 else -F.sqrt(total)
 
 

@@ -9,8 +9,9 @@ last score on a list, which makes the answer exact.
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.kernels.sparse import search_tile
@@ -53,71 +54,98 @@ def nearest(
     """
     labelled = "skip_labels" in queries.columns
     size = metric.size().alias("size")
-    queries = queries.select("query_id", *VECTOR, size, "skip_id", *["skip_labels"] * labelled)
-    items = items.select("item_id", *VECTOR, size, *["label"] * labelled)
-    kernel = partial(search_tile, k=k, power=metric.power, decimals=metric.decimals)
+    queries = queries.select("query_id", *VECTOR, size, "skip_id", *(["skip_labels"] if labelled else []))
+    items = items.select("item_id", *VECTOR, size, *(["label"] if labelled else []))
     asked, held = _measure(queries, items)
-    query_side = _side(queries, asked, limits)
-    if min(asked.rows, held.rows) <= limits.small_side:
-        return tiles.best(tiles.scan(query_side, _side(items, held, limits), kernel), k)
+    search = _Search(k, metric, limits, asked.skipped_labels)
+    if min(asked.count, held.count) <= limits.small_side:
+        return tiles.best(search.scan(asked, held), k)
+    return search.route(asked, held, exact)
 
-    contenders = partial(_contenders, k=k, skipped_labels=asked.labels)
-    items = materialize(contenders(items, VECTOR, ["item_id"]))
-    strangers = materialize(_best_strangers(items, metric, contenders))
-    index = TermIndex(items, metric, held.dimensions, limits.cell_rows)
-    visit = partial(tiles.visit, items=items, members=index.members, per_tile=8 * limits.cell_rows, kernel=kernel)
 
-    postings = index.postings(queries, "query_id")
-    likeliest = materialize(index.likeliest_cells(postings))
-    among_strangers = tiles.scan(query_side, _side(strangers, _measure(strangers)[0], limits), kernel)
-    lists = tiles.best(union_all([among_strangers, visit(queries, visits=likeliest)]).distinct(), k)
-    if not exact:
-        return lists
+class _Measured(NamedTuple):
+    """A table of vectors with its number of rows, stored values and dense values, and its longest ``skip_labels``."""
 
-    lists = materialize(lists)
-    floored = tiles.with_floors(queries, lists, k)
-    remaining = materialize(index.contending_cells(postings, floored).join(likeliest, ["query_id", "cell"], "left_anti"))
-    return tiles.best(union_all([lists.drop("item_rank"), visit(floored, visits=remaining)]).distinct(), k)
+    vectors: DataFrame
+    count: int
+    values: int
+    dimensions: int
+    skipped_labels: int
 
 
-def _measure(*sides: DataFrame) -> list[Row]:
-    """For each table of vectors: its rows, stored values, dense dimensions and longest ``skip_labels``."""
+def _measure(*tables: DataFrame) -> list[_Measured]:
+    """Measure all ``tables`` in one Spark job."""
 
-    def measured(position: int, vectors: DataFrame) -> DataFrame:
+    def sizes(position: int, vectors: DataFrame) -> DataFrame:
         labels = F.array_size("skip_labels") if "skip_labels" in vectors.columns else F.lit(0)
         return vectors.agg(
             F.lit(position).alias("position"),
-            F.count("*").alias("rows"),
-            F.sum(F.size("weights") + F.size("dense") + 1).alias("stored"),
+            F.count("*").alias("count"),
+            F.sum(F.size("terms") + F.size("dense") + 1).alias("values"),
             F.max(F.size("dense")).alias("dimensions"),
-            F.max(labels).alias("labels"),
+            F.max(labels).alias("skipped_labels"),
         )
 
-    return sorted(union_all(measured(*side) for side in enumerate(sides)).fillna(0).collect())
+    rows = sorted(union_all(sizes(*table) for table in enumerate(tables)).collect())
+    return [_Measured(vectors, *(size or 0 for size in row[1:])) for vectors, row in zip(tables, rows)]
 
 
-def _side(vectors: DataFrame, measured: Row, limits: SparseLimits) -> tiles.Side:
-    return tiles.Side(vectors, measured.rows, limits.tile_values * max(measured.rows, 1) / max(measured.stored, 1))
-
-
-def _contenders(items: DataFrame, alike: Columns, order: Columns, k: int, skipped_labels: int) -> DataFrame:
-    """Of each group that every query ranks in the same ``order``, the items that can still make a list.
-
-    The rest are behind ``k`` others even when a query skips as many items as it can.
-    """
-    if "label" in items.columns:
-        items = first_per_group(items, [*alike, "label"], order, k + 1)
-    return first_per_group(items, alike, order, (k + 1) * (skipped_labels + 1))
-
-
-def _best_strangers(items: DataFrame, metric: Metric, contenders) -> DataFrame:
-    """The items that can make the list of a query with which they share no term.
-
-    Such a score depends only on the item's dense values and size, so each distinct dense point needs
-    just its smallest items, along with any that rounding could tie with them.
-    """
-    sized = items.withColumn("level", F.round("size", 12))
-    distinct = materialize(contenders(sized, ["dense", "level"], ["item_id"]))
-    smallest = contenders(distinct, ["dense"], ["level", "item_id"]).groupBy("dense").agg(F.max("level").alias("cut"))
-    near_cut = F.col("level") <= F.col("cut") + metric.tolerance
-    return skew_join(distinct, smallest, ["dense"]).where(near_cut).select(*items.columns)
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    metric: Metric
+    limits: SparseLimits
+    skipped_labels: int
+
+    @property
+    def kernel(self) -> tiles.Kernel:
+        return partial(search_tile, k=self.k, power=self.metric.power, decimals=self.metric.decimals)
+
+    def scan(self, queries: _Measured, items: _Measured) -> DataFrame:
+        def side(table: _Measured) -> tiles.Side:
+            values_per_row = max(table.values, 1) / max(table.count, 1)
+            return tiles.Side(table.vectors, table.count, self.limits.tile_values / values_per_row)
+
+        return tiles.scan(side(queries), side(items), self.kernel)
+
+    def route(self, queries: _Measured, all_items: _Measured, exact: bool) -> DataFrame:
+        items = materialize(self._contenders(all_items.vectors, VECTOR, ["item_id"]))
+        index = TermIndex(items, self.metric, all_items.dimensions, self.limits.cell_rows)
+        postings = index.postings(queries.vectors, "query_id")
+
+        def improved(hits: DataFrame, visitors: DataFrame, visits: DataFrame) -> DataFrame:
+            found = tiles.visit(visitors, items, visits, index.members, 8 * self.limits.cell_rows, self.kernel)
+            return tiles.best(union_all([hits, found]).distinct(), self.k)
+
+        (strangers,) = _measure(materialize(self._best_strangers(items)))
+        likeliest = materialize(index.likeliest_cells(postings))
+        lists = improved(self.scan(queries, strangers), queries.vectors, likeliest)
+        if not exact:
+            return lists
+
+        lists = materialize(lists)
+        floored = tiles.with_floors(queries.vectors, lists, self.k)
+        remaining = index.contending_cells(postings, floored).join(likeliest, ["query_id", "cell"], "left_anti")
+        return improved(lists.drop("item_rank"), floored, materialize(remaining))
+
+    def _contenders(self, items: DataFrame, alike: Columns, order: Columns) -> DataFrame:
+        """Of each group that every query ranks in the same ``order``, the items that can still make a list.
+
+        The rest are behind ``k`` others even when a query skips as many items as it can. This is what
+        keeps a large group of copies from being compared with itself.
+        """
+        if "label" in items.columns:
+            items = first_per_group(items, [*alike, "label"], order, self.k + 1)
+        return first_per_group(items, alike, order, (self.k + 1) * (self.skipped_labels + 1))
+
+    def _best_strangers(self, items: DataFrame) -> DataFrame:
+        """The items that can make the list of a query with which they share no term.
+
+        Such a score depends only on the item's dense values and size, so each distinct dense point needs
+        just its smallest items, along with any that rounding could tie with them.
+        """
+        sized = items.withColumn("level", F.round("size", 12))
+        distinct = materialize(self._contenders(sized, ["dense", "level"], ["item_id"]))
+        smallest = self._contenders(distinct, ["dense"], ["level", "item_id"])
+        cuts = smallest.groupBy("dense").agg((F.max("level") + self.metric.tolerance).alias("cut"))
+        return skew_join(distinct, cuts, ["dense"]).where(F.col("level") <= F.col("cut")).select(*items.columns)

@@ -49,11 +49,11 @@ class TermIndex:
 
         Positions come from a histogram, so the many items of a hot term are never sorted in one task.
         """
-        promise = F.sqrt("reach") * 2 if self.metric.power != 1 else F.col("reach") * 2
+        overlap = F.col("reach") if self.metric.power == 1 else F.sqrt("reach")
         binned = postings.withColumns(
             {
                 "point": F.transform("dense", lambda value: F.floor(value * 10)),
-                "band": F.floor((F.col("size") - promise) * 100),
+                "band": F.floor((F.col("size") - 2 * overlap) * 100),
             }
         )
         in_order = Window.partitionBy("term").orderBy("point", "band").rowsBetween(Window.unboundedPreceding, 0)
@@ -78,7 +78,8 @@ class TermIndex:
     def likeliest_cells(self, query_postings: DataFrame) -> DataFrame:
         """One cell per query term: a rare term's only cell, or a common term's most promising block."""
         rare = query_postings.where(self.is_rare).select("query_id", self.rare_cell)
-        best = self._bounded(query_postings).groupBy("query_id", "term").agg(F.max(F.struct("bound", "cell")).alias("top"))
+        offers = self._bounded(query_postings)
+        best = offers.groupBy("query_id", "term").agg(F.max(F.struct("bound", "cell")).alias("top"))
         return union_all([rare, best.select("query_id", "top.cell")]).distinct()
 
     def contending_cells(self, query_postings: DataFrame, floors: DataFrame) -> DataFrame:

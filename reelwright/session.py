@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,13 +45,18 @@ def apply_runtime_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def concurrently(spark: SparkSession, *pipelines: Callable[[], Result]) -> list[Result]:
+    """Run independent ``pipelines`` so that their Spark jobs share the cluster. All end before any error is raised."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(pipeline)) for pipeline in pipelines]
+        return [run.result() for run in runs]
+
+
 def side_by_side(
     spark: SparkSession, pipeline: Callable[[Argument], Result], arguments: Iterable[Argument]
 ) -> list[Result]:
-    """Run ``pipeline`` once per argument, submitting the Spark jobs of all runs concurrently."""
-    with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(pipeline), argument) for argument in arguments]
-        return [run.result() for run in runs]
+    """Run ``pipeline`` once per argument, ``concurrently``."""
+    return concurrently(spark, *(partial(pipeline, argument) for argument in arguments))
 
 
 def task_slots(spark: SparkSession) -> int:

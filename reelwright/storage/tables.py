@@ -62,6 +62,10 @@ class Table:
         """Make ``rows``, which may be derived from this table, its whole content."""
         self._write(rows, self._start_over())
 
+    def compact(self) -> None:
+        """Fold the written folders into one. This forgets their tokens, so do it only after a clean run."""
+        self._write(self.read_written(), self._start_over(self._source()))
+
     def _start_over(self, source: str | None = None) -> str:
         folder = self.versions.next_folder(FULL)
         if source:
@@ -106,7 +110,7 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. Doing it twice changes nothing."""
         if len(self._written_folders()) >= self.MAX_FOLDERS:
-            self._write(self.read_written(), self._start_over(self._source()))
+            self.compact()
         self.append(rows)
 
     def read_written(self) -> DataFrame:

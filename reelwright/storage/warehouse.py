@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from reelwright import schemas
 from reelwright.schemas import LONG, TEXT, record
@@ -46,9 +46,9 @@ class Warehouse:
         """The dataset's last loaded snapshot."""
         return self.table(f"raw/{dataset.name}", dataset.schema)
 
-    def stage(self, dataset: Dataset) -> Table:
+    def stage(self, dataset: Dataset, **extra_columns: DataType) -> Table:
         """The dataset's history, which reports and models read."""
-        return self.table(f"stage/{dataset.name}", dataset.stage_schema)
+        return self.table(f"stage/{dataset.name}", record(dataset.stage_schema, **extra_columns))
 
     def load_audit(self, dataset: Dataset) -> Table:
         """One row of counts per finished load of the dataset."""

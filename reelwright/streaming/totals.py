@@ -32,4 +32,5 @@ def track_video_stats(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         F.count("*").alias("readings"), F.min(reading).alias("first"), F.max(reading).alias("last")
     )
     gained = F.try_subtract("last.views", "first.views").alias("views_gained")
-    return _mirror(warehouse, "video_stats", ends.select("video_id", "readings", "last.*", gained).drop("response_id"), ["video_id"])
+    stats = ends.select("video_id", "readings", "last.*", gained).drop("response_id")
+    return _mirror(warehouse, "video_stats", stats, ["video_id"])

@@ -7,7 +7,12 @@ from datetime import date, datetime
 from tests.support import write_tables
 
 WORDS = "space war love story night city river ghost ÉTÉ straße Москва カタカナ r2_d2 1984 the of".split()
-GENRES = [{"id": "drama", "name": "Drama"}, {"id": "scifi", "name": "Science Fiction"}, {"id": None, "name": "Odd"}, None]
+GENRES = [
+    {"id": "drama", "name": "Drama"},
+    {"id": "scifi", "name": "Science Fiction"},
+    {"id": None, "name": "Odd"},
+    None,
+]
 ODD_OVERVIEWS = [
     "",
     " \n ",
@@ -39,7 +44,13 @@ def titles() -> list[dict]:
             "season_count": float(chance.randint(1, 3)),
         }
         if row_no % 3 == 0:
-            row |= {"title": "Copy", "overview": "space war", "genres": GENRES[:1], "cast_members": None, "directors": []}
+            row |= {
+                "title": "Copy",
+                "overview": "space war",
+                "genres": GENRES[:1],
+                "cast_members": None,
+                "directors": [],
+            }
         elif row_no % 4 == 1:
             row |= {"overview": ODD_OVERVIEWS[row_no // 8 % 9], "genres": None, "cast_members": [], "directors": None}
         rows.append(row)

@@ -60,7 +60,9 @@ class Recommender:
         return np.concatenate([self.text_vector(row["feature_text"]), scores])
 
     def seed(self, title: str | None) -> int | None:
-        matching = (item for item, row in self.rows.items() if title is not None and row["title"].lower() == title.lower())
+        matching = (
+            item for item, row in self.rows.items() if title is not None and row["title"].lower() == title.lower()
+        )
         return min(matching, default=None)
 
     def nearest(self, row: dict, k: int = 9, metric: str = "cosine", skipped=()) -> list[tuple]:

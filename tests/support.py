@@ -78,7 +78,7 @@ def _close(actual, expected) -> bool:
     if isinstance(expected, (list, tuple)) and isinstance(actual, (list, tuple)):
         return len(actual) == len(expected) and all(map(_close, actual, expected))
     if isinstance(expected, float) and isinstance(actual, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=2e-9) or (math.isnan(actual) and math.isnan(expected))
+        return actual == pytest.approx(expected, rel=1e-9, abs=2e-9, nan_ok=True)
     return actual == expected
 
 

@@ -58,6 +58,8 @@ def test_reports_read_only_the_columns_they_need(spark, tiny_tables_dir):
 
 
 def test_the_command_line_writes_a_result(spark, tiny_tables_dir, tmp_path):
-    cli.main(["load_most_popular", tiny_tables_dir, "--warehouse-dir", f"{tmp_path}/kept", "--output", f"{tmp_path}/out"])
+    cli.main(
+        ["load_most_popular", tiny_tables_dir, "--warehouse-dir", f"{tmp_path}/kept", "--output", f"{tmp_path}/out"]
+    )
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), sql_rows(tiny_tables_dir, "load_most_popular"))
     assert (tmp_path / "kept/stage/most_popular").is_dir()

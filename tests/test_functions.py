@@ -60,7 +60,10 @@ CASES = {
     ),
     "plain decimal": (parsing.plain_decimal, {"1.25": 1.25} | dict.fromkeys(["1e2", " 1", "1,5", "9" * 400])),
     "boolean": (parsing.boolean, {"TRUE": True, "false": False} | dict.fromkeys(["yes", "1", " true"])),
-    "day": (parsing.day, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(["2023-02-29", "2024-1-5", "2024", "06/10/2024"])),
+    "day": (
+        parsing.day,
+        {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(["2023-02-29", "2024-1-5", "2024", "06/10/2024"]),
+    ),
     "snapshot day": (
         job_ids.snapshot_tuesday,
         {"202410060500-a": date(2024, 10, 1), "202410070500-a": date(2024, 10, 8), "20241008": date(2024, 10, 8)}

@@ -15,8 +15,18 @@ def table(spark, name, columns, *rows):
 
 
 def test_hours_of_weeks_without_views_still_count(spark):
-    rows = [("A", 100, 10), ("A", 30, None), ("A", 20, math.nan), ("B", 9, 0), ("C", 9, None), ("D", None, 1), (None, 15, 1)]
-    chart = table(spark, "chart_global", "show_title weekly_hours_viewed weekly_views category", *((*r, "TV") for r in rows))
+    rows = [
+        ("A", 100, 10),
+        ("A", 30, None),
+        ("A", 20, math.nan),
+        ("B", 9, 0),
+        ("C", 9, None),
+        ("D", None, 1),
+        (None, 15, 1),
+    ]
+    chart = table(
+        spark, "chart_global", "show_title weekly_hours_viewed weekly_views category", *((*r, "TV") for r in rows)
+    )
     assert tuples_of(charts.top_view_rates(chart).drop("category")) == [
         (1, "A", 150, 10, 15),
         (2, None, 15, 1, 15),
@@ -25,7 +35,14 @@ def test_hours_of_weeks_without_views_still_count(spark):
 
 
 def test_the_leaderboard_shows_the_latest_run_not_the_longest(spark):
-    charted = [("A", WEEK_1, 8), ("A", WEEK_2, 1), ("A", WEEK_2, 2), ("A", WEEK_2, None), ("C", WEEK_1, 5), ("C", WEEK_2, None)]
+    charted = [
+        ("A", WEEK_1, 8),
+        ("A", WEEK_2, 1),
+        ("A", WEEK_2, 2),
+        ("A", WEEK_2, None),
+        ("C", WEEK_1, 5),
+        ("C", WEEK_2, None),
+    ]
     chart = table(spark, "chart_global", "show_title week cumulative_weeks_in_top_10", *charted)
     listed = [(title, "TV (English)", day) for title in "ABC" for day in (WEEK_1, WEEK_2)]
     popular = table(spark, "most_popular", "show_title category extraction_date", *listed)
@@ -48,7 +65,9 @@ def test_small_reaches_are_exact(spark, tables_dir):
 
 def test_large_reaches_are_close_and_ignore_repeats(spark):
     rows = spark.range(0, 120_000, numPartitions=1).selectExpr(
-        "string(id % 4) AS show_title", "string(id DIV 20) AS country_name", "date_add('2024-01-07', int(id % 5)) AS week"
+        "string(id % 4) AS show_title",
+        "string(id DIV 20) AS country_name",
+        "date_add('2024-01-07', int(id % 5)) AS week",
     )
     once = tuples_of(charts.title_reach(rows).drop("chart_rows"))
     assert all(abs(countries / 6000 - 1) < 0.05 and abs(weeks / 30_000 - 1) < 0.05 for _, countries, weeks in once)
@@ -61,7 +80,9 @@ def test_labels_show_whole_years(spark):
 
 
 def test_prefixes_are_literal(spark):
-    titles = table(spark, "titles", "title show_type", *((title, "movie") for title in ["100% 🎬 Fun", "1000", "Été", None]))
+    titles = table(
+        spark, "titles", "title show_type", *((title, "movie") for title in ["100% 🎬 Fun", "1000", "Été", None])
+    )
     typed = [(text, "movie") for text in ["100% 🎬", "_", "ÉT", "et", None]] + [("1", "series")]
     found = catalog.prefix_matches(titles, table(spark, "rec_requests", "search_text content_type", *typed))
     everything = [("", title) for title in ["100% 🎬 Fun", "1000", "Été"]]
@@ -69,7 +90,9 @@ def test_prefixes_are_literal(spark):
 
 
 def test_the_closest_kind_of_match_wins(spark):
-    titles = table(spark, "titles", "id row_no title", (1, 1, "NIGHT-SHIFT"), (2, 2, "Night Shift"), (3, 3, "?"), (4, 4, "Ab"))
+    titles = table(
+        spark, "titles", "id row_no title", (1, 1, "NIGHT-SHIFT"), (2, 2, "Night Shift"), (3, 3, "?"), (4, 4, "Ab")
+    )
     charted = table(spark, "most_popular", "show_title", *zip(["Night Shift", "night shift!", "Nigth Shift", "?", "!"]))
     matches = matching.match_titles(matching.chart_titles(charted), titles)
     assert tuples_of(matches.drop("match_key")) == [

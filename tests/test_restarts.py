@@ -73,7 +73,9 @@ def test_only_the_newest_job_loads_and_known_titles_stay(spark, warehouse, tmp_p
 def test_video_backfill(spark, tiny_tables_dir, warehouse):
     with stopped_while_writing("stage/videos", after_writes=1):
         loads.load_videos(spark, tiny_tables_dir, warehouse.root)
-    assert_same_rows(loads.load_videos(spark, tiny_tables_dir, warehouse.root), sql_rows(tiny_tables_dir, "load_videos"))
+    assert_same_rows(
+        loads.load_videos(spark, tiny_tables_dir, warehouse.root), sql_rows(tiny_tables_dir, "load_videos")
+    )
 
 
 @pytest.mark.parametrize("merge", [loads.merge_global_revisions, loads.merge_catalog_updates])
@@ -89,7 +91,8 @@ def test_each_training_run_is_logged_once(spark, tiny_tables_dir, warehouse):
     with stopped_while_writing("model_runs", after_writes=1):
         runs.train_and_register_models(spark, tiny_tables_dir, warehouse.root, scheduled)
     for _ in range(2):
-        assert runs.train_and_register_models(spark, tiny_tables_dir, warehouse.root, scheduled).where("is_new").count() == 6
+        metrics = runs.train_and_register_models(spark, tiny_tables_dir, warehouse.root, scheduled)
+        assert metrics.where("is_new").count() == 6
     job_ids = ["202501020700-0a", "202501020700-0b"]
     assert tuples_of(warehouse.run_parameters.read().drop("content_type")) == [
         (job_id, *parameter, scheduled) for job_id in job_ids for parameter in [("k", "10"), ("metric", "cosine")]
@@ -111,11 +114,19 @@ def test_a_new_serving_model_supersedes_the_old(spark, tiny_tables_dir, warehous
 
 
 @pytest.mark.parametrize(
-    "flow, dataset", [(flows.stream_load_titles, datasets.TITLES), (flows.stream_load_country_charts, datasets.CHART_COUNTRIES)]
+    "flow, dataset",
+    [
+        (flows.stream_load_titles, datasets.TITLES),
+        (flows.stream_load_country_charts, datasets.CHART_COUNTRIES),
+    ],
 )
 def test_jobs_that_arrive_one_by_one(spark, tiny_tables_dir, warehouse, tmp_path, flow, dataset):
     tables = write_tables(tmp_path, **{dataset.name: read_rows(tiny_tables_dir, dataset.name)})
-    age = {row["job_id"]: row["age_order"] for row in sql_rows(tiny_tables_dir, "dataset_jobs") if row["dataset"] == dataset.name}
+    age = {
+        row["job_id"]: row["age_order"]
+        for row in sql_rows(tiny_tables_dir, "dataset_jobs")
+        if row["dataset"] == dataset.name
+    }
     downloads = [row for row in read_rows(tiny_tables_dir, dataset.downloads) if row["job_id"] in age]
     downloads.sort(key=lambda row: age[row["job_id"]] or [])
     for number, (_, job) in enumerate(groupby(downloads, key=lambda row: age[row["job_id"]])):
@@ -132,7 +143,10 @@ def test_jobs_that_arrive_one_by_one(spark, tiny_tables_dir, warehouse, tmp_path
 
 @pytest.mark.parametrize(
     "track, table, statement",
-    [(totals.track_view_rates, "chart_global", "stream_view_rate"), (totals.track_video_stats, "api_responses", "stream_video_stats")],
+    [
+        (totals.track_view_rates, "chart_global", "stream_view_rate"),
+        (totals.track_video_stats, "api_responses", "stream_video_stats"),
+    ],
 )
 def test_totals_over_shuffled_batches(spark, tiny_tables_dir, warehouse, tmp_path, track, table, statement):
     rows = read_rows(tiny_tables_dir, table)
@@ -151,7 +165,9 @@ def test_only_an_ids_first_row_is_embedded(spark, warehouse, tmp_path):
 
     tables = write_tables(tmp_path, titles=[title(0, 1, "special"), title(1, 2, "movie")])
     flows.stream_embed_titles(spark, tables, warehouse.root)
-    add_file(tables, "titles", [title(2, 1, "movie"), title(3, 2, "series"), title(5, 3, "movie"), title(4, 3, "series")])
+    add_file(
+        tables, "titles", [title(2, 1, "movie"), title(3, 2, "series"), title(5, 3, "movie"), title(4, 3, "series")]
+    )
     with stopped_while_writing("streamed_ids"):
         flows.stream_embed_titles(spark, tables, warehouse.root)
     written = flows.stream_embed_titles(spark, tables, warehouse.root)

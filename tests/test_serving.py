@@ -14,7 +14,10 @@ from tests.support import frame, tuples_of
 
 def test_a_catalog_small_enough_to_work_out_by_hand(spark):
     overviews = ["space war space", "space love", "love story", "cooking"]
-    rows = [{"row_no": n, "id": n, "show_type": "movie", "title": "", "overview": text} for n, text in enumerate(overviews, 1)]
+    rows = [
+        {"row_no": n, "id": n, "show_type": "movie", "title": "", "overview": text}
+        for n, text in enumerate(overviews, 1)
+    ]
     model = fit_model(features.documents(frame(spark, "titles", rows)), frame(spark, "stop_words", []), "movie")
     lists = model.neighbours(n_neighbors=3)
     found = tuples_of(lists)
@@ -32,7 +35,9 @@ def test_requests_go_to_the_run_just_registered(spark, tiny_tables_dir, warehous
     assert {row.title_id in trained.rows for row in answered} == {True, False}
     for row in answered:
         assert (row.model_job_id, row.model_path, row.map_at_k) == (run.job_id, run.model_path, run.map_at_k)
-        assert row.item_ids == [item for item, _ in trained.nearest(everything.rows[row.title_id], skipped={row.title_id})]
+        assert row.item_ids == [
+            item for item, _ in trained.nearest(everything.rows[row.title_id], skipped={row.title_id})
+        ]
 
 
 def test_current_models_change_only_when_refreshed(spark, tiny_tables_dir, warehouse):
@@ -46,7 +51,10 @@ def test_current_models_change_only_when_refreshed(spark, tiny_tables_dir, wareh
 
 def test_a_run_takes_its_own_settings(spark, tiny_tables_dir, warehouse):
     tables = [Inputs(spark, tiny_tables_dir).read(name) for name in ("titles", "stop_words")]
-    asked = [training.Run("movie", n_neighbors=4, metric="manhattan", holdout=0.2, match_genre_words=words) for words in (False, True)]
+    asked = [
+        training.Run("movie", n_neighbors=4, metric="manhattan", holdout=0.2, match_genre_words=words)
+        for words in (False, True)
+    ]
     strict, lenient = training.train_and_register(warehouse, *tables, asked)
     model = brute_force.recommender(tiny_tables_dir, "movie", 0.2)
     assert tuple(strict.metrics.values()) == pytest.approx(model.metrics(model.lists(3, "manhattan")))
@@ -61,7 +69,9 @@ def test_a_language_model_is_asked_only_what_it_has_not_answered(spark, tiny_tab
     refused = rows[0].prompt
 
     # Both models are made up for the test; the first gives no answer to one prompt.
-    first = scoring.answer_prompts(warehouse, prompts, lambda batch: [None if text == refused else "first" for text in batch])
+    first = scoring.answer_prompts(
+        warehouse, prompts, lambda batch: [None if text == refused else "first" for text in batch]
+    )
     assert tuples_of(first, "request_id", "answer", "answered_by") == sorted(
         (row.request_id, *((row.ranked_answer, "ranking") if row.prompt == refused else ("first", "language_model")))
         for row in rows
@@ -73,7 +83,9 @@ def test_a_language_model_is_asked_only_what_it_has_not_answered(spark, tiny_tab
 
 
 def test_without_a_language_model_the_answer_names_the_best_five(spark, tiny_tables_dir, warehouse):
-    answers = dict(tuples_of(requests.generate_feedback_answers(spark, tiny_tables_dir, warehouse.root), "request_id", "answer"))
+    answers = dict(
+        tuples_of(requests.generate_feedback_answers(spark, tiny_tables_dir, warehouse.root), "request_id", "answer")
+    )
     reranked = requests.rerank_with_feedback(spark, tiny_tables_dir, warehouse.root).collect()
     assert len(reranked) == 5 * len(answers) > 0
     assert all(f"{row.title}\n" in answers[row.request_id] for row in reranked)

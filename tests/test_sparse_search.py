@@ -97,9 +97,13 @@ def test_one_tile_equals_dense_arithmetic(seed, n_items, power, dimensions):
         vector[terms] = chance.choices([0.25, 0.5, 1.0], k=len(terms))
         vector[40:] = chance.choices([-1.0, 0.0, 0.5], k=dimensions)
         values = {"terms": [f"t{term}" for term in terms], "weights": list(vector[terms]), "dense": list(vector[40:])}
-        rows.append({"query_id": item, "item_id": item, "skip_id": item, "size": sum(vector[:40] ** (power or 1))} | values)
+        rows.append(
+            {"query_id": item, "item_id": item, "skip_id": item, "size": sum(vector[:40] ** (power or 1))} | values
+        )
     lists = {"terms": pa.list_(pa.string()), "weights": pa.list_(pa.float64()), "dense": pa.list_(pa.float64())}
-    schema = pa.schema({"query_id": pa.int64(), "item_id": pa.int64(), "skip_id": pa.int64(), "size": pa.float64()} | lists)
+    schema = pa.schema(
+        {"query_id": pa.int64(), "item_id": pa.int64(), "skip_id": pa.int64(), "size": pa.float64()} | lists
+    )
     table = pa.Table.from_pylist(rows, schema)
 
     expected = []

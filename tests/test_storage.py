@@ -55,7 +55,23 @@ def test_the_newest_upsert_wins_across_compaction(spark, warehouse, tmp_path, mo
 
 @pytest.mark.parametrize("file_format", [CSV, JSON_LINES], ids=["csv", "json"])
 def test_text_survives_a_round_trip(spark, warehouse, file_format):
-    texts = [None, " a ", '"', '""', '"a"', "\\", '\\"', "a,b", "\r", "a\r\nb\n", "\n", "#", "\ufeffé🎬\u2028", "a\0b", "x" * 10**5]
+    texts = [
+        None,
+        " a ",
+        '"',
+        '""',
+        '"a"',
+        "\\",
+        '\\"',
+        "a,b",
+        "\r",
+        "a\r\nb\n",
+        "\n",
+        "#",
+        "\ufeffé🎬\u2028",
+        "a\0b",
+        "x" * 10**5,
+    ]
     table = warehouse.table("texts", PAIRS, file_format)
     table.replace(pairs(spark, *((text, n) for n, text in enumerate(texts))))
     assert tuples_of(table.read(), "value", "key") == list(enumerate(texts))
