@@ -70,7 +70,8 @@ class Recommender:
         vector = self.vector(row)
         if metric == "cosine":
             return ranked(self.ids, (self.units @ unit(vector)).round(9), k, skipped)
-        distances = np.linalg.norm(self.matrix - vector, ord=1 if metric == "manhattan" else 2, axis=1).round(6)
+        power = 1 if metric == "manhattan" else 2
+        distances = np.round([np.linalg.norm(other - vector, power) for other in self.matrix], 6)
         return [(item, abs(score)) for item, score in ranked(self.ids, -distances, k, skipped)]
 
     def lists(self, k: int = 9, metric: str = "cosine") -> dict[int, list[tuple]]:

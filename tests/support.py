@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -91,6 +93,18 @@ def assert_same_rows(actual: DataFrame | list, expected: list) -> None:
         assert _close(found, wanted), f"\n   found {found}\nexpected {wanted}"
 
 
+@contextmanager
+def computed_ahead(function: Callable, arguments: Iterable):
+    """``function``, with its results for ``arguments`` worked out in the background.
+
+    One query over small tables leaves most cores idle, so a few run at a time.
+    """
+    with ThreadPoolExecutor(4) as pool:
+        futures = {argument: pool.submit(function, argument) for argument in arguments}
+        yield lambda argument: function(argument) if futures[argument].cancel() else futures[argument].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark, values: dict[str, object]):
     """Session settings that hold for one block."""

@@ -7,7 +7,7 @@ import pytest
 
 from reelwright import cli
 from reelwright.plans.listing import named_queries
-from tests.support import assert_same_rows, sql_rows, write_tables
+from tests.support import assert_same_rows, computed_ahead, sql_rows, write_tables
 
 QUERIES = named_queries()
 
@@ -26,25 +26,25 @@ def physical_plan(rows) -> str:
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def run_on_empty_tables(spark, tmp_path_factory):
+    """Gives a query's rows. It fails if the query plans a slow operator, for its result or for any write."""
+    tables_dir = write_tables(tmp_path_factory.mktemp("empty"))
 
+    def checked(rows):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(rows))
+        return rows
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The physical plans of everything that is written during the test."""
-    plans, frame_type = [], type(spark.range(0))
+    frame_type = type(spark.range(0))
     writer = frame_type.write.fget
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(physical_plan(rows)) or writer(rows)))
-    return plans
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(lambda rows: writer(checked(rows))))
+        with computed_ahead(lambda name: checked(QUERIES[name](spark, tables_dir)).collect(), QUERIES) as run:
+            yield run
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_it_runs_on_empty_tables_with_only_equi_joins_and_batched_python(spark, empty_tables, written_plans, name):
-    result = QUERIES[name](spark, empty_tables)
-    for plan in [*written_plans, physical_plan(result)]:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+def test_it_runs_on_empty_tables_with_only_equi_joins_and_batched_python(run_on_empty_tables, name):
+    assert len(run_on_empty_tables(name)) == FIXED_ROWS.get(name, 0)
     assert inspect.getdoc(QUERIES[name])
 
 

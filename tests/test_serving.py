@@ -1,5 +1,7 @@
 """Jobs that hand their results to each other through one warehouse."""
 
+from datetime import datetime
+
 import pytest
 
 from reelwright.jobs import scoring, training
@@ -89,3 +91,11 @@ def test_without_a_language_model_the_answer_names_the_best_five(spark, tiny_tab
     reranked = requests.rerank_with_feedback(spark, tiny_tables_dir, warehouse.root).collect()
     assert len(reranked) == 5 * len(answers) > 0
     assert all(f"{row.title}\n" in answers[row.request_id] for row in reranked)
+
+
+def test_each_export_replaces_the_view_and_the_files(spark, warehouse):
+    for day, titles in [(1, ["old", "older"]), (2, ["new"])]:
+        stamp = datetime(2024, 10, day, 6, 0, 0, 123456)
+        catalog = frame(spark, "titles", [{"title": title} for title in titles])
+        for published in (training.export_training_dataset(warehouse, catalog, stamp), spark.table("training_titles")):
+            assert tuples_of(published, "title", "created_at") == [(title, stamp) for title in titles]

@@ -5,19 +5,21 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings as hypothesis_settings
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelwright.jobs.training import fit_catalog_model
 from reelwright.kernels.sparse import search_tile
 from reelwright.operators import evaluation, feedback
-from reelwright.operators.models import unit_length
+from reelwright.operators.models import METRICS, unit_length
 from reelwright.schemas import SHOW_TYPES
 from reelwright.search import tiles
 from reelwright.search.metrics import INNER_PRODUCT
 from reelwright.search.sparse import SparseLimits
 from reelwright.search.term_index import TermIndex
+from reelwright.session import side_by_side
 from reelwright.sources.inputs import Inputs
 from tests import brute_force
 from tests.support import AS_IF_LARGE, assert_same_rows, settings, tuples_of
@@ -31,11 +33,14 @@ def model(request, spark, catalog_dir):
     return fit_catalog_model(Inputs(spark, catalog_dir), request.param)
 
 
-@pytest.mark.parametrize("metric", ["cosine", "euclidean", "manhattan"])
-def test_routing_through_the_term_index_is_exact(catalog_dir, model, metric):
-    expected = brute_force.recommender(catalog_dir, model.show_type).lists(metric=metric)
-    found = model.neighbours(metric=metric, limits=ROUTED)
-    assert_same_rows(found.select(found.columns[:4]), brute_force.flat(expected))
+def test_routing_through_the_term_index_is_exact(spark, catalog_dir, model):
+    truth = brute_force.recommender(catalog_dir, model.show_type)
+
+    def check(metric):
+        found = model.neighbours(metric=metric, limits=ROUTED)
+        assert_same_rows(found.select(found.columns[:4]), brute_force.flat(truth.lists(metric=metric)))
+
+    side_by_side(spark, check, METRICS)
 
 
 def test_sharding_changes_nothing(spark, model):

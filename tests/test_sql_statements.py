@@ -4,13 +4,19 @@ import pytest
 
 from reelwright.plans.listing import named_queries
 from reelwright.plans.statements import statement_names
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, computed_ahead, rows_of, sql_rows
 
-QUERIES = named_queries()
+QUERIES = {name: query for name, query in named_queries().items() if name in statement_names()}
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in statement_names()])
-def test_query_matches_its_statement(spark, tables_dir, name):
+@pytest.fixture(scope="module")
+def rows_returned(spark, tables_dir):
+    with computed_ahead(lambda name: rows_of(QUERIES[name](spark, tables_dir)), QUERIES) as rows:
+        yield rows
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_statement(rows_returned, tables_dir, name):
     expected = sql_rows(tables_dir, name)
     assert expected
-    assert_same_rows(QUERIES[name](spark, tables_dir), expected)
+    assert_same_rows(rows_returned(name), expected)
