@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators import incremental
 from reelwright.operators.relational import union_all
-from reelwright.schemas import CATALOG_RECORD, INPUT_TABLES, TEXT, TITLES, record
+from reelwright.schemas import CATALOG_RECORD, TEXT, TITLES, record
 from reelwright.session import side_by_side
 from reelwright.sources import datasets
 from reelwright.sources.datasets import Dataset
@@ -21,7 +21,7 @@ from reelwright.storage.warehouse import Warehouse
 
 def set_up(warehouse: Warehouse, dataset: Dataset, inputs: Inputs | None = None, drop_stage: bool = False) -> None:
     """Create the dataset's missing tables. A new stage table starts as the input table of its name."""
-    source = inputs.path(dataset.name) if inputs and dataset.name in INPUT_TABLES else None
+    source = inputs and inputs.path_if_present(dataset.name)
     warehouse.raw(dataset).create()
     warehouse.load_audit(dataset).create(replace=drop_stage)
     warehouse.stage(dataset).create(None if drop_stage else source, replace=drop_stage)

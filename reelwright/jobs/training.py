@@ -94,8 +94,8 @@ def fit_serving_model(warehouse: Warehouse, exported: DataFrame, stop_words: Dat
 
 def set_up_registry(warehouse: Warehouse, inputs: Inputs | None = None) -> None:
     """Create the missing registry tables. With ``inputs``, new ones start as the tables of their name."""
-    warehouse.model_runs.create(inputs and inputs.path("model_runs"))
-    warehouse.run_metrics.create(inputs and inputs.path("run_metrics"))
+    warehouse.model_runs.create(inputs and inputs.path_if_present("model_runs"))
+    warehouse.run_metrics.create(inputs and inputs.path_if_present("run_metrics"))
     warehouse.run_parameters.create()
 
 

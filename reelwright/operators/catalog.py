@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.functions import lists
 from reelwright.functions.job_ids import time_literal, utc_now
 from reelwright.functions.parsing import finite
-from reelwright.operators.relational import first_per_group, skew_join
+from reelwright.operators.relational import broadcast_if_small, first_per_group, skew_join
 from reelwright.schemas import CONTENT_TYPES, SHOW_TYPES, TITLES
 
 
@@ -87,7 +87,7 @@ def enrich_shown_titles(titles: DataFrame, requests: DataFrame) -> DataFrame:
         "overview",
         lists.display_list("genres.name", "").alias("genres"),
     )
-    return skew_join(shown, described, ["title"]).select("request_id", *described.columns)
+    return skew_join(shown, broadcast_if_small(described), ["title"]).select("request_id", *described.columns)
 
 
 def resolve_title_type(titles: DataFrame, requests: DataFrame) -> DataFrame:

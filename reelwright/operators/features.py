@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions import lists, parsing, text
 from reelwright.operators.catalog import first_records
-from reelwright.operators.relational import skew_join, spread
+from reelwright.operators.relational import broadcast_if_small, skew_join, spread
 
 COUNTS = ("episode_count", "season_count")
 LIST_FEATURES = ("genres", "cast_members", "directors")
@@ -102,7 +102,7 @@ def fit_vocabulary(training: DataFrame, stop_words: DataFrame, n_documents: int)
 def term_weights(texts: DataFrame, vocabulary: DataFrame, key: str = "id") -> DataFrame:
     """One row per text and term of ``vocabulary``: its ``term_count``, and its TF-IDF ``weight`` at length 1."""
     tokens = texts.select(key, F.explode(text.terms("feature_text")).alias("term"))
-    known = skew_join(tokens, vocabulary.select("term", "idf"), ["term"])
+    known = skew_join(tokens, broadcast_if_small(vocabulary), ["term"])
     # One shuffle serves the counting, the scaling and whatever gathers a text's terms afterwards.
     counted = spread(known, key, texts).groupBy(key, "term", "idf").agg(F.count("*").alias("term_count"))
     # Summing in term order gives equal texts bit-equal weights.

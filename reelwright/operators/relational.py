@@ -33,10 +33,22 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Let the size of a stored ``table`` alone decide a join: broadcast it, or else shuffle both sides.
+
+    For joins with exploded rows, which Spark takes to be no larger than their source and might broadcast.
+    """
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(table) if _estimated_bytes(table) <= limit else table.hint("merge")
+
+
 def _tasks_if_small(rows: DataFrame) -> int | None:
     """How many tasks costly work on ``rows`` deserves; None if they fill the cluster by size alone."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    slots = task_slots(rows.sparkSession)
+    size, slots = _estimated_bytes(rows), task_slots(rows.sparkSession)
     return min(slots, size // _BYTES_PER_COSTLY_TASK + 1) if size < slots * _BYTES_PER_SPLIT else None
 
 

@@ -65,7 +65,7 @@ def fit_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete title's unit-length term weights, one row per term."""
     return union_all(
-        features.term_weights(texts, vocabulary).select("id", show_type, "term", "term_count", "weight")
+        features.term_weights(texts, materialize(vocabulary)).select("id", show_type, "term", "term_count", "weight")
         for show_type, texts, vocabulary in _vocabularies(Inputs(spark, tables_dir))
     )
 

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.operators.relational import skew_join, union_all
+from reelwright.operators.relational import broadcast_if_small, first_per_group, skew_join, union_all
 from reelwright.search.metrics import Metric
 from reelwright.storage.scratch import materialize
 
@@ -39,7 +39,8 @@ class TermIndex:
     def postings(self, vectors: DataFrame, owner: str) -> DataFrame:
         """One row per vector and indexed term, with ``reach``: the mass of that term and all more common ones."""
         pairs = F.arrays_zip(F.col("terms").alias("term"), F.col("weights").alias("weight"))
-        known = skew_join(vectors.select(owner, "size", "dense", F.inline(pairs)), self.frequencies, ["term"])
+        entries = vectors.select(owner, "size", "dense", F.inline(pairs))
+        known = skew_join(entries, broadcast_if_small(self.frequencies), ["term"])
         commonest_first = Window.partitionBy(owner).orderBy(F.desc("df"), "term")
         reach = F.sum(self.metric.mass(F.col("weight"))).over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
         return materialize(known.withColumn("reach", reach).drop("weight"))
@@ -48,6 +49,7 @@ class TermIndex:
         """Cut each term's items into blocks that are alike in dense values and in what they can score.
 
         Positions come from a histogram, so the many items of a hot term are never sorted in one task.
+        A block is ``leading`` if it holds the most promising items around some dense point.
         """
         overlap = F.col("reach") if self.metric.power == 1 else F.sqrt("reach")
         binned = postings.withColumns(
@@ -56,33 +58,44 @@ class TermIndex:
                 "band": F.floor((F.col("size") - 2 * overlap) * 100),
             }
         )
-        in_order = Window.partitionBy("term").orderBy("point", "band").rowsBetween(Window.unboundedPreceding, 0)
-        bins = binned.groupBy("term", "point", "band").count().withColumn("end", F.sum("count").over(in_order))
-        position = F.col("end") - 1 - F.pmod(F.xxhash64("item_id", "term"), F.col("count"))
-        cell = F.xxhash64("term", F.floor(position / self.cell_rows))
-        return skew_join(binned, bins, ["term", "point", "band"]).select(*postings.columns, cell.alias("cell"))
+        earlier = Window.partitionBy("term").orderBy("point", "band").rowsBetween(Window.unboundedPreceding, -1)
+        bins = (
+            binned.groupBy("term", "point", "band")
+            .count()
+            .withColumn("start", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+            .withColumn("point_start", F.min("start").over(Window.partitionBy("term", "point")))
+        )
+        block = F.floor((F.col("start") + F.pmod(F.xxhash64("item_id", "term"), F.col("count"))) / self.cell_rows)
+        leading = block == F.floor(F.col("point_start") / self.cell_rows)
+        return skew_join(binned, bins, ["term", "point", "band"]).select(
+            *postings.columns, F.xxhash64("term", block).alias("cell"), leading.alias("leading")
+        )
 
     def _summaries(self, blocked: DataFrame) -> DataFrame:
         values = [F.col("dense")[axis] for axis in range(self.dimensions)]
         return blocked.groupBy("term", "cell").agg(
+            F.max("leading").alias("leading"),
             F.max("reach").alias("max_reach"),
             F.min("size").alias("min_size"),
             F.array(*map(F.min, values)).cast("array<double>").alias("low"),
             F.array(*map(F.max, values)).cast("array<double>").alias("high"),
         )
 
-    def _bounded(self, query_postings: DataFrame) -> DataFrame:
-        offers = skew_join(query_postings.where(~self.is_rare), self.blocks, ["term"])
+    def _bounded(self, query_postings: DataFrame, blocks: DataFrame) -> DataFrame:
+        offers = skew_join(query_postings.where(~self.is_rare), blocks, ["term"])
         return offers.withColumn("bound", self.metric.upper_bound(self.dimensions))
 
     def likeliest_cells(self, query_postings: DataFrame) -> DataFrame:
-        """One cell per query term: a rare term's only cell, or a common term's most promising block."""
+        """One cell per query term: a rare term's only cell, or the best of a common term's leading blocks.
+
+        More items add no leading blocks, so the work per query does not grow with the index.
+        """
         rare = query_postings.where(self.is_rare).select("query_id", self.rare_cell)
-        offers = self._bounded(query_postings)
-        best = offers.groupBy("query_id", "term").agg(F.max(F.struct("bound", "cell")).alias("top"))
-        return union_all([rare, best.select("query_id", "top.cell")]).distinct()
+        offers = self._bounded(query_postings, self.blocks.where("leading"))
+        best = first_per_group(offers, ["query_id", "term"], [F.desc("bound"), "cell"])
+        return union_all([rare, best.select("query_id", "cell")]).distinct()
 
     def contending_cells(self, query_postings: DataFrame, floors: DataFrame) -> DataFrame:
         """Every block that may hold an item with at least the query's ``floor``."""
-        offers = self._bounded(query_postings.join(floors.select("query_id", "floor"), "query_id"))
+        offers = self._bounded(query_postings.join(floors.select("query_id", "floor"), "query_id"), self.blocks)
         return offers.where(F.col("bound") >= F.col("floor") - self.metric.tolerance).select("query_id", "cell")

@@ -21,7 +21,8 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 # Less work than this is not worth another task.
 _PAIRS_PER_TASK = 4_000_000
-_TASKS_PER_SLOT = 16
+# Beyond this many tiles, a task takes several in turn.
+_MAX_TASKS = 20_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ def scan(queries: Side, items: Side, kernel: Kernel, schema: StructType | None =
     wanted = min(slots, queries.count * items.count // _PAIRS_PER_TASK)
     batches = max(batches, math.ceil(wanted / shards))
     tile = (F.col("batch") * shards + F.col("shard")).cast("int")
-    tasks = min(batches * shards, slots * _TASKS_PER_SLOT)
+    tasks = min(batches * shards, _MAX_TASKS)
     tiled = (
         rows.withColumn("tile", tile).drop("batch", "shard").repartitionById(tasks, "tile")
         for rows in _cut(queries.rows, items.rows, F.lit(batches), F.lit(shards))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.schemas import INPUT_TABLES
 from reelwright.session import apply_runtime_defaults
+from reelwright.storage import files
 
 
 class Inputs:
@@ -16,6 +17,11 @@ class Inputs:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def path_if_present(self, table: str) -> str | None:
+        """For history that a new deployment need not have."""
+        present = table in INPUT_TABLES and files.exists(self.spark, self.path(table))
+        return self.path(table) if present else None
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
 

@@ -25,6 +25,9 @@ MANIFEST = record(
     job_id=TEXT, dataset=TEXT, rows_written=LONG, rows_rejected=LONG, first_period=DATE, last_period=DATE, location=TEXT
 )
 
+# Up to this many new jobs are named in a filter, which lets the scan skip the downloads of all others.
+_MAX_NAMED_JOBS = 100
+
 
 class Snapshot(NamedTuple):
     job_id: str
@@ -47,9 +50,14 @@ class Landing:
     def land(self, downloads: DataFrame) -> None:
         """Extract the jobs in ``downloads`` that have not landed yet, parsing each download once."""
         if self.versions.live():
-            downloads = skew_join(downloads, self.manifest().select("job_id"), ["job_id"], "left_anti")
-            if self.dataset.job_ids(downloads).isEmpty():
+            new_jobs = self.dataset.job_ids(downloads).join(self.manifest(), "job_id", "left_anti")
+            named = [row.job_id for row in new_jobs.take(_MAX_NAMED_JOBS + 1)]
+            if not named:
                 return
+            if len(named) <= _MAX_NAMED_JOBS:
+                downloads = downloads.where(F.col("job_id").isin(named))
+            else:
+                downloads = skew_join(downloads, new_jobs, ["job_id"], "left_semi")
         folder = self.versions.next_folder(DELTA)
         outcome = F.when(F.isnull("reject_reason"), "accepted").otherwise("rejected")
         records = self.dataset.extract(downloads).withColumns({"outcome": outcome, "job": _job_folder()})

@@ -91,10 +91,10 @@ class Recommender:
         return hits, _mean(precisions), _mean(pairs) if pairs else None
 
     def metrics(self, lists: dict[int, list[tuple]], queries: dict[int, dict] | None = None) -> tuple[float, ...]:
-        judged = [self.quality((queries or self.rows)[query], listed) for query, listed in lists.items()]
+        assessed = [self.quality((queries or self.rows)[query], listed) for query, listed in lists.items()]
         covered = {item for listed in lists.values() for item, _ in listed}
-        inner = [similarity for _, _, similarity in judged if similarity is not None]
-        return _mean([precision for _, precision, _ in judged]), len(covered) / max(len(self.ids), 1), _mean(inner)
+        inner = [similarity for _, _, similarity in assessed if similarity is not None]
+        return _mean([precision for _, precision, _ in assessed]), len(covered) / max(len(self.ids), 1), _mean(inner)
 
 
 def _mean(values: list) -> float:
