@@ -1,4 +1,4 @@
-"""Scoring one tile of sparse vectors, each a list of ``terms`` and ``weights`` plus a few ``dense`` values."""
+"""Scoring one tile of sparse vectors, each with space-separated ``terms``, ``weights`` and ``dense`` values."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,12 +26,13 @@ class Entries(NamedTuple):
 
 def _entries(*tables: pa.Table) -> tuple[int, list[Entries]]:
     """The number of distinct terms in ``tables``, and each table's entries under one numbering of them."""
-    terms = [table["terms"].combine_chunks() for table in tables]
-    encoded = pa.concat_arrays([lists.flatten() for lists in terms]).dictionary_encode()
+    terms = pa.concat_arrays([table["terms"].combine_chunks() for table in tables])
+    encoded = pc.split_pattern(terms.filter(pc.not_equal(terms, "")), " ").flatten().dictionary_encode()
     codes, entries = encoded.indices.to_numpy(), []
-    for table, lists in zip(tables, terms):
-        rows = pc.list_parent_indices(lists).to_numpy()
-        entries.append(Entries(rows, codes[: len(rows)], pc.list_flatten(table["weights"]).to_numpy()))
+    for table in tables:
+        weights = table["weights"].combine_chunks()
+        rows = pc.list_parent_indices(weights).to_numpy()
+        entries.append(Entries(rows, codes[: len(rows)], weights.flatten().to_numpy()))
         codes = codes[len(rows) :]
     return len(encoded.dictionary), entries
 

@@ -55,6 +55,11 @@ MANHATTAN = Metric(power=1, decimals=6)
 EUCLIDEAN = Metric(power=2, decimals=6)
 
 
+def packed(vectors: DataFrame) -> DataFrame:
+    """``vectors`` as the kernels take them, with the terms in one text, which is far cheaper to move than a list."""
+    return vectors.withColumn("terms", F.array_join("terms", " "))
+
+
 def scaled(vectors: DataFrame, factor: Column) -> DataFrame:
     """``vectors`` with all their values multiplied by ``factor``."""
     parts = {part: F.transform(part, lambda value: value * F.col("factor")) for part in ("weights", "dense")}

@@ -1,10 +1,10 @@
 """The nearest-neighbour join for sparse vectors.
 
-A vector is a list of ``terms`` with positive ``weights``, plus a short list of ``dense`` values of any
-sign. If either side is small, the other is streamed past it. Otherwise queries are routed through a
-``TermIndex`` in two passes. The first visits one cell per query term, so it is linear in the input,
-and its lists are the approximate answer. The second visits just the blocks whose bound reaches the
-last score on a list, which makes the answer exact.
+A vector is a list of one-word ``terms`` with positive ``weights``, plus a short list of ``dense``
+values of any sign. If either side is small, the other is streamed past it. Otherwise queries are
+routed through a ``TermIndex`` in two passes. The first visits one cell per query term, so it is linear
+in the input, and its lists are the approximate answer. The second visits just the blocks whose bound
+reaches the last score on a list, which makes the answer exact.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelwright.kernels.sparse import search_tile
 from reelwright.operators.relational import Columns, first_per_group, skew_join, union_all
 from reelwright.search import tiles
-from reelwright.search.metrics import Metric
+from reelwright.search.metrics import Metric, packed
 from reelwright.search.term_index import TermIndex
 from reelwright.storage.scratch import materialize
 
@@ -31,12 +31,12 @@ class SparseLimits:
     Attributes:
         small_side: up to this many vectors on one side, scanning it is faster than routing.
         tile_values: the stored values that one side of a tile may hold, which bounds task memory.
-        cell_rows: the items in one cell of the term index.
+        cell_rows: the items in an ordinary cell of the term index.
     """
 
     small_side: int = 400_000
     tile_values: int = 1_000_000
-    cell_rows: int = 1024
+    cell_rows: int = 512
 
 
 def nearest(
@@ -104,7 +104,7 @@ class _Search:
     def scan(self, queries: _Measured, items: _Measured) -> DataFrame:
         def side(table: _Measured) -> tiles.Side:
             values_per_row = max(table.values, 1) / max(table.count, 1)
-            return tiles.Side(table.vectors, table.count, self.limits.tile_values / values_per_row)
+            return tiles.Side(packed(table.vectors), table.count, self.limits.tile_values / values_per_row)
 
         return tiles.scan(side(queries), side(items), self.kernel)
 
@@ -112,10 +112,12 @@ class _Search:
         items = materialize(self._contenders(all_items.vectors, VECTOR, ["item_id"]))
         index = TermIndex(items, self.metric, all_items.dimensions, self.limits.cell_rows)
         postings = index.postings(queries.vectors, "query_id")
+        # Block sizes vary a little, and a tile should still take the largest whole.
+        per_tile = index.largest_block * 5 // 4
 
         def improved(hits: DataFrame, visitors: DataFrame, visits: DataFrame) -> DataFrame:
-            found = tiles.visit(visitors, items, visits, index.members, 8 * self.limits.cell_rows, self.kernel)
-            return tiles.best(union_all([hits, found]).distinct(), self.k)
+            found = tiles.visit(packed(visitors), packed(items), visits, index.members, per_tile, self.kernel)
+            return tiles.best_of_repeated(union_all([hits, found]), self.k)
 
         (strangers,) = _measure(materialize(self._best_strangers(items)))
         likeliest = materialize(index.likeliest_cells(postings))

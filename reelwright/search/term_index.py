@@ -16,14 +16,20 @@ from reelwright.operators.relational import broadcast_if_small, first_per_group,
 from reelwright.search.metrics import Metric
 from reelwright.storage.scratch import materialize
 
+# Sending a query to a block costs as much as scoring thousands of items there. So once a term has this
+# many blocks they grow instead of multiplying, up to this many times the size of an ordinary cell.
+BLOCKS_PER_TERM = 32
+MAX_BLOCK_GROWTH = 32
+
 
 class TermIndex:
-    """Cells of about ``cell_rows`` items; ``members`` lists ``(item_id, cell)``."""
+    """Cells of ``cell_rows`` to ``largest_block`` items; ``members`` lists ``(item_id, cell)``."""
 
     def __init__(self, items: DataFrame, metric: Metric, dimensions: int, cell_rows: int):
         self.metric = metric
         self.dimensions = dimensions
         self.cell_rows = cell_rows
+        self.largest_block = MAX_BLOCK_GROWTH * cell_rows
         self.is_rare = F.col("df") <= cell_rows
         terms = items.select(F.explode("terms").alias("term"))
         self.frequencies = materialize(terms.groupBy("term").agg(F.count("*").alias("df")))
@@ -65,8 +71,9 @@ class TermIndex:
             .withColumn("start", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
             .withColumn("point_start", F.min("start").over(Window.partitionBy("term", "point")))
         )
-        block = F.floor((F.col("start") + F.pmod(F.xxhash64("item_id", "term"), F.col("count"))) / self.cell_rows)
-        leading = block == F.floor(F.col("point_start") / self.cell_rows)
+        rows = F.least(F.greatest(F.col("df") / BLOCKS_PER_TERM, F.lit(self.cell_rows)), F.lit(self.largest_block))
+        block = F.floor((F.col("start") + F.pmod(F.xxhash64("item_id", "term"), F.col("count"))) / rows)
+        leading = block == F.floor(F.col("point_start") / rows)
         return skew_join(binned, bins, ["term", "point", "band"]).select(
             *postings.columns, F.xxhash64("term", block).alias("cell"), leading.alias("leading")
         )

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,6 +111,16 @@ def best(hits: DataFrame, k: int) -> DataFrame:
     return ranked.select("query_id", "item_rank", "item_id", "score")
 
 
+def best_of_repeated(hits: DataFrame, k: int) -> DataFrame:
+    """``best`` for hits that several tiles may have found, still with one shuffle.
+
+    Tiles add up in different orders, so a pair can come back with two scores a last digit apart.
+    """
+    level = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "item_id"))
+    leading = hits.withColumn("level", level).where(F.col("level") <= 2 * k)
+    return best(leading.groupBy("query_id", "item_id").agg(F.max("score").alias("score")), k)
+
+
 def with_floors(queries: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     """Add ``floor``, the score that an item needs to get on the query's list. A short list takes any."""
     floors = lists.where(F.col("item_rank") == k).select("query_id", F.col("score").alias("floor"))

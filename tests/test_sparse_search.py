@@ -16,7 +16,7 @@ from reelwright.operators import evaluation, feedback
 from reelwright.operators.models import METRICS, unit_length
 from reelwright.schemas import SHOW_TYPES
 from reelwright.search import tiles
-from reelwright.search.metrics import INNER_PRODUCT
+from reelwright.search.metrics import INNER_PRODUCT, packed
 from reelwright.search.sparse import SparseLimits
 from reelwright.search.term_index import TermIndex
 from reelwright.session import side_by_side
@@ -26,6 +26,11 @@ from tests.support import AS_IF_LARGE, assert_same_rows, settings, tuples_of
 
 SHARDED = SparseLimits(tile_values=4000)
 ROUTED = SparseLimits(small_side=0, cell_rows=8)
+TILE = pa.schema(
+    dict.fromkeys(["query_id", "item_id", "skip_id"], pa.int64())
+    | dict.fromkeys(["weights", "dense"], pa.list_(pa.float64()))
+    | {"terms": pa.string(), "size": pa.float64()}
+)
 
 
 @pytest.fixture(scope="module", params=SHOW_TYPES)
@@ -43,6 +48,25 @@ def test_routing_through_the_term_index_is_exact(spark, catalog_dir, model):
     side_by_side(spark, check, METRICS)
 
 
+def test_crowded_cells_are_salted_without_changing_the_lists(spark, tiny_tables_dir):
+    movies = fit_catalog_model(Inputs(spark, tiny_tables_dir), "movie")
+    vectors = packed(movies.vectors).withColumns({"size": F.lit(0.0), "cell": F.lit(1), "skip_id": F.col("id")})
+    queries, items = (vectors.withColumnRenamed("id", key) for key in ("query_id", "item_id"))
+
+    def kernel(asked, held):
+        assert max(len(asked), len(held)) < 20
+        return search_tile(asked, held, k=9, power=None, decimals=9)
+
+    hits = tiles.visit(queries.drop("cell"), items.drop("cell"), queries, items, 8, kernel)
+    assert_same_rows(tiles.best(hits, 9), tuples_of(movies.neighbours().drop("distance")))
+
+
+def test_a_hit_found_twice_is_listed_once(spark):
+    hits = [(1, 7, 0.5), (1, 7, 0.5), (1, 7, 0.500000001), (1, 9, 0.4), (1, 8, 0.4)]
+    merged = tiles.best_of_repeated(spark.createDataFrame(hits, "query_id long, item_id long, score double"), 2)
+    assert tuples_of(merged, "item_rank", "item_id") == [(1, 7), (2, 8)]
+
+
 def test_sharding_changes_nothing(spark, model):
     expected = tuples_of(evaluation.list_quality(model.neighbours(), model))
     with settings(spark, AS_IF_LARGE):
@@ -101,15 +125,12 @@ def test_one_tile_equals_dense_arithmetic(seed, n_items, power, dimensions):
         terms = sorted({int(40 * chance.random() ** 3) for _ in range(chance.randint(0, 3))})
         vector[terms] = chance.choices([0.25, 0.5, 1.0], k=len(terms))
         vector[40:] = chance.choices([-1.0, 0.0, 0.5], k=dimensions)
-        values = {"terms": [f"t{term}" for term in terms], "weights": list(vector[terms]), "dense": list(vector[40:])}
         rows.append(
-            {"query_id": item, "item_id": item, "skip_id": item, "size": sum(vector[:40] ** (power or 1))} | values
+            dict.fromkeys(["query_id", "item_id", "skip_id"], item)
+            | {"terms": " ".join(map(str, terms)), "weights": list(vector[terms]), "dense": list(vector[40:])}
+            | {"size": sum(vector[:40] ** (power or 1))}
         )
-    lists = {"terms": pa.list_(pa.string()), "weights": pa.list_(pa.float64()), "dense": pa.list_(pa.float64())}
-    schema = pa.schema(
-        {"query_id": pa.int64(), "item_id": pa.int64(), "skip_id": pa.int64(), "size": pa.float64()} | lists
-    )
-    table = pa.Table.from_pylist(rows, schema)
+    table = pa.Table.from_pylist(rows, TILE)
 
     expected = []
     for query, vector in enumerate(matrix[:50]):
