@@ -58,7 +58,8 @@ def close_keys(probes: DataFrame, candidates: DataFrame, max_edits: int) -> Data
     """
     indexed, offered = _windows(candidates, max_edits), _windows(probes, 0)
     crowding = union_all([indexed, offered]).groupBy("position", "text").count()
-    chosen = first_per_group(skew_join(offered, crowding, ["position", "text"]), ["key"], ["count", "position"])
+    rated = skew_join(offered, crowding, ["position", "text"], "left")
+    chosen = first_per_group(rated, ["key"], ["count", "position"])
     # Deleting multiplies the rows in a way that size estimates miss, so neither side may be broadcast.
     known = _deletions(spread(indexed, "key"), max_edits).withColumnRenamed("key", "candidate").hint("merge")
     met = _deletions(spread(chosen, "key", probes), max_edits).join(known, "signature")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,9 +47,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _tasks_if_small(rows: DataFrame) -> int | None:
-    """How many tasks costly work on ``rows`` deserves; None if they fill the cluster by size alone."""
+    """How many tasks costly work on ``rows`` deserves; None if they are tiny, or fill the cluster anyway."""
     size, slots = _estimated_bytes(rows), task_slots(rows.sparkSession)
-    return min(slots, size // _BYTES_PER_COSTLY_TASK + 1) if size < slots * _BYTES_PER_SPLIT else None
+    if _BYTES_PER_COSTLY_TASK <= size < slots * _BYTES_PER_SPLIT:
+        return min(slots, size // _BYTES_PER_COSTLY_TASK + 1)
+    return None
 
 
 def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
@@ -66,8 +68,7 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 
     A large input, or a stream, is left as it is.
     """
-    worthwhile = not rows.isStreaming and (_tasks_if_small(rows) or 0) > 1
-    return rows.hint("rebalance") if worthwhile else rows
+    return rows.hint("rebalance") if not rows.isStreaming and _tasks_if_small(rows) else rows
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -100,40 +101,37 @@ _SLICE = ["_group", "_slice"]
 
 
 def _sorted_slices(rows: DataFrame, keys: list[str], order: Columns) -> DataFrame:
-    """``rows`` cut into consecutive ranges of the sort order, so a large group spans many slices.
+    """``rows`` sorted into range partitions, so a large group spans many slices. ``_row`` counts up in each.
 
     The ranges come from a sample, so the result is written once for all its readers to agree on.
     """
-    ranges = rows.repartitionByRange(*keys, *order)
-    # The struct lets null keys join, and the constant lets `keys` be empty.
-    return materialize(ranges.withColumns({"_group": F.struct(F.lit(0), *keys), "_slice": F.spark_partition_id()}))
+    # The struct lets null keys join, and its constant lets `keys` be empty.
+    group = F.struct(F.lit(0), *keys)
+    position = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*keys, *order).withColumns({"_group": group} | position))
 
 
-def _rows_before(window):
+def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def number_rows(rows: DataFrame, keys: list[str], order: Columns, place: str = "place") -> DataFrame:
-    """Number all rows of each group from 1, without gathering a group in one task.
+def _slices_before() -> WindowSpec:
+    return _rows_before(Window.partitionBy("_group").orderBy("_slice"))
 
-    Rows are numbered within their slice; only one count per slice goes through a group-wide window.
-    """
+
+def number_rows(rows: DataFrame, keys: list[str], order: Columns, place: str = "place") -> DataFrame:
+    """Number all rows of each group from 1. Only one count per slice goes through a group-wide window."""
     sliced = _sorted_slices(rows, keys, order)
-    earlier = F.sum("count").over(_rows_before(Window.partitionBy("_group").orderBy("_slice")))
-    offsets = sliced.groupBy(*_SLICE).count().select(*_SLICE, F.coalesce(earlier, F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy(*_SLICE).orderBy(*order))
-    return sliced.join(offsets, _SLICE).select(*rows.columns, (F.col("_offset") + within).alias(place))
+    slices = sliced.groupBy(*_SLICE).agg(F.count("*").alias("rows"), F.min("_row").alias("first_row"))
+    shift = F.coalesce(F.sum("rows").over(_slices_before()), F.lit(0)) + 1 - F.col("first_row")
+    shifted = sliced.join(slices.select(*_SLICE, shift.alias("_shift")), _SLICE, "left")
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(place))
 
 
 def previous_value(rows: DataFrame, keys: list[str], order: Columns, value: str, name: str) -> DataFrame:
     """Add the closest earlier non-null ``value`` of each row's group, working slice by slice."""
     sliced = _sorted_slices(rows, keys, order)
-    in_slice = Window.partitionBy(*_SLICE).orderBy(*order)
-    local = sliced.withColumns(
-        {"_local": F.last(value, True).over(_rows_before(in_slice)), "_row": F.row_number().over(in_slice)}
-    )
-    closing = local.groupBy(*_SLICE).agg(F.max_by(value, F.when(F.isnotnull(value), F.col("_row"))).alias("_closing"))
-    carried = F.last("_closing", True).over(_rows_before(Window.partitionBy("_group").orderBy("_slice")))
-    return local.join(closing.select(*_SLICE, carried.alias("_carried")), _SLICE).select(
-        *rows.columns, F.coalesce("_local", "_carried").alias(name)
-    )
+    closing = sliced.groupBy(*_SLICE).agg(F.max_by(value, F.when(F.isnotnull(value), F.col("_row"))).alias("closing"))
+    carried = closing.select(*_SLICE, F.last("closing", ignorenulls=True).over(_slices_before()).alias("_carried"))
+    in_slice = F.last(value, ignorenulls=True).over(_rows_before(Window.partitionBy(*_SLICE).orderBy("_row")))
+    return sliced.join(carried, _SLICE, "left").select(*rows.columns, F.coalesce(in_slice, "_carried").alias(name))

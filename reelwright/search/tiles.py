@@ -43,10 +43,7 @@ def scan(queries: Side, items: Side, kernel: Kernel, schema: StructType | None =
 
     For use once one side is known to be small: the work is then linear in the other side.
     """
-    slots = task_slots(queries.rows.sparkSession)
-    batches, shards = queries.parts, items.parts
-    wanted = min(slots, queries.count * items.count // _PAIRS_PER_TASK)
-    batches = max(batches, math.ceil(wanted / shards))
+    batches, shards = _grid(queries, items)
     tile = (F.col("batch") * shards + F.col("shard")).cast("int")
     tasks = min(batches * shards, _MAX_TASKS)
     tiled = (
@@ -56,6 +53,13 @@ def scan(queries: Side, items: Side, kernel: Kernel, schema: StructType | None =
     return _score(*tiled, ["tile"], kernel, schema)
 
 
+def _grid(queries: Side, items: Side) -> tuple[int, int]:
+    """Batches and shards: enough to bound a tile, and more while there are cores to spare and work for them."""
+    wanted = min(task_slots(queries.rows.sparkSession), queries.count * items.count // _PAIRS_PER_TASK)
+    shards = max(items.parts, 2)
+    return max(queries.parts, 2, math.ceil(wanted / shards)), shards
+
+
 def visit(
     queries: DataFrame, items: DataFrame, visits: DataFrame, members: DataFrame, per_tile: int, kernel: Kernel
 ) -> DataFrame:
