@@ -23,6 +23,9 @@ from reelwright.storage.scratch import materialize
 
 VECTOR = ["terms", "weights", "dense"]
 
+# With a smaller share of distinct items, weeding out surplus copies pays off even before a scan.
+_MOSTLY_DISTINCT = 0.85
+
 
 @dataclass(frozen=True)
 class SparseLimits:
@@ -58,16 +61,19 @@ def nearest(
     items = items.select("item_id", *VECTOR, size, *(["label"] if labelled else []))
     asked, held = _measure(queries, items)
     search = _Search(k, metric, limits, asked.skipped_labels)
+    if min(asked.count, held.count) > limits.small_side or held.distinct < _MOSTLY_DISTINCT * held.count:
+        (held,) = _measure(materialize(search.contenders(items, VECTOR, ["item_id"])))
     if min(asked.count, held.count) <= limits.small_side:
         return tiles.best(search.scan(asked, held), k)
     return search.route(asked, held, exact)
 
 
 class _Measured(NamedTuple):
-    """A table of vectors with its number of rows, stored values and dense values, and its longest ``skip_labels``."""
+    """A table of vectors and its sizes. ``distinct`` is an estimate, and ``skipped_labels`` the longest such list."""
 
     vectors: DataFrame
     count: int
+    distinct: int
     values: int
     dimensions: int
     skipped_labels: int
@@ -81,6 +87,7 @@ def _measure(*tables: DataFrame) -> list[_Measured]:
         return vectors.agg(
             F.lit(position).alias("position"),
             F.count("*").alias("count"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("terms"))).alias("distinct"),
             F.sum(F.size("terms") + F.size("dense") + 1).alias("values"),
             F.max(F.size("dense")).alias("dimensions"),
             F.max(labels).alias("skipped_labels"),
@@ -108,9 +115,9 @@ class _Search:
 
         return tiles.scan(side(queries), side(items), self.kernel)
 
-    def route(self, queries: _Measured, all_items: _Measured, exact: bool) -> DataFrame:
-        items = materialize(self._contenders(all_items.vectors, VECTOR, ["item_id"]))
-        index = TermIndex(items, self.metric, all_items.dimensions, self.limits.cell_rows)
+    def route(self, queries: _Measured, held: _Measured, exact: bool) -> DataFrame:
+        items = held.vectors
+        index = TermIndex(items, self.metric, held.dimensions, self.limits.cell_rows)
         postings = index.postings(queries.vectors, "query_id")
         # Block sizes vary a little, and a tile should still take the largest whole.
         per_tile = index.largest_block * 5 // 4
@@ -130,7 +137,7 @@ class _Search:
         remaining = index.contending_cells(postings, floored).join(likeliest, ["query_id", "cell"], "left_anti")
         return improved(lists.drop("item_rank"), floored, materialize(remaining))
 
-    def _contenders(self, items: DataFrame, alike: Columns, order: Columns) -> DataFrame:
+    def contenders(self, items: DataFrame, alike: Columns, order: Columns) -> DataFrame:
         """Of each group that every query ranks in the same ``order``, the items that can still make a list.
 
         The rest are behind ``k`` others even when a query skips as many items as it can. This is what
@@ -147,7 +154,7 @@ class _Search:
         just its smallest items, along with any that rounding could tie with them.
         """
         sized = items.withColumn("level", F.round("size", 12))
-        distinct = materialize(self._contenders(sized, ["dense", "level"], ["item_id"]))
-        smallest = self._contenders(distinct, ["dense"], ["level", "item_id"])
+        distinct = materialize(self.contenders(sized, ["dense", "level"], ["item_id"]))
+        smallest = self.contenders(distinct, ["dense"], ["level", "item_id"])
         cuts = smallest.groupBy("dense").agg((F.max("level") + self.metric.tolerance).alias("cut"))
         return skew_join(distinct, cuts, ["dense"]).where(F.col("level") <= F.col("cut")).select(*items.columns)
