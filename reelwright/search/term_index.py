@@ -17,8 +17,9 @@ from reelwright.search.metrics import Metric
 from reelwright.storage.scratch import materialize
 
 # Sending a query to a block costs as much as scoring thousands of items there. So once a term has this
-# many blocks they grow instead of multiplying, up to this many times the size of an ordinary cell.
+# many blocks, they grow instead of multiplying.
 BLOCKS_PER_TERM = 32
+# A block stops growing at this many times the size of an ordinary cell.
 MAX_BLOCK_GROWTH = 32
 
 

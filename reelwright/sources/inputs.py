@@ -12,7 +12,9 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_runtime_defaults(spark)
-        self.folder = str(folder).rstrip("/")
+        self.folder = files.absolute(spark, folder)
+        if not files.exists(spark, self.folder):
+            raise FileNotFoundError(f"there is no folder of input tables at {self.folder}")
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StructType
 from reelwright import schemas
 from reelwright.schemas import LONG, TEXT, record
 from reelwright.sources.datasets import Dataset
-from reelwright.storage import scratch
+from reelwright.storage import files, scratch
 from reelwright.storage.formats import PARQUET, FileFormat
 from reelwright.storage.landing import Landing
 from reelwright.storage.tables import KeyedTable, Table
@@ -23,7 +23,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch.new_path(spark, "warehouse")
+        self.root = files.absolute(spark, root) if root else scratch.new_path(spark, "warehouse")
         self.model_runs = self.table("registry/model_runs", schemas.MODEL_RUNS)
         self.run_metrics = self.table("registry/run_metrics", schemas.RUN_METRICS)
         self.run_parameters = self.table("registry/run_parameters", schemas.RUN_PARAMETERS)

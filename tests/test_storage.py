@@ -1,13 +1,16 @@
 """Published tables and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from reelwright.plans.ingest.loads import load_titles
 from reelwright.schemas import LONG, TEXT, record
 from reelwright.storage import scratch
 from reelwright.storage.formats import CSV, JSON_LINES
 from reelwright.storage.tables import KeyedTable
+from reelwright.storage.warehouse import Warehouse
 from tests.support import stopped_while_writing, tuples_of
 
 PAIRS = record(key=TEXT, value=LONG)
@@ -82,6 +85,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in written
 
 
+def test_a_mistyped_input_folder_starts_no_empty_history(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_titles(spark, tmp_path / "mistyped", warehouse.root)
+    assert not list(tmp_path.iterdir())
+
+
+def test_stored_paths_do_not_depend_on_the_working_directory(spark):
+    assert Warehouse(spark, "kept/").root == f"file:{Path.cwd()}/kept"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
