@@ -1,6 +1,7 @@
 """The sparse neighbour join gives the same lists however its work is laid out."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +39,26 @@ def model(request, spark, catalog_dir):
     return fit_catalog_model(Inputs(spark, catalog_dir), request.param)
 
 
-def test_routing_through_the_term_index_is_exact(spark, catalog_dir, model):
-    truth = brute_force.recommender(catalog_dir, model.show_type)
+@pytest.fixture(scope="module")
+def feedback_requests(spark, catalog_dir, model):
+    return feedback.prepare(Inputs(spark, catalog_dir).read("rec_requests"), model)
+
+
+@pytest.fixture(scope="module")
+def routed(spark, model, feedback_requests):
+    """The rows of each kind of search when it is forced through the term index."""
+    searches = {metric: partial(model.neighbours, metric=metric) for metric in METRICS} | {
+        "approximate": partial(model.neighbours, exact=False),
+        "feedback": partial(feedback.candidates, feedback_requests, model, 5),
+    }
+    found = side_by_side(spark, lambda search: tuples_of(search(limits=ROUTED)), searches.values())
+    return {name: [row[:4] for row in rows] for name, rows in zip(searches, found)}
 
-    def check(metric):
-        found = model.neighbours(metric=metric, limits=ROUTED)
-        assert_same_rows(found.select(found.columns[:4]), brute_force.flat(truth.lists(metric=metric)))
 
-    side_by_side(spark, check, METRICS)
+@pytest.mark.parametrize("metric", METRICS)
+def test_routing_through_the_term_index_is_exact(catalog_dir, model, routed, metric):
+    expected = brute_force.recommender(catalog_dir, model.show_type).lists(metric=metric)
+    assert_same_rows(routed[metric], brute_force.flat(expected))
 
 
 def test_crowded_cells_are_salted_without_changing_the_lists(spark, tiny_tables_dir):
@@ -73,16 +86,14 @@ def test_sharding_changes_nothing(spark, model):
         assert_same_rows(evaluation.list_quality(model.neighbours(limits=SHARDED), model), expected)
 
 
-def test_routing_respects_shown_titles(spark, catalog_dir, model):
-    prepared = feedback.prepare(Inputs(spark, catalog_dir).read("rec_requests"), model)
-    expected = tuples_of(feedback.candidates(prepared, model, 5))
-    assert_same_rows(feedback.candidates(prepared, model, 5, limits=ROUTED), expected)
+def test_routing_respects_shown_titles(model, feedback_requests, routed):
+    assert_same_rows(routed["feedback"], tuples_of(feedback.candidates(feedback_requests, model, 5)))
 
 
-def test_first_pass_alone_finds_most_neighbours(catalog_dir, model):
+def test_first_pass_alone_finds_most_neighbours(catalog_dir, model, routed):
     truth = brute_force.recommender(catalog_dir, model.show_type)
     exact = truth.lists()
-    found = tuples_of(model.neighbours(exact=False, limits=ROUTED).drop("distance"))
+    found = routed["approximate"]
     assert [row[:2] for row in found] == sorted(row[:2] for row in brute_force.flat(exact))
     assert len({(query, item) for query, _, item, _ in found if query != item}) == len(found)
     true_cosines = [truth.cosines[truth.ids.index(query), truth.ids.index(item)] for query, _, item, _ in found]
