@@ -9,17 +9,23 @@ import pyarrow as pa
 BATCHES_AT_ONCE = 100
 
 
+def lowest_linked(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add links between numbered nodes to ``roots``, which names the lowest node that each is connected to."""
+    while True:
+        left, right = roots[left], roots[right]
+        apart = left != right
+        if not apart.any():
+            return roots
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+
+
 def merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``(node, parent)`` links by links to the lowest node that they connect each node to."""
     while group := list(islice(batches, BATCHES_AT_ONCE)):
         links = pa.Table.from_batches(group)
         nodes, ends = np.unique(np.concatenate([links["node"], links["parent"]]), return_inverse=True)
-        root = np.arange(len(nodes))
-        roots = ends = ends.reshape(2, -1)
-        while (roots[0] != roots[1]).any():
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            roots = root[ends]
-        linked = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[linked], "parent": nodes[root][linked]})
+        parents = nodes[lowest_linked(np.arange(len(nodes)), *ends.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes[nodes != parents], "parent": parents[nodes != parents]})

@@ -61,7 +61,13 @@ def _grid(queries: Side, items: Side) -> tuple[int, int]:
 
 
 def visit(
-    queries: DataFrame, items: DataFrame, visits: DataFrame, members: DataFrame, per_tile: int, kernel: Kernel
+    queries: DataFrame,
+    items: DataFrame,
+    visits: DataFrame,
+    members: DataFrame,
+    per_tile: int,
+    kernel: Kernel,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Score each query against the ``members`` of just the cells that it ``visits``.
 
@@ -79,6 +85,7 @@ def visit(
         held.select("item_id", *tile).join(items, "item_id"),
         tile,
         kernel,
+        schema,
     )
 
 
