@@ -126,7 +126,7 @@ def fit(documents: pa.Table, stems: list[str]) -> Model:
     toxic, n_sentences = documents["toxic"].to_numpy(), documents["n_sentences"].to_numpy()
     document = np.repeat(np.arange(len(documents)), pc.list_value_length(documents["stem"]).to_numpy())
     sentence, stem = (pc.list_flatten(documents[name]).to_numpy() for name in ("sentence", "stem"))
-    picked = _pick_stems(toxic, document, stem, stems)
+    picked = _pick_stems(toxic, document, stem, len(stems))
     used = np.isin(stem, picked)
     document, sentence, stem = document[used], sentence[used], np.searchsorted(picked, stem[used])
     opens = run_starts(document) | run_starts(sentence)
@@ -134,24 +134,22 @@ def fit(documents: pa.Table, stems: list[str]) -> Model:
     return Model([stems[number] for number in picked], weights, bias, length_weight)
 
 
-def _pick_stems(toxic: np.ndarray, document: np.ndarray, stem: np.ndarray, stems: list[str]) -> np.ndarray:
+def _pick_stems(toxic: np.ndarray, document: np.ndarray, stem: np.ndarray, n_stems: int) -> np.ndarray:
     """Greedily take the stem that most raises the likelihood of the labels, as one more cause in the noisy-or.
 
     Documents that are already explained add nothing, so words that merely accompany an insult stay out.
-    Causes must be independent, so of stems that can match the same word only one is taken.
     """
     pairs, uses = np.unique(stem.astype(np.int64) * len(toxic) + document, return_counts=True)
-    bounds = np.searchsorted(pairs, np.arange(len(stems) + 1) * len(toxic))
+    bounds = np.searchsorted(pairs, np.arange(n_stems + 1) * len(toxic))
     hazards = np.full(len(toxic), -np.log1p(-_UNEXPLAINED))
-    waiting, picked = [(-np.inf, number) for number in range(len(stems))], []
+    waiting, picked = [(-np.inf, number) for number in range(n_stems)], []
     while waiting:
         _, number = heapq.heappop(waiting)
         own = slice(bounds[number], bounds[number + 1])
         holders = pairs[own] % len(toxic)
         trials = hazards[holders] - np.log1p(-_TRIAL_CHANCES)[:, None] * uses[own]
         gains = (_log_likelihoods(trials, toxic[holders]) - _log_likelihoods(hazards[holders], toxic[holders])).sum(1)
-        related = (stems[number].startswith(stems[other]) or stems[other].startswith(stems[number]) for other in picked)
-        if gains.max() < _LEAST_GAIN or any(related):
+        if gains.max() < _LEAST_GAIN:
             continue
         # Gains only shrink, so a stem that still leads after its own is brought up to date is the best.
         if waiting and (-gains.max(), number) > waiting[0]:
