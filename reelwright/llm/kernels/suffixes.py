@@ -118,9 +118,10 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
 
 
 def repeats_in_shard(segments: pa.Table, length: int) -> pa.Table:
-    """``(content, start, end)``: the spans of each segment that strings of ``length`` bytes cover which occur twice.
+    """``(content, start, end)``: the span of each segment that strings of ``length`` bytes cover which occur twice.
 
-    Equal strings are neighbours in the suffix array. A segment's strings occur once for each of its ``copies``.
+    Equal strings are neighbours in the suffix array. A segment's strings occur once for each of its ``copies``. It
+    has at most ``length`` of them, so they all overlap and one span is enough.
     """
     data, offsets = flatten(segments["text"].combine_chunks())
     segment = np.repeat(np.arange(len(segments)), np.diff(offsets))
@@ -132,12 +133,11 @@ def repeats_in_shard(segments: pa.Table, length: int) -> pa.Table:
     repeated = np.empty(len(data), bool)
     repeated[order] = np.bincount(string, occurrences[order])[string] > 1
 
-    repeated &= fits
-    cuts = np.flatnonzero(np.append(run_starts(repeated) | run_starts(segment), True))
-    starts, ends = cuts[:-1][repeated[cuts[:-1]]], cuts[1:][repeated[cuts[:-1]]] + length - 1
-    origins = offsets[segment[starts]]
-    content = segments["content"].take(segment[starts])
-    return pa.table({"content": content, "start": starts - origins, "end": ends - origins})
+    starts = np.flatnonzero(repeated & fits)
+    cuts = np.flatnonzero(np.append(run_starts(segment[starts]), True))
+    first, last = starts[cuts[:-1]], starts[cuts[1:] - 1]
+    content, origins = segments["content"].take(segment[first]), offsets[segment[first]]
+    return pa.table({"content": content, "start": first - origins, "end": last + length - origins})
 
 
 def without_bytes(texts: pa.Array, byte_spans: pa.Array) -> pa.Array:

@@ -83,11 +83,12 @@ class _Search:
             crowded = anchors.where(F.col("size") > self.shard_bytes).select("anchor")
             inside, outside = (skew_join(distinct, crowded, ["anchor"], how) for how in ("left_semi", "left_anti"))
             again = self.repeated_spans(inside.selectExpr("content whole", "copies", "text"), ["whole"], longer_grams)
-            found = self._sort(outside, n_shards).unionByName(again.withColumnRenamed("whole", "content"))
+            joined = again.groupBy("whole").agg(F.min("start"), F.max("end")).toDF("content", "start", "end")
+            found = self._sort(outside, n_shards).unionByName(staged(joined))
         else:
             found = self._sort(distinct, n_shards)
 
-        placed = skew_join(shared.select(*keys, "first", "content"), staged(found), ["content"])
+        placed = skew_join(shared.select(*keys, "first", "content"), found, ["content"])
         return placed.select(*keys, *((F.col("first") + F.col(side)).alias(side) for side in ("start", "end")))
 
     def _distinct_segments(self, segments: DataFrame, texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -109,4 +110,4 @@ class _Search:
 
         shard = F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard")
         shards = segments.select(shard, "content", "copies", "text").groupBy("shard")
-        return shards.applyInArrow(search, "content binary, start bigint, end bigint")
+        return staged(shards.applyInArrow(search, "content binary, start bigint, end bigint"))
