@@ -74,14 +74,15 @@ class _Search:
         schema = record(texts.drop("text").schema, _SEGMENT)
         segments = texts.mapInArrow(partial(anchored_segments, length=self.length, gram=gram), schema)
         shared = with_shared_anchor(segments, (F.sum("copies") > 1) | F.bool_or("recurs"))
-        distinct = staged(self._distinct_segments(shared, texts, keys))
-
-        anchors = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
-        anchors, sizes = staged_with_totals(anchors, total=F.sum("size"), largest=F.max("size"))
-        n_shards = math.ceil((sizes["total"] or 1) / self.shard_bytes)
-        if longer_grams and (sizes["largest"] or 0) > self.shard_bytes:
-            crowded = anchors.where(F.col("size") > self.shard_bytes).select("anchor")
-            inside, outside = (skew_join(distinct, crowded, ["anchor"], how) for how in ("left_semi", "left_anti"))
+        distinct = staged(self._distinct(shared, keys))
+
+        total = F.sum("size").alias("total")
+        n_shards = math.ceil((distinct.agg(total).first().total or 1) / self.shard_bytes)
+        crowded = distinct.groupBy("anchor").agg(total).where(F.col("total") > self.shard_bytes)
+        crowded = staged(crowded.select("anchor", F.lit(True).alias("is_crowded")))
+        distinct = staged(_with_text(skew_join(distinct, crowded, ["anchor"], "left"), texts, keys))
+        if longer_grams and not crowded.isEmpty():
+            inside, outside = distinct.where("is_crowded"), distinct.where("is_crowded IS NULL")
             again = self.repeated_spans(inside.selectExpr("content whole", "copies", "text"), ["whole"], longer_grams)
             joined = again.groupBy("whole").agg(F.min("start"), F.max("end")).toDF("content", "start", "end")
             found = self._sort(outside, n_shards).unionByName(staged(joined))
@@ -91,16 +92,13 @@ class _Search:
         placed = skew_join(shared.select(*keys, "first", "content"), found, ["content"])
         return placed.select(*keys, *((F.col("first") + F.col(side)).alias(side) for side in ("start", "end")))
 
-    def _distinct_segments(self, segments: DataFrame, texts: DataFrame, keys: list[str]) -> DataFrame:
-        """``(anchor, content, copies, size, text)``, with the text taken from one of the segment's places."""
+    def _distinct(self, segments: DataFrame, keys: list[str]) -> DataFrame:
+        """Each distinct segment with its ``size`` in bytes, its ``copies``, and one of its places."""
         size = (F.col("count") + (self.length - 1)).alias("size")
         distinct = segments.groupBy("anchor", "content", size).agg(
             F.sum("copies").alias("copies"), F.min(F.struct(*keys, "first")).alias("place")
         )
-        places = distinct.select("anchor", "content", "copies", "size", "place.*")
-        wanted = with_list(texts.drop("copies"), places, keys, "wanted")
-        with_text = F.transform("wanted", lambda at: at.withField("text", F.col("text").substr(at.first + 1, at.size)))
-        return wanted.select(F.inline(with_text)).drop("first")
+        return distinct.select("anchor", "content", "copies", "size", "place.*")
 
     def _sort(self, segments: DataFrame, n_shards: int) -> DataFrame:
         length = self.length
@@ -111,3 +109,10 @@ class _Search:
         shard = F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard")
         shards = segments.select(shard, "content", "copies", "text").groupBy("shard")
         return staged(shards.applyInArrow(search, "content binary, start bigint, end bigint"))
+
+
+def _with_text(segments: DataFrame, texts: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace each segment's place by the ``text`` that is there."""
+    wanted = with_list(texts.drop("copies"), segments, keys, "wanted")
+    filled = F.transform("wanted", lambda at: at.withField("text", F.col("text").substr(at.first + 1, at.size)))
+    return wanted.select(F.inline(filled)).drop("first")
