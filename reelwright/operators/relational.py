@@ -66,9 +66,10 @@ def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFr
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Shuffle a scan that feeds costly parsing, if it is too small to give every core a file split.
 
-    A large input, or a stream, is left as it is.
+    A large input, one of enough files, or a stream is left as it is.
     """
-    return rows.hint("rebalance") if not rows.isStreaming and _tasks_if_small(rows) else rows
+    tasks = None if rows.isStreaming else _tasks_if_small(rows)
+    return rows.hint("rebalance") if tasks and len(rows.inputFiles()) < tasks else rows
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
