@@ -52,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return by_chunk(without_words, texts, spans)
 
-    marked = with_list(keyed_rows(docs), _repeated_spans(keyed_texts(docs), window), ROW_KEY, "spans", "left")
+    spans = staged(_repeated_spans(keyed_texts(docs), window))
+    marked = with_list(keyed_rows(docs), spans, ROW_KEY, "spans", "left")
     # Marked so that a later filter on the counts does not make Spark cut every text twice.
     result = marked.withColumn("cut", cut.asNondeterministic()("text", "spans"))
     text = F.when(F.isnotnull("text"), F.col("cut.text")).alias("text")
