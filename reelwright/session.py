@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -48,7 +49,7 @@ def apply_runtime_defaults(spark: SparkSession) -> SparkSession:
 def concurrently(spark: SparkSession, *pipelines: Callable[[], Result]) -> list[Result]:
     """Run independent ``pipelines`` so that their Spark jobs share the cluster. All end before any error is raised."""
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(pipeline)) for pipeline in pipelines]
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(pipeline)) for pipeline in pipelines]
         return [run.result() for run in runs]
 
 

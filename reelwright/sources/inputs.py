@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.schemas import INPUT_TABLES
-from reelwright.session import apply_runtime_defaults
 from reelwright.storage import files
 
 
@@ -11,7 +10,7 @@ class Inputs:
     """Parquet tables named ``<table>.parquet`` in one folder, each a file or a folder of files."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_runtime_defaults(spark)
+        self.spark = spark
         self.folder = files.absolute(spark, folder)
         if not files.exists(spark, self.folder):
             raise FileNotFoundError(f"there is no folder of input tables at {self.folder}")

@@ -52,3 +52,10 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     if file_system.exists(location) or not file_system.mkdirs(location):
         raise OSError(f"cannot create the new folder {path}")
     file_system.deleteOnExit(location)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early if this application made it with ``create_temporary_folder``. Any other path stays."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

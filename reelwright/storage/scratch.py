@@ -1,37 +1,50 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
+import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.storage import files
 
+LOCAL_FOLDER_VARIABLE = "REELWRIGHT_SCRATCH_DIR"
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelwright-"))
-    return context.getCheckpointDir()
+_enclosing_scope: ContextVar[str | None] = ContextVar("enclosing_scope", default=None)
 
 
-def new_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/reelwright/{purpose}-{uuid.uuid4().hex}"
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then uses ``REELWRIGHT_SCRATCH_DIR``, or else Spark's warehouse.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return (folder or os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder, which lasts as long as the application."""
-    path = new_path(spark, "scratch")
+    """A new folder in the shared folder, which lasts as long as the enclosing ``scope`` or else the application."""
+    path = f"{_enclosing_scope.get() or shared_folder(spark) + '/reelwright'}/scratch-{uuid.uuid4().hex}"
     files.create_temporary_folder(spark, path)
     return path
 
 
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary folders and tables that a block makes as soon as it ends."""
+    folder = temporary_folder(spark)
+    outer = _enclosing_scope.set(folder)
+    try:
+        yield
+    finally:
+        _enclosing_scope.reset(outer)
+        files.remove_temporary_folder(spark, folder)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet, to a temporary folder unless ``path`` is given, and read them back.
 

@@ -19,11 +19,11 @@ LOAD_AUDIT = record(dataset=TEXT, job_id=TEXT, raw_rows=LONG, null_keys=LONG, ne
 
 
 class Warehouse:
-    """Tables, snapshots, models and stream checkpoints under ``root``, by default a new shared folder."""
+    """Tables, snapshots, models and stream checkpoints under ``root``, by default a temporary folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = files.absolute(spark, root) if root else scratch.new_path(spark, "warehouse")
+        self.root = files.absolute(spark, root) if root else scratch.temporary_folder(spark)
         self.model_runs = self.table("registry/model_runs", schemas.MODEL_RUNS)
         self.run_metrics = self.table("registry/run_metrics", schemas.RUN_METRICS)
         self.run_parameters = self.table("registry/run_parameters", schemas.RUN_PARAMETERS)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from reelwright.storage import scratch
 from reelwright.storage.warehouse import Warehouse
 
 
@@ -17,6 +18,12 @@ def catch_up(
     """Process all unread input and stop.
 
     After a failure Spark hands the last batch to ``write_batch`` again, so that must be safe to repeat.
+    A batch's scratch tables are removed once it is written.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(availableNow=True)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope(warehouse.spark):
+            write_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(availableNow=True)
     writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}")).start().awaitTermination()
