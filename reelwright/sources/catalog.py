@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions import parsing
-from reelwright.schemas import CATALOG_RECORD, DOUBLE, LONG, TEXT
-from reelwright.sources.responses import endpoint_documents, has_path, read_path
+from reelwright.schemas import CATALOG_RECORD, DOUBLE, LONG, TEXT, TEXTS
+from reelwright.sources.responses import endpoint_documents, has_path, is_kind, is_nested, read_path, scalar_text
 
 # The source's JSON key for each catalog column.
 SOURCE_KEYS = {
@@ -31,25 +31,45 @@ SOURCE_KEYS = {
 }
 
 
-def _scalar_text(value: Column) -> Column:
-    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), value.try_cast("string"))
+def _texts(values: Column) -> Column:
+    """A list of texts, or null if any element is an object or an array."""
+    return F.when(~F.exists(values, is_nested), F.transform(values, scalar_text))
+
+
+def _genres(values: Column) -> Column:
+    """A list of genres, or null if any element is neither null nor an object of plain values."""
+
+    def fields(genre: Column) -> dict[str, Column]:
+        return {name: F.try_variant_get(genre, f"$.{name}", "variant") for name in ("id", "name")}
+
+    def misfit(genre: Column) -> Column:
+        return ~is_kind(genre, "OBJECT", "VOID") | F.greatest(*map(is_nested, fields(genre).values()))
+
+    def read(genre: Column) -> Column:
+        texts = (scalar_text(value).alias(name) for name, value in fields(genre).items())
+        return F.when(is_kind(genre, "OBJECT"), F.struct(*texts))
+
+    return F.when(~F.exists(values, misfit), F.transform(values, read))
 
 
 # How a column of each type is read from JSON, and then checked. Numbers may arrive as strings.
-_READ_AS = {LONG: "string", DOUBLE: "string", TEXT: "variant"}
-_CHECKS = {LONG: parsing.whole_number, DOUBLE: parsing.number, TEXT: _scalar_text}
+_READERS = {
+    LONG: ("string", parsing.whole_number),
+    DOUBLE: ("string", parsing.number),
+    TEXT: ("variant", scalar_text),
+    TEXTS: ("array<variant>", _texts),
+    CATALOG_RECORD["genres"].dataType: ("array<variant>", _genres),
+}
 
 
 def _shows_schema() -> str:
-    kinds = {key: CATALOG_RECORD[name].dataType for name, key in SOURCE_KEYS.items()}
-    fields = (f"`{key}`: {_READ_AS.get(kind, kind.simpleString())}" for key, kind in kinds.items())
+    fields = (f"`{key}`: {_READERS[CATALOG_RECORD[name].dataType][0]}" for name, key in SOURCE_KEYS.items())
     return f"array<struct<{', '.join(fields)}>>"
 
 
 def _catalog_column(name: str) -> Column:
-    value = F.col("request_key" if name == "crawl_year" else f"show.{SOURCE_KEYS[name]}")
-    check = _CHECKS.get(CATALOG_RECORD[name].dataType)
-    return (check(value) if check else value).alias(name)
+    _, check = _READERS[CATALOG_RECORD[name].dataType]
+    return check(F.col("request_key" if name == "crawl_year" else f"show.{SOURCE_KEYS[name]}")).alias(name)
 
 
 def catalog_pages(responses: DataFrame) -> DataFrame:

@@ -31,3 +31,17 @@ def has_path(document: Column | str, path: str) -> Column:
 def read_path(path: str, schema: str) -> Column:
     """The document's value at ``path`` under a declared schema. Only the parts that do not fit are null."""
     return F.try_variant_get("document", path, schema)
+
+
+def is_kind(value: Column | str, *kinds: str) -> Column:
+    """Whether a variant is one of ``kinds``, such as ``OBJECT``, ``ARRAY``, ``STRING`` or ``VOID`` for a JSON null."""
+    return F.coalesce(F.schema_of_variant(value).rlike(f"^({'|'.join(kinds)})"), F.lit(False))
+
+
+def is_nested(value: Column | str) -> Column:
+    return is_kind(value, "OBJECT", "ARRAY")
+
+
+def scalar_text(value: Column) -> Column:
+    """A variant as text; null if it is an object or an array."""
+    return F.when(~is_nested(value), value.try_cast("string"))

@@ -1,24 +1,24 @@
 """Trailer records from the search, details, category and comment responses of a video crawl."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions import parsing, text
 from reelwright.operators.relational import first_per_group, skew_join
 from reelwright.schemas import VIDEOS
-from reelwright.sources.responses import endpoint_documents, read_path
+from reelwright.sources.responses import endpoint_documents, is_kind, read_path, scalar_text
 
-# The shape of one element of `items`, per endpoint.
+# The shape of one element of `items`, per endpoint. Texts are read as variants, so that their type can be checked.
 ITEM_SCHEMAS = {
-    "video_search": "struct<id: struct<videoId: string>>",
+    "video_search": "struct<id: struct<videoId: variant>>",
     "video_details": """struct<
         statistics: struct<viewCount: string, likeCount: string, favoriteCount: string, commentCount: string>,
         snippet: struct<
-            title: string, description: string, publishedAt: string, categoryId: string,
-            thumbnails: struct<default: struct<url: string>>>,
-        contentDetails: struct<duration: string>>""",
-    "video_category": "struct<snippet: struct<title: string>>",
-    "video_comments": "struct<snippet: struct<topLevelComment: struct<snippet: struct<textDisplay: string>>>>",
+            title: variant, description: variant, publishedAt: string, categoryId: variant,
+            thumbnails: struct<default: struct<url: variant>>>,
+        contentDetails: struct<duration: variant>>""",
+    "video_category": "struct<snippet: struct<title: variant>>",
+    "video_comments": "struct<snippet: struct<topLevelComment: struct<snippet: struct<textDisplay: variant>>>>",
 }
 
 VIDEO_KEY = ["job_id", "video_id"]
@@ -40,10 +40,15 @@ def _last_attempt(answers: DataFrame, keys: list[str]) -> DataFrame:
 
 def search_listings(responses: DataFrame) -> DataFrame:
     """One row each time a search page lists a video. Playlists and channels are skipped."""
-    listed = F.posexplode("items.id.videoId").alias("item_pos", "video_id")
+    ids = F.transform("items.id.videoId", lambda value: F.when(is_kind(value, "STRING"), value.try_cast("string")))
+    listed = F.posexplode(ids).alias("item_pos", "video_id")
     return _answers(responses, "video_search").select("job_id", "response_id", listed).where(F.col("video_id") != "")
 
 
+def _item_text(path: str, name: str) -> Column:
+    return scalar_text(F.col(f"item.{path}")).alias(name)
+
+
 def detail_readings(responses: DataFrame) -> DataFrame:
     """Every usable details response as typed columns, retries included. Works on a stream too."""
     answers = _answers(responses.where(F.isnotnull("request_key")), "video_details")
@@ -56,11 +61,11 @@ def detail_readings(responses: DataFrame) -> DataFrame:
         parsing.whole_number("item.statistics.likeCount").alias("likes"),
         parsing.whole_number("item.statistics.favoriteCount").alias("favorites"),
         parsing.whole_number("item.statistics.commentCount").alias("comments_count"),
-        "item.snippet.title",
-        "item.snippet.description",
-        F.col("item.snippet.categoryId").alias("category_id"),
-        F.col("item.snippet.thumbnails.default.url").alias("thumbnail_url"),
-        "item.contentDetails.duration",
+        _item_text("snippet.title", "title"),
+        _item_text("snippet.description", "description"),
+        _item_text("snippet.categoryId", "category_id"),
+        _item_text("snippet.thumbnails.default.url", "thumbnail_url"),
+        _item_text("contentDetails.duration", "duration"),
         parsing.utc_time("item.snippet.publishedAt").alias("published_at"),
     )
 
@@ -89,7 +94,7 @@ def with_category(details: DataFrame, responses: DataFrame) -> DataFrame:
         "job_id",
         F.col("request_key").alias("category_id"),
         "response_id",
-        F.get("items.snippet.title", 0).alias("category"),
+        scalar_text(F.get("items.snippet.title", 0)).alias("category"),
     )
     named = skew_join(details, _last_attempt(names, keys), keys, "left")
     return named.fillna({"category": UNKNOWN_CATEGORY})
@@ -97,7 +102,8 @@ def with_category(details: DataFrame, responses: DataFrame) -> DataFrame:
 
 def with_comments(details: DataFrame, responses: DataFrame, n: int = 5) -> DataFrame:
     """Add ``comments``, the texts of the first ``n`` threads of videos that report any comments."""
-    texts = F.array_compact(F.slice("items.snippet.topLevelComment.snippet.textDisplay", 1, n))
+    leading = F.slice("items.snippet.topLevelComment.snippet.textDisplay", 1, n)
+    texts = F.array_compact(F.transform(leading, scalar_text))
     threads = _answers(responses, "video_comments").select(
         "job_id", F.col("request_key").alias("video_id"), "response_id", texts.alias("comments")
     )
