@@ -1,13 +1,14 @@
 """Iterative graph jobs. Each runs until nothing changes, and writes its state out between passes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.kernels.links import merge_links
 from reelwright.operators.relational import skew_join, union_all
 from reelwright.storage.scratch import materialize
 
-_HOPS_PER_PASS = 6
+# More past frontiers than this are folded into one table, which keeps plans small.
+_MAX_FRONTIERS = 16
 _MAX_DOUBLINGS = 32
 
 
@@ -51,32 +52,21 @@ def nearest_start(nodes: DataFrame) -> DataFrame:
     """Breadth-first search from many starts over ``(id, targets, is_start)``, with short target lists.
 
     Returns ``(id, depth, start_id)``: the fewest hops from any start and the lowest start that needs
-    no more, both null for a node out of reach. A hop is one shuffle, combined on the map side.
+    no more, both null for a node out of reach. Each hop joins only its frontier to the written edges. Frontiers
+    are written too, so Spark knows their size and, while they are small, shuffles nothing else.
     """
-    origin = F.when(F.col("is_start"), F.struct(F.lit(0).alias("depth"), F.col("id").alias("start_id")))
-    state = nodes.select("id", "targets", origin.alias("path"))
-    messages = _messages()
-    while True:
-        for _ in range(_HOPS_PER_PASS):
-            state = state.select(messages).groupBy("id").agg(
-                F.max("targets").alias("targets"), F.min("path").alias("path")
-            )
-        state = materialize(state)
-        if state.where(F.isnotnull("path") & F.isnotnull("targets")).isEmpty():
-            return state.select("id", "path.depth", "path.start_id")
-
-
-def _messages() -> Column:
-    """A node's own row and, once it is reached, one row per target. It then forgets its targets."""
-
-    def row(node: Column, targets: Column, path: Column) -> Column:
-        return F.struct(node.alias("id"), targets.alias("targets"), path.alias("path"))
-
-    reached = F.isnotnull("path")
-    waiting = F.when(~reached, F.col("targets"))
-    onward = F.struct((F.col("path.depth") + 1).alias("depth"), "path.start_id")
-    sent = F.transform(F.coalesce(F.when(reached, F.col("targets")), F.array()), lambda to: row(to, waiting, onward))
-    return F.inline(F.concat(F.array(row(F.col("id"), waiting, F.col("path"))), sent))
+    nodes = materialize(nodes.select("id", "targets", "is_start"))
+    frontier = nodes.where("is_start").select("id", F.lit(0).alias("depth"), F.col("id").alias("start_id"))
+    reached = [frontier := materialize(frontier)]
+    while not frontier.isEmpty():
+        onward = nodes.join(frontier, "id").select(F.explode("targets").alias("id"), "depth", "start_id")
+        best = (F.min("depth") + 1).alias("depth"), F.min("start_id").alias("start_id")
+        offers = materialize(onward.groupBy("id").agg(*best))
+        known = union_all(reached).join(offers, "id", "left_semi")
+        reached.append(frontier := materialize(offers.join(known, "id", "left_anti")))
+        if len(reached) > _MAX_FRONTIERS:
+            reached = [materialize(union_all(reached))]
+    return nodes.select("id").join(union_all(reached), "id", "left")
 
 
 def hops_along_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:

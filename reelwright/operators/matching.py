@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.text import match_key
 from reelwright.operators.catalog import first_by
-from reelwright.operators.relational import first_per_group, skew_join, spread, union_all
+from reelwright.operators.relational import broadcast_if_small, first_per_group, skew_join, spread, union_all
 from reelwright.storage.scratch import materialize
 
 _WINDOW = 20
@@ -60,9 +60,9 @@ def close_keys(probes: DataFrame, candidates: DataFrame, max_edits: int) -> Data
     crowding = union_all([indexed, offered]).groupBy("position", "text").count()
     rated = skew_join(offered, crowding, ["position", "text"], "left")
     chosen = first_per_group(rated, ["key"], ["count", "position"])
-    # Deleting multiplies the rows in a way that size estimates miss, so neither side may be broadcast.
-    known = _deletions(spread(indexed, "key"), max_edits).withColumnRenamed("key", "candidate").hint("merge")
-    met = _deletions(spread(chosen, "key", probes), max_edits).join(known, "signature")
+    # Deleting multiplies the rows in a way that size estimates miss, so the probes' side is written to measure it.
+    asked = broadcast_if_small(materialize(_deletions(spread(chosen, "key", probes), max_edits)))
+    met = _deletions(spread(indexed, "key"), max_edits).withColumnRenamed("key", "candidate").join(asked, "signature")
     measured = met.select("key", "candidate", F.levenshtein("key", "candidate", max_edits).alias("edits"))
     return measured.where(F.col("edits") >= 0).distinct()
 

@@ -14,6 +14,9 @@ Columns = list[str | Column]
 
 _BYTES_PER_COSTLY_TASK = 128 << 10
 _BYTES_PER_SPLIT = 64 << 20
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+_MAP_SIDE_LIMIT = 1000
+_SALTS = 1024
 
 
 def conform(rows: DataFrame, schema: StructType, renames: dict[str, str] | None = None) -> DataFrame:
@@ -87,10 +90,17 @@ def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
 def top_per_group(rows: DataFrame, keys: Columns, order: Columns, n: int, place: str = "place") -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1.
 
-    Spark applies the limit in every task before the shuffle too, so a hot group is never gathered.
+    A hot group is never gathered. Up to ``_MAP_SIDE_LIMIT`` rows, Spark applies the limit in every task before the
+    shuffle. For more, each group is first cut down in ``_SALTS`` parts.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= n)
+
+    def leading(rows: DataFrame, *salt: Column) -> DataFrame:
+        window = Window.partitionBy(*keys, *salt).orderBy(*order)
+        return rows.withColumn(place, F.row_number().over(window)).where(F.col(place) <= n)
+
+    if n > _MAP_SIDE_LIMIT:
+        rows = leading(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+    return leading(rows)
 
 
 def first_per_group(rows: DataFrame, keys: Columns, order: Columns, n: int = 1) -> DataFrame:
