@@ -15,6 +15,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelwright", description="Run one query or job over a folder of tables.")
     options = {
         "warehouse_dir": {"help": "folder of the tables, models and checkpoints that are kept between runs"},
+        "model": {"help": "the saved model to answer with: current, serving or the job id of a run"},
         "n_neighbors": {"type": int, "help": "neighbours per title, counting the title itself"},
         "metric": {"choices": list(METRICS)},
         "scheduled_for": {"type": datetime.fromisoformat, "help": "the run's scheduled time, in UTC"},

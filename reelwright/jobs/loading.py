@@ -6,17 +6,19 @@ finished by simply running it again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators import incremental
-from reelwright.operators.relational import union_all
-from reelwright.schemas import CATALOG_RECORD, TEXT, TITLES, record
+from reelwright.operators.relational import conform, union_all
+from reelwright.schemas import CATALOG_RECORD, INPUT_TABLES, TEXT, record
 from reelwright.session import side_by_side
 from reelwright.sources import datasets
 from reelwright.sources.datasets import Dataset
 from reelwright.sources.inputs import Inputs
-from reelwright.storage.warehouse import Warehouse
+from reelwright.storage.landing import Snapshot
+from reelwright.storage.tables import HistoryTable
+from reelwright.storage.warehouse import LOAD_AUDIT, Warehouse
 
 
 def set_up(warehouse: Warehouse, dataset: Dataset, inputs: Inputs | None = None, drop_stage: bool = False) -> None:
@@ -27,10 +29,32 @@ def set_up(warehouse: Warehouse, dataset: Dataset, inputs: Inputs | None = None,
     warehouse.stage(dataset).create(None if drop_stage else source, replace=drop_stage)
 
 
+class CurrentTables(Inputs):
+    """The input tables as they stand in a warehouse. One that it does not maintain yet is read as it was given."""
+
+    def __init__(self, spark: SparkSession, folder: str, warehouse_dir: str | None):
+        super().__init__(spark, folder)
+        self.maintained = {}
+        if warehouse_dir:
+            warehouse = Warehouse(spark, warehouse_dir)
+            self.maintained = {dataset.name: warehouse.stage(dataset) for dataset in datasets.ALL} | {
+                "model_runs": warehouse.model_runs,
+                "run_metrics": warehouse.run_metrics,
+                "embedded_ledger": warehouse.ledger,
+                "chunk_vectors": warehouse.vector_store,
+            }
+
+    def read(self, table: str) -> DataFrame:
+        """The input's columns. Stored vectors also keep the name of their ``model``."""
+        if table not in self.maintained or not self.maintained[table].exists():
+            return super().read(table)
+        rows = self.maintained[table].read()
+        return rows if table == "chunk_vectors" else rows.select(*INPUT_TABLES[table].names)
+
+
 def loaded_titles(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     """The catalog that later jobs work from: the stage table once a load has created it, else the input."""
-    stage = warehouse.stage(datasets.TITLES)
-    return stage.read().select(*TITLES.names) if stage.exists() else inputs.read("titles")
+    return CurrentTables(warehouse.spark, inputs.folder, warehouse.root).read("titles")
 
 
 def extract(warehouse: Warehouse, inputs: Inputs, wanted: Sequence[Dataset] = datasets.ALL) -> None:
@@ -42,65 +66,61 @@ def extract(warehouse: Warehouse, inputs: Inputs, wanted: Sequence[Dataset] = da
     side_by_side(warehouse.spark, land, wanted)
 
 
-def load_job(warehouse: Warehouse, dataset: Dataset, job_id: str, records: DataFrame) -> None:
-    """Make one job's ``records`` the raw table, append the unseen ones to stage, and record the counts."""
+def load_snapshot(warehouse: Warehouse, dataset: Dataset, snapshot: Snapshot) -> None:
+    """Make a snapshot the raw table, append its unseen records to stage, and record the counts.
+
+    A job is loaded again if late downloads have given it more records.
+    """
     raw, stage, audit = warehouse.raw(dataset), warehouse.stage(dataset), warehouse.load_audit(dataset)
-    if audit.has_appended(job_id):
+    token = f"{snapshot.job_id} with {snapshot.rows_written} rows"
+    if audit.has_appended(token):
         return
-    raw.replace(records)
+    raw.replace(warehouse.landing(dataset).read(snapshot))
     batch = raw.read()
-    if not dataset.periodic:
-        keyless = batch.where(F.isnull(dataset.load_key))
-        if not keyless.isEmpty():
-            warehouse.set_aside(f"{dataset.name}_without_key", keyless, token=job_id)
-    if not stage.has_appended(job_id):
-        stage.append(_unseen(dataset, batch, stage.read()), token=job_id)
-    audit.append(_load_counts(dataset, job_id, batch, stage.read()), token=job_id)
-
-
-def _unseen(dataset: Dataset, batch: DataFrame, stage: DataFrame) -> DataFrame:
-    unseen = incremental.unseen_periods if dataset.periodic else incremental.unseen_keys
-    rows = unseen(batch, stage, dataset.load_key)
+    keyless = batch.where(F.isnull(dataset.load_key))
+    null_keys = keyless.count()
+    if null_keys:
+        warehouse.set_aside(f"{dataset.name}_without_key", keyless, token)
+    if not stage.has_appended(token):
+        stage.append(_unseen(dataset, batch, stage), token)
+    counts = {"raw_rows": snapshot.rows_written, "null_keys": null_keys, "new_rows": stage.tally(token).total()}
+    audit.append(_audit_row(warehouse, dataset, snapshot.job_id, **counts), token)
+
+
+def _unseen(dataset: Dataset, batch: DataFrame, stage: HistoryTable) -> DataFrame:
+    if dataset.periodic:
+        return batch.where(F.isnotnull(dataset.load_key) & ~stage.in_days(list(stage.tally())))
+    loaded = stage.read()
+    rows = incremental.unseen_keys(batch, loaded, dataset.load_key)
     if not dataset.arrival_order:
         return rows
-    next_row_no = stage.agg(F.coalesce(F.max("row_no") + 1, F.lit(0))).scalar()
+    next_row_no = loaded.agg(F.coalesce(F.max("row_no") + 1, F.lit(0))).scalar()
     # Sorted by a unique key, the ids rise in that order and come out the same if a task is retried.
     return rows.orderBy(*dataset.arrival_order).withColumn("row_no", next_row_no + F.monotonically_increasing_id())
 
 
-def _load_counts(dataset: Dataset, job_id: str | None, raw: DataFrame, stage: DataFrame) -> DataFrame:
-    job = F.lit(job_id).cast(TEXT)
-    rows = union_all(
-        [
-            raw.select(F.isnull(dataset.load_key).alias("null_key")),
-            stage.select(F.coalesce(F.col("job_id") == job, F.lit(False)).alias("from_job")),
-        ]
-    )
-    return rows.agg(
-        F.lit(dataset.name).alias("dataset"),
-        job.alias("job_id"),
-        F.count("null_key").alias("raw_rows"),
-        F.count_if("null_key").alias("null_keys"),
-        F.count_if("from_job").alias("new_rows"),
-        F.count("from_job").alias("stage_rows"),
-    )
+def _audit_row(warehouse: Warehouse, dataset: Dataset, job_id: str | None, **counts: int) -> DataFrame:
+    """One load's counts, none of which takes a scan of the stage table."""
+    values = {"dataset": dataset.name, "job_id": job_id, "stage_rows": warehouse.stage(dataset).tally().total()}
+    columns = {name: F.lit(value) for name, value in (values | counts).items()}
+    return conform(warehouse.spark.range(1, numPartitions=1).withColumns(columns), LOAD_AUDIT)
 
 
 def load_newest(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """Load the dataset's newest snapshot and return that load's counts. Without one, nothing loads."""
-    landing = warehouse.landing(dataset)
-    newest = landing.newest()
+    newest = warehouse.landing(dataset).newest()
     if not newest:
-        return _load_counts(dataset, None, warehouse.raw(dataset).read().limit(0), warehouse.stage(dataset).read())
-    load_job(warehouse, dataset, newest.job_id, landing.read(newest))
-    return warehouse.load_audit(dataset).read().where(F.col("job_id") == newest.job_id)
+        return _audit_row(warehouse, dataset, None, raw_rows=0, null_keys=0, new_rows=0)
+    load_snapshot(warehouse, dataset, newest)
+    audit = warehouse.load_audit(dataset).read()
+    return audit.where((F.col("job_id") == newest.job_id) & (F.col("raw_rows") == newest.rows_written))
 
 
 def backfill(warehouse: Warehouse, dataset: Dataset) -> None:
     """Load each landed snapshot of the dataset that has not been loaded, oldest first."""
-    landing = warehouse.landing(dataset)
-    for snapshot in landing.snapshots(except_jobs=warehouse.load_audit(dataset).read()):
-        load_job(warehouse, dataset, snapshot.job_id, landing.read(snapshot))
+    loaded = warehouse.load_audit(dataset).read().withColumnRenamed("raw_rows", "rows_written")
+    for snapshot in warehouse.landing(dataset).snapshots(loaded):
+        load_snapshot(warehouse, dataset, snapshot)
 
 
 def daily_load(warehouse: Warehouse, inputs: Inputs, drop_stage: bool = False) -> DataFrame:
@@ -119,12 +139,18 @@ def refresh(warehouse: Warehouse, inputs: Inputs, dataset: Dataset) -> DataFrame
 
 
 def merge_chart_revisions(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the worldwide chart's stage table, and return that with each row's ``action``."""
+    """Upsert ``batch`` into the worldwide chart's stage table, and return that with each row's ``action``.
+
+    Only the weeks in the batch are rewritten.
+    """
     stage = warehouse.stage(datasets.CHART_GLOBAL, action=TEXT)
     incomplete = F.greatest(*map(F.isnull, incremental.GLOBAL_SLOT))
     warehouse.set_aside("chart_global_without_slot", batch.where(incomplete))
-    stage.replace(incremental.merge_chart_revisions(batch, stage.read().drop("action")))
-    return stage.read()
+    # The calendar bounds the number of weeks.
+    weeks = [week for (week,) in batch.where(~incomplete).select(F.col("week").cast(TEXT)).distinct().collect()]
+    revised = stage.in_days(weeks)
+    stage.replace_days(weeks, incremental.merge_chart_revisions(batch, stage.read().where(revised).drop("action")))
+    return stage.read().withColumn("action", F.when(revised, F.col("action")).otherwise("kept"))
 
 
 def merge_catalog_updates(warehouse: Warehouse) -> DataFrame:

@@ -4,36 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from reelwright.jobs import training
 from reelwright.jobs.loading import loaded_titles
-from reelwright.jobs.training import set_up_registry
 from reelwright.operators import catalog, features, feedback, registry, serving
 from reelwright.operators.models import Model, fit_model, has_model, load_model, read_model
-from reelwright.operators.relational import conform, union_all
-from reelwright.schemas import CONTENT_TYPES, DOUBLE, LONG, SHOW_TYPES, TEXT, record
+from reelwright.operators.relational import conform, skew_join, union_all
+from reelwright.schemas import CONTENT_TYPES, DOUBLE, INT, LONG, SHOW_TYPES, TEXT, record
 from reelwright.session import side_by_side
 from reelwright.sources.inputs import Inputs
 from reelwright.storage.scratch import materialize
 from reelwright.storage.warehouse import Warehouse
 
 CURRENT = "current"
-ROUTED = record(
-    record(request_id=LONG, status=TEXT, title_id=LONG, show_type=TEXT),
-    record(model_job_id=TEXT, model_path=TEXT, map_at_k=DOUBLE, item_ids=ArrayType(LONG)),
+_RESOLVED = record(request_id=LONG, status=TEXT, title_id=LONG, show_type=TEXT, model_job_id=TEXT)
+ROUTED = record(_RESOLVED, model_path=TEXT, map_at_k=DOUBLE, item_ids=ArrayType(LONG))
+PREDICTED = record(_RESOLVED, map_at_k=DOUBLE, map_change=DOUBLE, item_ids=ArrayType(LONG))
+SERVED = record(
+    record(request_id=LONG, content_type=TEXT, seed_id=LONG),
+    record(item_rank=INT, item_id=LONG, similarity=DOUBLE, title=TEXT, overview=TEXT),
 )
 PROMPTS = record(request_id=LONG, seed_id=LONG, candidate_ids=ArrayType(LONG), prompt=TEXT, ranked_answer=TEXT)
 COMPLETIONS = record(prompt_id=TEXT, completion=TEXT)
 
 
-def refit_current_model(warehouse: Warehouse, inputs: Inputs, show_type: str) -> Model:
+def refit_current_model(warehouse: Warehouse, inputs: Inputs, show_type: str, indexed: bool = False) -> Model:
     """Fit a model of the whole catalog as it now stands, which from then on answers requests."""
     documents = features.documents(loaded_titles(warehouse, inputs))
-    return fit_model(documents, inputs.read("stop_words"), show_type, warehouse.model_location(show_type, CURRENT))
+    location = warehouse.model_location(show_type, CURRENT)
+    return fit_model(documents, inputs.read("stop_words"), show_type, location, indexed=indexed)
 
 
-def current_model(warehouse: Warehouse, inputs: Inputs, show_type: str) -> Model:
-    """The saved model that answers requests, fitted first if there is none."""
-    location = warehouse.model_location(show_type, CURRENT)
-    if has_model(warehouse.spark, location):
+def current_model(warehouse: Warehouse, inputs: Inputs, show_type: str, name: str = CURRENT) -> Model:
+    """The saved model that answers requests, fitted first if there is none.
+
+    Another ``name``, ``serving`` or a run's job id, must have been saved already.
+    """
+    location = warehouse.model_location(show_type, name)
+    if name != CURRENT or has_model(warehouse.spark, location):
         return load_model(warehouse.spark, location)
     return refit_current_model(warehouse, inputs, show_type)
 
@@ -50,12 +57,25 @@ def recommend(warehouse: Warehouse, requests: DataFrame, model: Model) -> DataFr
     return serving.recommendations(prepared, model)
 
 
-def route(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """Validate every request's title, and answer it with the newest registered model of that title's type.
+def publish_and_serve(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """Export the catalog, fit and save both serving models from that, and score all requests with them as reloaded."""
+    exported = training.export_training_dataset(warehouse, loaded_titles(warehouse, inputs))
+
+    def served(show_type: str) -> DataFrame:
+        training.fit_serving_model(warehouse, exported, inputs.read("stop_words"), show_type)
+        model = current_model(warehouse, inputs, show_type, training.SERVING)
+        answers = recommend(warehouse, inputs.read("rec_requests"), model)
+        return answers.withColumn("content_type", F.lit(model.content_type))
 
-    If that run's files are not in this warehouse, the current model stands in for it.
+    return conform(union_all(side_by_side(warehouse.spark, served, SHOW_TYPES)), SERVED)
+
+
+def _by_latest_run(warehouse: Warehouse, inputs: Inputs, stand_in: bool) -> DataFrame:
+    """Validate every request's title, and answer it with the newest registered run of that title's type.
+
+    If that run's files are not in this warehouse, the current model may ``stand_in`` for it.
     """
-    set_up_registry(warehouse, inputs)
+    training.set_up_registry(warehouse, inputs)
     latest = registry.latest_models(warehouse.model_runs.read(), warehouse.run_metrics.read())
     resolved = materialize(catalog.resolve_title_type(loaded_titles(warehouse, inputs), inputs.read("rec_requests")))
     valid = F.col("status") == "ok"
@@ -63,15 +83,33 @@ def route(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     def routed(show_type: str) -> DataFrame:
         requests = resolved.where(valid & (F.col("show_type") == show_type))
         run = latest.where(F.col("content_type") == CONTENT_TYPES[show_type]).first()
-        if not run:
-            return requests.withColumn("status", F.lit("no_model"))
-        if (run.model_path or "").startswith(warehouse.model_location(show_type, run.job_id)):
-            return serving.lists_by_title(requests, read_model(warehouse.spark, run.model_path), run)
-        return serving.lists_by_title(requests, current_model(warehouse, inputs, show_type), run)
+        if run:
+            details = {"model_job_id": run.job_id, "model_path": run.model_path, "map_at_k": run.metric_value}
+            requests = requests.withColumns({name: F.lit(value) for name, value in details.items()})
+            if (run.model_path or "").startswith(warehouse.model_location(show_type, run.job_id)):
+                return serving.lists_by_title(requests, read_model(warehouse.spark, run.model_path))
+            if stand_in:
+                return serving.lists_by_title(requests, current_model(warehouse, inputs, show_type))
+        return requests.withColumn("status", F.lit("no_model"))
 
     return conform(union_all([resolved.where(~valid), *side_by_side(warehouse.spark, routed, SHOW_TYPES)]), ROUTED)
 
 
+def route(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """Each request's status and, if answered, its list and run. The current model stands in for missing files."""
+    answered = F.col("status") == "ok"
+    details = {name: F.when(answered, F.col(name)) for name in ("model_job_id", "model_path", "map_at_k")}
+    return _by_latest_run(warehouse, inputs, stand_in=True).withColumns(details)
+
+
+def predict(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """Each request's status, its type's newest run with that run's change in precision, and that very model's list."""
+    routed = _by_latest_run(warehouse, inputs, stand_in=False)
+    history = registry.run_history(warehouse.model_runs.read(), warehouse.run_metrics.read())
+    changes = history.select(F.col("job_id").alias("model_job_id"), "map_change")
+    return conform(skew_join(routed, changes, ["model_job_id"], "left"), PREDICTED)
+
+
 def write_prompts(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     """Replace the table of prompts for batch inference, and return it."""
 

@@ -14,7 +14,7 @@ from reelwright.operators import catalog, discovery, evaluation, features
 from reelwright.operators.models import N_NEIGHBORS, SETTINGS_FILE, Model, check_settings, fit_model
 from reelwright.operators.registry import METRIC_NAMES
 from reelwright.operators.relational import union_all
-from reelwright.session import concurrently, side_by_side
+from reelwright.session import side_by_side
 from reelwright.sources import datasets
 from reelwright.sources.inputs import Inputs
 from reelwright.storage.formats import CSV
@@ -87,9 +87,10 @@ def for_both_models(inputs: Inputs, use: Callable[[Model], DataFrame], holdout:
 
 
 def fit_serving_model(warehouse: Warehouse, exported: DataFrame, stop_words: DataFrame, show_type: str) -> Model:
-    """Fit on the CSV export, and supersede the model at the type's fixed serving location."""
+    """Fit and index on the CSV export, and supersede the model at the type's fixed serving location."""
     location = warehouse.model_location(show_type, SERVING)
-    return fit_model(features.exported_documents(exported), stop_words, show_type, location, SERVING_HOLDOUT)
+    documents = features.exported_documents(exported)
+    return fit_model(documents, stop_words, show_type, location, SERVING_HOLDOUT, indexed=True)
 
 
 def set_up_registry(warehouse: Warehouse, inputs: Inputs | None = None) -> None:
@@ -161,21 +162,18 @@ def train_and_register(
 def retrain_after_load(warehouse: Warehouse, inputs: Inputs, show_type: str = "movie") -> DataFrame:
     """Load the newest catalog snapshot, fit a new model on the result, and compare its lists with the old ones.
 
+    The old catalog is the stage table without that snapshot's rows, so a repeated or restarted run reports the same.
     Both models stay, each under its own job id.
     """
-    loading.set_up(warehouse, datasets.TITLES, inputs)
-    stage = warehouse.stage(datasets.TITLES)
-    before = stage.read()
+    job_id = loading.refresh(warehouse, inputs, datasets.TITLES).first().job_id
+    loaded = warehouse.stage(datasets.TITLES).read()
+    before = loaded.where(~F.coalesce(F.col("job_id") == job_id, F.lit(False)))
 
     def fitted(titles: DataFrame) -> tuple[Model, DataFrame]:
         location = warehouse.model_location(show_type, new_job_id())
         model = fit_model(features.documents(titles), inputs.read("stop_words"), show_type, location)
-        return model, materialize(model.neighbours())
+        return model, model.neighbours()
 
-    def loaded_and_fitted() -> tuple[Model, DataFrame]:
-        loading.refresh(warehouse, inputs, datasets.TITLES)
-        return fitted(publish_training_view(stage.read()))
-
-    (_, old_lists), (model, new_lists) = concurrently(warehouse.spark, lambda: fitted(before), loaded_and_fitted)
+    (_, old_lists), (model, new_lists) = side_by_side(warehouse.spark, fitted, [before, publish_training_view(loaded)])
     added = model.items.select("id").join(before.select("id").distinct(), "id", "left_anti")
     return discovery.list_changes(model.items, old_lists, new_lists, materialize(added))

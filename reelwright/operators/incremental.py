@@ -27,11 +27,6 @@ def unseen_keys(batch: DataFrame, stage: DataFrame, key: str) -> DataFrame:
     return skew_join(keyed, known.distinct(), [key], "left_anti")
 
 
-def unseen_periods(batch: DataFrame, stage: DataFrame, period: str) -> DataFrame:
-    """The batch rows whose date in ``period`` is not null and not in ``stage``. The batch is not shuffled."""
-    return batch.where(F.isnotnull(period)).join(_days(stage, period), period, "left_anti")
-
-
 def late_country_rows(batch: DataFrame, stage: DataFrame) -> DataFrame:
     """The batch rows of already loaded weeks that ``stage`` lacks: ``missing`` or, in a filled slot, ``changed``."""
     # Structs compare null as equal to null.
@@ -45,7 +40,10 @@ def late_country_rows(batch: DataFrame, stage: DataFrame) -> DataFrame:
 
 
 def merge_chart_revisions(batch: DataFrame, stage: DataFrame) -> DataFrame:
-    """``stage`` with each slot of ``batch`` replaced by the batch's last line for it, and the ``action`` taken."""
+    """``stage`` with each slot of ``batch`` replaced by the batch's last line for it, and the ``action`` taken.
+
+    A row's ``job_id`` stays that of the load that appended its week, and is null if no load did.
+    """
     content = F.struct(*CHART_GLOBAL.names)
     revised = first_per_group(batch.dropna(subset=GLOBAL_SLOT), GLOBAL_SLOT, [F.desc("line_id")])
     compared = skew_join(stage, revised.select(*GLOBAL_SLOT, content.alias("revision")), GLOBAL_SLOT)
@@ -54,7 +52,9 @@ def merge_chart_revisions(batch: DataFrame, stage: DataFrame) -> DataFrame:
     )
     kept = skew_join(stage, revised.select(*GLOBAL_SLOT), GLOBAL_SLOT, "left_anti").withColumn("action", F.lit("kept"))
     merged = revised.join(verdicts, GLOBAL_SLOT, "left").fillna({"action": "inserted"})
-    return merged.unionByName(kept, allowMissingColumns=True)
+    # One row per week.
+    loads = F.broadcast(stage.groupBy("week").agg(F.max("job_id").alias("job_id")))
+    return merged.drop("job_id").join(loads, "week", "left").unionByName(kept, allowMissingColumns=True)
 
 
 def merge_catalog_records(records: DataFrame, titles: DataFrame) -> DataFrame:

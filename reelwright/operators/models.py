@@ -12,6 +12,7 @@ from reelwright.schemas import BOOLEAN, CONTENT_TYPES, DOUBLE, LONG, TEXT, TEXTS
 from reelwright.search import sparse
 from reelwright.search.metrics import EUCLIDEAN, INNER_PRODUCT, MANHATTAN, scaled
 from reelwright.storage import files, scratch
+from reelwright.storage.bundles import Save, load_bundle, saved_once
 from reelwright.storage.formats import PARQUET
 from reelwright.storage.versions import FULL, Versions
 
@@ -47,7 +48,8 @@ class Model:
     """The recommender of one show type.
 
     ``items`` describes all complete titles, held-out ones included. ``vocabulary``, ``scaling``,
-    ``vectors`` and ``n_items`` come from the training titles alone.
+    ``vectors`` and ``n_items`` come from the training titles alone. Its search indexes and neighbour
+    lists are kept under ``path`` too.
     """
 
     path: str
@@ -75,18 +77,49 @@ class Model:
         Every row has a ``distance``, and for cosine a ``similarity``. ``options`` go to ``sparse.nearest``.
         """
         check_settings(n_neighbors, metric)
-        items = self.vectors.withColumnRenamed("id", "item_id")
-        if metric == "cosine":
-            queries, items = unit_length(queries), unit_length(items)
-        found = sparse.nearest(queries, items, n_neighbors - 1, METRICS[metric], **options)
+        queries = unit_length(queries) if metric == "cosine" else queries
+        found = sparse.nearest(queries, **self._searched(n_neighbors, metric), **options)
         if metric == "cosine":
             return found.withColumnRenamed("score", "similarity").withColumn("distance", 1 - F.col("similarity"))
         return found.withColumn("distance", F.abs("score")).drop("score")
 
-    def neighbours(self, of: DataFrame | None = None, **options) -> DataFrame:
-        """``search`` for titles' own vectors, by default those of all training titles. None lists itself."""
+    def neighbours(
+        self, of: DataFrame | None = None, n_neighbors: int = N_NEIGHBORS, metric: str = "cosine", **options
+    ) -> DataFrame:
+        """``search`` for titles' own vectors, by default those of all training titles. None lists itself.
+
+        The exact lists of all training titles are saved with the model, and found only once.
+        """
         vectors = self.vectors if of is None else of
-        return self.search(vectors.withColumns({"query_id": F.col("id"), "skip_id": F.col("id")}), **options)
+        queries = vectors.withColumns({"query_id": F.col("id"), "skip_id": F.col("id")})
+        if of is not None or options:
+            return self.search(queries, n_neighbors, metric, **options)
+
+        def build(save: Save) -> None:
+            save("lists", self.search(queries, n_neighbors, metric))
+
+        return saved_once(vectors.sparkSession, self._lists_location(n_neighbors, metric), build)["lists"]
+
+    def saved_neighbours(self, n_neighbors: int = N_NEIGHBORS) -> DataFrame | None:
+        """The cosine ``neighbours`` of all training titles, if they have been found already."""
+        saved = load_bundle(self.vectors.sparkSession, self._lists_location(n_neighbors, "cosine"))
+        return saved["lists"] if saved else None
+
+    def save_index(self) -> None:
+        """Build the index for requests now, rather than in the first search that needs it."""
+        sparse.save_index(**self._searched(N_NEIGHBORS, "cosine"))
+
+    def _searched(self, n_neighbors: int, metric: str) -> dict:
+        items = self.vectors.withColumnRenamed("id", "item_id")
+        return {
+            "items": unit_length(items) if metric == "cosine" else items,
+            "k": n_neighbors - 1,
+            "metric": METRICS[metric],
+            "index_location": f"{self.path}/index/{metric}",
+        }
+
+    def _lists_location(self, n_neighbors: int, metric: str) -> str:
+        return f"{self.path}/neighbours/{metric}-{n_neighbors}"
 
 
 def check_settings(n_neighbors: int, metric: str) -> None:
@@ -103,12 +136,17 @@ def unit_length(vectors: DataFrame) -> DataFrame:
 
 
 def fit_model(
-    documents: DataFrame, stop_words: DataFrame, show_type: str, location: str | None = None, holdout: float = 0.0
+    documents: DataFrame,
+    stop_words: DataFrame,
+    show_type: str,
+    location: str | None = None,
+    holdout: float = 0.0,
+    indexed: bool = False,
 ) -> Model:
     """Fit on the ``documents`` of one type, less a ``holdout`` share, save the model and load it back.
 
-    It supersedes the model at ``location`` only once all of it is written. Without a location it
-    lasts as long as the application.
+    It supersedes the model at ``location`` only once all of it is written, which if ``indexed``
+    includes the index for requests. Without a location it lasts as long as the application.
     """
     spark = documents.sparkSession
     versions = Versions(spark, location or scratch.temporary_folder(spark))
@@ -121,8 +159,11 @@ def fit_model(
     scratch.materialize(features.feature_vectors(training, vocabulary, scaling), f"{path}/vectors")
     settings = {"show_type": show_type, "holdout": holdout, "n_items": n_items, "scaling": scaling}
     files.write_text(spark, f"{path}/{SETTINGS_FILE}", json.dumps(settings))
+    model = read_model(spark, path)
+    if indexed and n_items:
+        model.save_index()
     versions.publish(path)
-    return read_model(spark, path)
+    return model
 
 
 def has_model(spark: SparkSession, location: str) -> bool:

@@ -1,5 +1,6 @@
 """The named queries.
 
-Each takes a session and the folder of the input tables, and returns a DataFrame. Those that write
-also take ``warehouse_dir``; without it they use a new folder under ``spark.checkpoint.dir``.
+Each takes a session and the folder of the input tables, and returns a DataFrame. Most also take
+``warehouse_dir``: they then see what earlier jobs left there, and keep there what they write. Without it they read
+the input tables as given and write to a temporary folder under ``spark.checkpoint.dir``.
 """

@@ -44,7 +44,7 @@ def extract_chart_feeds(spark: SparkSession, tables_dir: str, warehouse_dir: str
     warehouse = Warehouse(spark, warehouse_dir)
     loading.extract(warehouse, Inputs(spark, tables_dir), datasets.CHART_FEEDS)
     manifests = union_all(warehouse.landing(feed).manifest() for feed in datasets.CHART_FEEDS)
-    return manifests.withColumnRenamed("rows_rejected", "bad_lines")
+    return manifests.withColumnRenamed("rows_rejected", "bad_lines").drop("downloads")
 
 
 def read_global_feed(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.jobs import scoring, training
-from reelwright.jobs.loading import loaded_titles
+from reelwright.jobs.loading import CurrentTables, loaded_titles
 from reelwright.operators import evaluation, features, registry
 from reelwright.operators.models import METRICS, N_NEIGHBORS, Model
 from reelwright.operators.relational import union_all
@@ -84,6 +84,15 @@ def train_and_register_models(
     return warehouse.run_metrics.read_marked()
 
 
+def predict_after_training(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, scheduled_for: datetime = SCHEDULED_FOR
+) -> DataFrame:
+    """Train and register both recommenders, and answer each request with the model of its type's newest run."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    train_and_register_models(spark, tables_dir, warehouse.root, scheduled_for)
+    return scoring.predict(warehouse, Inputs(spark, tables_dir))
+
+
 def fit_movie_model_from_csv(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fit and save the serving model for movies from the CSV export, and return its saved vocabulary."""
     return _serving_model(spark, tables_dir, warehouse_dir, "movie").vocabulary
@@ -97,11 +106,15 @@ def fit_series_model_from_csv(spark: SparkSession, tables_dir: str, warehouse_di
 
 
 def refresh_current_models(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Refit the two models that answer requests on the catalog as it now stands, and return their sizes."""
+    """Refit the two models that answer requests on the catalog as it now stands, and return their sizes.
+
+    Each is saved with its index and its titles' lists, so a request that names just a title is a lookup.
+    """
     inputs, warehouse = Inputs(spark, tables_dir), Warehouse(spark, warehouse_dir)
 
     def refitted(show_type: str) -> DataFrame:
-        model = scoring.refit_current_model(warehouse, inputs, show_type)
+        model = scoring.refit_current_model(warehouse, inputs, show_type, indexed=True)
+        model.neighbours()
         return _labelled(model.vocabulary.agg(F.count("*").alias("n_terms")), model, n_items=model.n_items)
 
     return union_all(side_by_side(spark, refitted, SHOW_TYPES))
@@ -122,6 +135,17 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.for_both_models(Inputs(spark, tables_dir), measured, training.SERVING_HOLDOUT)
 
 
+def gain_over_static_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more precise each recommender is than showing everyone the top of the all-time list."""
+    inputs = Inputs(spark, tables_dir)
+
+    def measured(model: Model) -> DataFrame:
+        gain = evaluation.gain_over_static_list(model, inputs.read("most_popular"))
+        return _labelled(gain, model, n_items=model.n_items)
+
+    return training.for_both_models(inputs, measured)
+
+
 def tune_neighbour_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both recommenders' metrics for each distance and for 5, 10 and 20 neighbours; one search per distance."""
 
@@ -144,13 +168,13 @@ def approx_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.for_both_models(Inputs(spark, tables_dir), measured)
 
 
-def latest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_model(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The run to serve for each content type: the one evaluated last."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
     return registry.latest_models(inputs.read("model_runs"), inputs.read("run_metrics"))
 
 
-def model_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_run_history(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every past run with its parameters, its metrics and the change in precision since the run before."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
     return registry.run_history(inputs.read("model_runs"), inputs.read("run_metrics"))

@@ -2,89 +2,104 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwright.jobs import loading, reporting
+from reelwright.jobs.loading import CurrentTables
 from reelwright.operators import charts
 from reelwright.sources import datasets
 from reelwright.sources.inputs import Inputs
+from reelwright.storage.warehouse import Warehouse
 
 
-def _both_charts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, tables_dir)
+def _both_charts(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
     return inputs.read("chart_countries"), inputs.read("chart_global")
 
 
-def top_ten_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_ten_board(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The leaderboard: each category's all-time list, with every title's weeks on the chart."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
     return charts.leaderboard(inputs.read("most_popular"), inputs.read("chart_global"))
 
 
-def latest_chart_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_chart_row(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each title's last week on the worldwide chart, and its cumulative weeks then."""
-    return charts.latest_chart_rows(Inputs(spark, tables_dir).read("chart_global"))
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
+    return charts.latest_chart_rows(inputs.read("chart_global"))
 
 
-def chart_history_of_popular(spark: SparkSession, tables_dir: str) -> DataFrame:
+def chart_history_of_popular(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The worldwide chart rows of the titles on each category's all-time list."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
     return charts.history_of_popular(inputs.read("chart_global"), inputs.read("most_popular"))
 
 
-def view_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def view_rate(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Total hours, total views and hours per view of every charted title."""
-    totals = charts.viewing_totals(Inputs(spark, tables_dir).read("chart_global"))
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
+    totals = charts.viewing_totals(inputs.read("chart_global"))
     return charts.view_rates(totals).drop("latest_week")
 
 
-def top_view_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_view_rate(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The five titles of each category with the most hours per view."""
-    return charts.top_view_rates(Inputs(spark, tables_dir).read("chart_global"))
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
+    return charts.top_view_rates(inputs.read("chart_global"))
 
 
-def distinct_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_countries(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The countries that have a chart, numbered in order for the country picker."""
-    return charts.countries(Inputs(spark, tables_dir).read("chart_countries"))
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
+    return charts.countries(inputs.read("chart_countries"))
 
 
-def country_title_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_title_hours(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every title's worldwide hours in every country, weighted by how often it charted there."""
-    return charts.country_title_hours(*_both_charts(spark, tables_dir))
+    return charts.country_title_hours(*_both_charts(spark, tables_dir, warehouse_dir))
 
 
-def top_country_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_country_titles(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each country's five leading titles by weighted worldwide hours."""
-    top = charts.top_country_titles(*_both_charts(spark, tables_dir))
+    top = charts.top_country_titles(*_both_charts(spark, tables_dir, warehouse_dir))
     return top.select("country_name", "place", "show_title", "total_hours", "latest_week")
 
 
-def country_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_weekly_trend(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The weekly worldwide hours behind each country's five leading titles."""
-    chart_countries, chart_global = _both_charts(spark, tables_dir)
+    chart_countries, chart_global = _both_charts(spark, tables_dir, warehouse_dir)
     return charts.weekly_trends(charts.top_country_titles(chart_countries, chart_global), chart_global)
 
 
-def country_trend_same_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_trend_same_week(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every title's worldwide hours in just the weeks that it was on each country's chart."""
-    return charts.same_week_trends(*_both_charts(spark, tables_dir))
+    return charts.same_week_trends(*_both_charts(spark, tables_dir, warehouse_dir))
 
 
-def country_hours_same_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_hours_same_week(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each country's titles ranked by worldwide hours, counting only the weeks that they charted there."""
-    return charts.same_week_ranking(*_both_charts(spark, tables_dir))
+    return charts.same_week_ranking(*_both_charts(spark, tables_dir, warehouse_dir))
 
 
-def approx_title_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_title_reach(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """An estimate of how many countries, and country weeks, each title has charted in."""
-    return charts.title_reach(Inputs(spark, tables_dir).read("chart_countries"))
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
+    return charts.title_reach(inputs.read("chart_countries"))
 
 
-def genre_weekly_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+def genre_weekly_hours(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Worldwide hours per genre and week, and the genre's share of that week."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
     return charts.genre_weekly_hours(inputs.read("chart_global"), inputs.read("titles"))
 
 
-def trailer_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trailer_engagement(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each title's trailer views, likes and comments, beside its catalog id and its chart hours."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
     videos = datasets.accepted(datasets.VIDEOS.extract(inputs.read("api_responses")))
     return charts.trailer_engagement(videos, inputs.read("titles"), inputs.read("chart_global"))
+
+
+def dashboard_after_load(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the daily load, write the dashboard's tables from the loaded data, and return its three rankings."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    loading.daily_load(warehouse, Inputs(spark, tables_dir))
+    return reporting.refresh_dashboard(warehouse, CurrentTables(spark, tables_dir, warehouse.root))

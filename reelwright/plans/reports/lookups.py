@@ -2,60 +2,64 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwright.jobs.loading import CurrentTables
 from reelwright.operators import catalog, matching
-from reelwright.sources.inputs import Inputs
 
 
-def _titles_and_requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, tables_dir)
+def _titles_and_requests(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
     return inputs.read("titles"), inputs.read("rec_requests")
 
 
-def list_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def list_titles(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The entries of the movie and series pickers, repeats included."""
-    return catalog.titles_of_type(Inputs(spark, tables_dir).read("titles"))
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
+    return catalog.titles_of_type(inputs.read("titles"))
 
 
-def distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_titles(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The catalog's distinct titles, null among them if it occurs."""
-    return catalog.distinct_titles(Inputs(spark, tables_dir).read("titles"))
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
+    return catalog.distinct_titles(inputs.read("titles"))
 
 
-def last_row_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+def last_row_per_title(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each distinct title with its last record and its number of rows."""
-    return catalog.last_row_per_title(Inputs(spark, tables_dir).read("titles"))
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
+    return catalog.last_row_per_title(inputs.read("titles"))
 
 
-def title_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def title_details(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The catalog card and display label of every title on the country charts."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
     charted = inputs.read("chart_countries").withColumnRenamed("show_title", "title")
     return catalog.title_cards(inputs.read("titles"), charted)
 
 
-def search_title_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_title_prefix(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For every distinct typed search, the titles of that type that start with it."""
-    return catalog.prefix_matches(*_titles_and_requests(spark, tables_dir))
+    return catalog.prefix_matches(*_titles_and_requests(spark, tables_dir, warehouse_dir))
 
 
-def enrich_shown_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich_shown_titles(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Cast, overview and readable genres for the titles that each request has been shown."""
-    return catalog.enrich_shown_titles(*_titles_and_requests(spark, tables_dir))
+    return catalog.enrich_shown_titles(*_titles_and_requests(spark, tables_dir, warehouse_dir))
 
 
-def resolve_title_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resolve_title_type(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Whether each request's title is in the catalog, and whether it is a movie or a series."""
-    return catalog.resolve_title_type(*_titles_and_requests(spark, tables_dir))
+    return catalog.resolve_title_type(*_titles_and_requests(spark, tables_dir, warehouse_dir))
 
 
-def match_chart_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def match_chart_titles(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The catalog id of every chart title, across differences in case, spacing and punctuation."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
     charted = matching.chart_titles(*map(inputs.read, ("chart_global", "chart_countries", "most_popular")))
     return matching.match_titles(charted, inputs.read("titles"))
 
 
-def fuzzy_match_chart_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fuzzy_match_chart_titles(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For the chart titles that stay unmatched, the closest catalog title within two typing errors."""
-    titles = Inputs(spark, tables_dir).read("titles")
-    return matching.fuzzy_match_titles(match_chart_titles(spark, tables_dir), titles)
+    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
+    titles = inputs.read("titles")
+    return matching.fuzzy_match_titles(match_chart_titles(spark, tables_dir, warehouse_dir), titles)

@@ -15,7 +15,7 @@ from reelwright.streaming import loads, recommendations, totals
 def _appended(spark: SparkSession, tables_dir: str, warehouse_dir: str | None, dataset: Dataset) -> DataFrame:
     inputs, warehouse = Inputs(spark, tables_dir), Warehouse(spark, warehouse_dir)
     loading.set_up(warehouse, dataset, inputs)
-    loads.load_downloads(warehouse, dataset, inputs.stream(dataset.downloads))
+    loads.load_downloads(warehouse, dataset, inputs)
     return warehouse.stage(dataset).read_written().select(*dataset.schema.names)
 
 

@@ -160,6 +160,8 @@ CHUNK_METADATA = record(title=TEXT, chunk_index=INT, content_id=TEXT, chunk_text
 
 CHUNK_VECTORS = record(chunk_id=TEXT, embedding=EMBEDDING, metadata=CHUNK_METADATA)
 
+STORED_VECTORS = record(CHUNK_VECTORS, model=TEXT)
+
 STOP_WORDS = record(word=TEXT)
 
 INPUT_TABLES = {

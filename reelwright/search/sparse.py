@@ -1,10 +1,10 @@
 """The nearest-neighbour join for sparse vectors.
 
 A vector is a list of one-word ``terms`` with positive ``weights``, plus a short list of ``dense``
-values of any sign. If either side is small, the other is streamed past it. Otherwise queries are
-routed through a ``TermIndex`` in two passes. The first visits one cell per query term, so it is linear
-in the input, and its lists are the approximate answer. The second visits just the blocks whose bound
-reaches the last score on a list, which makes the answer exact.
+values of any sign. Queries are routed through a saved ``TermIndex`` in two passes. The first visits one
+cell per query term, so it is linear in the input, and its lists are the approximate answer at every size.
+The second visits just the blocks whose bound reaches the last score on a list, which makes the answer
+exact. Only an exact search that is no more than one task's work goes without the index.
 """
 
 from dataclasses import dataclass
@@ -19,25 +19,24 @@ from reelwright.operators.relational import Columns, first_per_group, skew_join,
 from reelwright.search import tiles
 from reelwright.search.metrics import Metric, packed
 from reelwright.search.term_index import TermIndex
+from reelwright.session import concurrently
+from reelwright.storage.bundles import Save, saved_once
 from reelwright.storage.scratch import materialize
 
 VECTOR = ["terms", "weights", "dense"]
 
-# With a smaller share of distinct items, weeding out surplus copies pays off even before a scan.
-_MOSTLY_DISTINCT = 0.85
-
 
 @dataclass(frozen=True)
 class SparseLimits:
     """Sizes that decide how the work is laid out. They never change an exact result.
 
     Attributes:
-        small_side: up to this many vectors on one side, scanning it is faster than routing.
+        direct_pairs: an exact search with no more pairs than this scores them directly.
         tile_values: the stored values that one side of a tile may hold, which bounds task memory.
         cell_rows: the items in an ordinary cell of the term index.
     """
 
-    small_side: int = 400_000
+    direct_pairs: int = tiles.PAIRS_PER_TASK
     tile_values: int = 1_000_000
     cell_rows: int = 512
 
@@ -49,31 +48,37 @@ def nearest(
     metric: Metric,
     exact: bool = True,
     limits: SparseLimits = SparseLimits(),
+    index_location: str | None = None,
 ) -> DataFrame:
     """``(query_id, item_rank, item_id, score)`` for each query's ``k`` best items, ties to the lower id.
 
     Items that share no term with a query compete too. A query never gets the item that its ``skip_id``
-    names, nor, if it has a ``skip_labels`` column, an item whose ``label`` is among them.
+    names, nor, if it has a ``skip_labels`` column, an item whose ``label`` is among them. The index is
+    built once under ``index_location``, which must belong to these items and this metric.
     """
     labelled = "skip_labels" in queries.columns
     size = metric.size().alias("size")
     queries = queries.select("query_id", *VECTOR, size, "skip_id", *(["skip_labels"] if labelled else []))
     items = items.select("item_id", *VECTOR, size, *(["label"] if labelled else []))
     asked, held = _measure(queries, items)
-    search = _Search(k, metric, limits, asked.skipped_labels)
-    if min(asked.count, held.count) > limits.small_side or held.distinct < _MOSTLY_DISTINCT * held.count:
-        (held,) = _measure(materialize(search.contenders(items, VECTOR, ["item_id"])))
-    if min(asked.count, held.count) <= limits.small_side:
+    # Rounded up, so that batches with similar lists share an index.
+    search = _Search(k, metric, limits, (1 << asked.skipped_labels.bit_length()) - 1)
+    if not asked.count * held.count or (exact and asked.count * held.count <= limits.direct_pairs):
         return tiles.best(search.scan(asked, held), k)
-    return search.route(asked, held, exact)
+    return search.route(asked, search.index(held, index_location), exact)
+
+
+def save_index(items: DataFrame, k: int, metric: Metric, index_location: str) -> None:
+    """Build ahead of time the index that ``nearest`` uses for these arguments and queries without labels."""
+    (held,) = _measure(items.select("item_id", *VECTOR, metric.size().alias("size")))
+    _Search(k, metric, SparseLimits(), skipped_labels=0).index(held, index_location)
 
 
 class _Measured(NamedTuple):
-    """A table of vectors and its sizes. ``distinct`` is an estimate, and ``skipped_labels`` the longest such list."""
+    """A table of vectors and its sizes. ``skipped_labels`` is the length of the longest such list."""
 
     vectors: DataFrame
     count: int
-    distinct: int
     values: int
     dimensions: int
     skipped_labels: int
@@ -87,7 +92,6 @@ def _measure(*tables: DataFrame) -> list[_Measured]:
         return vectors.agg(
             F.lit(position).alias("position"),
             F.count("*").alias("count"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("terms"))).alias("distinct"),
             F.sum(F.size("terms") + F.size("dense") + 1).alias("values"),
             F.max(F.size("dense")).alias("dimensions"),
             F.max(labels).alias("skipped_labels"),
@@ -115,9 +119,25 @@ class _Search:
 
         return tiles.scan(side(queries), side(items), self.kernel)
 
-    def route(self, queries: _Measured, held: _Measured, exact: bool) -> DataFrame:
-        items = held.vectors
-        index = TermIndex(items, self.metric, held.dimensions, self.limits.cell_rows)
+    def index(self, held: _Measured, location: str | None) -> dict:
+        """The tables and settings of the index, which is built first if ``location`` has none for such a search."""
+        spark, cell_rows = held.vectors.sparkSession, self.limits.cell_rows
+
+        def build(save: Save) -> dict:
+            items = save("items", self.contenders(held.vectors, VECTOR, ["item_id"]))
+            terms, (strangers,) = concurrently(
+                spark,
+                lambda: TermIndex.build(items, self.metric, held.dimensions, cell_rows, save),
+                lambda: _measure(save("strangers", self._best_strangers(items))),
+            )
+            return {"sizes": [held.dimensions, cell_rows, terms.rare_cells], "stranger_sizes": strangers[1:]}
+
+        name = f"best-{self.k}-skipping-{self.skipped_labels}-cells-{cell_rows}"
+        return saved_once(spark, location and f"{location}/{name}", build)
+
+    def route(self, queries: _Measured, saved: dict, exact: bool) -> DataFrame:
+        items, strangers = saved["items"], _Measured(saved["strangers"], *saved["stranger_sizes"])
+        index = TermIndex(self.metric, *saved["sizes"], saved["frequencies"], saved["members"], saved["blocks"])
         postings = index.postings(queries.vectors, "query_id")
         # Block sizes vary a little, and a tile should still take the largest whole.
         per_tile = index.largest_block * 5 // 4
@@ -126,7 +146,6 @@ class _Search:
             found = tiles.visit(packed(visitors), packed(items), visits, index.members, per_tile, self.kernel)
             return tiles.best_of_repeated(union_all([hits, found]), self.k)
 
-        (strangers,) = _measure(materialize(self._best_strangers(items)))
         likeliest = materialize(index.likeliest_cells(postings))
         lists = improved(self.scan(queries, strangers), queries.vectors, likeliest)
         if not exact:
@@ -135,7 +154,8 @@ class _Search:
         lists = materialize(lists)
         floored = tiles.with_floors(queries.vectors, lists, self.k)
         remaining = index.contending_cells(postings, floored).join(likeliest, ["query_id", "cell"], "left_anti")
-        return improved(lists.drop("item_rank"), floored, materialize(remaining))
+        remaining = materialize(remaining)
+        return lists if remaining.isEmpty() else improved(lists.drop("item_rank"), floored, remaining)
 
     def contenders(self, items: DataFrame, alike: Columns, order: Columns) -> DataFrame:
         """Of each group that every query ranks in the same ``order``, the items that can still make a list.

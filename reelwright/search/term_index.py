@@ -8,12 +8,15 @@ For the most common terms little weight is left, and most of their blocks are ne
 """
 
 import math
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.operators.relational import broadcast_if_small, first_per_group, skew_join, union_all
 from reelwright.search.metrics import Metric
+from reelwright.session import concurrently
+from reelwright.storage.bundles import Save
 from reelwright.storage.scratch import materialize
 
 # Sending a query to a block costs as much as scoring thousands of items there. So once a term has this
@@ -23,25 +26,46 @@ BLOCKS_PER_TERM = 32
 MAX_BLOCK_GROWTH = 32
 
 
+@dataclass(frozen=True)
 class TermIndex:
     """Cells of ``cell_rows`` to ``largest_block`` items; ``members`` lists ``(item_id, cell)``."""
 
-    def __init__(self, items: DataFrame, metric: Metric, dimensions: int, cell_rows: int):
-        self.metric = metric
-        self.dimensions = dimensions
-        self.cell_rows = cell_rows
-        self.largest_block = MAX_BLOCK_GROWTH * cell_rows
-        self.is_rare = F.col("df") <= cell_rows
+    metric: Metric
+    dimensions: int
+    cell_rows: int
+    rare_cells: int
+    frequencies: DataFrame
+    members: DataFrame | None = None
+    blocks: DataFrame | None = None
+
+    @classmethod
+    def build(cls, items: DataFrame, metric: Metric, dimensions: int, cell_rows: int, save: Save) -> "TermIndex":
         terms = items.select(F.explode("terms").alias("term"))
-        self.frequencies = materialize(terms.groupBy("term").agg(F.count("*").alias("df")))
-        rare_postings = self.frequencies.where(self.is_rare).agg(F.sum("df")).first()[0] or 1
-        self.rare_cell = F.pmod(F.xxhash64("term"), F.lit(math.ceil(rare_postings / cell_rows))).alias("cell")
-
-        postings = self.postings(items, "item_id")
-        blocked = materialize(self._in_blocks(postings.where(~self.is_rare)))
-        rare = postings.where(self.is_rare).select("item_id", self.rare_cell)
-        self.members = materialize(union_all([rare, blocked.select("item_id", "cell")]).distinct())
-        self.blocks = materialize(self._summaries(blocked))
+        frequencies = save("frequencies", terms.groupBy("term").agg(F.count("*").alias("df")))
+        rare_postings = frequencies.where(F.col("df") <= cell_rows).agg(F.sum("df")).first()[0] or 1
+        index = cls(metric, dimensions, cell_rows, math.ceil(rare_postings / cell_rows), frequencies)
+
+        postings = index.postings(items, "item_id")
+        blocked = materialize(index._in_blocks(postings.where(~index.is_rare)))
+        rare = postings.where(index.is_rare).select("item_id", index.rare_cell)
+        members, blocks = concurrently(
+            items.sparkSession,
+            lambda: save("members", union_all([rare, blocked.select("item_id", "cell")]).distinct()),
+            lambda: save("blocks", index._summaries(blocked)),
+        )
+        return replace(index, members=members, blocks=blocks)
+
+    @property
+    def largest_block(self) -> int:
+        return MAX_BLOCK_GROWTH * self.cell_rows
+
+    @property
+    def is_rare(self) -> Column:
+        return F.col("df") <= self.cell_rows
+
+    @property
+    def rare_cell(self) -> Column:
+        return F.pmod(F.xxhash64("term"), F.lit(self.rare_cells)).alias("cell")
 
     def postings(self, vectors: DataFrame, owner: str) -> DataFrame:
         """One row per vector and indexed term, with ``reach``: the mass of that term and all more common ones."""

@@ -20,7 +20,7 @@ from reelwright.storage.scratch import materialize
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 # Less work than this is not worth another task.
-_PAIRS_PER_TASK = 4_000_000
+PAIRS_PER_TASK = 4_000_000
 # Beyond this many tiles, a task takes several in turn.
 _MAX_TASKS = 20_000
 
@@ -55,7 +55,7 @@ def scan(queries: Side, items: Side, kernel: Kernel, schema: StructType | None =
 
 def _grid(queries: Side, items: Side) -> tuple[int, int]:
     """Batches and shards: enough to bound a tile, and more while there are cores to spare and work for them."""
-    wanted = min(task_slots(queries.rows.sparkSession), queries.count * items.count // _PAIRS_PER_TASK)
+    wanted = min(task_slots(queries.rows.sparkSession), queries.count * items.count // PAIRS_PER_TASK)
     shards = max(items.parts, 2)
     return max(queries.parts, 2, math.ceil(wanted / shards)), shards
 

@@ -28,6 +28,7 @@ class Dataset:
         schema: a landed record, with the columns that trace it to its download.
         load_key: a record loads only if the stage table lacks its value of this column.
         arrival_order: if set, stage rows carry a ``row_no`` that continues in this order.
+        other_parts: further values of the marker column whose rows it is extracted from.
     """
 
     name: str
@@ -37,6 +38,7 @@ class Dataset:
     schema: StructType
     load_key: str
     arrival_order: tuple[str, ...] = ()
+    other_parts: tuple[str, ...] = ()
 
     @property
     def periodic(self) -> bool:
@@ -52,6 +54,13 @@ class Dataset:
         column, value = self.job_marker
         return downloads.where(F.col(column) == value).select("job_id").distinct()
 
+    def job_sizes(self, downloads: DataFrame) -> DataFrame:
+        """``job_ids`` with the number of ``downloads`` that each has delivered for it so far."""
+        column, value = self.job_marker
+        jobs = downloads.where(F.col(column).isin(value, *self.other_parts)).groupBy("job_id")
+        sizes = jobs.agg(F.count("*").alias("downloads"), F.bool_or(F.col(column) == value).alias("crawled"))
+        return sizes.where("crawled").drop("crawled")
+
     def newest_download(self, downloads: DataFrame) -> DataFrame:
         """The rows of its newest valid job, by a filter that reaches the scan; none without such a job."""
         newest = self.job_ids(downloads).agg(F.max_by("job_id", job_order())).first()[0]
@@ -79,6 +88,7 @@ VIDEOS = Dataset(
     extract=video_records,
     schema=record(record(job_id=TEXT), schemas.VIDEOS),
     load_key="video_id",
+    other_parts=("video_details", "video_category", "video_comments"),
 )
 CHART_GLOBAL = _feed("chart_global", schemas.CHART_GLOBAL, "week")
 CHART_COUNTRIES = _feed("chart_countries", schemas.CHART_COUNTRIES, "week")

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly under ``folder``; none if it is missing."""
     file_system, location = _resolve(spark, folder)

@@ -5,6 +5,8 @@ Each extract writes a numbered folder, which counts only once all of it is there
     <dataset>/<number>-delta/rows/outcome=accepted/job=<job id>/   the snapshot
     <dataset>/<number>-delta/rows/outcome=rejected/job=<job id>/   what was set aside, and why
     <dataset>/<number>-delta/manifest/                             one row per job
+
+A job whose downloads have grown since it landed is extracted again, and its new snapshot supersedes the old.
 """
 
 from typing import NamedTuple
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.functions.job_ids import is_valid_job, job_order
-from reelwright.operators.relational import skew_join, union_all
+from reelwright.operators.relational import first_per_group, skew_join, union_all
 from reelwright.schemas import DATE, LONG, TEXT, record
 from reelwright.sources.datasets import Dataset
 from reelwright.storage import files
@@ -22,7 +24,8 @@ from reelwright.storage.formats import JSON_LINES
 from reelwright.storage.versions import DELTA, Versions
 
 MANIFEST = record(
-    job_id=TEXT, dataset=TEXT, rows_written=LONG, rows_rejected=LONG, first_period=DATE, last_period=DATE, location=TEXT
+    record(job_id=TEXT, dataset=TEXT, rows_written=LONG, rows_rejected=LONG),
+    record(first_period=DATE, last_period=DATE, location=TEXT, downloads=LONG),
 )
 
 # Up to this many new jobs are named in a filter, which lets the scan skip the downloads of all others.
@@ -32,6 +35,7 @@ _MAX_NAMED_JOBS = 100
 class Snapshot(NamedTuple):
     job_id: str
     location: str
+    rows_written: int
 
 
 def _job_folder() -> Column:
@@ -39,6 +43,10 @@ def _job_folder() -> Column:
     return F.when(F.col("job_id").rlike(r"\A[a-z0-9-]{1,100}\z"), F.col("job_id")).otherwise(F.sha2("job_id", 256))
 
 
+def _extract_number(path: str) -> Column:
+    return F.regexp_extract(path, rf".*/(\d+)-{DELTA}/rows/", 1).alias("extract")
+
+
 class Landing:
     """The landed snapshots of one dataset."""
 
@@ -47,10 +55,14 @@ class Landing:
         self.dataset = dataset
         self.versions = Versions(spark, f"{root}/{dataset.name}")
 
-    def land(self, downloads: DataFrame) -> None:
-        """Extract the jobs in ``downloads`` that have not landed yet, parsing each download once."""
-        if self.versions.live():
-            new_jobs = self.dataset.job_ids(downloads).join(self.manifest(), "job_id", "left_anti")
+    def land(self, downloads: DataFrame, only_jobs: DataFrame | None = None) -> None:
+        """Extract the jobs in ``downloads`` that are new or have grown, or of these just ``only_jobs``."""
+        if self.versions.live() or only_jobs is not None:
+            landed = self.manifest().select("job_id", F.col("downloads").alias("landed"))
+            sizes = self.dataset.job_sizes(downloads).join(landed, "job_id", "left")
+            new_jobs = sizes.where("downloads > coalesce(landed, 0)").select("job_id")
+            if only_jobs is not None:
+                new_jobs = new_jobs.join(only_jobs, "job_id", "left_semi")
             named = [row.job_id for row in new_jobs.take(_MAX_NAMED_JOBS + 1)]
             if not named:
                 return
@@ -62,27 +74,32 @@ class Landing:
         outcome = F.when(F.isnull("reject_reason"), "accepted").otherwise("rejected")
         records = self.dataset.extract(downloads).withColumns({"outcome": outcome, "job": _job_folder()})
         JSON_LINES.writer(records).partitionBy("outcome", "job").save(f"{folder}/rows")
-        JSON_LINES.writer(self._describe(f"{folder}/rows", self.dataset.job_ids(downloads))).save(f"{folder}/manifest")
+        manifest = self._describe(f"{folder}/rows", self.dataset.job_sizes(downloads))
+        JSON_LINES.writer(manifest).save(f"{folder}/manifest")
         self.versions.publish(folder)
 
-    def _describe(self, rows_folder: str, job_ids: DataFrame) -> DataFrame:
+    def _describe(self, rows_folder: str, jobs: DataFrame) -> DataFrame:
         """The manifest, counted from the written files. A job that gave no rows is listed too."""
         key = self.dataset.load_key
         columns = record(job_id=TEXT, outcome=TEXT, job=TEXT, **{key: self.dataset.schema[key].dataType})
         written = JSON_LINES.reader(self.spark, columns).load(rows_folder)
         accepted = F.col("outcome") == "accepted"
         period = F.when(accepted, F.col(key)) if self.dataset.periodic else F.lit(None).cast(DATE)
-        counts = union_all([written, job_ids]).groupBy("job_id", F.lit(self.dataset.name).alias("dataset"))
+        counts = union_all([written, jobs]).groupBy("job_id", F.lit(self.dataset.name).alias("dataset"))
         return counts.agg(
             F.count_if(accepted).alias("rows_written"),
             F.count_if(~accepted).alias("rows_rejected"),
             F.min(period).alias("first_period"),
             F.max(period).alias("last_period"),
             F.concat(F.lit(f"{rows_folder}/outcome=accepted/job="), _job_folder()).alias("location"),
+            F.max("downloads").alias("downloads"),
         )
 
     def manifest(self) -> DataFrame:
-        return self._read_everywhere("manifest", MANIFEST)
+        """One row per job, for its latest snapshot."""
+        if len(self.versions.live()) <= 1:
+            return self._all_manifests()
+        return first_per_group(self._all_manifests(), ["job_id"], [F.desc("downloads")])
 
     def records(self) -> DataFrame:
         """The rows of all snapshots."""
@@ -96,19 +113,28 @@ class Landing:
     def newest(self) -> Snapshot | None:
         """The snapshot of the newest job with a valid id."""
         listed = self.manifest().where(is_valid_job()).orderBy(job_order().desc()).first()
-        return Snapshot(listed.job_id, listed.location) if listed else None
+        return Snapshot(listed.job_id, listed.location, listed.rows_written) if listed else None
 
-    def snapshots(self, except_jobs: DataFrame) -> list[Snapshot]:
-        """The snapshots of the valid jobs whose ``job_id`` is not in ``except_jobs``, oldest first."""
-        waiting = self.manifest().where(is_valid_job()).join(except_jobs, "job_id", "left_anti")
-        listed = waiting.select(job_order(), "job_id", "location").collect()
-        return [Snapshot(job_id, location) for _, job_id, location in sorted(listed)]
+    def snapshots(self, loaded: DataFrame) -> list[Snapshot]:
+        """The snapshots of valid jobs, oldest first, except those ``loaded`` as ``(job_id, rows_written)``."""
+        waiting = self.manifest().where(is_valid_job()).join(loaded, ["job_id", "rows_written"], "left_anti")
+        return [Snapshot(*row[1:]) for row in sorted(waiting.select(job_order(), *Snapshot._fields).collect())]
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         return self._read([snapshot.location], self.dataset.schema)
 
+    def _all_manifests(self) -> DataFrame:
+        return self._read([f"{folder}/manifest" for folder in self.versions.live()], MANIFEST)
+
     def _read_everywhere(self, part: str, schema: StructType) -> DataFrame:
-        return self._read([f"{folder}/{part}" for folder in self.versions.live()], schema)
+        """That part of every extract, without the rows of superseded snapshots."""
+        folders = [f"{folder}/{part}" for folder in self.versions.live()]
+        rows = self._read(folders, schema)
+        if len(folders) <= 1 or not any(files.exists(self.spark, folder) for folder in folders):
+            return rows
+        latest = self.manifest().select("job_id", _extract_number("location"))
+        numbered = rows.select("*", _extract_number("_metadata.file_path"))
+        return skew_join(numbered, latest, ["job_id", "extract"], "left_semi").select(*schema.names)
 
     def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         present = [folder for folder in folders if files.exists(self.spark, folder)]

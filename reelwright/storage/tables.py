@@ -1,16 +1,23 @@
-"""Typed tables over plain files, whose writes take effect wholly or not at all."""
+"""Typed tables over plain files, whose writes take effect wholly or not at all and cost as much as they change."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections import Counter
+from contextlib import suppress
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.operators.relational import conform, first_per_group, union_all
+from reelwright.schemas import BOOLEAN, record
 from reelwright.storage import files
 from reelwright.storage.formats import PARQUET, FileFormat
 from reelwright.storage.versions import DELTA, FULL, Versions
 
 _SCHEMA_FILE = "_SCHEMA"
 _SOURCE_FILE = "_SOURCE"
+_REPLACES_FILE = "_REPLACES"
+_TALLY_FILE = "_TALLY"
 
 
 class Table:
@@ -41,14 +48,14 @@ class Table:
 
     def read_written(self) -> DataFrame:
         """The rows that were written to the table, without those of its source."""
-        return self._load(self._written_folders())
+        return self._visible(self._written())
 
     def read_marked(self) -> DataFrame:
         """The rows, with ``is_new`` false for those of the table's source and true for written ones."""
-        source, written = self._source(), self.read_written().withColumn("is_new", F.lit(True))
-        if not source:
-            return written
-        return self._combine(self._read_source(source).withColumn("is_new", F.lit(False)), written)
+        source, rows = self._source(), self._written().withColumn("is_new", F.lit(True))
+        if source:
+            rows = self._combine(self._read_source(source).withColumn("is_new", F.lit(False)), rows)
+        return self._visible(rows)
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add ``rows``. A repeated ``token`` adds nothing, which makes a replayed step harmless."""
@@ -64,7 +71,7 @@ class Table:
 
     def compact(self) -> None:
         """Fold the written folders into one. This forgets their tokens, so do it only after a clean run."""
-        self._write(self.read_written(), self._start_over(self._source()))
+        self._write(self._written(), self._start_over(self._source()))
 
     def _start_over(self, source: str | None = None) -> str:
         folder = self.versions.next_folder(FULL)
@@ -76,11 +83,12 @@ class Table:
         self.file_format.writer(conform(rows, self.schema)).mode("append").save(folder)
         self.versions.publish(folder)
 
+    def _note(self, folder: str, name: str) -> str | None:
+        path = f"{folder}/{name}"
+        return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
+
     def _source(self) -> str | None:
-        for folder in self.versions.live()[:1]:
-            if files.exists(self.spark, f"{folder}/{_SOURCE_FILE}"):
-                return files.read_text(self.spark, f"{folder}/{_SOURCE_FILE}")
-        return None
+        return next((self._note(folder, _SOURCE_FILE) for folder in self.versions.live()), None)
 
     def _read_source(self, source: str) -> DataFrame:
         return PARQUET.reader(self.spark, self.schema).load(source)
@@ -93,9 +101,83 @@ class Table:
     def _load(self, folders: list[str]) -> DataFrame:
         return self.file_format.load(self.spark, self.schema, folders)
 
+    def _written(self) -> DataFrame:
+        return self._load(self._written_folders())
+
     def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return older.unionByName(newer)
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class HistoryTable(Table):
+    """A long history, which knows its size without a scan and can replace single days of its ``period`` column.
+
+    Days are named as ``yyyy-MM-dd``. The calendar bounds their number, so lists of them are kept in small files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: str | None):
+        super().__init__(spark, path, schema)
+        self.period = period
+
+    def in_days(self, days: list[str]) -> Column:
+        return self._day().isin(days)
+
+    def tally(self, token: str | None = None) -> Counter[str]:
+        """The number of rows per day, under ``""`` for rows without one; with a ``token``, of just that append.
+
+        Each folder, and the source while its files stay the same, is counted only once.
+        """
+        rows = Counter()
+        if token is None and (source := self._source()):
+            name = f"{_TALLY_FILE}-{files.size(self.spark, source)}"
+            rows = self._tally_of(self._read_source, source, self.versions.live()[0], name)
+        for folder in self.versions.live(token) if token else self._written_folders():
+            for day in self._replaced_by([folder]):
+                del rows[day]
+            rows += self._tally_of(self._load, [folder], folder, _TALLY_FILE)
+        return rows
+
+    def replace_days(self, days: list[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``days``. The files of all other days stay as they are."""
+        self._write_over(days, rows, self.versions.next_folder(DELTA))
+
+    def compact(self) -> None:
+        self._write_over(self._replaced_by(self._written_folders()), self._written(), self._start_over(self._source()))
+
+    def _write_over(self, days: list[str], rows: DataFrame, folder: str) -> None:
+        files.write_text(self.spark, f"{folder}/{_REPLACES_FILE}", " ".join(days))
+        self._write(rows, folder)
+
+    def _day(self) -> Column:
+        return F.coalesce(F.col(self.period).cast("string"), F.lit("")) if self.period else F.lit("")
+
+    def _tally_of(self, read, location: str | list[str], folder: str, name: str) -> Counter[str]:
+        saved = self._note(folder, name)
+        # A tally that a stopped run left half written is passed over.
+        with suppress(json.JSONDecodeError):
+            return Counter(json.loads(saved or ""))
+        rows = Counter(dict(read(location).groupBy(self._day()).count().collect()))
+        if saved is None:
+            files.write_text(self.spark, f"{folder}/{name}", json.dumps(rows))
+        return rows
+
+    def _replaced_by(self, folders: list[str]) -> list[str]:
+        return sorted({day for folder in folders for day in (self._note(folder, _REPLACES_FILE) or "").split()})
+
+    def _written(self) -> DataFrame:
+        parts, folders, replaced = [], [], []
+        for folder in reversed(self._written_folders()):
+            folders.append(folder)
+            if days := self._replaced_by([folder]):
+                parts.append(self._load(folders).where(~self.in_days(replaced)))
+                folders, replaced = [], replaced + days
+        return union_all([*parts, self._load(folders).where(~self.in_days(replaced))])
+
+    def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.where(~self.in_days(self._replaced_by(self._written_folders()))).unionByName(newer)
+
 
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only the changed rows, and the newest row wins."""
@@ -104,16 +186,21 @@ class KeyedTable(Table):
     MAX_FOLDERS = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, record(schema, is_deleted=BOOLEAN))
         self.keys = keys
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key once. Doing it twice changes nothing."""
+    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Insert or replace ``rows`` and drop the keys in ``deleted``, all at once and with each key named once.
+
+        Doing it twice changes nothing.
+        """
         if len(self._written_folders()) >= self.MAX_FOLDERS:
             self.compact()
+        if deleted is not None:
+            rows = union_all([rows, deleted.select(*self.keys, F.lit(True).alias("is_deleted"))])
         self.append(rows)
 
-    def read_written(self) -> DataFrame:
+    def _written(self) -> DataFrame:
         folders = self._written_folders()
         if len(folders) <= 1:
             return self._load(folders)
@@ -125,3 +212,6 @@ class KeyedTable(Table):
         # Comparing the keys as a struct lets null equal null.
         changed = newer.select(F.struct(*self.keys).alias("changed_key"))
         return older.join(changed, F.struct(*self.keys) == F.col("changed_key"), "left_anti").unionByName(newer)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnull("is_deleted")).drop("is_deleted")

@@ -11,7 +11,7 @@ from reelwright.sources.datasets import Dataset
 from reelwright.storage import files, scratch
 from reelwright.storage.formats import PARQUET, FileFormat
 from reelwright.storage.landing import Landing
-from reelwright.storage.tables import KeyedTable, Table
+from reelwright.storage.tables import HistoryTable, KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ class Warehouse:
         self.run_metrics = self.table("registry/run_metrics", schemas.RUN_METRICS)
         self.run_parameters = self.table("registry/run_parameters", schemas.RUN_PARAMETERS)
         self.ledger = self.table("retrieval/embedded_ledger", schemas.EMBEDDED_LEDGER)
-        self.vector_store = self.keyed_table("retrieval/chunk_vectors", schemas.CHUNK_VECTORS, ["chunk_id"])
+        self.vector_store = self.keyed_table("retrieval/chunk_vectors", schemas.STORED_VECTORS, ["chunk_id"])
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -46,9 +46,10 @@ class Warehouse:
         """The dataset's last loaded snapshot."""
         return self.table(f"raw/{dataset.name}", dataset.schema)
 
-    def stage(self, dataset: Dataset, **extra_columns: DataType) -> Table:
+    def stage(self, dataset: Dataset, **extra_columns: DataType) -> HistoryTable:
         """The dataset's history, which reports and models read."""
-        return self.table(f"stage/{dataset.name}", record(dataset.stage_schema, **extra_columns))
+        schema, period = record(dataset.stage_schema, **extra_columns), dataset.load_key if dataset.periodic else None
+        return HistoryTable(self.spark, self.path(f"stage/{dataset.name}"), schema, period)
 
     def load_audit(self, dataset: Dataset) -> Table:
         """One row of counts per finished load of the dataset."""
@@ -61,13 +62,13 @@ class Warehouse:
     def set_aside(self, name: str, rows: DataFrame, token: str | None = None) -> int:
         """Keep unusable ``rows`` in a quarantine table, and log and return how many it now holds.
 
-        With a ``token`` they are added to earlier ones, once. Without, they are the whole content.
+        With a ``token``, those that it lacks are added to it. Without, they are the whole content.
         """
         table = self.table(f"quarantine/{name}", rows.schema)
         if token is None:
             table.replace(rows)
         else:
-            table.append(rows, token)
+            table.append(rows.exceptAll(table.read()), token)
         count = table.read().count()
         log.info("%d rows are set aside in %s", count, table.versions.root)
         return count

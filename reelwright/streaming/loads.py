@@ -8,19 +8,26 @@ from reelwright.kernels.embedding import Embedder, hashed_words
 from reelwright.operators.incremental import unseen_keys
 from reelwright.schemas import LONG, record
 from reelwright.sources.datasets import Dataset
+from reelwright.sources.inputs import Inputs
+from reelwright.storage.scratch import materialize
 from reelwright.storage.warehouse import Warehouse
 from reelwright.streaming.runner import catch_up
 
 
-def load_downloads(warehouse: Warehouse, dataset: Dataset, downloads: DataFrame) -> None:
-    """Land and load every valid job in a stream of downloads. Jobs must arrive whole and oldest first."""
+def load_downloads(warehouse: Warehouse, dataset: Dataset, inputs: Inputs) -> None:
+    """Land and load every valid job as its downloads arrive. Jobs must begin to arrive oldest first.
+
+    A batch only tells which jobs have news. They are extracted from all their downloads, so late ones are not lost.
+    """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.landing(dataset).land(batch)
+        jobs = batch.select("job_id").distinct()
+        warehouse.landing(dataset).land(inputs.read(dataset.downloads), only_jobs=materialize(jobs))
         loading.backfill(warehouse, dataset)
 
     loading.set_up(warehouse, dataset)
-    catch_up(warehouse, f"load_{dataset.name}", downloads.where(is_valid_job()), load)
+    arrivals = inputs.stream(dataset.downloads).select("job_id").where(is_valid_job())
+    catch_up(warehouse, f"load_{dataset.name}", arrivals, load)
 
 
 def embed_titles(warehouse: Warehouse, titles: DataFrame, embedder: Embedder = hashed_words) -> None:

@@ -157,3 +157,13 @@ def closest_vectors(queries: dict, items: dict, k: int) -> dict:
 def flat(lists: dict) -> list[tuple]:
     """Lists as ``(query, rank, item, score)`` rows."""
     return [(query, rank, *hit) for query, listed in lists.items() for rank, hit in enumerate(listed, 1)]
+
+
+def good_share(found: list[tuple], exact: dict) -> float:
+    """The share of sorted ``flat`` rows that score as well as the last on their ``exact`` list.
+
+    The lists must be as long as the exact ones, and name no item twice.
+    """
+    assert [row[:2] for row in found] == sorted(row[:2] for row in flat(exact))
+    assert len({(query, item) for query, _, item, _ in found}) == len(found)
+    return float(np.mean([score >= exact[query][-1][1] - 1e-6 for query, _, _, score in found]))

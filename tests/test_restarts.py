@@ -6,14 +6,15 @@ from itertools import groupby
 
 import pytest
 
-from reelwright.jobs import training
+from reelwright.jobs import loading, training
 from reelwright.operators import registry
 from reelwright.operators.models import load_model
-from reelwright.plans.ingest import loads
+from reelwright.plans.ingest import extracts, loads
 from reelwright.plans.recommenders import runs
 from reelwright.plans.streams import flows
 from reelwright.sources import datasets
 from reelwright.sources.inputs import Inputs
+from reelwright.storage.tables import HistoryTable
 from reelwright.streaming import totals
 from tests.support import (
     add_file,
@@ -70,6 +71,37 @@ def test_only_the_newest_job_loads_and_known_titles_stay(spark, warehouse, tmp_p
     assert warehouse.raw(datasets.TITLES).read().isEmpty()
 
 
+@pytest.mark.parametrize("load", [loads.load_titles, flows.stream_load_titles])
+def test_a_late_page_of_a_landed_job_is_landed_and_loaded(spark, warehouse, tmp_path, load):
+    tables = write_tables(tmp_path)
+    for number in (1, 2):
+        page = {"response_id": number, "job_id": "202410010500-aa", "endpoint": "catalog"}
+        add_file(tables, "api_responses", [page | {"body": f'{{"shows": [{{"id": {number}}}, {{}}]}}'}])
+        loaded = load(spark, tables, warehouse.root)
+    assert tuples_of(loaded, "id") == [(1,), (2,)]
+    assert tuples_of(extracts.extract_catalog(spark, tables, warehouse.root), "id") == [(None,), (None,), (1,), (2,)]
+    audit = warehouse.load_audit(datasets.TITLES).read()
+    assert tuples_of(audit, "raw_rows", "new_rows", "stage_rows") == [(2, 1, 1), (4, 1, 2)]
+    assert spark.read.parquet(warehouse.path("quarantine/*/*")).count() == 2
+
+
+def test_a_merge_rewrites_only_its_weeks_and_a_load_after_it_adds_nothing(spark, tiny_tables_dir, warehouse):
+    merged = loads.merge_global_revisions(spark, tiny_tables_dir, warehouse.root).collect()
+    stage = warehouse.stage(datasets.CHART_GLOBAL)
+    revised_weeks = {row.week for row in merged if row.action != "kept"}
+    assert {row.week for row in stage.read_written().collect()} == revised_weeks < {row.week for row in merged}
+
+    stage.tally()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(HistoryTable, "_read_source", None)
+        counts = loading.refresh(warehouse, Inputs(spark, tiny_tables_dir), datasets.CHART_GLOBAL).first()
+    assert (counts.new_rows, counts.stage_rows) == (0, len(merged))
+    stage.compact()
+    loaded = loads.load_chart_global(spark, tiny_tables_dir, warehouse.root)
+    assert_same_rows(loaded, [(*row[:-1], False) for row in merged])
+    assert stage.tally().total() == len(merged)
+
+
 def test_video_backfill(spark, tiny_tables_dir, warehouse):
     with stopped_while_writing("stage/videos", after_writes=1):
         loads.load_videos(spark, tiny_tables_dir, warehouse.root)

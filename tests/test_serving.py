@@ -9,9 +9,12 @@ from reelwright.operators import evaluation, features
 from reelwright.operators.models import fit_model
 from reelwright.plans.ingest import loads
 from reelwright.plans.recommenders import requests, runs
+from reelwright.plans.reports import dashboard
+from reelwright.plans.retrieval import indexing, searching
+from reelwright.schemas import INPUT_TABLES
 from reelwright.sources.inputs import Inputs
 from tests import brute_force
-from tests.support import frame, tuples_of
+from tests.support import assert_same_rows, frame, read_rows, sql_rows, stopped_while_writing, tuples_of, write_tables
 
 
 def test_a_catalog_small_enough_to_work_out_by_hand(spark):
@@ -31,6 +34,7 @@ def test_a_catalog_small_enough_to_work_out_by_hand(spark):
 
 def test_requests_go_to_the_run_just_registered(spark, tiny_tables_dir, warehouse):
     run = runs.train_series_model(spark, tiny_tables_dir, warehouse.root).first()
+    assert (run.job_id,) in tuples_of(runs.latest_model(spark, tiny_tables_dir, warehouse.root), "job_id")
     routed = requests.route_predictions(spark, tiny_tables_dir, warehouse.root)
     answered = routed.where("status = 'ok' AND show_type = 'series'").collect()
     trained, everything = (brute_force.recommender(tiny_tables_dir, "series", holdout) for holdout in (0.5, 0.0))
@@ -99,3 +103,65 @@ def test_each_export_replaces_the_view_and_the_files(spark, warehouse):
         catalog = frame(spark, "titles", [{"title": title} for title in titles])
         for published in (training.export_training_dataset(warehouse, catalog, stamp), spark.table("training_titles")):
             assert tuples_of(published, "title", "created_at") == [(title, stamp) for title in titles]
+
+
+@pytest.fixture(scope="module")
+def loaded_tables(tiny_tables_dir, tmp_path_factory):
+    """The sample tables as their SQL statements say that a daily load leaves them."""
+    tables = {table: read_rows(tiny_tables_dir, table) for table in INPUT_TABLES}
+    for chart in ("chart_global", "chart_countries", "most_popular"):
+        tables[chart] = sql_rows(tiny_tables_dir, f"load_{chart}")
+    (job_id,) = [row["job_id"] for row in sql_rows(tiny_tables_dir, "latest_landed_job") if row["dataset"] == "titles"]
+    known = {None, *(row["id"] for row in tables["titles"])}
+    tables["titles"] += [
+        row | {"row_no": (row["response_id"] + 1) * 10**6 + row["show_pos"]}
+        for row in sql_rows(tiny_tables_dir, "extract_catalog")
+        if row["job_id"] == job_id and row["id"] not in known
+    ]
+    return write_tables(tmp_path_factory.mktemp("loaded"), **tables)
+
+
+def test_the_dashboard_shows_what_was_loaded(spark, tiny_tables_dir, loaded_tables, warehouse):
+    panels = dashboard.dashboard_after_load(spark, tiny_tables_dir, warehouse.root)
+    titles = sorted(read_rows(loaded_tables, "titles"), key=lambda row: -row["id"])
+    ids = {row["title"]: row["id"] for row in titles if row["title"] is not None}
+    expected = []
+    for panel in ("top_ten_board", "top_view_rate", "top_country_titles"):
+        for row in sql_rows(loaded_tables, panel):
+            row |= {"panel": panel, "scope": row.get("category", row.get("country_name"))}
+            row |= {"place": row.get("place", row.get("list_rank")), "title_id": ids.get(row["show_title"])}
+            expected.append(tuple(map(row.get, panels.columns)))
+    assert_same_rows(panels, expected)
+    latest = dashboard.latest_chart_row(spark, tiny_tables_dir, warehouse.root)
+    assert_same_rows(latest, sql_rows(loaded_tables, "latest_chart_row"))
+
+
+def test_loaded_titles_are_embedded_audited_and_found(spark, tiny_tables_dir, loaded_tables, warehouse, tmp_path):
+    before = {(row["content_type"], row["content_id"]): row for row in sql_rows(loaded_tables, "vector_store_audit")}
+    given = {(row["content_type"], row["content_id"]) for row in sql_rows(tiny_tables_dir, "embeddable_titles")}
+    new_chunks = brute_force.chunk_rows(sql_rows(loaded_tables, "embedding_worklist"))
+    rows = indexing.embed_after_load(spark, tiny_tables_dir, warehouse.root).collect()
+    assert sorted(row[:2] for row in rows) == sorted(before)
+    for row in rows:
+        assert row.status_before == before[row[:2]]["status"] and row.status not in ("pending", "unrecorded")
+        assert row.is_new == (row.status != "orphan" and row[:2] not in given)
+        assert row.chunks_written == sum((new["content_type"], new["content_id"]) == row[:2] for new in new_chunks)
+    assert indexing.embedding_worklist(spark, tiny_tables_dir, warehouse.root).isEmpty()
+
+    text = max((new["chunk_text"] for new in new_chunks), key=lambda text: len(brute_force.words(text)))
+    asking = write_tables(tmp_path, rec_requests=[{"request_id": 1, "feedback": text}])
+    best = searching.search_chunks_by_text(spark, asking, warehouse.root).where("hit_rank = 1")
+    assert tuples_of(best, "chunk_text", "similarity") == [(text, 1.0)]
+
+
+def test_the_audit_shows_a_stopped_run(spark, tiny_tables_dir, warehouse):
+    with stopped_while_writing("embedded_ledger"):
+        indexing.embed_new_titles(spark, tiny_tables_dir, warehouse.root)
+    audit = indexing.vector_store_audit(spark, tiny_tables_dir, warehouse.root).where("status = 'unrecorded'")
+    written = brute_force.chunk_rows(sql_rows(tiny_tables_dir, "embedding_worklist"))
+    assert {row.content_id for row in audit.collect()} >= {row["content_id"] for row in written}
+
+
+def test_a_named_model_must_have_been_saved(spark, tiny_tables_dir, warehouse):
+    with pytest.raises(FileNotFoundError, match="serving"):
+        requests.recommend_movies(spark, tiny_tables_dir, warehouse.root, model=training.SERVING)

@@ -16,17 +16,18 @@ from reelwright.kernels.sparse import search_tile
 from reelwright.operators import evaluation, feedback
 from reelwright.operators.models import METRICS, unit_length
 from reelwright.schemas import SHOW_TYPES
-from reelwright.search import tiles
+from reelwright.search import sparse, tiles
 from reelwright.search.metrics import INNER_PRODUCT, packed
 from reelwright.search.sparse import SparseLimits
 from reelwright.search.term_index import TermIndex
 from reelwright.session import side_by_side
 from reelwright.sources.inputs import Inputs
+from reelwright.storage.scratch import materialize
 from tests import brute_force
 from tests.support import AS_IF_LARGE, assert_same_rows, settings, tuples_of
 
 SHARDED = SparseLimits(tile_values=4000)
-ROUTED = SparseLimits(small_side=0, cell_rows=8)
+ROUTED = SparseLimits(direct_pairs=0, cell_rows=8)
 TILE = pa.schema(
     dict.fromkeys(["query_id", "item_id", "skip_id"], pa.int64())
     | dict.fromkeys(["weights", "dense"], pa.list_(pa.float64()))
@@ -104,7 +105,8 @@ def test_first_pass_alone_finds_most_neighbours(catalog_dir, model, routed):
 def test_bounds_spare_most_blocks_of_common_terms(spark, data_root):
     movies = fit_catalog_model(Inputs(spark, f"{data_root}/sf0.01"), "movie")
     vectors = unit_length(movies.vectors).withColumn("size", F.lit(0.0))
-    index = TermIndex(vectors.withColumnRenamed("id", "item_id"), INNER_PRODUCT, dimensions=0, cell_rows=16)
+    items = vectors.withColumnRenamed("id", "item_id")
+    index = TermIndex.build(items, INNER_PRODUCT, dimensions=0, cell_rows=16, save=lambda _, rows: materialize(rows))
     queries = vectors.withColumnRenamed("id", "query_id")
     postings = index.postings(queries, "query_id")
     floors = tiles.with_floors(queries, movies.neighbours().withColumnRenamed("similarity", "score"), 9)
@@ -112,13 +114,14 @@ def test_bounds_spare_most_blocks_of_common_terms(spark, data_root):
     assert index.contending_cells(postings, floors).count() < 0.4 * every_block.count()
 
 
-def test_sampled_metrics_are_close_and_repeatable(spark, data_root):
-    movies = fit_catalog_model(Inputs(spark, f"{data_root}/sf0.1"), "movie")
-    exact = evaluation.model_metrics(movies.neighbours(), movies).first()
-    estimate, again = (evaluation.estimated_metrics(movies, 3000).first() for _ in range(2))
-    assert 0 < abs(estimate.map_at_k - exact.map_at_k) < 0.02
-    assert abs(estimate.intra_list_similarity - exact.intra_list_similarity) < 0.02
-    assert tuple(again) == pytest.approx(tuple(estimate), abs=1e-12)
+def test_five_hundred_shown_titles_are_skipped_through_the_index(spark):
+    vector = {"terms": F.array(F.col("id").cast("string")), "weights": F.array(F.lit(1.0))}
+    vectors = spark.range(4000).withColumns(vector | {"dense": F.array().cast("array<double>")})
+    items = vectors.selectExpr("*", "id AS item_id", "string(id div 2) AS label")
+    shown = "transform(sequence(0, 499), n -> string(n)) AS skip_labels"
+    queries = vectors.where("id = 3000").selectExpr("*", "id AS query_id", "1001L AS skip_id", shown)
+    found = sparse.nearest(queries, items, 3, INNER_PRODUCT, limits=SparseLimits(direct_pairs=0))
+    assert tuples_of(found, "item_rank", "item_id") == [(1, 3000), (2, 1000), (3, 1002)]
 
 
 @pytest.mark.parametrize("options", [{"metric": "chebyshev"}, {"n_neighbors": 1}])

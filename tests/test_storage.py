@@ -7,7 +7,7 @@ import pytest
 
 from reelwright.plans.ingest.loads import load_titles
 from reelwright.schemas import LONG, TEXT, record
-from reelwright.storage import scratch
+from reelwright.storage import files, scratch
 from reelwright.storage.formats import CSV, JSON_LINES
 from reelwright.storage.tables import KeyedTable
 from reelwright.storage.warehouse import Warehouse
@@ -85,6 +85,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in written
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark, tmp_path):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.scope(spark):
+        (written, *_) = scratch.materialize(spark.range(3)).inputFiles()
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert not files.exists(spark, written) and lasting.count() == 3 and tmp_path.exists()
+
+
 def test_a_mistyped_input_folder_starts_no_empty_history(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_titles(spark, tmp_path / "mistyped", warehouse.root)
