@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from reelwright.functions.parsing import finite
 from reelwright.llm.kernels.subspaces import STEPS, Subspaces, add_coordinates, join_tile, route
-from reelwright.llm.steps import hash_sample, is_finite, one_vector_per_id, staged, staged_with_totals
+from reelwright.llm.steps import hash_sample, one_vector_per_id, staged, staged_with_totals
 from reelwright.operators.graphs import connected_components
 from reelwright.operators.relational import skew_join
 from reelwright.schemas import LONG, record
@@ -44,7 +45,7 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold is a cosine, from -1 to 1")
-    usable = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
+    usable = F.forall("embedding", finite) & F.exists("embedding", lambda value: value != 0)
     vectors = staged(one_vector_per_id(rows, "vec_id", F.when(usable, F.col("embedding"))))
     classes = vectors.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     classes, sizes = staged_with_totals(classes, count=F.count("*"), width=F.max(F.size("vector")))

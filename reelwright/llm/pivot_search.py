@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.parsing import finite
 from reelwright.llm.kernels.pivots import NO_SCORE, add_keys, choose_pivots, due_annuli, search_annulus
 from reelwright.llm.kernels.vectors import matrix
-from reelwright.llm.steps import hash_sample, is_finite, one_vector_per_id, staged, staged_with_totals
+from reelwright.llm.steps import hash_sample, one_vector_per_id, staged, staged_with_totals
 from reelwright.operators.relational import first_per_group
 from reelwright.schemas import DOUBLE, LONG, record
 from reelwright.search import tiles
@@ -38,7 +39,7 @@ class PivotIndex:
 
 def quantize(embedding: Column | str, steps: int = 64) -> Column:
     """``floor(steps * x)`` for each value as a double, or null where it is not finite."""
-    return F.transform(embedding, lambda x: F.when(is_finite(x), F.floor(x.cast("double") * steps)))
+    return F.transform(embedding, lambda x: F.when(finite(x), F.floor(x.cast("double") * steps)))
 
 
 def _usable(rows: DataFrame) -> DataFrame:

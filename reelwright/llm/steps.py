@@ -92,8 +92,3 @@ def one_vector_per_id(rows: DataFrame, key: str, vector: Column) -> DataFrame:
     """``(id, vector)`` without null ids. An id that is repeated takes the least of its vectors that are not null."""
     chosen = rows.select(F.col(key).cast("bigint").alias("id"), vector.alias("vector")).where(F.isnotnull("id"))
     return chosen.groupBy("id").agg(F.min("vector").alias("vector"))
-
-
-def is_finite(number: Column) -> Column:
-    """False for NaN too, which Spark orders above infinity."""
-    return F.abs(number) < float("inf")

@@ -22,15 +22,7 @@ from pyspark.sql.types import BinaryType
 
 from reelwright.llm.kernels.suffixes import anchored_segments, repeats_in_shard, without_bytes
 from reelwright.llm.kernels.text import by_chunk
-from reelwright.llm.steps import (
-    ROW_KEY,
-    keyed_rows,
-    keyed_texts,
-    staged,
-    staged_with_totals,
-    with_list,
-    with_shared_anchor,
-)
+from reelwright.llm.steps import ROW_KEY, keyed_rows, keyed_texts, staged, with_list, with_shared_anchor
 from reelwright.operators.relational import skew_join
 from reelwright.schemas import BOOLEAN, INT, LONG, record
 

@@ -56,7 +56,8 @@ def corpus_with_repeats(seed: int, passage_words: int) -> list[tuple]:
         for passage in rng.choices(passages, k=rng.randrange(4)):
             start = rng.randrange(passage_words)
             length = passage_words + rng.choice([-1, 0, 0, 1, passage_words])
-            parts += [prose(rng, rng.randrange(passage_words)), rng.choice([" ", " ", "\n\t"]).join(passage[start:][:length])]
+            parts.append(prose(rng, rng.randrange(passage_words)))
+            parts.append(rng.choice([" ", " ", "\n\t"]).join(passage[start:][:length]))
         return " ".join(parts)
 
     rows = [(doc_id, text()) for doc_id in rng.sample(range(-20, 500), 80)]

@@ -1,5 +1,6 @@
 """Toxicity and URL reputation."""
 
+import itertools
 import random
 import zlib
 from importlib.resources import files
@@ -89,17 +90,21 @@ def test_odd_urls_meet_the_rules(spark):
         "://É.com:80/de/\nmore": ("É.com:80", "/de/\nmore", None, "allow"),
         "x://org/fr/": ("org", "/fr/", "org/fr/", "allow"),
     }
-    pages = spark.createDataFrame([(None, url, "", "") for url in [*cases] * 2], "page_id int, url string, host string, rule string")
-    judged = url_reputation.judge_urls(pages, spark.createDataFrame([], "url string, is_bad boolean"), queries.URL_RULES)
+    rows = [(None, url, "", "") for url in [*cases] * 2]
+    pages = spark.createDataFrame(rows, "page_id int, url string, host string, rule string")
+    no_outcomes = spark.createDataFrame([], "url string, is_bad boolean")
+    judged = url_reputation.judge_urls(pages, no_outcomes, queries.URL_RULES)
     assert_same_rows(judged.select("host", "path", "rule", "verdict"), [*cases.values()] * 2)
 
 
 def test_hosts_borrow_from_their_domain_and_suffix(spark):
     # The hosts and their outcomes are made up for this test.
-    counts = {f"h{h}.site{d}.{suffix}": (40, (d + h) % 5) for suffix in ("test", "co.uk") for d in range(12) for h in range(3)}
+    usual = itertools.product(range(3), range(12), ("test", "co.uk"))
+    counts = {f"h{h}.site{d}.{suffix}": (40, (d + h) % 5) for h, d, suffix in usual}
     counts |= {f"h{h}.junk.co.uk": (40, 36 + h) for h in range(4)}
     counts |= {f"h{h}.shop{d}.invalid": (40, 37 + h) for d in range(15) for h in range(2)}
-    counts |= {"unlucky.site1.test": (1, 1), "rogue.site2.test": (3000, 2400), "10.0.0.1": (50, 0), "lucky.junk.co.uk": (1, 0)}
+    counts |= {"unlucky.site1.test": (1, 1), "rogue.site2.test": (3000, 2400)}
+    counts |= {"10.0.0.1": (50, 0), "lucky.junk.co.uk": (1, 0)}
     seen = [(f"http://{host}/{n}", n < bad) for host, (pages, bad) in counts.items() for n in range(pages)]
     expected = {
         "h0.site1.test": "allow",
@@ -114,7 +119,8 @@ def test_hosts_borrow_from_their_domain_and_suffix(spark):
     }
     pages = spark.createDataFrame([(1, f"https://{host}/") for host in expected], "page_id int, url string")
     with settings(spark, AS_IF_LARGE):
-        outcomes = spark.createDataFrame([*seen, (None, True), ("http://h0.site1.test", None)], "url string, is_bad boolean")
+        seen += [(None, True), ("http://h0.site1.test", None)]
+        outcomes = spark.createDataFrame(seen, "url string, is_bad boolean")
         judged = url_reputation.judge_urls(pages, outcomes, deviations=1)
         assert dict(tuples_of(judged, "host", "verdict")) == expected
         rates = dict(tuples_of(judged, "host", "bad_rate"))

@@ -151,7 +151,8 @@ def test_fingerprints_follow_their_definition():
 def test_the_index_finds_exactly_the_close_fingerprints(count):
     rng = random.Random(count)
     centres = [rng.getrandbits(64) for _ in range(5)]
-    values = sorted(rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(5))) for _ in range(count))
+    flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randrange(5))) for _ in range(count))
+    values = sorted(rng.choice(centres) ^ flipped for flipped in flips)
     leaves = np.array(values, np.uint64)
     probe, leaf = hamming.search(hamming.build_levels(leaves), count, leaves, 0, 4)
     assert {(i, j) for i, j in zip(probe, leaf) if i > j} == set(close_pairs(values, 4))

@@ -52,7 +52,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, library, tmp_path):
     toxic[-1] = f"{passage} grobnak"
     originals = {200: long_text, 201: f"{passage}\n{prose(rng, 99)}"} | dict(enumerate(ODD_TEXTS, 300))
     blank = {301, 302}
-    copies = {210: clean[0], 211: f"{long_text} more", 212: f"Intro:\n{passage}  {clean[1][:100]}", 213: long_text[:600].rpartition(" ")[0]}
+    copies = {210: clean[0], 211: f"{long_text} more", 212: f"Intro:\n{passage}  {clean[1][:100]}"}
+    copies[213] = long_text[:600].rpartition(" ")[0]
     rows = [*(clean | toxic | originals | copies).items(), (5, clean[5]), (None, "no id")]
     docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     docs.write.parquet(f"{tmp_path}/documents.parquet")

@@ -18,10 +18,10 @@ def corpus(corpus_dir):
 
 
 def test_passages_are_removed_from_the_corpus(spark, corpus, corpus_dir):
-    expected = [
-        (doc_id, len(WORD.findall(text)), len(WORD.findall(text)) - len(kept), sha256(" ".join(kept).encode()).hexdigest())
-        for (doc_id, text), kept in zip(corpus, corpora.kept_words(corpus, 50))
-    ]
+    expected = []
+    for (doc_id, text), kept in zip(corpus, corpora.kept_words(corpus, 50)):
+        n_words = len(WORD.findall(text))
+        expected.append((doc_id, n_words, n_words - len(kept), sha256(" ".join(kept).encode()).hexdigest()))
     assert tuples_of(queries.repeated_passage_removal(spark, corpus_dir)) == expected
 
 

@@ -25,16 +25,20 @@ def linked_groups(vectors, threshold):
 
 
 def best_products(vectors, asked, k):
-    scores = vectors @ vectors.T
-    lists = {query: sorted((-score, n) for n, score in enumerate(scores[query].tolist()) if n != query) for query in asked}
+    scores = (vectors @ vectors.T).tolist()
+    lists = {query: sorted((-score, n) for n, score in enumerate(scores[query]) if n != query) for query in asked}
     return [(query, rank, n, -score) for query in asked for rank, (score, n) in enumerate(lists[query][:k], 1)]
 
 
-@pytest.mark.parametrize("width, threshold, layout", [(64, 0.95, {"cell_rows": 40}), (5, 0.9, {"block_size": 2, "cell_rows": 30, "sample_rows": 64})])
+@pytest.mark.parametrize(
+    "width, threshold, layout",
+    [(64, 0.95, {"cell_rows": 40}), (5, 0.9, {"block_size": 2, "cell_rows": 30, "sample_rows": 64})],
+)
 def test_every_link_is_found_and_counted_once(spark, width, threshold, layout):
     rng = np.random.default_rng(width)
     centres = rng.normal(size=(40, width))[np.maximum(rng.integers(-20, 40, 600), 0)]
-    vectors = (centres + rng.normal(size=centres.shape) * rng.uniform(0.05, 0.35, (600, 1))) * rng.uniform(0.1, 9, (600, 1))
+    noise = rng.normal(size=centres.shape) * rng.uniform(0.05, 0.35, (600, 1))
+    vectors = (centres + noise) * rng.uniform(0.1, 9, (600, 1))
     vectors = np.vstack([vectors, vectors[:30], vectors[[7] * 50]]).astype(np.float32)
     rows = table(spark, enumerate(vectors.tolist()), "embedding", "float")
     with settings(spark, AS_IF_LARGE):
@@ -44,8 +48,8 @@ def test_every_link_is_found_and_counted_once(spark, width, threshold, layout):
 
 def test_odd_embeddings_link_as_documented(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
-    usable = [(10, [1.0, 0.0]), (10, None), (10, [1.0, 0.0]), (11, [1e300]), (12, [1e-300, 0.0, 0.0]), (13, [-1.0, 0.0])]
-    rows = table(spark, [*enumerate(unusable), *usable, (None, [1.0, 0.0])], "embedding", "double")
+    usable = [(10, [1.0, 0.0]), (10, None), (10, [1.0, 0.0]), (11, [1e300]), (12, [1e-300, 0.0, 0.0])]
+    rows = table(spark, [*enumerate(unusable), *usable, (13, [-1.0]), (None, [1.0, 0.0])], "embedding", "double")
     assert tuples_of(embedding_dedup.near_duplicate_vectors(rows)) == [
         *((n, 0, n, True) for n in range(len(unusable))),
         (10, 2, 10, True),
