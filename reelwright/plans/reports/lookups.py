@@ -6,9 +6,9 @@ from reelwright.jobs.loading import CurrentTables
 from reelwright.operators import catalog, matching
 
 
-def _titles_and_requests(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> tuple[DataFrame, DataFrame]:
+def _titles_and_requests(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> list[DataFrame]:
     inputs = CurrentTables(spark, tables_dir, warehouse_dir)
-    return inputs.read("titles"), inputs.read("rec_requests")
+    return [inputs.read("titles"), inputs.read("rec_requests")]
 
 
 def list_titles(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
