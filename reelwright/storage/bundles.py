@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from reelwright.storage.versions import FULL, Versions
 Save = Callable[[str, DataFrame], DataFrame]
 
 _CONTENTS_FILE = "contents.json"
+_builds: dict[str, Lock] = {}
 
 
 def load_bundle(spark: SparkSession, location: str) -> dict | None:
@@ -30,18 +32,23 @@ def load_bundle(spark: SparkSession, location: str) -> dict | None:
 def saved_once(spark: SparkSession, location: str | None, build: Callable[[Save], dict | None]) -> dict:
     """The bundle at ``location``. If it is missing, ``build`` first saves its tables and returns its settings.
 
-    Without a location the bundle is temporary.
+    Without a location the bundle is temporary. Threads that ask for the same one share a single build.
     """
     location = location or scratch.temporary_folder(spark)
     versions = Versions(spark, location)
-    if not versions.live():
-        folder, schemas = versions.next_folder(FULL), {}
+    with _builds.setdefault(location, Lock()):
+        if not versions.live():
+            _write(versions, build)
+    return load_bundle(spark, location)
 
-        def save(name: str, rows: DataFrame) -> DataFrame:
-            schemas[name] = rows.schema.jsonValue()
-            return scratch.materialize(rows, f"{folder}/{name}")
 
-        settings = build(save) or {}
-        files.write_text(spark, f"{folder}/{_CONTENTS_FILE}", json.dumps({"tables": schemas, "settings": settings}))
-        versions.publish(folder)
-    return load_bundle(spark, location)
+def _write(versions: Versions, build: Callable[[Save], dict | None]) -> None:
+    folder, schemas = versions.next_folder(FULL), {}
+
+    def save(name: str, rows: DataFrame) -> DataFrame:
+        schemas[name] = rows.schema.jsonValue()
+        return scratch.materialize(rows, f"{folder}/{name}")
+
+    contents = {"settings": build(save) or {}, "tables": schemas}
+    files.write_text(versions.spark, f"{folder}/{_CONTENTS_FILE}", json.dumps(contents))
+    versions.publish(folder)
