@@ -1,6 +1,8 @@
 """Relational building blocks that hold up when one key owns a large share of the rows."""
 
+import re
 from collections.abc import Iterable
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -36,8 +38,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _bytes(size: str) -> int:
+    """A size as Spark writes it in plans and settings, such as ``1.5 MiB``, ``3.40E+38 B``, ``10m`` or ``-1``."""
+    number, prefix = re.match(r"(-?[\d.]+(?:E\+\d+)?) ?([KMGTPE]?)", size.strip().upper()).groups()
+    return int(Decimal(number) * 1024 ** " KMGTPE".index(prefix))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The size that the optimizer plans with. No job is run."""
+    ((plan,),) = rows.sparkSession.sql("EXPLAIN COST TABLE {rows}", rows=rows).collect()
+    return _bytes(plan.partition("Statistics(sizeInBytes=")[2])
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -45,7 +55,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     For joins with exploded rows, which Spark takes to be no larger than their source and might broadcast.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     return F.broadcast(table) if _estimated_bytes(table) <= limit else table.hint("merge")
 
 
