@@ -100,16 +100,16 @@ def fit_vocabulary(training: DataFrame, stop_words: DataFrame, n_documents: int)
 
 
 def term_weights(texts: DataFrame, vocabulary: DataFrame, key: str = "id") -> DataFrame:
-    """One row per text and term of ``vocabulary``: its ``term_count``, and its TF-IDF ``weight`` at length 1."""
+    """One row per text and term of ``vocabulary``: its ``df``, ``term_count``, and TF-IDF ``weight`` at length 1."""
     tokens = texts.select(key, F.explode(text.terms("feature_text")).alias("term"))
     known = skew_join(tokens, broadcast_if_small(vocabulary), ["term"])
     # One shuffle serves the counting, the scaling and whatever gathers a text's terms afterwards.
-    counted = spread(known, key, texts).groupBy(key, "term", "idf").agg(F.count("*").alias("term_count"))
+    counted = spread(known, key, texts).groupBy(key, "term", "df", "idf").agg(F.count("*").alias("term_count"))
     # Summing in term order gives equal texts bit-equal weights.
     in_order = Window.partitionBy(key).orderBy("term")
     weight = F.col("term_count") * F.col("idf")
     squares = F.sum(weight * weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return counted.select(key, "term", "term_count", (weight / F.sqrt(squares)).alias("weight"))
+    return counted.select(key, "term", "df", "term_count", (weight / F.sqrt(squares)).alias("weight"))
 
 
 def count_and_scaling(training: DataFrame, counts: tuple[str, ...]) -> tuple[int, Scaling]:
@@ -133,12 +133,13 @@ def z_scores(scaling: Scaling) -> Column:
 def feature_vectors(
     texts: DataFrame, vocabulary: DataFrame, scaling: Scaling, key: str = "id", keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """One vector per row: its TF-IDF ``terms`` and ``weights``, and its scaled counts as ``dense``."""
+    """One vector per row: its ``terms``, their TF-IDF ``weights`` and ``frequencies``, and ``dense`` scaled counts."""
     dense = texts.select(key, *keep, z_scores(scaling).alias("dense"))
-    entries = F.collect_list(F.struct("term", "weight")).alias("entries")
+    entries = F.collect_list(F.struct("term", "weight", "df")).alias("entries")
     # The vectors are already partitioned by key, and far larger than size estimates say.
     sparse = term_weights(texts, vocabulary, key).groupBy(key).agg(entries).hint("merge")
-    parts = (F.coalesce(f"entries.{part}", F.array()).alias(f"{part}s") for part in ("term", "weight"))
+    fields = {"terms": "term", "weights": "weight", "frequencies": "df"}
+    parts = (F.coalesce(f"entries.{field}", F.array()).alias(name) for name, field in fields.items())
     return dense.join(sparse, key, "left").select(key, *keep, *parts, "dense")
 
 

@@ -39,7 +39,9 @@ TABLES = {
         held_out=BOOLEAN,
     ),
     "vocabulary": record(term=TEXT, df=LONG, idf=DOUBLE),
-    "vectors": record(id=LONG, terms=TEXTS, weights=ArrayType(DOUBLE), dense=ArrayType(DOUBLE)),
+    "vectors": record(
+        id=LONG, terms=TEXTS, weights=ArrayType(DOUBLE), frequencies=ArrayType(LONG), dense=ArrayType(DOUBLE)
+    ),
 }
 
 

@@ -57,7 +57,7 @@ EUCLIDEAN = Metric(power=2, decimals=6)
 
 def packed(vectors: DataFrame) -> DataFrame:
     """``vectors`` as the kernels take them, with the terms in one text, which is far cheaper to move than a list."""
-    return vectors.withColumn("terms", F.array_join("terms", " "))
+    return vectors.withColumn("terms", F.array_join("terms", " ")).drop("frequencies")
 
 
 def scaled(vectors: DataFrame, factor: Column) -> DataFrame:

@@ -1,7 +1,10 @@
 """The nearest-neighbour join for sparse vectors.
 
 A vector is a list of one-word ``terms`` with positive ``weights``, plus a short list of ``dense``
-values of any sign. Queries are routed through a saved ``TermIndex`` in two passes. The first visits one
+values of any sign. Its ``frequencies`` say how many items hold each term. They only lay out the index
+and may be rough, but a term must have the same one in every vector.
+
+Queries are routed through a saved ``TermIndex`` in two passes. The first visits one
 cell per query term, so it is linear in the input, and its lists are the approximate answer at every size.
 The second visits just the blocks whose bound reaches the last score on a list, which makes the answer
 exact. Only an exact search that is no more than one task's work goes without the index.
@@ -18,12 +21,12 @@ from reelwright.kernels.sparse import search_tile
 from reelwright.operators.relational import Columns, first_per_group, skew_join, union_all
 from reelwright.search import tiles
 from reelwright.search.metrics import Metric, packed
-from reelwright.search.term_index import TermIndex
+from reelwright.search.term_index import TermIndex, commonest_first, count_common, cut_to_depth
 from reelwright.session import concurrently
 from reelwright.storage.bundles import Save, saved_once
 from reelwright.storage.scratch import materialize
 
-VECTOR = ["terms", "weights", "dense"]
+VECTOR = ["terms", "weights", "frequencies", "dense"]
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ def nearest(
     size = metric.size().alias("size")
     queries = queries.select("query_id", *VECTOR, size, "skip_id", *(["skip_labels"] if labelled else []))
     items = items.select("item_id", *VECTOR, size, *(["label"] if labelled else []))
-    asked, held = _measure(queries, items)
+    asked, held = _measure(limits, queries, items)
     # Rounded up, so that batches with similar lists share an index.
     search = _Search(k, metric, limits, (1 << asked.skipped_labels.bit_length()) - 1)
     if not asked.count * held.count or (exact and asked.count * held.count <= limits.direct_pairs):
@@ -70,8 +73,9 @@ def nearest(
 
 def save_index(items: DataFrame, k: int, metric: Metric, index_location: str) -> None:
     """Build ahead of time the index that ``nearest`` uses for these arguments and queries without labels."""
-    (held,) = _measure(items.select("item_id", *VECTOR, metric.size().alias("size")))
-    _Search(k, metric, SparseLimits(), skipped_labels=0).index(held, index_location)
+    limits = SparseLimits()
+    (held,) = _measure(limits, items.select("item_id", *VECTOR, metric.size().alias("size")))
+    _Search(k, metric, limits, skipped_labels=0).index(held, index_location)
 
 
 class _Measured(NamedTuple):
@@ -80,11 +84,12 @@ class _Measured(NamedTuple):
     vectors: DataFrame
     count: int
     values: int
+    rare_postings: int
     dimensions: int
     skipped_labels: int
 
 
-def _measure(*tables: DataFrame) -> list[_Measured]:
+def _measure(limits: SparseLimits, *tables: DataFrame) -> list[_Measured]:
     """Measure all ``tables`` in one Spark job."""
 
     def sizes(position: int, vectors: DataFrame) -> DataFrame:
@@ -93,6 +98,7 @@ def _measure(*tables: DataFrame) -> list[_Measured]:
             F.lit(position).alias("position"),
             F.count("*").alias("count"),
             F.sum(F.size("terms") + F.size("dense") + 1).alias("values"),
+            F.sum(F.size("terms") - count_common(limits.cell_rows)).alias("rare_postings"),
             F.max(F.size("dense")).alias("dimensions"),
             F.max(labels).alias("skipped_labels"),
         )
@@ -122,39 +128,44 @@ class _Search:
     def index(self, held: _Measured, location: str | None) -> dict:
         """The tables and settings of the index, which is built first if ``location`` has none for such a search."""
         spark, cell_rows = held.vectors.sparkSession, self.limits.cell_rows
+        sizes = [held.dimensions, cell_rows, held.rare_postings]
 
         def build(save: Save) -> dict:
-            items = save("items", self.contenders(held.vectors, VECTOR, ["item_id"]))
-            terms, (strangers,) = concurrently(
+            items = save("items", self.contenders(commonest_first(held.vectors), VECTOR, ["item_id"]))
+            _, (strangers,) = concurrently(
                 spark,
-                lambda: TermIndex.build(items, self.metric, held.dimensions, cell_rows, save),
-                lambda: _measure(save("strangers", self._best_strangers(items))),
+                lambda: TermIndex(self.metric, *sizes).build(items, save),
+                lambda: _measure(self.limits, save("strangers", self._best_strangers(items))),
             )
-            return {"sizes": [held.dimensions, cell_rows, terms.rare_cells], "stranger_sizes": strangers[1:]}
+            return {"sizes": sizes, "stranger_sizes": strangers[1:]}
 
         name = f"best-{self.k}-skipping-{self.skipped_labels}-cells-{cell_rows}"
         return saved_once(spark, location and f"{location}/{name}", build)
 
     def route(self, queries: _Measured, saved: dict, exact: bool) -> DataFrame:
+        """A cell sees only part of each vector, so a pair's score is the greatest that any cell gives it."""
         items, strangers = saved["items"], _Measured(saved["strangers"], *saved["stranger_sizes"])
-        index = TermIndex(self.metric, *saved["sizes"], saved["frequencies"], saved["members"], saved["blocks"])
-        postings = index.postings(queries.vectors, "query_id")
+        index = TermIndex(self.metric, *saved["sizes"], saved["members"], saved["blocks"])
+        asked = commonest_first(queries.vectors)
         # Block sizes vary a little, and a tile should still take the largest whole.
         per_tile = index.largest_block * 5 // 4
+        # One pass may miss the block of a pair's rarest shared term. With all common terms, its score is still true.
+        least_depth = F.lit(0) if exact else count_common(index.cell_rows)
 
         def improved(hits: DataFrame, visitors: DataFrame, visits: DataFrame) -> DataFrame:
-            found = tiles.visit(packed(visitors), packed(items), visits, index.members, per_tile, self.kernel)
+            sides = (packed(vectors.withColumn("least_depth", least_depth)) for vectors in (visitors, items))
+            tiled = tiles.lay_out(*sides, visits, index.members, per_tile, keep=["depth"])
+            found = tiles.score(*map(cut_to_depth, tiled), self.kernel)
             return tiles.best_of_repeated(union_all([hits, found]), self.k)
 
-        likeliest = materialize(index.likeliest_cells(postings))
-        lists = improved(self.scan(queries, strangers), queries.vectors, likeliest)
+        likeliest = materialize(index.likeliest_cells(asked))
+        lists = improved(self.scan(queries, strangers), asked, likeliest)
         if not exact:
             return lists
 
         lists = materialize(lists)
-        floored = tiles.with_floors(queries.vectors, lists, self.k)
-        remaining = index.contending_cells(postings, floored).join(likeliest, ["query_id", "cell"], "left_anti")
-        remaining = materialize(remaining)
+        floored = tiles.with_floors(asked, lists, self.k)
+        remaining = materialize(index.contending_cells(floored).join(likeliest, ["query_id", "cell"], "left_anti"))
         return lists if remaining.isEmpty() else improved(lists.drop("item_rank"), floored, remaining)
 
     def contenders(self, items: DataFrame, alike: Columns, order: Columns) -> DataFrame:

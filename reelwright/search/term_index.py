@@ -4,7 +4,8 @@ The items of a rare term all lie in one cell. The items of a common term are cut
 with a summary that bounds the score of its items. The bound follows the prefix filters of Bayardo
 et al. (2007) and Anastasiu and Karypis (2014): a pair is accounted for under the rarest term that it
 shares, so under that term only the weights of it and of more common terms can add to their score.
-For the most common terms little weight is left, and most of their blocks are never visited.
+For the most common terms little weight is left, and most of their blocks are never visited. For the same
+reason a vector brings to a cell only its terms up to that cell's.
 """
 
 import math
@@ -26,55 +27,78 @@ BLOCKS_PER_TERM = 32
 MAX_BLOCK_GROWTH = 32
 
 
+def commonest_first(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with their terms in the order that the index needs."""
+    rarities = F.transform("frequencies", lambda df: -df).alias("rarity")
+    ordered = vectors.withColumn("entries", F.sort_array(F.arrays_zip(rarities, "terms", "weights", "frequencies")))
+    parts = {part: F.col("entries")[part] for part in ("terms", "weights", "frequencies")}
+    return ordered.withColumns(parts).drop("entries")
+
+
+def count_common(cell_rows: int) -> Column:
+    """How many of a vector's terms are held by more items than fit in one cell."""
+    return F.size(F.filter("frequencies", lambda df: df > cell_rows))
+
+
+def cut_to_depth(packed: DataFrame) -> DataFrame:
+    """Keep the first ``depth`` terms of each vector, but no fewer than its ``least_depth``."""
+    depth = "greatest(depth, least_depth)"
+    parts = {"terms": F.expr(f"substring_index(terms, ' ', {depth})"), "weights": F.expr(f"slice(weights, 1, {depth})")}
+    return packed.withColumns(parts).drop("depth", "least_depth")
+
+
 @dataclass(frozen=True)
 class TermIndex:
-    """Cells of ``cell_rows`` to ``largest_block`` items; ``members`` lists ``(item_id, cell)``."""
+    """Cells of ``cell_rows`` to ``largest_block`` items, over vectors that list their terms ``commonest_first``.
+
+    ``members`` lists ``(item_id, cell, depth)``, where ``depth`` is the place of the cell's term in the vector.
+    """
 
     metric: Metric
     dimensions: int
     cell_rows: int
-    rare_cells: int
-    frequencies: DataFrame
+    rare_postings: int
     members: DataFrame | None = None
     blocks: DataFrame | None = None
 
-    @classmethod
-    def build(cls, items: DataFrame, metric: Metric, dimensions: int, cell_rows: int, save: Save) -> "TermIndex":
-        terms = items.select(F.explode("terms").alias("term"))
-        frequencies = save("frequencies", terms.groupBy("term").agg(F.count("*").alias("df")))
-        rare_postings = frequencies.where(F.col("df") <= cell_rows).agg(F.sum("df")).first()[0] or 1
-        index = cls(metric, dimensions, cell_rows, math.ceil(rare_postings / cell_rows), frequencies)
-
-        postings = index.postings(items, "item_id")
-        blocked = materialize(index._in_blocks(postings.where(~index.is_rare)))
-        rare = postings.where(index.is_rare).select("item_id", index.rare_cell)
+    def build(self, items: DataFrame, save: Save) -> "TermIndex":
+        """This index, filled with ``items``."""
+        blocked = materialize(self._in_blocks(self._common_postings(items, "item_id")))
+        members = union_all([self._rare_cells(items, "item_id"), blocked.select("item_id", "cell", "depth")])
         members, blocks = concurrently(
-            items.sparkSession,
-            lambda: save("members", union_all([rare, blocked.select("item_id", "cell")]).distinct()),
-            lambda: save("blocks", index._summaries(blocked)),
+            items.sparkSession, lambda: save("members", members), lambda: save("blocks", self._summaries(blocked))
         )
-        return replace(index, members=members, blocks=blocks)
+        return replace(self, members=members, blocks=blocks)
 
     @property
     def largest_block(self) -> int:
         return MAX_BLOCK_GROWTH * self.cell_rows
 
-    @property
-    def is_rare(self) -> Column:
-        return F.col("df") <= self.cell_rows
+    def _rare_cells(self, vectors: DataFrame, owner: str) -> DataFrame:
+        """One row per vector and ``cell`` of its rare terms, with the ``depth`` of the rarest that lies there."""
+        n_cells = F.lit(max(1, math.ceil(self.rare_postings / self.cell_rows)))
 
-    @property
-    def rare_cell(self) -> Column:
-        return F.pmod(F.xxhash64("term"), F.lit(self.rare_cells)).alias("cell")
-
-    def postings(self, vectors: DataFrame, owner: str) -> DataFrame:
-        """One row per vector and indexed term, with ``reach``: the mass of that term and all more common ones."""
-        pairs = F.arrays_zip(F.col("terms").alias("term"), F.col("weights").alias("weight"))
-        entries = vectors.select(owner, "size", "dense", F.inline(pairs))
-        known = skew_join(entries, broadcast_if_small(self.frequencies), ["term"])
-        commonest_first = Window.partitionBy(owner).orderBy(F.desc("df"), "term")
-        reach = F.sum(self.metric.mass(F.col("weight"))).over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
-        return materialize(known.withColumn("reach", reach).drop("weight"))
+        def cell_of(term: Column, df: Column) -> Column:
+            return F.when(df <= self.cell_rows, F.pmod(F.xxhash64(term), n_cells))
+
+        placed = vectors.select(owner, F.reverse(F.zip_with("terms", "frequencies", cell_of)).alias("cells"))
+        listed = placed.withColumn("cell", F.explode(F.array_distinct(F.array_compact("cells"))))
+        return listed.selectExpr(owner, "cell", "int(size(cells) + 1 - array_position(cells, cell)) AS depth")
+
+    def _common_postings(self, vectors: DataFrame, *keep: str) -> DataFrame:
+        """One row per vector and common term, with ``reach``: the mass of that term and all more common ones."""
+
+        def add_next(sums: Column, weight: Column) -> Column:
+            return F.concat(sums, F.array(F.element_at(sums, -1) + self.metric.mass(weight)))
+
+        sums = F.aggregate(F.slice("weights", 1, count_common(self.cell_rows)), F.array(F.lit(0.0)), add_next)
+        entries = F.arrays_zip(
+            F.col("terms").alias("term"),
+            F.col("frequencies").alias("df"),
+            F.slice(sums, 2, F.size("terms")).alias("reach"),
+            F.transform("terms", lambda _, position: position + 1).alias("depth"),
+        )
+        return vectors.select(*keep, "size", "dense", F.inline(entries)).where(F.col("df") > self.cell_rows)
 
     def _in_blocks(self, postings: DataFrame) -> DataFrame:
         """Cut each term's items into blocks that are alike in dense values and in what they can score.
@@ -99,7 +123,8 @@ class TermIndex:
         rows = F.least(F.greatest(F.col("df") / BLOCKS_PER_TERM, F.lit(self.cell_rows)), F.lit(self.largest_block))
         block = F.floor((F.col("start") + F.pmod(F.xxhash64("item_id", "term"), F.col("count"))) / rows)
         leading = block == F.floor(F.col("point_start") / rows)
-        return skew_join(binned, bins, ["term", "point", "band"]).select(
+        # Both sides are exploded rows, whose size Spark cannot estimate.
+        return skew_join(binned, bins.hint("merge"), ["term", "point", "band"]).select(
             *postings.columns, F.xxhash64("term", block).alias("cell"), leading.alias("leading")
         )
 
@@ -113,21 +138,21 @@ class TermIndex:
             F.array(*map(F.max, values)).cast("array<double>").alias("high"),
         )
 
-    def _bounded(self, query_postings: DataFrame, blocks: DataFrame) -> DataFrame:
-        offers = skew_join(query_postings.where(~self.is_rare), blocks, ["term"])
+    def _bounded(self, queries: DataFrame, blocks: DataFrame, *keep: str) -> DataFrame:
+        offers = skew_join(self._common_postings(queries, "query_id", *keep), broadcast_if_small(blocks), ["term"])
         return offers.withColumn("bound", self.metric.upper_bound(self.dimensions))
 
-    def likeliest_cells(self, query_postings: DataFrame) -> DataFrame:
+    def likeliest_cells(self, queries: DataFrame) -> DataFrame:
         """One cell per query term: a rare term's only cell, or the best of a common term's leading blocks.
 
         More items add no leading blocks, so the work per query does not grow with the index.
         """
-        rare = query_postings.where(self.is_rare).select("query_id", self.rare_cell)
-        offers = self._bounded(query_postings, self.blocks.where("leading"))
+        offers = self._bounded(queries, self.blocks.where("leading"))
         best = first_per_group(offers, ["query_id", "term"], [F.desc("bound"), "cell"])
-        return union_all([rare, best.select("query_id", "cell")]).distinct()
+        return union_all([self._rare_cells(queries, "query_id"), best.select("query_id", "cell", "depth")])
 
-    def contending_cells(self, query_postings: DataFrame, floors: DataFrame) -> DataFrame:
+    def contending_cells(self, floored: DataFrame) -> DataFrame:
         """Every block that may hold an item with at least the query's ``floor``."""
-        offers = self._bounded(query_postings.join(floors.select("query_id", "floor"), "query_id"), self.blocks)
-        return offers.where(F.col("bound") >= F.col("floor") - self.metric.tolerance).select("query_id", "cell")
+        offers = self._bounded(floored, self.blocks, "floor")
+        contending = offers.where(F.col("bound") >= F.col("floor") - self.metric.tolerance)
+        return contending.select("query_id", "cell", "depth")

@@ -4,7 +4,7 @@ A task scores one tile and emits only the best few items per query, so scored pa
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 PAIRS_PER_TASK = 4_000_000
 # Beyond this many tiles, a task takes several in turn.
 _MAX_TASKS = 20_000
+_TILE_OF_CELL = ("cell", "batch", "shard")
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ def scan(queries: Side, items: Side, kernel: Kernel, schema: StructType | None =
         rows.withColumn("tile", tile).drop("batch", "shard").repartitionById(tasks, "tile")
         for rows in _cut(queries.rows, items.rows, F.lit(batches), F.lit(shards))
     )
-    return _score(*tiled, ["tile"], kernel, schema)
+    return score(*tiled, kernel, schema, ["tile"])
 
 
 def _grid(queries: Side, items: Side) -> tuple[int, int]:
@@ -69,7 +70,14 @@ def visit(
     kernel: Kernel,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Score each query against the ``members`` of just the cells that it ``visits``.
+    """Score each query against the ``members`` of just the cells that it ``visits``."""
+    return score(*lay_out(queries, items, visits, members, per_tile), kernel, schema)
+
+
+def lay_out(
+    queries: DataFrame, items: DataFrame, visits: DataFrame, members: DataFrame, per_tile: int, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """A row per query or item and tile of its cells, with the columns to ``keep`` from its visit or membership.
 
     A cell with more than ``per_tile`` visitors or members is salted into several tiles.
     """
@@ -79,13 +87,9 @@ def visit(
     asked, held = _cut(
         skew_join(visits, grid, ["cell"]), skew_join(members, grid, ["cell"]), F.col("batches"), F.col("shards")
     )
-    tile = ["cell", "batch", "shard"]
-    return _score(
-        asked.select("query_id", *tile).join(queries, "query_id"),
-        held.select("item_id", *tile).join(items, "item_id"),
-        tile,
-        kernel,
-        schema,
+    return (
+        asked.select("query_id", *_TILE_OF_CELL, *keep).join(queries, "query_id"),
+        held.select("item_id", *_TILE_OF_CELL, *keep).join(items, "item_id"),
     )
 
 
@@ -104,9 +108,15 @@ def _cut(queries: DataFrame, items: DataFrame, batches: Column, shards: Column)
     )
 
 
-def _score(
-    queries: DataFrame, items: DataFrame, tile: list[str], kernel: Kernel, schema: StructType | None = None
+def score(
+    queries: DataFrame,
+    items: DataFrame,
+    kernel: Kernel,
+    schema: StructType | None = None,
+    tile: Sequence[str] = _TILE_OF_CELL,
 ) -> DataFrame:
+    """Apply ``kernel`` to the queries and the items, in the order of their ids, of each ``tile``."""
+
     def run(asked: pa.Table, held: pa.Table) -> pa.Table:
         return kernel(asked, held.sort_by("item_id"))
 
@@ -123,13 +133,11 @@ def best(hits: DataFrame, k: int) -> DataFrame:
 
 
 def best_of_repeated(hits: DataFrame, k: int) -> DataFrame:
-    """``best`` for hits that several tiles may have found, still with one shuffle.
+    """``best`` for hits that several tiles may have found, each at its greatest score, still with one shuffle.
 
-    Tiles add up in different orders, so a pair can come back with two scores a last digit apart.
+    A query has no more than ``k`` hits from each tile that it went to.
     """
-    level = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "item_id"))
-    leading = hits.withColumn("level", level).where(F.col("level") <= 2 * k)
-    return best(leading.groupBy("query_id", "item_id").agg(F.max("score").alias("score")), k)
+    return best(hits.repartition("query_id").groupBy("query_id", "item_id").agg(F.max("score").alias("score")), k)
 
 
 def with_floors(queries: DataFrame, lists: DataFrame, k: int) -> DataFrame:

@@ -19,7 +19,7 @@ from reelwright.schemas import SHOW_TYPES
 from reelwright.search import sparse, tiles
 from reelwright.search.metrics import INNER_PRODUCT, packed
 from reelwright.search.sparse import SparseLimits
-from reelwright.search.term_index import TermIndex
+from reelwright.search.term_index import TermIndex, commonest_first
 from reelwright.session import side_by_side
 from reelwright.sources.inputs import Inputs
 from reelwright.storage.scratch import materialize
@@ -77,6 +77,7 @@ def test_crowded_cells_are_salted_without_changing_the_lists(spark, tiny_tables_
 
 def test_a_hit_found_twice_is_listed_once(spark):
     hits = [(1, 7, 0.5), (1, 7, 0.5), (1, 7, 0.500000001), (1, 9, 0.4), (1, 8, 0.4)]
+    hits += [(1, 7, partial_score) for partial_score in (0.41, 0.42, 0.43, 0.44)]
     merged = tiles.best_of_repeated(spark.createDataFrame(hits, "query_id long, item_id long, score double"), 2)
     assert tuples_of(merged, "item_rank", "item_id") == [(1, 7), (2, 8)]
 
@@ -104,19 +105,20 @@ def test_first_pass_alone_finds_most_neighbours(catalog_dir, model, routed):
 
 def test_bounds_spare_most_blocks_of_common_terms(spark, data_root):
     movies = fit_catalog_model(Inputs(spark, f"{data_root}/sf0.01"), "movie")
-    vectors = unit_length(movies.vectors).withColumn("size", F.lit(0.0))
+    vectors = commonest_first(unit_length(movies.vectors)).withColumn("size", F.lit(0.0))
     items = vectors.withColumnRenamed("id", "item_id")
-    index = TermIndex.build(items, INNER_PRODUCT, dimensions=0, cell_rows=16, save=lambda _, rows: materialize(rows))
+    empty = TermIndex(INNER_PRODUCT, dimensions=0, cell_rows=16, rare_postings=10_000)
+    index = empty.build(items, save=lambda _, rows: materialize(rows))
     queries = vectors.withColumnRenamed("id", "query_id")
-    postings = index.postings(queries, "query_id")
     floors = tiles.with_floors(queries, movies.neighbours().withColumnRenamed("similarity", "score"), 9)
-    every_block = index.contending_cells(postings, floors.withColumn("floor", F.lit(0.0)))
-    assert index.contending_cells(postings, floors).count() < 0.4 * every_block.count()
+    every_block = index.contending_cells(floors.withColumn("floor", F.lit(0.0)))
+    assert index.contending_cells(floors).count() < 0.4 * every_block.count()
 
 
 def test_five_hundred_shown_titles_are_skipped_through_the_index(spark):
     vector = {"terms": F.array(F.col("id").cast("string")), "weights": F.array(F.lit(1.0))}
-    vectors = spark.range(4000).withColumns(vector | {"dense": F.array().cast("array<double>")})
+    vector |= {"frequencies": F.array(F.lit(1)), "dense": F.array().cast("array<double>")}
+    vectors = spark.range(4000).withColumns(vector)
     items = vectors.selectExpr("*", "id AS item_id", "string(id div 2) AS label")
     shown = "transform(sequence(0, 499), n -> string(n)) AS skip_labels"
     queries = vectors.where("id = 3000").selectExpr("*", "id AS query_id", "1001L AS skip_id", shown)
