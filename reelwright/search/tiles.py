@@ -79,7 +79,8 @@ def lay_out(
 ) -> tuple[DataFrame, DataFrame]:
     """A row per query or item and tile of its cells, with the columns to ``keep`` from its visit or membership.
 
-    A cell with more than ``per_tile`` visitors or members is salted into several tiles.
+    A cell with more than ``per_tile`` visitors or members is salted into several tiles. Its numbers of ``batches``
+    and ``shards`` can be kept too.
     """
     parts = F.ceil(F.count("*") / per_tile).cast("int")
     batches = visits.groupBy("cell").agg(parts.alias("batches"))
@@ -93,12 +94,14 @@ def lay_out(
     )
 
 
+def one_of(parts: Column, key: str) -> Column:
+    """The batch or the shard, of so many ``parts``, that a row's ``key`` puts it in."""
+    return F.pmod(F.xxhash64(key), parts).cast("int")
+
+
 def _cut(queries: DataFrame, items: DataFrame, batches: Column, shards: Column) -> tuple[DataFrame, DataFrame]:
     """Put each query in one batch and each item in one shard, with a copy for each part of the other side."""
 
-    def one_of(parts: Column, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), parts).cast("int")
-
     def each_of(parts: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), parts - 1))
 
