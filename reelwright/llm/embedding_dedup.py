@@ -12,10 +12,9 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from reelwright.functions.parsing import finite
-from reelwright.llm.kernels.subspaces import STEPS, Subspaces, add_coordinates, join_tile, route
+from reelwright.llm.kernels.subspaces import GRID, STEPS, Subspaces, join_tile, route
 from reelwright.llm.steps import hash_sample, one_vector_per_id, staged, staged_with_totals
 from reelwright.operators.graphs import connected_components
 from reelwright.operators.relational import skew_join
@@ -50,7 +49,7 @@ def near_duplicate_vectors(
     classes = vectors.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     classes, sizes = staged_with_totals(classes, count=F.count("*"), width=F.max(F.size("vector")))
 
-    spaces = _subspaces(sizes["width"] or 1, threshold, block_size, seed)
+    spaces = random_subspaces(sizes["width"] or 1, threshold, block_size, seed)
     n_cells = min(math.ceil(sizes["count"] / cell_rows), sample_rows // _SAMPLED_PER_CELL)
     if n_cells > 1:
         sample = hash_sample(classes, "id", sizes["count"], sample_rows).toArrow()
@@ -70,26 +69,31 @@ def near_duplicate_vectors(
     )
 
 
-def _subspaces(width: int, threshold: float, block_size: int, seed: int) -> Subspaces:
+def random_subspaces(width: int, threshold: float, block_size: int, seed: int) -> Subspaces:
+    """Blocks of one cell each, with a budget that every pair from ``threshold`` on meets in at least one."""
     n_blocks = math.ceil(width / block_size)
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(n_blocks * block_size,) * 2))
-    # Rounding to whole steps moves two vectors apart by at most one step per axis.
-    radius = STEPS * math.sqrt((2 - 2 * threshold) / n_blocks) + math.sqrt(block_size)
-    return Subspaces(rotation, block_size, math.ceil(radius**2), np.zeros((n_blocks, 1), np.int64))
+    # Rounding moves two vectors apart: to the grid by no more than this, and to whole steps by one step per axis.
+    off_grid = math.sqrt(len(rotation)) * (4 + math.sqrt(block_size)) / GRID
+    radius = STEPS * (math.sqrt((2 - 2 * threshold) / n_blocks) + off_grid) + math.sqrt(block_size)
+    return Subspaces(np.rint(GRID * rotation), block_size, math.ceil(radius**2), np.zeros((n_blocks, 1), np.int64))
 
 
 def _links_per_tile(classes: DataFrame, spaces: Subspaces, threshold: float, cell_rows: int) -> DataFrame:
-    """``(id, links, root)`` from every tile. A cell that turns out crowded is split into several."""
-    schema = record(classes.schema, coordinates=BinaryType())
-    points = staged(classes.mapInArrow(partial(add_coordinates, spaces=spaces), schema))
-    routed = points.select("id", "coordinates")
-    visits = staged(routed.mapInArrow(partial(route, spaces=spaces), "id bigint, cell bigint, is_home boolean"))
-    return tiles.visit(
-        queries=points.withColumnRenamed("id", "query_id"),
-        items=points.withColumnRenamed("id", "item_id"),
-        visits=visits.selectExpr("id AS query_id", "cell"),
-        members=visits.where("is_home").selectExpr("id AS item_id", "cell"),
+    """``(id, links, root)`` from every tile. A cell that turns out crowded is split into several shards.
+
+    A shard's members meet each other where they are, so in its own cell a vector visits only the later shards.
+    """
+    visits = staged(classes.mapInArrow(partial(route, spaces=spaces), "id bigint, cell bigint, is_home boolean"))
+    asked, held = tiles.lay_out(
+        queries=classes.withColumnRenamed("id", "query_id"),
+        items=classes.withColumnRenamed("id", "item_id"),
+        visits=visits.withColumnRenamed("id", "query_id"),
+        members=visits.where("is_home").withColumnRenamed("id", "item_id"),
         per_tile=2 * cell_rows,
-        kernel=partial(join_tile, spaces=spaces, threshold=threshold),
-        schema=record(id=LONG, links=LONG, root=LONG),
+        keep=["is_home", "shards"],
     )
+    visitors = asked.where(~F.col("is_home") | (F.col("shard") > tiles.one_of(F.col("shards"), "query_id")))
+    sides = (side.drop("is_home", "shards") for side in (visitors, held))
+    kernel = partial(join_tile, spaces=spaces, threshold=threshold)
+    return tiles.score(*sides, kernel, record(id=LONG, links=LONG, root=LONG))

@@ -7,19 +7,22 @@ import numpy as np
 import pyarrow as pa
 
 from reelwright.kernels.links import lowest_linked
-from reelwright.llm.kernels.text import as_binary, flatten
 from reelwright.llm.kernels.vectors import blocks, in_blocks, matrix, squared_lengths
 
 # Rotated coordinates are whole multiples of 1 / STEPS. Their squared distances are then exact in
 # 32-bit floats, so every task agrees on which block is the first to find a pair.
 STEPS = 2000
+# Vectors and the rotation are first rounded to whole multiples of 1 / GRID. Their products are then exact in
+# doubles, in whatever order they are added, so every task finds the same coordinates and none are shuffled.
+GRID = 1 << 20
 
 
 class Subspaces(NamedTuple):
     """How vectors are rotated, cut into blocks of ``block_size`` axes, and divided into each block's cells.
 
     Each block has a k-d tree in ``splits``: node ``n`` has the children ``2n`` and ``2n + 1``, the root is 1,
-    and the levels take the axes in turn. ``budget`` is a block's share of the squared distance, in steps.
+    and the levels take the axes in turn. ``budget`` is a block's share of the squared distance, in steps, and
+    ``rotation`` is in units of 1 / ``GRID``.
     """
 
     rotation: np.ndarray
@@ -31,14 +34,11 @@ class Subspaces(NamedTuple):
     def depth(self) -> int:
         return self.splits.shape[1].bit_length() - 1
 
-    def rotate(self, vectors: pa.Array) -> np.ndarray:
-        """Coordinates by vector, block and axis."""
-        rows = _scaled(vectors, len(self.rotation))
-        rotated = rows / np.sqrt(squared_lengths(rows))[:, None] @ self.rotation
-        return np.rint(STEPS * rotated).astype(np.int16).reshape(len(rows), len(self.splits), self.block_size)
-
-    def unpack(self, packed: pa.Array) -> np.ndarray:
-        return flatten(packed)[0].view(np.int16).reshape(len(packed), len(self.splits), self.block_size)
+    def rotate(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Coordinates by vector, block and axis. Each vector's depend on nothing but itself."""
+        rows = np.rint(GRID * _scaled(vectors, len(self.rotation)))
+        rotated = rows @ self.rotation / np.sqrt(squared_lengths(rows.astype(np.int64)))[:, None]
+        return np.rint(STEPS / GRID * rotated).astype(np.int16).reshape(len(rows), len(self.splits), self.block_size)
 
     def with_trees(self, sample: pa.Array, depth: int) -> "Subspaces":
         """Split every node at the median of the ``sample`` vectors in it."""
@@ -79,17 +79,10 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def add_coordinates(batches: Iterator[pa.RecordBatch], spaces: Subspaces) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        packed = spaces.rotate(batch["vector"]).view(np.uint8).reshape(len(batch), -1)
-        offsets = np.arange(len(batch) + 1) * packed.shape[1]
-        yield batch.append_column("coordinates", as_binary(packed.ravel(), offsets).cast(pa.binary()))
-
-
 def route(batches: Iterator[pa.RecordBatch], spaces: Subspaces) -> Iterator[pa.RecordBatch]:
     """``(id, cell, is_home)``: each vector's own cell in every block, and the later cells in its range."""
     for batch in in_blocks(batches, 1024):
-        coordinates = spaces.unpack(batch["coordinates"])
+        coordinates = spaces.rotate(batch["vector"])
         for block in range(len(spaces.splits)):
             point, cell = spaces.cells_in_range(coordinates[:, block], block)
             home = spaces.home_cells(coordinates[:, block], block)[point]
@@ -104,44 +97,52 @@ class _Side:
         self.ids, self.copies = rows[key].to_numpy(), rows["copies"].to_numpy().astype(float)
         self.vectors = _scaled(rows["vector"], len(spaces.rotation))
         self.lengths = np.sqrt(squared_lengths(self.vectors))
-        self.points = spaces.unpack(rows["coordinates"].combine_chunks()).astype(np.float32)
+        self.points = spaces.rotate(rows["vector"]).astype(np.float32)
         self.squares = squared_lengths(self.points)
-        self.links = np.zeros(len(rows))
 
 
 def join_tile(visitors: pa.Table, members: pa.Table, spaces: Subspaces, threshold: float) -> pa.Table:
     """``(id, links, root)``: how many links each vector has in this tile, and the lowest id that they lead to.
 
-    A pair counts only in the first block that finds it, and there in just one tile.
+    A pair counts only in the first block that finds it, and there in just one tile. Members meet each other in
+    the tile of their cell's first batch.
     """
-    if not len(visitors) or not len(members):
-        return pa.table(dict.fromkeys(("id", "links", "root"), np.empty(0, np.int64)))
-    cell = members["cell"][0].as_py()
-    block, left, right = cell >> spaces.depth, _Side(visitors, "query_id", spaces), _Side(members, "item_id", spaces)
-    is_guest = spaces.home_cells(left.points[:, block], block) != cell
+    found = [pa.table(dict.fromkeys(("id", "links", "root"), np.empty(0, np.int64)))]
+    if len(members):
+        block, held = members["cell"][0].as_py() >> spaces.depth, _Side(members, "item_id", spaces)
+        if members["batch"][0].as_py() == 0:
+            found.append(_range_join(held, held, block, spaces.budget, threshold))
+        if len(visitors):
+            found.append(_range_join(_Side(visitors, "query_id", spaces), held, block, spaces.budget, threshold))
+    return pa.concat_tables(found)
+
+
+def _range_join(left: _Side, right: _Side, block: int, budget: int, threshold: float) -> pa.Table:
+    """Count and merge the links between two sides, or within one, that ``block`` is the first to find."""
     ids, numbers = np.unique(np.concatenate([left.ids, right.ids]), return_inverse=True)
-    roots = np.arange(len(ids))
+    left_numbers, right_numbers = np.split(numbers, [len(left.ids)])
+    roots, links = np.arange(len(ids)), np.zeros(len(ids))
     # With these extra columns, one matrix product gives a visitor's squared length less its squared distances.
     lifted_left = np.dstack([2 * left.points, -np.ones_like(left.squares)]).transpose(1, 0, 2).copy()
     lifted_right = np.dstack([right.points, right.squares]).transpose(1, 0, 2).copy()
 
     def in_range(rows: slice | np.ndarray, columns: slice | np.ndarray, block: int) -> np.ndarray:
-        least = left.squares[rows, block, None] - spaces.budget
-        return lifted_left[block, rows] @ lifted_right[block, columns].T >= least
+        return lifted_left[block, rows] @ lifted_right[block, columns].T >= left.squares[rows, block, None] - budget
 
-    for part in blocks(len(visitors)):
-        found = in_range(part, slice(None), block)
+    for part in blocks(len(left.ids)):
+        first_column = part.start if left is right else 0
+        found = in_range(part, slice(first_column, None), block)
         rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-        found, rows = found[:, columns][rows], rows + part.start
-        found &= is_guest[rows, None] | (left.ids[rows, None] < right.ids[columns])
+        found, rows, columns = found[:, columns][rows], rows + part.start, columns + first_column
+        if left is right:
+            found &= rows[:, None] < columns
         for earlier in range(block):
             found &= ~in_range(rows, columns, earlier)
         if found.any():
             products = left.vectors[rows] @ right.vectors[columns].T
             found &= products / (left.lengths[rows, None] * right.lengths[columns]) >= threshold
-            left.links[rows] += found @ right.copies[columns]
-            right.links[columns] += left.copies[rows] @ found
+            links[left_numbers[rows]] += found @ right.copies[columns]
+            links[right_numbers[columns]] += left.copies[rows] @ found
             row, column = np.nonzero(found)
-            roots = lowest_linked(roots, numbers[rows[row]], numbers[len(visitors) + columns[column]])
-    links = np.bincount(numbers, np.concatenate([left.links, right.links])).astype(np.int64)
-    return pa.table({"id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
+            roots = lowest_linked(roots, left_numbers[rows[row]], right_numbers[columns[column]])
+    return pa.table({"id": ids, "links": links.astype(np.int64), "root": ids[roots]}).filter(links > 0)

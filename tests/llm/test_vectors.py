@@ -3,6 +3,7 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelwright.llm import embedding_dedup, pivot_search, queries
@@ -46,6 +47,20 @@ def test_every_link_is_found_and_counted_once(spark, width, threshold, layout):
     assert found == linked_groups(vectors.astype(float), threshold)
 
 
+@pytest.mark.parametrize("width", [8, 64, 768])
+def test_a_pair_on_the_threshold_stays_in_budget_when_all_blocks_are_equally_far(width):
+    rng, spaces = np.random.default_rng(width), embedding_dedup.random_subspaces(width, 0.95, block_size=8, seed=1)
+    middle, offset = rng.normal(size=(2, 300, width // 8, 8))
+    offset -= middle * (middle * offset).sum(axis=2, keepdims=True) / (middle**2).sum(axis=2, keepdims=True)
+    offset *= np.sqrt(0.025 / (width // 8)) / np.linalg.norm(offset, axis=2, keepdims=True)
+    middle *= np.sqrt(0.975) / np.linalg.norm(middle, axis=(1, 2), keepdims=True)
+    unrotate, _ = np.linalg.qr(spaces.rotation)
+    left, right = (pa.array(list((middle + side).reshape(-1, width) @ unrotate.T)) for side in (offset, -offset))
+    gaps = spaces.rotate(left).astype(int) - spaces.rotate(right)
+    assert (gaps**2).sum(axis=2).max() <= spaces.budget
+    assert np.array_equal(np.vstack([spaces.rotate(left[n : n + 1]) for n in range(20)]), spaces.rotate(left)[:20])
+
+
 def test_odd_embeddings_link_as_documented(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     usable = [(10, [1.0, 0.0]), (10, None), (10, [1.0, 0.0]), (11, [1e300]), (12, [1e-300, 0.0, 0.0])]
