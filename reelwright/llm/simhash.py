@@ -58,10 +58,20 @@ def near_duplicate_groups(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, page_size: int = 2048
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one with the smallest id."""
-    kept = _grouped_rows(docs, shingle_words, max_distance, page_size).where("kept").select(*ROW_KEY)
-    rows = join_on_nullable(keyed_rows(docs), kept, ROW_KEY, "left_semi")
-    return restore_columns(first_per_group(rows, ROW_KEY, ROW_KEY), docs.columns)
+    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one with the smallest id.
+
+    Texts are shuffled at most once, to meet the keys that stay. Only rows that repeat both id and text move again.
+    """
+    kept = _grouped_rows(docs, shingle_words, max_distance, page_size).where("kept")
+    kept = staged(kept.groupBy(*ROW_KEY).count())
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return join_on_nullable(keyed_rows(docs), keys.select(*ROW_KEY), ROW_KEY, "left_semi")
+
+    rows, repeated = rows_of(kept.where("count = 1")), kept.where("count > 1")
+    if not repeated.isEmpty():
+        rows = rows.unionByName(first_per_group(rows_of(staged(repeated)), ROW_KEY, ROW_KEY))
+    return restore_columns(rows, docs.columns)
 
 
 def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int, page_size: int) -> DataFrame:

@@ -7,6 +7,7 @@ from hashlib import sha256
 import pytest
 
 from reelwright.llm import passage_dedup, queries, simhash, suffix_dedup
+from reelwright.storage.scratch import materialize
 from tests.llm import corpora
 from tests.llm.corpora import CLASHING, WORD, corpus_with_repeats, documents, prose
 from tests.support import AS_IF_LARGE, assert_same_rows, read_rows, settings, tuples_of
@@ -106,3 +107,15 @@ def test_exactly_one_row_of_each_group_stays(spark):
         kept = simhash.without_near_duplicates(documents(spark, staying + going))
         assert kept.columns == ["doc_id", "text", *CLASHING]
         assert_same_rows(kept, [(*row, *CLASHING) for row in staying])
+
+
+def test_texts_are_shuffled_once_to_drop_their_copies(spark):
+    rng = random.Random(2)
+    texts = [prose(rng, 30) for _ in range(3)]
+    docs = materialize(documents(spark, list(enumerate(texts * 2))))
+    with settings(spark, AS_IF_LARGE):
+        kept = simhash.without_near_duplicates(docs)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert tuples_of(kept, "doc_id", "text") == list(enumerate(texts))
+    # One for the texts, and one for the keys that stay.
+    assert plan.count("Exchange") == 2
