@@ -4,10 +4,10 @@ A vector is a list of one-word ``terms`` with positive ``weights``, plus a short
 values of any sign. Its ``frequencies`` say how many items hold each term. They only lay out the index
 and may be rough, but a term must have the same one in every vector.
 
-Queries are routed through a saved ``TermIndex`` in two passes. The first visits one
-cell per query term, so it is linear in the input, and its lists are the approximate answer at every size.
-The second visits just the blocks whose bound reaches the last score on a list, which makes the answer
-exact. Only an exact search that is no more than one task's work goes without the index.
+Queries are routed through a saved ``TermIndex`` in two passes. The first visits one cell per query term, so
+it is linear in the input, and its lists are the approximate answer at every size. The second visits just the
+blocks whose bound reaches the last score on a list, which makes the answer exact. Only an exact search that
+is no more than one task's work goes without the index.
 """
 
 from dataclasses import dataclass
