@@ -2,9 +2,10 @@
 
 Copies are first reduced to distinct fingerprints. Two within the distance agree on some of their blocks of
 bits, so the fingerprints are listed once per choice of key blocks, sorted by key and then by Gray rank. Runs of
-that order are the pages of the index. A page records the bits that all its fingerprints share; Spark pairs only
-pages that have a key in common and whose shared bits are close enough. A task continues the same hierarchy
-inside the page and emits a spanning forest of the links that it finds, never the pairs.
+that order are the pages of the index. Over the pages of one key stands a tree, whose nodes record the bits that
+all fingerprints below them share. Spark descends it level by level and drops two nodes, with all their pages, once
+those bits alone are too far apart. A task continues the same hierarchy inside the page and emits a spanning forest
+of the links that it finds, never the pairs.
 """
 
 from functools import partial
@@ -16,12 +17,22 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.kernels.hamming import fingerprints, link_pages
 from reelwright.llm.kernels.text import by_chunk
-from reelwright.llm.steps import ROW_KEY, join_on_nullable, keyed_rows, keyed_texts, restore_columns, staged
+from reelwright.llm.steps import (
+    ROW_KEY,
+    join_on_nullable,
+    keyed_rows,
+    keyed_texts,
+    restore_columns,
+    staged,
+    staged_with_totals,
+)
 from reelwright.operators.graphs import connected_components
-from reelwright.operators.relational import first_per_group, skew_join
+from reelwright.operators.relational import broadcast_if_small, first_per_group, number_rows, skew_join
 
 BITS = 64
 _MAX_KEY_BLOCKS = 3
+_FAN_OUT = 8
+_TREE = ["key_mask", "key"]
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4, seed: int = 42) -> Column:
@@ -89,11 +100,11 @@ def link_fingerprints(rows: DataFrame, max_distance: int = 4, page_size: int = 2
     if not 0 <= max_distance <= BITS - _MAX_KEY_BLOCKS:
         raise ValueError(f"the distance must be from 0 to {BITS - _MAX_KEY_BLOCKS} bits")
     distinct = staged(rows.select("fingerprint").distinct())
-    pages = staged(_pages(distinct, key_masks(distinct.count(), max_distance, page_size), page_size))
+    pages = staged(index_pages(distinct, key_masks(distinct.count(), max_distance, page_size), page_size))
     leaves = pages.select("page", "key_mask", F.col("members").alias("leaves"))
     probes = pages.select(F.col("page").alias("probing_page"), F.col("members").alias("probes"))
     within = leaves.select("key_mask", "leaves", F.col("leaves").alias("probes"))
-    between = _page_pairs(pages, max_distance).join(leaves, "page").join(probes, "probing_page")
+    between = staged(close_pages(pages, max_distance)).join(leaves, "page").join(probes, "probing_page")
     pairs = within.unionByName(between.select(*within.columns)).hint("rebalance")
     links = pairs.mapInArrow(partial(link_pages, max_distance=max_distance), "source bigint, target bigint")
     return connected_components(links).toDF("fingerprint", "root")
@@ -120,23 +131,46 @@ def _with_gray_rank(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rank", F.col("rank").bitwiseXOR(F.lit(-1 << (BITS - 1))))
 
 
-def _pages(distinct: DataFrame, masks: list[int], page_size: int) -> DataFrame:
-    """Pages of sorted ``members``, with their ``outer_keys`` and the ``pattern`` that all have under ``mask``."""
+def index_pages(distinct: DataFrame, masks: list[int], page_size: int) -> DataFrame:
+    """Pages of sorted ``members``, with their ``outer_keys`` and the bits that are set ``in_all`` and ``in_any``."""
     keyed = _with_gray_rank(distinct).withColumn("key_mask", F.explode(F.lit(masks).cast("array<bigint>")))
     ordered = keyed.withColumn("key", F.expr("fingerprint & key_mask")).orderBy("key_mask", "key", "rank")
     numbered = ordered.withColumn("place", F.monotonically_increasing_id())
     return numbered.groupBy("key_mask", F.expr(f"place div {page_size}").alias("run")).agg(
         F.min("place").alias("page"),
         F.array_distinct(F.array(F.min("key"), F.max("key"))).alias("outer_keys"),
-        F.bit_and("fingerprint").alias("pattern"),
-        F.expr("~(bit_and(fingerprint) ^ bit_or(fingerprint))").alias("mask"),
+        F.bit_and("fingerprint").alias("in_all"),
+        F.bit_or("fingerprint").alias("in_any"),
         F.sort_array(F.collect_list(F.struct("place", "fingerprint")))["fingerprint"].alias("members"),
     )
 
 
-def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
-    """Different pages that a key runs through, unless their shared bits alone are too far apart."""
-    nodes = pages.select("key_mask", F.explode("outer_keys").alias("key"), "page", "mask", "pattern")
-    paired = nodes.alias("a").join(nodes.alias("b"), ["key_mask", "key"])
-    close = F.expr("bit_count((a.pattern ^ b.pattern) & a.mask & b.mask)") <= max_distance
-    return paired.where(close & F.expr("a.page < b.page")).select("a.page", F.col("b.page").alias("probing_page"))
+def close_pages(pages: DataFrame, max_distance: int) -> DataFrame:
+    """``(page, probing_page)``: different pages that a key runs through, unless their shared bits are too far apart.
+
+    Every join is on a single node, so the tree of a crowded key is descended by many tasks.
+    """
+    ends = pages.select("key_mask", F.explode("outer_keys").alias("key"), "page", "in_all", "in_any")
+    numbered = number_rows(ends, _TREE, ["page"], "node").withColumn("node", F.col("node") - 1)
+    leaves, sizes = staged_with_totals(numbered, last=F.max("node"))
+    levels = [leaves]
+    while _FAN_OUT ** len(levels) <= (sizes["last"] or 0):
+        siblings = levels[-1].groupBy(*_TREE, F.expr(f"node div {_FAN_OUT}").alias("node"))
+        levels.append(siblings.agg(F.bit_and("in_all").alias("in_all"), F.bit_or("in_any").alias("in_any")))
+
+    # A key that has a second page starts with its root paired with itself.
+    pairs = leaves.where("node = 1").selectExpr(*_TREE, "0L AS left_node", "0L AS right_node")
+    apart = F.expr("bit_count((left_in_all & ~right_in_any) | (right_in_all & ~left_in_any))")
+    for level in reversed(levels):
+        pairs = _to_children(pairs.select(*_TREE, "left_node", "right_node"), level, "left")
+        pairs = _to_children(pairs, level, "right").where(F.expr("left_node <= right_node") & (apart <= max_distance))
+    return pairs.where("left_node < right_node").selectExpr("left_page AS page", "right_page AS probing_page")
+
+
+def _to_children(pairs: DataFrame, level: DataFrame, side: str) -> DataFrame:
+    """Replace the node on one ``side`` of each pair by its children, which are in ``level``."""
+    node = f"{side}_node"
+    children = level.withColumnsRenamed({name: f"{side}_{name}" for name in level.columns if name not in _TREE})
+    first = F.col(node) * _FAN_OUT
+    expanded = pairs.withColumn(node, F.explode(F.sequence(first, first + _FAN_OUT - 1)))
+    return expanded.join(broadcast_if_small(children), [*_TREE, node])

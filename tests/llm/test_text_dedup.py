@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from hashlib import sha256
+from itertools import combinations
 
 import pytest
 
@@ -98,6 +99,23 @@ def test_crowds_and_chains_of_fingerprints_are_linked_across_pages(spark, max_di
     assert found == [(prints[n], prints[first]) for n, first in enumerate(groups) if n != first]
 
 
+def test_the_tree_over_a_crowded_key_keeps_just_the_pages_that_can_be_close(spark):
+    rng = random.Random(0)
+    crowd = {rng.getrandbits(40) for _ in range(2000)}
+    table = spark.createDataFrame([(value,) for value in crowd], "fingerprint bigint")
+    with settings(spark, AS_IF_LARGE):
+        pages = materialize(simhash.index_pages(table, masks=[0xFFF << 48], page_size=8))
+        found = tuples_of(simhash.close_pages(pages, max_distance=1))
+
+    def shared_bits(members):
+        return {(bit, members[0] >> bit & 1) for bit in range(64) if len({value >> bit & 1 for value in members}) == 1}
+
+    shared = {page: shared_bits(members) for page, members in tuples_of(pages, "page", "members")}
+    pairs = list(combinations(shared, 2))
+    assert found == [(a, b) for a, b in pairs if sum((bit, 1 - value) in shared[b] for bit, value in shared[a]) <= 1]
+    assert len(shared) >= 250 and 0 < len(found) < 0.2 * len(pairs)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rng = random.Random(1)
     long_text, other, alone = prose(rng, 400_000), prose(rng, 30), prose(rng, 30)
