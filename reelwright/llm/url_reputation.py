@@ -156,9 +156,11 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     """``(url, is_bad)`` for the pages whose article is a labelled document: bad if it is toxic or of low quality.
 
     Pages and documents share no id, so they are matched on the article's text without headline, tags and white space.
+    Every page gives one row. Repeated ids and texts are bad if any of their labels says so, and a page that matches no
+    labelled document has a null ``is_bad``.
     """
-    judged = labels.selectExpr("doc_id", "toxic = 1 OR quality = 0 AS is_bad")
-    labelled = docs.select("doc_id", _content(F.col("text"))).join(judged, "doc_id")
+    judged = labels.groupBy("doc_id").agg(F.expr("max(toxic = 1 OR quality = 0)").alias("is_bad"))
+    labelled = skew_join(docs.select("doc_id", _content(F.col("text"))), judged, ["doc_id"])
     verdicts = labelled.groupBy("content").agg(F.max("is_bad").alias("is_bad"))
 
     article = F.regexp_extract("html", r"(?is)<article\b[^>]*>(.*)</article>", 1)
