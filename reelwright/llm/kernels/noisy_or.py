@@ -137,12 +137,13 @@ def fit(documents: pa.Table, stems: list[str]) -> Model:
 def _pick_stems(toxic: np.ndarray, document: np.ndarray, stem: np.ndarray, n_stems: int) -> np.ndarray:
     """Greedily take the stem that most raises the likelihood of the labels, as one more cause in the noisy-or.
 
-    Documents that are already explained add nothing, so words that merely accompany an insult stay out.
+    Documents that are already explained add nothing, so words that merely accompany an insult stay out. A stem
+    may be taken again and wins ties against later ones, so its prefixes get in only on evidence of their own.
     """
     pairs, uses = np.unique(stem.astype(np.int64) * len(toxic) + document, return_counts=True)
     bounds = np.searchsorted(pairs, np.arange(n_stems + 1) * len(toxic))
     hazards = np.full(len(toxic), -np.log1p(-_UNEXPLAINED))
-    waiting, picked = [(-np.inf, number) for number in range(n_stems)], []
+    waiting, picked = [(-np.inf, number) for number in range(n_stems)], set()
     while waiting:
         _, number = heapq.heappop(waiting)
         own = slice(bounds[number], bounds[number + 1])
@@ -152,11 +153,10 @@ def _pick_stems(toxic: np.ndarray, document: np.ndarray, stem: np.ndarray, n_ste
         if gains.max() < _LEAST_GAIN:
             continue
         # Gains only shrink, so a stem that still leads after its own is brought up to date is the best.
-        if waiting and (-gains.max(), number) > waiting[0]:
-            heapq.heappush(waiting, (-gains.max(), number))
-        else:
+        if not waiting or (-gains.max(), number) < waiting[0]:
             hazards[holders] = trials[gains.argmax()]
-            picked.append(number)
+            picked.add(number)
+        heapq.heappush(waiting, (-gains.max(), number))
     return np.array(sorted(picked), np.int64)
 
 

@@ -57,6 +57,16 @@ def test_sentences_are_located_though_only_documents_are_labelled(spark):
     assert_same_rows(toxicity.without_toxic(docs, model), [(*row, *CLASHING) for row in rows if row[0] not in insults])
 
 
+def test_unseen_words_that_only_start_like_an_insult_are_harmless(spark):
+    rng = random.Random(1)
+    # The insult is made up for this test.
+    rows = [(doc_id, f"{prose(rng, 9, 50)}." + " Grobnak." * (doc_id % 4 == 0)) for doc_id in range(400)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(400)], "doc_id bigint, toxic int")
+    model = toxicity.train(documents(spark, rows), labels)
+    unseen = documents(spark, list(enumerate(["Grobnak!", "Groceries.", "Grobner bases."])))
+    assert tuples_of(toxicity.score_documents(unseen, model), "doc_id", "predicted") == [(0, 1), (1, 0), (2, 0)]
+
+
 def test_nothing_is_toxic_without_toxic_examples(spark):
     docs = documents(spark, list(enumerate(ODD_TEXTS)))
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
@@ -97,6 +107,17 @@ def test_odd_urls_meet_the_rules(spark):
     assert_same_rows(judged.select("host", "path", "rule", "verdict"), [*cases.values()] * 2)
 
 
+def test_pages_take_the_worst_label_of_repeated_documents(spark):
+    docs = documents(spark, [*[(1, "a < b")] * 300, (2, "fine"), (3, "unlabelled"), (4, None), (None, "no id")])
+    labels = [*[(1, 1, 0)] * 300, (1, 0, None), (2, 1, 0), (2, None, None), (4, 0, 1), (None, 0, 1)]
+    labels = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+    expected = {"<h1>Top</h1><p>a &lt;\nb</p>": True, "fine": False, "unlabelled": None, "no id": None, "": None}
+    rows = [(article, f"<article>{article}</article>") for article in expected]
+    pages = spark.createDataFrame([*rows, (None, None)], "url string, html string")
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(url_reputation.page_outcomes(pages, docs, labels), [*expected.items(), (None, None)])
+
+
 def test_hosts_borrow_from_their_domain_and_suffix(spark):
     # The hosts and their outcomes are made up for this test.
     usual = itertools.product(range(3), range(12), ("test", "co.uk"))
