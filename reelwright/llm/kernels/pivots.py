@@ -9,7 +9,7 @@ from reelwright.llm.kernels.text import with_columns
 from reelwright.llm.kernels.vectors import blocks, in_blocks, matrix, squared_lengths
 
 NO_SCORE = np.iinfo(np.int64).min
-# Bounds are raised by this share of the squared lengths behind them, far more than rounding can take away.
+# Bounds are raised by this share of the products of lengths behind them, far more than rounding can take away.
 SLACK = 1e-6
 _REFINEMENTS = 5
 
@@ -65,14 +65,19 @@ def due_annuli(
     whose bound reaches the query's ``floor``.
 
     By the triangle inequality, no member is nearer than the gap between the query's and its own distance from
-    the pivot; and a score is half of both squared lengths less the squared distance.
+    the pivot; and a score is half of both squared lengths less the squared distance. Nor can a member beat the
+    pivot's own score by more than its distance from it times the query's length, which is the tighter bound for
+    queries much longer or shorter than the members.
     """
+    held_squares = annuli["square"].astype(float) + squared_lengths(pivots)[annuli["pivot"]]
     for batch in in_blocks(batches):
         rows = matrix(batch["vector"], pivots.shape[1], np.int64)
         squares, to_pivot = squared_lengths(rows).astype(float)[:, None], distances(rows, pivots)[:, annuli["pivot"]]
         gaps = np.maximum(np.maximum(to_pivot - annuli["outer"], annuli["inner"] - to_pivot), 0)
-        bounds = np.minimum((squares + annuli["square"] - gaps**2) / 2, np.sqrt(squares * annuli["square"]))
-        bounds += SLACK * (squares + annuli["square"] + squared_lengths(pivots)[annuli["pivot"]])
+        by_gap = (squares + annuli["square"] - gaps**2) / 2 + SLACK * (squares + held_squares)
+        by_pivot = inner_products(rows, pivots)[:, annuli["pivot"]] + np.sqrt(squares) * annuli["outer"]
+        by_length = np.sqrt(squares * annuli["square"])
+        bounds = np.minimum(by_gap, np.minimum(by_pivot, by_length) + SLACK * np.sqrt(squares * held_squares))
         order = np.lexsort((to_pivot, -bounds))[:, places]
         query, place = np.nonzero(np.take_along_axis(bounds, order, 1) >= batch["floor"].to_numpy()[:, None])
         yield pa.record_batch({"query_id": batch["query_id"].take(query), "cell": annuli["cell"][order[query, place]]})

@@ -2,10 +2,12 @@
 
 Every vector is keyed by its nearest pivot and its distance from it, and each pivot's vectors are cut by that
 distance into annuli. A query sorts the annuli by the best score that the triangle inequality allows in them and
-expands through that order in waves. After each wave its k-th score so far rules out the annuli that cannot reach it.
+expands through that order in ever wider waves. After each wave its k-th score so far rules out the annuli that cannot
+reach it, and the search stops when no query has any left.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,8 +24,8 @@ from reelwright.schemas import DOUBLE, LONG, record
 from reelwright.search import tiles
 
 ANNULI_PER_PIVOT = 4
-# The places in a query's order of annuli that each wave takes.
-WAVES = (slice(0, 1), slice(1, 8), slice(8, None))
+# Each wave goes so many times as far down a query's order of annuli as the one before.
+WAVE_GROWTH = 12
 # Below this squared length, no inner product leaves 64 bits.
 MAX_SQUARE = 9.2e18
 
@@ -74,6 +76,14 @@ def build_index(
     return PivotIndex(members, pivots, {name: annuli[name].to_numpy() for name in annuli.column_names})
 
 
+def _waves(n_annuli: int) -> Iterator[slice]:
+    """The places in a query's order of annuli that each wave takes. There is always a first wave."""
+    places = slice(0, 1)
+    while places.start < max(n_annuli, 1):
+        yield places
+        places = slice(places.stop, places.stop * WAVE_GROWTH)
+
+
 def search(index: PivotIndex, queries: DataFrame, k: int, tile_rows: int = 8192) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products for each of ``(vec_id, vector)``.
 
@@ -90,14 +100,16 @@ def search(index: PivotIndex, queries: DataFrame, k: int, tile_rows: int = 8192)
     members = staged(first_per_group(index.members.select("item_id", "vector", "cell"), ["vector"], ["item_id"], k + 1))
 
     lists, floored = None, asked.withColumn("floor", F.lit(int(NO_SCORE)))
-    for places in WAVES:
-        if lists is not None and places.start >= len(index.annuli["cell"]):
-            break
+    for places in _waves(len(index.annuli["cell"])):
         due = partial(due_annuli, pivots=pivots, annuli=index.annuli, places=places)
+        visits = staged(floored.mapInArrow(due, "query_id bigint, cell bigint"))
+        # Bounds only fall and floors only rise, so no wave after an empty one has a visit.
+        if lists is not None and visits.isEmpty():
+            break
         hits = tiles.visit(
             queries=floored,
             items=members.drop("cell"),
-            visits=staged(floored.mapInArrow(due, "query_id bigint, cell bigint")),
+            visits=visits,
             members=members.drop("vector"),
             per_tile=tile_rows,
             kernel=partial(search_annulus, width=width, k=k),

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reelwright.llm import embedding_dedup, pivot_search, queries
-from reelwright.llm.kernels.pivots import due_annuli
+from reelwright.llm.kernels.pivots import add_keys, choose_pivots, due_annuli
 from tests.llm.corpora import groups_of
 from tests.support import AS_IF_LARGE, read_rows, settings, tuples_of
 
@@ -101,6 +101,26 @@ def test_the_search_is_exact_through_ties_and_copies_and_skips_far_annuli(spark)
     assert visits < 0.3 * floors.count() * len(index.annuli["cell"])
 
 
+@pytest.mark.parametrize("scale", [1, 10**6])
+def test_an_annulus_is_due_whenever_a_member_reaches_the_floor_whatever_the_lengths(scale):
+    rng = np.random.default_rng(0)
+    vectors = scale * (rng.integers(-99, 100, (30, 6))[rng.integers(0, 30, 3000)] + rng.integers(-5, 6, (3000, 6)))
+    pivots, radii = choose_pivots(vectors, n_pivots=60, n_annuli=4)
+    (keyed,) = add_keys([pa.record_batch({"vector": list(vectors)})], pivots, radii)
+    extents = {"inner": ("distance", "min"), "outer": ("distance", "max"), "square": ("square", "max")}
+    annuli = keyed.to_pandas().groupby(["cell", "pivot"], as_index=False).agg(**extents)
+    annuli = {name: column.to_numpy() for name, column in annuli.items()}
+
+    asked = rng.integers(-3, 4, (200, 6)) * rng.choice([1, 30, 3000], (200, 1))
+    scores = asked @ vectors.T
+    floors = np.sort(scores)[:, -10]
+    batch = pa.record_batch({"query_id": np.arange(len(asked)), "vector": list(asked), "floor": floors})
+    due = pa.Table.from_batches(due_annuli([batch], pivots, annuli, slice(None)))
+    query, item = np.nonzero(scores >= floors[:, None])
+    assert set(zip(query, keyed["cell"].to_numpy()[item])) <= set(zip(*due.to_pydict().values()))
+    assert len(due) < 0.15 * len(asked) * len(annuli["cell"])
+
+
 def test_odd_vectors_are_searched_as_documented(spark):
     large = 2**31 + 1
     odd = [None, [1, None], [2**62, 2**62], [large, 1], [large], [], [-1, 0, 5]]
