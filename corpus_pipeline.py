@@ -4,12 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before
 All but the last return the columns that they were given, whatever these are called, and no rows for no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.llm import packing, passage_dedup, simhash, toxicity
 from reelwright.llm.queries import read_table, training_labels
-from reelwright.llm.steps import staged
+from reelwright.llm.steps import staged_once
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +58,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each one's result is written as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each one's result is written as Parquet for the next to read.
+
+    With ``output_dir``, which must belong to these tables, the results are kept there by stage, and a run that was
+    stopped goes on after the last stage that it finished.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = staged_once(spark, output_dir and f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs

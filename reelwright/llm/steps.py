@@ -1,9 +1,13 @@
 """Steps that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.relational import skew_join, spread_if_small
+from reelwright.storage.bundles import Save, saved_once
 from reelwright.storage.scratch import materialize
 
 # Rows are told apart by id and a hash of the text, so that null and repeated ids never mix up two texts.
@@ -12,20 +16,40 @@ ROW_KEY = ["doc_id", "version"]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, freeing the shuffle files behind them at once.
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files behind each write of a block as soon as it ends.
 
     Spark would otherwise keep those until its next garbage collection, and a job's disk use would be the sum of
     all its steps instead of the largest.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
         if before != "true":
-            settings.set(_RELEASE_SHUFFLES, before)
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, freeing the shuffle files behind them at once."""
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
+
+
+def staged_once(spark: SparkSession, location: str | None, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows at ``location``, which are computed only if no earlier run finished writing them there.
+
+    Without a location they are temporary, like ``staged`` rows.
+    """
+
+    def build(save: Save) -> None:
+        rows = compute()
+        with _releasing_shuffles(spark):
+            save("rows", rows)
+
+    return saved_once(spark, location, build)["rows"]
 
 
 def staged_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:

@@ -3,6 +3,7 @@
 import inspect
 import random
 import re
+from functools import partial
 
 import pytest
 
@@ -10,7 +11,7 @@ import corpus_pipeline
 from reelwright.llm import queries
 from reelwright.storage.scratch import materialize
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose
-from tests.support import computed_ahead
+from tests.support import computed_ahead, tuples_of
 
 QUERIES = {
     name: query
@@ -43,6 +44,26 @@ def test_empty_tables_give_no_rows(run_on_empty_tables, name):
     assert result.collect() == []
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, [(doc_id, "text") for doc_id in range(4)]).write.parquet(f"{tmp_path}/documents.parquet")
+    started = []
+
+    def run_with(**conditions):
+        def keep(name, spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(keep, name)) for name in conditions])
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/kept")
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        run_with(first="doc_id > 0", second="doc_id < 3 OR isnull(raise_error('stopped by the test'))")
+    for _ in range(2):
+        kept = run_with(first="doc_id > 0", second="doc_id < 3")
+        assert tuples_of(kept) == [(1, "text", *CLASHING), (2, "text", *CLASHING)]
+        assert started == ["first", "second", "second"]
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, library, tmp_path):
     rng = random.Random(0)
     clean = {doc_id: f"{prose(rng, 40)}.\n\n{prose(rng, 40)}." for doc_id in range(100)}
