@@ -22,6 +22,7 @@ from reelwright.llm.steps import hash_sample, one_vector_per_id, staged, staged_
 from reelwright.operators.relational import first_per_group
 from reelwright.schemas import DOUBLE, LONG, record
 from reelwright.search import tiles
+from reelwright.storage.bundles import Save, saved_once
 
 ANNULI_PER_PIVOT = 4
 # Each wave goes so many times as far down a query's order of annuli as the one before.
@@ -51,16 +52,28 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def build_index(
-    rows: DataFrame, annulus_rows: int = 1024, max_pivots: int = 2048, sample_rows: int = 32_768
+    rows: DataFrame,
+    annulus_rows: int = 1024,
+    max_pivots: int = 2048,
+    sample_rows: int = 32_768,
+    location: str | None = None,
 ) -> PivotIndex:
     """Index all of ``(vec_id, vector)``. The arguments lay out the work and never change a result.
 
     Pivots and radii are fitted on at most ``sample_rows`` vectors, aiming at ``annulus_rows`` per annulus. Their
     number is limited by ``max_pivots``, which bounds what every task is sent; larger annuli are searched in parts.
+    With a ``location``, which must belong to these rows, the index is built once and later calls read it from there.
 
     A vector takes no part if it is null, holds a null, or is so long that scores could leave 64 bits. Rows without
     an id are left out, and a repeated id counts once, with its least usable vector.
     """
+    saved = saved_once(rows.sparkSession, location, partial(_save_index, rows, annulus_rows, max_pivots, sample_rows))
+    annuli = saved["annuli"].toArrow().sort_by("cell")
+    extents = {name: annuli[name].to_numpy() for name in annuli.column_names}
+    return PivotIndex(saved["members"], np.array(saved["pivots"], np.int64), extents)
+
+
+def _save_index(rows: DataFrame, annulus_rows: int, max_pivots: int, sample_rows: int, save: Save) -> dict:
     items, sizes = staged_with_totals(_usable(rows), count=F.count("*"), width=F.max(F.size("vector")))
     sample = hash_sample(items, "id", sizes["count"], sample_rows).toArrow()
     n_pivots = min(math.ceil(sizes["count"] / annulus_rows / ANNULI_PER_PIVOT), max_pivots)
@@ -68,12 +81,12 @@ def build_index(
 
     schema = record(items.schema, pivot=LONG, distance=DOUBLE, cell=LONG, square=LONG)
     keyed = items.mapInArrow(partial(add_keys, pivots=pivots, radii=radii), schema)
-    members = staged(keyed.withColumnRenamed("id", "item_id").sortWithinPartitions("pivot", "distance"))
+    members = save("members", keyed.withColumnRenamed("id", "item_id").sortWithinPartitions("pivot", "distance"))
     extents = members.groupBy("cell", "pivot").agg(
         F.min("distance").alias("inner"), F.max("distance").alias("outer"), F.max("square").alias("square")
     )
-    annuli = extents.toArrow().sort_by("cell")
-    return PivotIndex(members, pivots, {name: annuli[name].to_numpy() for name in annuli.column_names})
+    save("annuli", extents)
+    return {"pivots": pivots.tolist()}
 
 
 def _waves(n_annuli: int) -> Iterator[slice]:
