@@ -4,17 +4,20 @@ Unit vectors with a cosine of at least ``t`` are within a squared distance of ``
 has spread that evenly, the axes are cut into blocks; at least one block then holds no more than its share. Each
 block is range-joined under that share: a k-d tree divides it into cells, and a vector meets only the cells in its
 range. Tasks verify the candidates with the full vectors and emit counts and spanning links, never the pairs.
+
+A large group of near copies would crowd the same cells in every block. Those within half the linking angle of the
+group's centre are sure to link with each other, so these links are counted, and the join finds all their others.
 """
 
 import math
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.parsing import finite
-from reelwright.llm.kernels.subspaces import GRID, STEPS, Subspaces, join_tile, route
+from reelwright.llm.kernels.subspaces import GRID, PARTS, STEPS, Crowds, Subspaces, join_tile, route
 from reelwright.llm.steps import hash_sample, one_vector_per_id, staged, staged_with_totals
 from reelwright.operators.graphs import connected_components
 from reelwright.operators.relational import skew_join
@@ -36,7 +39,7 @@ def near_duplicate_vectors(
 
     Returns per id ``vec_id``, ``n_links`` to other vectors, ``component_id``, which is the smallest id that links
     lead to, and ``kept`` for the vector that has it. The other arguments only lay out the work: the axes per block,
-    the vectors per cell, and how many vectors at most are drawn to place the cells' borders.
+    the vectors per cell, and how many vectors at most are drawn to find crowds and place the cells' borders.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing. Shorter vectors
     are filled up with zeros. Equal vectors always link, and are searched once. Rows without an id are left out, and
@@ -50,11 +53,17 @@ def near_duplicate_vectors(
     classes, sizes = staged_with_totals(classes, count=F.count("*"), width=F.max(F.size("vector")))
 
     spaces = random_subspaces(sizes["width"] or 1, threshold, block_size, seed)
+    crowds = Crowds(np.empty((0, len(spaces.rotation))), math.acos(threshold))
     n_cells = min(math.ceil(sizes["count"] / cell_rows), sample_rows // _SAMPLED_PER_CELL)
     if n_cells > 1:
-        sample = hash_sample(classes, "id", sizes["count"], sample_rows).toArrow()
-        spaces = spaces.with_trees(sample["vector"], depth=math.ceil(math.log2(n_cells)))
-    found = staged(_links_per_tile(classes, spaces, threshold, cell_rows))
+        sample = hash_sample(classes, "id", sizes["count"], sample_rows).toArrow()["vector"]
+        crowds = crowds.found_in(sample)
+        parts, _ = crowds.place(sample)
+        spaces = spaces.with_trees(sample.filter(parts == 0), depth=math.ceil(math.log2(n_cells)))
+    router = partial(route, spaces=spaces, crowds=crowds)
+    visits = staged(classes.mapInArrow(router, "id bigint, cell bigint, is_home boolean"))
+    joined = _links_per_tile(classes, visits, spaces, threshold, cell_rows)
+    found = staged(joined.unionByName(_links_in_crowds(classes, visits)))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.where("id != root").selectExpr("id AS source", "root AS target"))
@@ -79,16 +88,30 @@ def random_subspaces(width: int, threshold: float, block_size: int, seed: int) -
     return Subspaces(np.rint(GRID * rotation), block_size, math.ceil(radius**2), np.zeros((n_blocks, 1), np.int64))
 
 
-def _links_per_tile(classes: DataFrame, spaces: Subspaces, threshold: float, cell_rows: int) -> DataFrame:
+def _is_crowd_member() -> Column:
+    return F.col("is_home") & (F.col("cell") % PARTS > 0)
+
+
+def _links_in_crowds(classes: DataFrame, visits: DataFrame) -> DataFrame:
+    """``(id, links, root)`` for the links of each member of a crowd to all its others."""
+    members = visits.where(_is_crowd_member()).groupBy("id").agg(F.min(F.col("cell") % PARTS).alias("crowd"))
+    members = members.join(classes.select("id", "copies"), "id")
+    # Fewer than PARTS rows.
+    totals = F.broadcast(members.groupBy("crowd").agg(F.sum("copies").alias("total"), F.min("id").alias("root")))
+    return members.join(totals, "crowd").selectExpr("id", "total - copies AS links", "root")
+
+
+def _links_per_tile(
+    classes: DataFrame, visits: DataFrame, spaces: Subspaces, threshold: float, cell_rows: int
+) -> DataFrame:
     """``(id, links, root)`` from every tile. A cell that turns out crowded is split into several shards.
 
     A shard's members meet each other where they are, so in its own cell a vector visits only the later shards.
     """
-    visits = staged(classes.mapInArrow(partial(route, spaces=spaces), "id bigint, cell bigint, is_home boolean"))
     asked, held = tiles.lay_out(
         queries=classes.withColumnRenamed("id", "query_id"),
         items=classes.withColumnRenamed("id", "item_id"),
-        visits=visits.withColumnRenamed("id", "query_id"),
+        visits=visits.where(~_is_crowd_member()).withColumnRenamed("id", "query_id"),
         members=visits.where("is_home").withColumnRenamed("id", "item_id"),
         per_tile=2 * cell_rows,
         keep=["is_home", "shards"],

@@ -15,6 +15,12 @@ STEPS = 2000
 # Vectors and the rotation are first rounded to whole multiples of 1 / GRID. Their products are then exact in
 # doubles, in whatever order they are added, so every task finds the same coordinates and none are shuffled.
 GRID = 1 << 20
+# A cell has so many parts: one per crowd, and part 0 for the vectors that are in none.
+PARTS = 64
+# Crowds are looked for among so many sampled vectors, and need at least so many of them.
+_CROWD_SAMPLE, _LEAST_CROWD = 2048, 8
+# Angles are trusted to within this, far more than rounding can change them.
+_ANGLE_SLACK = 1e-6
 
 
 class Subspaces(NamedTuple):
@@ -79,15 +85,49 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def route(batches: Iterator[pa.RecordBatch], spaces: Subspaces) -> Iterator[pa.RecordBatch]:
-    """``(id, cell, is_home)``: each vector's own cell in every block, and the later cells in its range."""
+def _units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    rows = _scaled(vectors, width)
+    return rows / np.sqrt(squared_lengths(rows))[:, None]
+
+
+class Crowds(NamedTuple):
+    """Large groups of near copies. All vectors within half the ``link_angle`` of one of the ``centres`` link."""
+
+    centres: np.ndarray
+    link_angle: float
+
+    def found_in(self, sample: pa.Array | pa.ChunkedArray) -> "Crowds":
+        """Put the centres at the means of the largest groups of linked vectors in a shuffled ``sample``."""
+        units = _units(sample[:_CROWD_SAMPLE], self.centres.shape[1])
+        linked, centres = units @ units.T >= np.cos(self.link_angle), self.centres[:0]
+        while len(centres) < PARTS - 1 and (sizes := linked.sum(axis=1)).max(initial=0) >= _LEAST_CROWD:
+            group = np.flatnonzero(linked[sizes.argmax()])
+            linked[group] = linked[:, group] = False
+            if length := np.linalg.norm(total := units[group].sum(axis=0)):
+                centres = np.vstack([centres, total / length])
+        return self._replace(centres=centres)
+
+    def place(self, vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own part of a cell, and a row that marks the parts in which it could have links."""
+        angles = np.arccos(np.clip(_units(vectors, self.centres.shape[1]) @ self.centres.T, -1, 1))
+        inside, in_reach = angles <= self.link_angle / 2 - _ANGLE_SLACK, angles <= 1.5 * self.link_angle + _ANGLE_SLACK
+        return np.insert(inside, 0, False, axis=1).argmax(axis=1), np.insert(in_reach, 0, True, axis=1)
+
+
+def route(batches: Iterator[pa.RecordBatch], spaces: Subspaces, crowds: Crowds) -> Iterator[pa.RecordBatch]:
+    """``(id, cell, is_home)``: each vector's own part of a cell in every block, and the later ones in its range.
+
+    A member of a crowd leaves out that crowd's parts of other cells.
+    """
     for batch in in_blocks(batches, 1024):
-        coordinates = spaces.rotate(batch["vector"])
+        coordinates, (own, in_reach) = spaces.rotate(batch["vector"]), crowds.place(batch["vector"])
         for block in range(len(spaces.splits)):
             point, cell = spaces.cells_in_range(coordinates[:, block], block)
-            home = spaces.home_cells(coordinates[:, block], block)[point]
+            visit, part = np.nonzero(in_reach[point])
+            point, cell = point[visit], cell[visit] * PARTS + part
+            home = (spaces.home_cells(coordinates[:, block], block) * PARTS + own)[point]
             visits = pa.record_batch({"id": batch["id"].take(point), "cell": cell, "is_home": cell == home})
-            yield visits.filter(cell >= home)
+            yield visits.filter(np.where((part > 0) & (part == own[point]), cell == home, cell >= home))
 
 
 class _Side:
@@ -105,12 +145,13 @@ def join_tile(visitors: pa.Table, members: pa.Table, spaces: Subspaces, threshol
     """``(id, links, root)``: how many links each vector has in this tile, and the lowest id that they lead to.
 
     A pair counts only in the first block that finds it, and there in just one tile. Members meet each other in
-    the tile of their cell's first batch.
+    the tile of their cell's first batch, unless they are of one crowd.
     """
     found = [pa.table(dict.fromkeys(("id", "links", "root"), np.empty(0, np.int64)))]
     if len(members):
-        block, held = members["cell"][0].as_py() >> spaces.depth, _Side(members, "item_id", spaces)
-        if members["batch"][0].as_py() == 0:
+        cell, part = divmod(members["cell"][0].as_py(), PARTS)
+        block, held = cell >> spaces.depth, _Side(members, "item_id", spaces)
+        if part == 0 and members["batch"][0].as_py() == 0:
             found.append(_range_join(held, held, block, spaces.budget, threshold))
         if len(visitors):
             found.append(_range_join(_Side(visitors, "query_id", spaces), held, block, spaces.budget, threshold))

@@ -8,6 +8,7 @@ import pytest
 
 from reelwright.llm import embedding_dedup, pivot_search, queries
 from reelwright.llm.kernels.pivots import add_keys, choose_pivots, due_annuli
+from reelwright.llm.kernels.subspaces import PARTS, Crowds, route
 from tests.llm.corpora import groups_of
 from tests.support import AS_IF_LARGE, read_rows, settings, tuples_of
 
@@ -47,6 +48,27 @@ def test_every_link_is_found_and_counted_once(spark, width, threshold, layout):
     assert found == linked_groups(vectors.astype(float), threshold)
 
 
+@pytest.mark.parametrize("threshold", [-0.5, 0.95, 0.9999])
+def test_crowds_that_touch_lose_and_repeat_no_link(spark, threshold):
+    rng = np.random.default_rng(0)
+    angles = np.concatenate([rng.normal(rng.choice([0, 0.3, 0.7, 3], 400), 0.03), rng.uniform(-0.5, 1.5, 100)])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])[[*range(500), *range(40)]]
+    rows = table(spark, enumerate(vectors.tolist()), "embedding", "double")
+    found = embedding_dedup.near_duplicate_vectors(rows, threshold, block_size=1, cell_rows=40)
+    assert tuples_of(found) == linked_groups(vectors, threshold)
+
+
+def test_a_crowd_of_near_copies_is_never_sent_to_meet_itself():
+    rng = np.random.default_rng(0)
+    vectors = np.vstack([rng.normal(size=64) + rng.normal(0, 0.05, (500, 64)), rng.normal(size=(1000, 64))])
+    batch = pa.record_batch({"id": np.arange(len(vectors)), "vector": list(vectors)})
+    spaces = embedding_dedup.random_subspaces(64, 0.95, block_size=8, seed=1).with_trees(batch["vector"], depth=4)
+    crowds = Crowds(np.empty((0, 64)), np.arccos(0.95)).found_in(batch["vector"])
+    visits = pa.Table.from_batches(route([batch], spaces, crowds)).to_pandas()
+    to_crowds = visits[visits.cell % PARTS > 0]
+    assert to_crowds.is_home.all() and set(to_crowds.id) == set(range(500))
+
+
 @pytest.mark.parametrize("width", [8, 64, 768])
 def test_a_pair_on_the_threshold_stays_in_budget_when_all_blocks_are_equally_far(width):
     rng, spaces = np.random.default_rng(width), embedding_dedup.random_subspaces(width, 0.95, block_size=8, seed=1)
@@ -121,6 +143,14 @@ def test_an_annulus_is_due_whenever_a_member_reaches_the_floor_whatever_the_leng
     assert len(due) < 0.15 * len(asked) * len(annuli["cell"])
 
 
+def test_a_saved_index_is_searched_without_its_rows(spark, tmp_path):
+    vectors = np.random.default_rng(1).integers(-9, 10, (40, 4))
+    rows = table(spark, enumerate(vectors.tolist()), "vector", "int")
+    pivot_search.build_index(rows, location=f"{tmp_path}/index")
+    index = pivot_search.build_index(rows.limit(0), location=f"{tmp_path}/index")
+    assert tuples_of(pivot_search.search(index, rows, k=3)) == best_products(vectors, range(40), 3)
+
+
 def test_odd_vectors_are_searched_as_documented(spark):
     large = 2**31 + 1
     odd = [None, [1, None], [2**62, 2**62], [large, 1], [large], [], [-1, 0, 5]]
