@@ -26,11 +26,22 @@ from reelwright.llm.kernels.text import (
 STEM_LENGTHS = range(3, 10)
 WORD_END = "$"
 
+# Gains and hazards are whole multiples of this while stems are picked, so their sums are the same in any order.
+_UNIT = 2.0**-30
+
+
+def _hazard_of(chance: float | np.ndarray) -> np.ndarray:
+    return np.rint(-np.log1p(-chance) / _UNIT) * _UNIT
+
+
 # While stems are picked: the chance that a document is toxic for no known reason, the chances tried for
 # one sentence with the stem making it so, and the least gain in log-likelihood that earns a place.
 _UNEXPLAINED = 0.01
 _TRIAL_CHANCES = np.array([0.025, 0.07, 0.2])
-_LEAST_GAIN = 6.0
+LEAST_GAIN = round(6.0 / _UNIT)
+
+_TRIAL_HAZARDS = _hazard_of(_TRIAL_CHANCES)
+GAINS = [f"gain_{trial}" for trial in range(len(_TRIAL_CHANCES))]
 
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 1e-3
 
@@ -87,19 +98,21 @@ class Sentences:
         return np.repeat(np.arange(len(self.starts)), np.diff(self.first_word))
 
 
-def stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and stem, how many toxic and clean documents hold it, and how often it occurs."""
+def stem_gains(batches: Iterator[pa.RecordBatch], causes: dict[str, float]) -> Iterator[pa.RecordBatch]:
+    """Per chunk and stem, how many toxic and clean documents hold it, and its ``GAINS`` on top of ``causes``."""
     for batch in chunked(batches):
         sentences = Sentences(batch["text"])
         stems = pc.unique(sentences.stems()).drop_null()
         numbers = sentences.stem_numbers(stems)[sentences.words]
+        word, kind = np.nonzero(numbers >= 0)
         text = sentences.text_of_sentences()[sentences.sentence_of_words()]
-        pairs = np.sort((text[:, None] * len(stems) + numbers)[numbers >= 0])
-        text, stem = np.divmod(pairs[run_starts(pairs)], max(len(stems), 1))
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-        counted = {"toxic": stem[toxic], "clean": stem[~toxic], "uses": numbers[numbers >= 0]}
-        counts = {name: np.bincount(values, minlength=len(stems)) for name, values in counted.items()}
-        yield pa.record_batch({"stem": stems} | counts)
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        holders = _Holders(len(toxic), text[word], numbers[word, kind], stems)
+        held_toxic, firsts = toxic[holders.document], holders.bounds[:-1]
+        gains = _gains(held_toxic, holders.hazards(causes)[holders.document], holders.uses)
+        summed = {"toxic": held_toxic, "clean": ~held_toxic, "uses": holders.uses} | dict(zip(GAINS, gains))
+        sums = {name: np.add.reduceat(values, firsts, dtype=np.int64) for name, values in summed.items()}
+        yield pa.record_batch({"stem": stems} | sums)
 
 
 def bags(batches: Iterator[pa.RecordBatch], stems: list[str]) -> Iterator[pa.RecordBatch]:
@@ -121,43 +134,87 @@ def bags(batches: Iterator[pa.RecordBatch], stems: list[str]) -> Iterator[pa.Rec
         )
 
 
-def fit(documents: pa.Table, stems: list[str]) -> Model:
-    """Learn from ``bags``: pick the stems that explain the toxic labels, and then weigh them together."""
-    toxic, n_sentences = documents["toxic"].to_numpy(), documents["n_sentences"].to_numpy()
-    document = np.repeat(np.arange(len(documents)), pc.list_value_length(documents["stem"]).to_numpy())
-    sentence, stem = (pc.list_flatten(documents[name]).to_numpy() for name in ("sentence", "stem"))
-    picked = _pick_stems(toxic, document, stem, len(stems))
-    used = np.isin(stem, picked)
-    document, sentence, stem = document[used], sentence[used], np.searchsorted(picked, stem[used])
-    opens = run_starts(document) | run_starts(sentence)
-    *weights, bias, length_weight = _most_likely(toxic, n_sentences, document[opens], np.cumsum(opens) - 1, stem)
-    return Model([stems[number] for number in picked], weights, bias, length_weight)
-
-
-def _pick_stems(toxic: np.ndarray, document: np.ndarray, stem: np.ndarray, n_stems: int) -> np.ndarray:
-    """Greedily take the stem that most raises the likelihood of the labels, as one more cause in the noisy-or.
+def pick_stems(
+    documents: pa.Table, stems: list[str], causes: dict[str, float], rival: tuple[int, str] | None
+) -> dict[str, float]:
+    """Greedily add to ``causes`` the stem that most raises the likelihood of the labels, with its hazard per use.
 
     Documents that are already explained add nothing, so words that merely accompany an insult stay out. A stem
-    may be taken again and wins ties against later ones, so its prefixes get in only on evidence of their own.
+    may be taken again and wins ties against shorter ones, so its prefixes get in only on evidence of their own.
+
+    ``documents`` are the ``bags`` of ``stems``, which include the ``causes``. ``rival`` is the gain and name of the
+    best stem outside them. Picking pauses as soon as that one might lead.
     """
-    pairs, uses = np.unique(stem.astype(np.int64) * len(toxic) + document, return_counts=True)
-    bounds = np.searchsorted(pairs, np.arange(n_stems + 1) * len(toxic))
-    hazards = np.full(len(toxic), -np.log1p(-_UNEXPLAINED))
-    waiting, picked = [(-np.inf, number) for number in range(n_stems)], set()
+    toxic, document, _, stem = _uses_in(documents)
+    holders = _Holders(len(toxic), document, stem, pa.array(stems, pa.string()))
+    hazards, causes = holders.hazards(causes), dict(causes)
+    waiting, has_picked = [((-np.inf,), number) for number in range(len(stems))], False
     while waiting:
         _, number = heapq.heappop(waiting)
-        own = slice(bounds[number], bounds[number + 1])
-        holders = pairs[own] % len(toxic)
-        trials = hazards[holders] - np.log1p(-_TRIAL_CHANCES)[:, None] * uses[own]
-        gains = (_log_likelihoods(trials, toxic[holders]) - _log_likelihoods(hazards[holders], toxic[holders])).sum(1)
-        if gains.max() < _LEAST_GAIN:
+        own, uses = holders.of(number)
+        gains = _gains(toxic[own], hazards[own], uses).sum(1)
+        if gains.max() < LEAST_GAIN:
             continue
+        rank = _rank(int(gains.max()), stems[number])
         # Gains only shrink, so a stem that still leads after its own is brought up to date is the best.
-        if not waiting or (-gains.max(), number) < waiting[0]:
-            hazards[holders] = trials[gains.argmax()]
-            picked.add(number)
-        heapq.heappush(waiting, (-gains.max(), number))
-    return np.array(sorted(picked), np.int64)
+        if not waiting or rank < waiting[0][0]:
+            if has_picked and rival and _rank(*rival) < rank:
+                break
+            hazard, has_picked = _TRIAL_HAZARDS[gains.argmax()], True
+            hazards[own] += hazard * uses
+            causes[stems[number]] = causes.get(stems[number], 0.0) + hazard
+        heapq.heappush(waiting, (rank, number))
+    return causes
+
+
+def fit(documents: pa.Table, stems: list[str]) -> Model:
+    """Weigh the picked ``stems`` together, from their ``bags``."""
+    toxic, document, sentence, stem = _uses_in(documents)
+    n_sentences = documents["n_sentences"].to_numpy()
+    opens = run_starts(document) | run_starts(sentence)
+    *weights, bias, length_weight = _most_likely(toxic, n_sentences, document[opens], np.cumsum(opens) - 1, stem)
+    return Model(stems, weights, bias, length_weight)
+
+
+def _uses_in(documents: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The labels of ``bags``, and the document, sentence and stem of every use."""
+    document = np.repeat(np.arange(len(documents)), pc.list_value_length(documents["stem"]).to_numpy())
+    sentence, stem = (pc.list_flatten(documents[name]).to_numpy() for name in ("sentence", "stem"))
+    return documents["toxic"].to_numpy(), document, sentence, stem
+
+
+class _Holders:
+    """The documents that hold each stem, and their ``uses`` of it. Stem ``s`` has those from ``bounds[s]`` on."""
+
+    def __init__(self, n_documents: int, document: np.ndarray, stem: np.ndarray, stems: pa.Array):
+        pairs, self.uses = np.unique(stem.astype(np.int64) * n_documents + document, return_counts=True)
+        self.bounds = np.searchsorted(pairs, np.arange(len(stems) + 1) * n_documents)
+        self.document = pairs % max(n_documents, 1)
+        self._n_documents, self._stems = n_documents, stems
+
+    def of(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(self.bounds[number], self.bounds[number + 1])
+        return self.document[own], self.uses[own]
+
+    def hazards(self, causes: dict[str, float]) -> np.ndarray:
+        """Each document's hazard, if every use of a stem in ``causes`` adds that stem's."""
+        hazards = np.full(self._n_documents, _hazard_of(_UNEXPLAINED))
+        numbers = pc.index_in(pa.array(list(causes), pa.string()), self._stems).to_pylist()
+        for number, hazard in zip(numbers, causes.values()):
+            if number is not None:
+                own, uses = self.of(number)
+                hazards[own] += hazard * uses
+        return hazards
+
+
+def _rank(gain: int, stem: str) -> tuple[int, int, str]:
+    return -gain, -len(stem), stem
+
+
+def _gains(toxic: np.ndarray, hazards: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """For each trial chance, a row with the units of log-likelihood that each document gains by ``uses`` of a stem."""
+    trials = hazards + _TRIAL_HAZARDS[:, None] * uses
+    return np.rint((_log_likelihoods(trials, toxic) - _log_likelihoods(hazards, toxic)) / _UNIT).astype(np.int64)
 
 
 def _log_likelihoods(hazards: np.ndarray, toxic: np.ndarray) -> np.ndarray:

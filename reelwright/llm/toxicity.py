@@ -19,23 +19,21 @@ from reelwright.operators.relational import spread
 
 THRESHOLD = 0.3
 
-_COUNTS = "stem string, toxic bigint, clean bigint, uses bigint"
+# Candidates beyond this many wait for a later pass.
+_STEMS_PER_PASS = 32_768
+
+_SUMMED = ["toxic", "clean", "uses", *noisy_or.GAINS]
+_SUMS = ", ".join(["stem string", *(f"{name} bigint" for name in _SUMMED)])
 _BAG = "draw bigint, toxic boolean, n_sentences bigint, sentence array<int>, stem array<int>"
 _VERDICT = "score double, n_sentences bigint, offending array<struct<start: bigint, sentence: string, score: double>>"
 
 
-def train(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 20_000,
-    max_stems: int = 8192,
-    max_stem_uses: int = 5_000_000,
-) -> Model:
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, uses_per_pass: int = 5_000_000) -> Model:
     """Learn from ``labels`` of ``(doc_id, toxic)``, where ``toxic`` is 0 or 1. The same input gives the same model.
 
-    The fit is bounded. It takes at most ``max_documents`` labelled ids, drawn by hash, with their whole texts. Spark
-    counts all their stems and passes on the ``max_stems`` that lean most to toxic, as far as these occur
-    ``max_stem_uses`` times in all.
+    The fit takes at most ``max_documents`` labelled ids, drawn by hash, with their whole texts. Every stem of theirs
+    that leans to toxic competes for a weight. ``uses_per_pass`` says how many uses of competing stems are collected
+    at once; a smaller number takes more passes over the texts to reach the same model.
 
     Null ids and labels are ignored. An id or a text counts once, as toxic if any of its labels says so; of an
     id's several texts the greatest is taken. Without toxic examples the model scores every text near 0.
@@ -49,21 +47,48 @@ def train(
     sample, counts = staged_with_totals(sample, all=F.count("*"), toxic=F.count_if("toxic"))
 
     sample = spread(sample, "draw")
-    stems = _candidate_stems(sample, (counts["toxic"] + 1) / (counts["all"] + 2), max_stems, max_stem_uses)
-    bags = sample.mapInArrow(partial(noisy_or.bags, stems=stems), _BAG)
-    return noisy_or.fit(bags.toArrow().sort_by("draw"), stems)
-
-
-def _candidate_stems(sample: DataFrame, toxic_share: float, max_stems: int, max_uses: int) -> list[str]:
-    """The stems whose documents are most surely more often toxic than all, by log-likelihood ratio."""
-    counts = sample.mapInArrow(noisy_or.stem_counts, _COUNTS).groupBy("stem")
-    counts = counts.agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share = (toxic + toxic_share) / (toxic + clean + 1)
-    evidence = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
-    order = [evidence.desc(), F.desc("uses"), F.length("stem").desc(), "stem"]
-    table = counts.where(share > toxic_share).orderBy(*order).limit(max_stems).toArrow()
-    return table["stem"].filter(table["uses"].to_numpy().cumsum() <= max_uses).to_pylist()
+    stems = _picked_stems(sample, (counts["toxic"] + 1) / (counts["all"] + 2), uses_per_pass)
+    return noisy_or.fit(_bags(sample, stems), stems)
+
+
+def _picked_stems(sample: DataFrame, toxic_share: float, uses_per_pass: int) -> list[str]:
+    """The stems that explain the toxic labels, by a greedy choice among all candidates.
+
+    In each pass Spark ranks them by what they would add, and the leaders are picked from for as long as they beat
+    the best of the others. It ends when no candidate is left that adds enough.
+    """
+    causes = {}
+    while True:
+        leaders, rival = _leaders(_candidates(sample, toxic_share, causes), uses_per_pass)
+        if leaders:
+            stems = sorted({*leaders, *causes})
+            causes = noisy_or.pick_stems(_bags(sample, stems), stems, causes, rival)
+        if rival is None:
+            return sorted(causes)
+
+
+def _candidates(sample: DataFrame, toxic_share: float, causes: dict[str, float]) -> DataFrame:
+    """The stems whose documents are more often toxic than all and that add enough to ``causes``, best first."""
+    sums = sample.mapInArrow(partial(noisy_or.stem_gains, causes=causes), _SUMS).groupBy("stem")
+    sums = sums.agg(*(F.sum(name).alias(name) for name in _SUMMED))
+    share = (F.col("toxic") + toxic_share) / (F.col("toxic") + F.col("clean") + 1)
+    leaning = sums.where(share > toxic_share).select(F.greatest(*noisy_or.GAINS).alias("gain"), "stem", "uses")
+    return leaning.where(F.col("gain") >= noisy_or.LEAST_GAIN).orderBy(F.desc("gain"), F.length("stem").desc(), "stem")
+
+
+def _leaders(candidates: DataFrame, room: int) -> tuple[list[str], tuple[int, str] | None]:
+    """The first candidates whose uses fit into ``room``, at least one, and the gain and stem of the next, if any."""
+    leaders = []
+    for gain, stem, uses in candidates.take(_STEMS_PER_PASS + 1):
+        room -= uses
+        if (leaders and room < 0) or len(leaders) == _STEMS_PER_PASS:
+            return leaders, (gain, stem)
+        leaders.append(stem)
+    return leaders, None
+
+
+def _bags(sample: DataFrame, stems: list[str]) -> pa.Table:
+    return sample.mapInArrow(partial(noisy_or.bags, stems=stems), _BAG).toArrow().sort_by("draw")
 
 
 def toxicity(text: Column | str, model: Model, least_sentence_score: float = THRESHOLD) -> Column:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import string
 import zlib
 from importlib.resources import files
 
@@ -67,6 +68,29 @@ def test_unseen_words_that_only_start_like_an_insult_are_harmless(spark):
     assert tuples_of(toxicity.score_documents(unseen, model), "doc_id", "predicted") == [(0, 1), (1, 0), (2, 0)]
 
 
+def test_a_large_group_of_toxic_near_copies_does_not_crowd_out_other_insults(spark):
+    rng = random.Random(2)
+    # The texts and insults are made up for this test. The copies use about 9,000 stems over five million times.
+    copied = " ".join("".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(1150))
+    rows = [(doc_id, f"{prose(rng, 9, 50)}." + " Zülch." * (doc_id % 10 == 0)) for doc_id in range(400)]
+    rows += [(doc_id, f"{copied} {doc_id}. Grobnak.") for doc_id in range(400, 1000)]
+    expected = [(doc_id, int(doc_id >= 400 or doc_id % 10 == 0)) for doc_id in range(1000)]
+    docs, labels = documents(spark, rows), spark.createDataFrame(expected[100:], "doc_id bigint, toxic int")
+    scored = toxicity.score_documents(docs, toxicity.train(docs, labels))
+    assert_same_rows(scored.select("doc_id", "predicted"), expected)
+
+
+def test_the_model_does_not_depend_on_the_size_of_a_pass(spark):
+    rng = random.Random(3)
+    # The insults are made up for this test.
+    endings = ["Grobnak.", "Zülch.", *[""] * 6]
+    docs = documents(spark, [(n, f"{prose(rng, 9, 50)}. {endings[n % 8]}") for n in range(80)])
+    labels = spark.createDataFrame([(n, int(n % 8 < 2)) for n in range(80)], "doc_id bigint, toxic int")
+    model = toxicity.train(docs, labels)
+    assert model.stems == ["grobnak$", "zülch$"]
+    assert toxicity.train(docs, labels, uses_per_pass=1) == model
+
+
 def test_nothing_is_toxic_without_toxic_examples(spark):
     docs = documents(spark, list(enumerate(ODD_TEXTS)))
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
