@@ -45,15 +45,23 @@ GAINS = [f"gain_{trial}" for trial in range(len(_TRIAL_CHANCES))]
 
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 1e-3
 
+# A lead of so few clean labels over toxic ones may be a labelling mistake, and leaves a stem decisive.
+_STRAY_LABELS = 1
+
 
 class Model(NamedTuple):
     """A sentence's log-odds of being toxic: the ``bias``, the ``weights`` of its words' ``stems``, and
-    ``length_weight`` times the logarithm of its document's number of sentences."""
+    ``length_weight`` times the logarithm of its document's number of sentences.
+
+    The last keeps harmless sentences from adding up to a toxic text. It is left out for a sentence with one of the
+    ``decisive`` stems, which therefore scores the same in a text of any length.
+    """
 
     stems: list[str]
     weights: list[float]
     bias: float
     length_weight: float
+    decisive: list[bool]
 
 
 class Sentences:
@@ -168,12 +176,20 @@ def pick_stems(
 
 
 def fit(documents: pa.Table, stems: list[str]) -> Model:
-    """Weigh the picked ``stems`` together, from their ``bags``."""
+    """Weigh the picked ``stems`` together, from their ``bags``.
+
+    A first fit lets length dilute every stem. That is right for one that ordinary words share, and then the labels
+    show it: the documents that hold it too thinly to seem toxic are indeed clean. All other stems are decisive.
+    """
     toxic, document, sentence, stem = _uses_in(documents)
-    n_sentences = documents["n_sentences"].to_numpy()
     opens = run_starts(document) | run_starts(sentence)
-    *weights, bias, length_weight = _most_likely(toxic, n_sentences, document[opens], np.cumsum(opens) - 1, stem)
-    return Model(stems, weights, bias, length_weight)
+    instances = toxic, documents["n_sentences"].to_numpy(), document[opens], np.cumsum(opens) - 1, stem
+    _, hazards = _most_likely(*instances, np.zeros(len(stems), bool))
+    votes = np.where(toxic, -1, 1) * (hazards < _hazard_of(0.5))
+    holders = _Holders(len(toxic), document, stem, pa.array(stems, pa.string()))
+    decisive = np.add.reduceat(votes[holders.document], holders.bounds[:-1]) <= _STRAY_LABELS
+    (*weights, bias, length_weight), _ = _most_likely(*instances, decisive)
+    return Model(stems, weights, bias, length_weight, decisive.tolist())
 
 
 def _uses_in(documents: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -223,17 +239,23 @@ def _log_likelihoods(hazards: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def _most_likely(
-    toxic: np.ndarray, n_sentences: np.ndarray, document: np.ndarray, sentence: np.ndarray, stem: np.ndarray
-) -> list[float]:
-    """Stem weights, bias and length weight, by gradient ascent with Adam.
+    toxic: np.ndarray,
+    n_sentences: np.ndarray,
+    document: np.ndarray,
+    sentence: np.ndarray,
+    stem: np.ndarray,
+    decisive: np.ndarray,
+) -> tuple[list[float], np.ndarray]:
+    """Stem weights, bias and length weight, by gradient ascent with Adam, and the documents' hazards.
 
     ``document`` has a value per sentence with stems, and ``sentence`` and ``stem`` one per use. All other
     sentences of a document score alike, and are one instance with a count.
     """
-    n_stems = stem.max(initial=-1) + 1
+    n_stems = len(decisive)
     copies = np.concatenate([np.ones(len(document)), n_sentences - np.bincount(document, minlength=len(toxic))])
     document = np.concatenate([document, np.arange(len(toxic))])
     length = np.log(np.maximum(n_sentences, 1))[document]
+    length[sentence[decisive[stem]]] = 0
     values = np.array([*[-np.log(_UNEXPLAINED)] * n_stems, np.log(_UNEXPLAINED), -1.0])
     mean = square = np.zeros_like(values)
     for step in range(1, _STEPS + 1):
@@ -247,16 +269,20 @@ def _most_likely(
         values += _STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         # Length may offset the number of sentences, but must not let padding hide an insult any further.
         values[-1] = np.clip(values[-1], -1, 0)
-    return values.tolist()
+    return values.tolist(), totals
 
 
 def judge(texts: pa.Array, model: Model, least_sentence_score: float) -> pa.Array:
     """Each text's score, and those of its sentences that score at least ``least_sentence_score``."""
     sentences = Sentences(texts)
     text, n_sentences = sentences.text_of_sentences(), np.diff(sentences.first)
-    of_words = np.append(model.weights, 0.0)[sentences.stem_numbers(pa.array(model.stems, pa.string()))].sum(axis=1)
+    numbers = sentences.stem_numbers(pa.array(model.stems, pa.string()))
+    of_words = np.append(model.weights, 0.0)[numbers].sum(axis=1)
     logits = np.add.reduceat(of_words[sentences.words], sentences.first_word[:-1])
-    hazards = np.logaddexp(0, logits + model.bias + model.length_weight * np.log(n_sentences[text]))
+    decisive_words = np.array([*model.decisive, False])[numbers].any(axis=1)
+    decisive = np.logical_or.reduceat(decisive_words[sentences.words], sentences.first_word[:-1])
+    length = np.where(decisive, 0, np.log(n_sentences[text]))
+    hazards = np.logaddexp(0, logits + model.bias + model.length_weight * length)
     scores = -np.expm1(-hazards)
 
     offending = np.flatnonzero(scores >= least_sentence_score)

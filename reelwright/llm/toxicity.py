@@ -3,6 +3,9 @@
 Only documents are labelled. A logistic model scores each sentence from its words' stems, and the scores
 combine by noisy-or, ``1 - prod(1 - score)``. Fitting that to the labels teaches the sentence model, which then
 points to the offending sentences. Words must be set apart by spaces or punctuation.
+
+An insult counts in full however long the text is. A stem that the labels show to be harmless when it is rare in a
+text, such as a prefix that ordinary words share, counts by its share of the text's sentences instead.
 """
 
 from functools import partial

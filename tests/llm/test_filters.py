@@ -91,6 +91,28 @@ def test_the_model_does_not_depend_on_the_size_of_a_pass(spark):
     assert toxicity.train(docs, labels, uses_per_pass=1) == model
 
 
+def test_a_long_text_neither_hides_an_insult_nor_adds_up_ambiguous_words(spark):
+    rng = random.Random(4)
+
+    def text(n_sentences: int, word: str = "", uses: int = 0) -> str:
+        return " ".join(f"{prose(rng, 6, 300)} {word * (n < uses)}." for n in range(n_sentences))
+
+    # Both words are made up for this test. The first is always an insult, and the second only where it abounds.
+    sizes = [rng.randrange(8, 40) for _ in range(60)]
+    examples = [(text(size, "grobnak", size // 4), int(n % 20 > 0)) for n, size in enumerate(sizes)]
+    examples += [(text(size, "zülch", size // 2), 1) for size in sizes]
+    examples += [(text(60, "zülch", 1), 0) for _ in range(30)] + [(text(size), 0) for size in sizes * 10]
+    labels = spark.createDataFrame([(n, toxic) for n, (_, toxic) in enumerate(examples)], "doc_id bigint, toxic int")
+    model = toxicity.train(documents(spark, [(n, example) for n, (example, _) in enumerate(examples)]), labels)
+
+    long_clean = text(5000, "zülch", 10)
+    texts = ["You grobnak.", f"{long_clean} You grobnak. {long_clean}", long_clean, text(10, "zülch", 5)]
+    scored = toxicity.score_documents(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    assert [row.predicted for row in scored] == [1, 1, 0, 1]
+    (alone,), (buried,) = scored[0].offending, scored[1].offending
+    assert (buried.sentence, buried.score) == ("You grobnak.", alone.score)
+
+
 def test_nothing_is_toxic_without_toxic_examples(spark):
     docs = documents(spark, list(enumerate(ODD_TEXTS)))
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
