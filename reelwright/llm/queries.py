@@ -1,18 +1,21 @@
 """Each corpus operator with its usual settings, applied to a folder of tables.
 
 The tables are Parquet: ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``embeddings``
-(vec_id, embedding) and ``pages`` (page_id, url, html). Where an operator's output is as large as the corpus, its
-query returns counts and checksums of it, by which two runs can be compared.
+(vec_id, embedding), ``pages`` (page_id, url, html) and ``benchmark`` (text). Where an operator's output is as large
+as the corpus, its query returns counts and checksums of it, by which two runs can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.llm import (
+    aligned_pieces,
     embedding_dedup,
     packing,
     passage_dedup,
+    periodic_runs,
     pivot_search,
+    resampling,
     simhash,
     streaming_bpe,
     suffix_dedup,
@@ -112,3 +115,26 @@ def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = suffix_dedup.remove_repeated_bytes(read_table(spark, tables_dir, "documents"), length=200)
     n_spans = F.size("spans").cast("bigint").alias("n_spans")
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece tokens, and checksums of its ids, their text and their source spans."""
+    docs = read_table(spark, tables_dir, "documents")
+    return aligned_pieces.encode_documents(docs, aligned_pieces.load_model(), packed=True, decode=True).select(
+        "doc_id",
+        F.expr("octet_length(ids) DIV 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.crc32(F.concat("begins", "ends")).alias("spans_crc32"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's weight towards the benchmark's wording, and its rank if it is among the 5% that are drawn."""
+    docs, target = (read_table(spark, tables_dir, table) for table in ("documents", "benchmark"))
+    return resampling.resample(docs, target, share=0.05, min_words=20, seed=42)
+
+
+def periodic_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's passages that repeat back to back, and what is left of it without the repeats."""
+    return periodic_runs.summarize(periodic_runs.find_periodic_runs(read_table(spark, tables_dir, "documents")))

@@ -3,7 +3,9 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
+import numpy as np
 import xxhash
 from hypothesis import strategies
 
@@ -119,3 +121,29 @@ def groups_of(n_nodes: int, links) -> list[int]:
 def close_pairs(fingerprints: list[int], max_distance: int):
     unsigned = [value % 2**64 for value in fingerprints]
     return ((i, j) for i, a in enumerate(unsigned) for j in range(i) if (a ^ unsigned[j]).bit_count() <= max_distance)
+
+
+def periodic_runs_of(words: list, min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """``(start, length, period)`` of every run, from comparing the words with themselves at every lag."""
+    codes, runs = np.unique(words, return_inverse=True)[1], []
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(codes[period:] == codes[:-period], prepend=False, append=False))
+        for start, stop in edges.reshape(-1, 2)[np.diff(edges)[::2] >= (min_repeats - 1) * period].tolist():
+            run = words[start : stop + period]
+            if len(run) >= min_words and not any(run[lag:] == run[:-lag] for lag in range(1, period)):
+                runs.append((start, len(run), period))
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: list[str], runs: list[tuple[int, int, int]]) -> list[str]:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
+
+
+def run_summary(words: list[str]) -> tuple:
+    runs = periodic_runs_of(words)
+    longest, kept = max(runs, key=lambda run: run[1], default=None), without_repeats(words, runs)
+    figures = (*longest, 1000 * longest[1] // longest[2]) if longest else (None,) * 4
+    texts = "".join("{},{},{}\n".format(*run) for run in runs), " ".join(kept)
+    digests = (sha256(text.encode()).hexdigest() for text in texts)
+    return len(runs), *figures, *digests, len(words), len(words) - len(kept)
