@@ -1,158 +1,11 @@
-"""Scoring one tile of sparse vectors, each with space-separated ``terms``, ``weights`` and ``dense`` values."""
+"""Similarity within lists of sparse vectors, each with space-separated ``terms``, ``weights`` and ``dense`` values."""
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelwright.kernels.selection import best_hits, padded
-
-# A term that this share of both sides holds is cheaper as a matrix row than as a posting list.
-COMMON_SHARE = 1 / 16
-
-
-class Entries(NamedTuple):
-    """The elements of a list column: their row, their number in the tile's vocabulary, their weight."""
-
-    rows: np.ndarray
-    codes: np.ndarray
-    weights: np.ndarray
-
-    def take(self, chosen) -> "Entries":
-        return Entries(self.rows[chosen], self.codes[chosen], self.weights[chosen])
-
-
-def _entries(*tables: pa.Table) -> tuple[int, list[Entries]]:
-    """The number of distinct terms in ``tables``, and each table's entries under one numbering of them."""
-    terms = pa.concat_arrays([table["terms"].combine_chunks() for table in tables])
-    encoded = pc.split_pattern(terms.filter(pc.not_equal(terms, "")), " ").flatten().dictionary_encode()
-    codes, entries = encoded.indices.to_numpy(), []
-    for table in tables:
-        weights = table["weights"].combine_chunks()
-        rows = pc.list_parent_indices(weights).to_numpy()
-        entries.append(Entries(rows, codes[: len(rows)], weights.flatten().to_numpy()))
-        codes = codes[len(rows) :]
-    return len(encoded.dictionary), entries
-
-
-def _dense(table: pa.Table) -> np.ndarray:
-    values = pc.list_flatten(table["dense"]).to_numpy()
-    return values.reshape(len(table), len(values) // max(len(table), 1))
-
-
-class Postings:
-    """An inverted index over item entries."""
-
-    def __init__(self, entries: Entries, n_codes: int):
-        self.entries = entries.take(np.argsort(entries.codes, kind="stable"))
-        self.lengths = np.bincount(entries.codes, minlength=n_codes)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-
-    def add_matches(self, queries: Entries, rows: slice, combine: np.ufunc, block: np.ndarray) -> None:
-        """Add the combined weights of every entry that a query in ``rows`` shares with an item."""
-        asked = queries.take(slice(*np.searchsorted(queries.rows, [rows.start, rows.stop])))
-        lengths = self.lengths[asked.codes]
-        matched = np.repeat(self.starts[asked.codes] - np.cumsum(lengths) + lengths, lengths)
-        matched += np.arange(len(matched))
-        cells = np.repeat((asked.rows - rows.start) * block.shape[1], lengths)
-        cells += self.entries.rows[matched]
-        np.add.at(block.reshape(-1), cells, combine(np.repeat(asked.weights, lengths), self.entries.weights[matched]))
-
-
-class Overlap:
-    """Sums over shared terms of the product, or the minimum, of the two weights."""
-
-    def __init__(self, queries: pa.Table, items: pa.Table, combine: np.ufunc):
-        n_terms, (asked, held) = _entries(queries, items)
-        askers, holders = (np.bincount(side.codes, minlength=n_terms) for side in (asked, held))
-        common = (askers > COMMON_SHARE * len(queries)) & (holders > COMMON_SHARE * len(items))
-        rare = ~common & (askers > 0) & (holders > 0)
-        self.combine = combine
-        self.query_matrix = self._matrix(asked, common, len(queries)).T
-        self.item_matrix = self._matrix(held, common, padded(len(items)))
-        self.rare = asked.take(rare[asked.codes])
-        self.postings = Postings(held.take(rare[held.codes]), n_terms)
-
-    @staticmethod
-    def _matrix(entries: Entries, common: np.ndarray, width: int) -> np.ndarray:
-        chosen = entries.take(common[entries.codes])
-        matrix = np.zeros((common.sum(), width))
-        matrix[np.cumsum(common)[chosen.codes] - 1, chosen.rows] = chosen.weights
-        return matrix
-
-    def include(self, query_values: np.ndarray, item_values: np.ndarray) -> None:
-        """Treat further coordinates as terms that every vector holds."""
-        self.query_matrix = np.hstack([self.query_matrix, query_values])
-        self.item_matrix = np.vstack([self.item_matrix, item_values.T])
-
-    def fill(self, rows: slice, block: np.ndarray) -> None:
-        weights = self.query_matrix[rows]
-        if self.combine is np.multiply:
-            np.matmul(weights, self.item_matrix, out=block)
-        else:
-            block.fill(0)
-            for row, term in zip(*np.nonzero(weights)):
-                block[row] += self.combine(weights[row, term], self.item_matrix[term])
-        self.postings.add_matches(self.rare, rows, self.combine, block)
-
-
-class Exclusions:
-    """The items that a query must not get: its ``skip_id``, and those with one of its ``skip_labels``."""
-
-    def __init__(self, queries: pa.Table, items: pa.Table):
-        self.skipped = pc.index_in(queries["skip_id"], items["item_id"].combine_chunks()).fill_null(-1).to_numpy()
-        self.labelled = None
-        if "skip_labels" in queries.column_names:
-            labels = items["label"].combine_chunks().dictionary_encode()
-            bars = Entries(np.arange(len(items)), labels.indices.to_numpy(), np.full(len(items), -np.inf))
-            self.labelled = Postings(bars, len(labels.dictionary))
-            named = queries["skip_labels"].combine_chunks()
-            codes = pc.index_in(named.flatten(), labels.dictionary).fill_null(-1).to_numpy()
-            self.asked = Entries(pc.list_parent_indices(named).to_numpy(), codes, np.ones(len(codes))).take(codes >= 0)
-
-    def apply(self, rows: slice, block: np.ndarray) -> None:
-        skipped = self.skipped[rows]
-        block[skipped >= 0, skipped[skipped >= 0]] = -np.inf
-        if self.labelled:
-            self.labelled.add_matches(self.asked, rows, np.multiply, block)
-
-
-def search_tile(queries: pa.Table, items: pa.Table, k: int, power: int | None, decimals: int) -> pa.Table:
-    """Each query's ``k`` best items: by inner product or, given a ``power`` of 1 or 2, by negated distance.
-
-    A distance is found from the two vectors' ``size``, the sum of their weights to that power, less
-    twice their overlap.
-    """
-    if not (len(queries) and len(items)):
-        queries, items = queries[:0], items[:0]
-    overlap = Overlap(queries, items, np.minimum if power == 1 else np.multiply)
-    exclusions = Exclusions(queries, items)
-    padding = (0, padded(len(items)) - len(items))
-    query_dense, item_dense = _dense(queries), np.pad(_dense(items), [padding, (0, 0)])
-    query_size, item_size = queries["size"].to_numpy(), np.pad(items["size"].to_numpy(), padding)
-    if not power:
-        overlap.include(query_dense, item_dense)
-    elif item_dense.size:
-        points, point_of_item = np.unique(item_dense, axis=0, return_inverse=True)
-
-    def score(rows: slice, block: np.ndarray) -> None:
-        overlap.fill(rows, block)
-        if power:
-            block -= item_size / 2
-        if power and item_dense.size:
-            gaps = (np.abs(query_dense[rows, None] - points) ** power).sum(axis=2)
-            block -= (gaps / 2).take(point_of_item, axis=1)
-        exclusions.apply(rows, block)
-
-    def finish(rows: slice, raw: np.ndarray) -> np.ndarray:
-        if power:
-            raw = -(np.maximum(query_size[rows, None] - 2 * raw, 0) ** (1 / power))
-        return raw.round(decimals)
-
-    return best_hits(queries, items, k, score, finish)
-
 
 def similarity_to_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each listed vector by the sum of its inner products with those before it on its list.
@@ -171,11 +24,14 @@ def similarity_to_earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _with_earlier_products(listed: pa.Table) -> list[pa.RecordBatch]:
     list_of_row = np.cumsum(listed["item_rank"].to_numpy() == 1)
-    n_terms, [(rows, codes, weights)] = _entries(listed)
-    keys = list_of_row[rows] * n_terms + codes
+    texts, lists = (listed[name].combine_chunks() for name in ("terms", "weights"))
+    terms = pc.split_pattern(texts.filter(pc.not_equal(texts, "")), " ").flatten().dictionary_encode()
+    rows, weights = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    keys = list_of_row[rows] * len(terms.dictionary) + terms.indices.to_numpy()
     order = np.argsort(keys, kind="stable")
     products = np.bincount(rows[order], _times_earlier(keys[order], weights[order]), len(listed)).astype(float)
-    for coordinate in _dense(listed).T:
+    dense = pc.list_flatten(listed["dense"]).to_numpy()
+    for coordinate in dense.reshape(len(listed), len(dense) // max(len(listed), 1)).T:
         products += _times_earlier(list_of_row, coordinate)
     return listed.drop_columns(["terms", "weights", "dense"]).append_column("to_earlier", [products]).to_batches()
 

@@ -1,6 +1,6 @@
 """From catalog rows and requests to the vectors that the recommenders compare."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions import lists, parsing, text
@@ -9,6 +9,7 @@ from reelwright.operators.relational import broadcast_if_small, skew_join, sprea
 
 COUNTS = ("episode_count", "season_count")
 LIST_FEATURES = ("genres", "cast_members", "directors")
+TEXT_FEATURES = (*LIST_FEATURES, "overview")
 MISSING_LIST = "N/A"
 SPLIT_SEED = 42
 
@@ -16,12 +17,16 @@ SPLIT_SEED = 42
 Scaling = dict[str, tuple[float, float]]
 
 
-def documents(titles: DataFrame) -> DataFrame:
-    """The complete movies and series, each with the text to learn from and its lists ready for display."""
+def documents(titles: DataFrame, left_out: str | None = None) -> DataFrame:
+    """The complete movies and series, each with the text to learn from and its lists ready for display.
+
+    One of the ``TEXT_FEATURES`` can be ``left_out`` of that text.
+    """
     genre_words = F.flatten(F.transform("genres", lambda genre: F.array(genre["id"], genre["name"])))
+    parts = (genre_words if name == "genres" else name for name in TEXT_FEATURES if name != left_out)
     return _documents(
         titles,
-        feature_text=F.concat_ws(" ", genre_words, "cast_members", "directors", "overview"),
+        feature_text=F.concat_ws(" ", *parts),
         genre_ids=F.col("genres.id"),
         genres=lists.display_list("genres.name"),
         cast_members=lists.display_list("cast_members"),
@@ -99,29 +104,35 @@ def fit_vocabulary(training: DataFrame, stop_words: DataFrame, n_documents: int)
     return kept.withColumn("idf", F.log((1 + n_documents) / (1 + F.col("df"))) + 1)
 
 
-def term_weights(texts: DataFrame, vocabulary: DataFrame, key: str = "id") -> DataFrame:
-    """One row per text and term of ``vocabulary``: its ``df``, ``term_count``, and TF-IDF ``weight`` at length 1."""
-    tokens = texts.select(key, F.explode(text.terms("feature_text")).alias("term"))
-    known = skew_join(tokens, broadcast_if_small(vocabulary), ["term"])
-    # One shuffle serves the counting, the scaling and whatever gathers a text's terms afterwards.
-    counted = spread(known, key, texts).groupBy(key, "term", "df", "idf").agg(F.count("*").alias("term_count"))
+def _weighted_terms(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace ``feature_text`` by the ``entries`` of its known terms, in their order, and the ``length`` of these.
+
+    The other columns must be few, and tell the rows apart. Rows that are partitioned by one of them stay where they
+    are if the vocabulary is broadcast.
+    """
+    keys = texts.drop("feature_text").columns
+    ends = "array_compact(transform(sorted, (term, n) -> if(term = get(sorted, n + 1), NULL, n + 1)))"
+    counts = "transform(ends, (last, n) -> (sorted[last - 1] AS term, last - coalesce(get(ends, n - 1), 0) AS uses))"
+    ordered = texts.withColumn("sorted", F.sort_array(text.terms("feature_text"))).withColumn("ends", F.expr(ends))
+    counted = ordered.selectExpr(*keys, f"inline_outer({counts})")
+    known = skew_join(counted, broadcast_if_small(vocabulary), ["term"], "left")
+    entries = F.expr("sort_array(collect_list(if(df IS NULL, NULL, (term, df, uses, uses * idf AS raw)))) AS entries")
     # Summing in term order gives equal texts bit-equal weights.
-    in_order = Window.partitionBy(key).orderBy("term")
-    weight = F.col("term_count") * F.col("idf")
-    squares = F.sum(weight * weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return counted.select(key, "term", "df", "term_count", (weight / F.sqrt(squares)).alias("weight"))
+    length = F.expr("sqrt(aggregate(entries.raw, 0D, (total, raw) -> total + raw * raw))")
+    return known.groupBy(*keys).agg(entries).withColumn("length", parsing.evaluated_once(length))
 
 
-def count_and_scaling(training: DataFrame, counts: tuple[str, ...]) -> tuple[int, Scaling]:
-    """The number of rows, and the mean and population deviation of ``counts``. A constant is divided by 1."""
+def term_weights(texts: DataFrame, vocabulary: DataFrame, key: str = "id") -> DataFrame:
+    """One row per text and term of ``vocabulary``: its ``df``, ``term_count``, and TF-IDF ``weight`` at length 1."""
+    terms = _weighted_terms(spread(texts.select(key, "feature_text"), key), vocabulary).select("*", F.inline("entries"))
+    return terms.selectExpr(key, "term", "df", "bigint(uses) AS term_count", "raw / length AS weight")
 
-    def fitted(count: str) -> Column:
-        varying = F.array(F.avg(count), F.stddev_pop(count))
-        constant = F.array(F.coalesce(F.min(count), F.lit(0.0)), F.lit(1.0))
-        return F.when(F.min(count) < F.max(count), varying).otherwise(constant)
 
-    n_rows, *pairs = training.agg(F.count("*"), *map(fitted, counts)).first()
-    return n_rows, {count: tuple(pair) for count, pair in zip(counts, pairs)}
+def fitted_scale(values: Column) -> Column:
+    """An aggregate: the mean and the population deviation. A constant is divided by 1."""
+    varying = F.array(F.avg(values), F.stddev_pop(values))
+    constant = F.array(F.coalesce(F.min(values), F.lit(0.0)), F.lit(1.0))
+    return F.when(F.min(values) < F.max(values), varying).otherwise(constant)
 
 
 def z_scores(scaling: Scaling) -> Column:
@@ -134,13 +145,10 @@ def feature_vectors(
     texts: DataFrame, vocabulary: DataFrame, scaling: Scaling, key: str = "id", keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One vector per row: its ``terms``, their TF-IDF ``weights`` and ``frequencies``, and ``dense`` scaled counts."""
-    dense = texts.select(key, *keep, z_scores(scaling).alias("dense"))
-    entries = F.collect_list(F.struct("term", "weight", "df")).alias("entries")
-    # The vectors are already partitioned by key, and far larger than size estimates say.
-    sparse = term_weights(texts, vocabulary, key).groupBy(key).agg(entries).hint("merge")
-    fields = {"terms": "term", "weights": "weight", "frequencies": "df"}
-    parts = (F.coalesce(f"entries.{field}", F.array()).alias(name) for name, field in fields.items())
-    return dense.join(sparse, key, "left").select(key, *keep, *parts, "dense")
+    rows = texts.select(key, *keep, z_scores(scaling).alias("dense"), "feature_text")
+    weights = "transform(entries.raw, raw -> raw / length) AS weights"
+    parts = ("entries.term AS terms", weights, "entries.df AS frequencies", "dense")
+    return _weighted_terms(rows, vocabulary).selectExpr(key, *keep, *parts)
 
 
 def vector_norm(has_terms: Column) -> Column:
@@ -152,7 +160,7 @@ def standardized_counts(series: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Both z-scores of each series, and the length of its feature vector."""
     tokens = series.select("id", F.explode(text.terms("feature_text")).alias("word"))
     worded = skew_join(tokens, stop_words, ["word"], "left_anti").select("id", F.lit(True).alias("worded")).distinct()
-    _, scaling = count_and_scaling(series, COUNTS)
+    scaling = series.agg(*(fitted_scale(F.col(count)).alias(count) for count in COUNTS)).first().asDict()
     scored = series.select("id", z_scores(scaling).alias("dense")).join(worded, "id", "left")
     return scored.select(
         "id",

@@ -2,15 +2,18 @@
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelwright.operators import features
+from reelwright.operators.relational import first_per_group, spread
 from reelwright.schemas import BOOLEAN, CONTENT_TYPES, DOUBLE, LONG, TEXT, TEXTS, record
 from reelwright.search import sparse
 from reelwright.search.metrics import EUCLIDEAN, INNER_PRODUCT, MANHATTAN, scaled
+from reelwright.search.term_index import Layout, TermIndex
 from reelwright.storage import files, scratch
 from reelwright.storage.bundles import Save, load_bundle, saved_once
 from reelwright.storage.formats import PARQUET
@@ -72,15 +75,20 @@ class Model:
         return features.feature_vectors(texts, self.vocabulary, self.scaling, key, keep)
 
     def search(
-        self, queries: DataFrame, n_neighbors: int = N_NEIGHBORS, metric: str = "cosine", **options
+        self,
+        queries: DataFrame,
+        n_neighbors: int = N_NEIGHBORS,
+        metric: str = "cosine",
+        exact: bool = True,
+        layout: Layout = Layout(),
     ) -> DataFrame:
         """Lists of ``n_neighbors - 1`` training titles for feature vectors with a ``query_id`` and a ``skip_id``.
 
-        Every row has a ``distance``, and for cosine a ``similarity``. ``options`` go to ``sparse.nearest``.
+        Every row has a ``distance``, and for cosine a ``similarity``.
         """
         check_settings(n_neighbors, metric)
         queries = unit_length(queries) if metric == "cosine" else queries
-        found = sparse.nearest(queries, **self._searched(n_neighbors, metric), **options)
+        found = sparse.nearest(queries, partial(self.index, metric, layout), n_neighbors - 1, exact)
         if metric == "cosine":
             return found.withColumnRenamed("score", "similarity").withColumn("distance", 1 - F.col("similarity"))
         return found.withColumn("distance", F.abs("score")).drop("score")
@@ -107,18 +115,21 @@ class Model:
         saved = load_bundle(self.vectors.sparkSession, self._lists_location(n_neighbors, "cosine"))
         return saved["lists"] if saved else None
 
-    def save_index(self) -> None:
-        """Build the index for requests now, rather than in the first search that needs it."""
-        sparse.save_index(**self._searched(N_NEIGHBORS, "cosine"))
-
-    def _searched(self, n_neighbors: int, metric: str) -> dict:
+    def index(self, metric: str = "cosine", layout: Layout = Layout()) -> TermIndex:
+        """The metric's index, which is built and saved at its first use and then serves lists of any length."""
         items = self.vectors.withColumnRenamed("id", "item_id")
-        return {
-            "items": unit_length(items) if metric == "cosine" else items,
-            "k": n_neighbors - 1,
-            "metric": METRICS[metric],
-            "index_location": f"{self.path}/index/{metric}",
-        }
+        items = unit_length(items) if metric == "cosine" else items
+        return TermIndex.of(items, METRICS[metric], f"{self.path}/index/{metric}", layout)
+
+    def seeds(self) -> DataFrame:
+        """For each ``lowered`` title, the lowest ``seed_id`` that has it, and that title's features as ``seed``."""
+
+        def build(save: Save) -> None:
+            seed = F.struct("feature_text", "held_out", *self.scaling).alias("seed")
+            named = self.items.select(F.lower("title").alias("lowered"), F.col("id").alias("seed_id"), seed)
+            save("seeds", first_per_group(named, ["lowered"], ["seed_id"]))
+
+        return saved_once(self.items.sparkSession, f"{self.path}/seeds", build)["seeds"]
 
     def _lists_location(self, n_neighbors: int, metric: str) -> str:
         return f"{self.path}/neighbours/{metric}-{n_neighbors}"
@@ -144,26 +155,31 @@ def fit_model(
     location: str | None = None,
     holdout: float = 0.0,
     indexed: bool = False,
+    with_counts: bool = True,
 ) -> Model:
     """Fit on the ``documents`` of one type, less a ``holdout`` share, save the model and load it back.
 
     It supersedes the model at ``location`` only once all of it is written, which if ``indexed``
     includes the index for requests. Without a location it lasts as long as the application.
+    Series are compared by their counts too, unless ``with_counts`` is off.
     """
     spark = documents.sparkSession
     versions = Versions(spark, location or scratch.temporary_folder(spark))
     path = versions.next_folder(FULL)
     chosen = documents.where(F.col("show_type") == show_type).withColumn("held_out", features.draw() < holdout)
-    items = scratch.materialize(chosen, f"{path}/items")
-    training = items.where(~F.col("held_out"))
-    n_items, scaling = features.count_and_scaling(training, features.COUNTS if show_type == "series" else ())
+    seen, trains = Observation(), ~F.col("held_out")
+    counts = features.COUNTS if show_type == "series" and with_counts else ()
+    scales = (features.fitted_scale(F.when(trains, F.col(count))).alias(count) for count in counts)
+    measured = chosen.observe(seen, F.count_if(trains).alias("n_items"), *scales)
+    training = scratch.materialize(measured, f"{path}/items").where(trains)
+    n_items, scaling = seen.get["n_items"], {count: seen.get[count] for count in counts}
     vocabulary = scratch.materialize(features.fit_vocabulary(training, stop_words, n_items), f"{path}/vocabulary")
-    scratch.materialize(features.feature_vectors(training, vocabulary, scaling), f"{path}/vectors")
+    scratch.materialize(features.feature_vectors(spread(training, "id"), vocabulary, scaling), f"{path}/vectors")
     settings = {"show_type": show_type, "holdout": holdout, "n_items": n_items, "scaling": scaling}
     files.write_text(spark, f"{path}/{SETTINGS_FILE}", json.dumps(settings))
     model = read_model(spark, path)
     if indexed and n_items:
-        model.save_index()
+        model.index()
     versions.publish(path)
     return model
 

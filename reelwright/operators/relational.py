@@ -1,9 +1,11 @@
 """Relational building blocks that hold up when one key owns a large share of the rows."""
 
+import math
 import re
 from collections.abc import Iterable
 from decimal import Decimal
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ _BYTES_PER_SPLIT = 64 << 20
 _MAP_SIDE_LIMIT = 1000
 _SALTS = 1024
 
+_estimates: WeakKeyDictionary[DataFrame, float] = WeakKeyDictionary()
+
 
 def conform(rows: DataFrame, schema: StructType, renames: dict[str, str] | None = None) -> DataFrame:
     """Give ``rows`` the columns of ``schema``, matched by name after ``renames``. Absent ones are null."""
@@ -38,16 +42,30 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _bytes(size: str) -> int:
-    """A size as Spark writes it in plans and settings, such as ``1.5 MiB``, ``3.40E+38 B``, ``10m`` or ``-1``."""
-    number, prefix = re.match(r"(-?[\d.]+(?:E\+\d+)?) ?([KMGTPE]?)", size.strip().upper()).groups()
-    return int(Decimal(number) * 1024 ** " KMGTPE".index(prefix))
+def is_among(column: str, values: Iterable[int | str]) -> Column:
+    """``isin`` for a long list, which that would send to the JVM value by value. Texts go as hex, so none is parsed."""
+    literals = (f"{value:d}" if isinstance(value, int) else f"string(X'{value.encode().hex()}')" for value in values)
+    listed = ", ".join(literals)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
+def _bytes(size: str) -> float:
+    """A size as Spark writes it, such as ``1.5 MiB``, ``3.40E+38 B``, ``10m`` or ``-1``. Anything else is endless."""
+    found = re.match(r"(-?[\d.]+(?:E\+\d+)?) ?([KMGTPE]?)", size.strip().upper())
+    return int(Decimal(found[1]) * 1024 ** " KMGTPE".index(found[2])) if found else math.inf
+
 
+def estimated_bytes(rows: DataFrame) -> float:
+    """The size that the optimizer plans with, or infinity if it names none. No job is run."""
+    if rows not in _estimates:
+        ((plan,),) = rows.sparkSession.sql("EXPLAIN COST TABLE {rows}", rows=rows).collect()
+        _estimates[rows] = _bytes(plan.partition("Statistics(sizeInBytes=")[2])
+    return _estimates[rows]
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that the optimizer plans with. No job is run."""
-    ((plan,),) = rows.sparkSession.sql("EXPLAIN COST TABLE {rows}", rows=rows).collect()
-    return _bytes(plan.partition("Statistics(sizeInBytes=")[2])
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored ``table`` is within the session's limit for broadcasts."""
+    return estimated_bytes(table) <= _bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -55,13 +73,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     For joins with exploded rows, which Spark takes to be no larger than their source and might broadcast.
     """
-    limit = _bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    return F.broadcast(table) if _estimated_bytes(table) <= limit else table.hint("merge")
+    return F.broadcast(table) if is_small(table) else table.hint("merge")
+
+
+def pruning_broadcast(rows: DataFrame) -> DataFrame:
+    """Broadcast ``rows`` of a checked size so that a join reads only the partitions of the other side that they name.
+
+    Spark's dynamic partition pruning goes only by a side that has a filter, so they get one that always holds.
+    """
+    return F.broadcast(rows.where(F.pmod(F.hash(rows.columns[0]), F.lit(2)) < 2))
 
 
 def _tasks_if_small(rows: DataFrame) -> int | None:
     """How many tasks costly work on ``rows`` deserves; None if they are tiny, or fill the cluster anyway."""
-    size, slots = _estimated_bytes(rows), task_slots(rows.sparkSession)
+    size, slots = estimated_bytes(rows), task_slots(rows.sparkSession)
     if _BYTES_PER_COSTLY_TASK <= size < slots * _BYTES_PER_SPLIT:
         return min(slots, size // _BYTES_PER_COSTLY_TASK + 1)
     return None
@@ -97,6 +122,20 @@ def skew_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
     return left.join(right.withColumns(opaque), keys, how).withColumns(opaque)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a stored ``table`` so that few rows never shuffle a large table.
+
+    Such a table is first cut down to their keys. If one of these is its partition column, only the partitions that
+    they name are read.
+    """
+    if is_small(table):
+        return skew_join(rows, F.broadcast(table), keys, how)
+    rows = materialize(rows)
+    if is_small(rows):
+        table = table.join(pruning_broadcast(rows.select(*keys)), keys, "left_semi")
+    return skew_join(rows, table, keys, how)
+
+
 def top_per_group(rows: DataFrame, keys: Columns, order: Columns, n: int, place: str = "place") -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1.
 

@@ -1,66 +1,81 @@
-"""The ways to score two sparse vectors, and the best score that a summary of many vectors allows."""
+"""The ways to score two sparse vectors, as SQL expressions over a query's and an item's columns.
+
+Every metric is a rising function of one sum: a ``base`` that the pair has whatever its terms, plus a ``gain`` for each
+term that it shares. Gains are never negative, so a sum over some shared terms is a lower bound. The query's columns
+begin with ``asked``. A vector's ``size`` is the mass of all its terms.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_POSITIVE_SIZE = "greatest(size, 1e-300)"
+
 
 @dataclass(frozen=True)
 class Metric:
     """A score that grows with closeness: the inner product or, given a ``power``, a negated distance.
 
-    Scores are compared after rounding to ``decimals``, so arithmetic noise never decides a tie.
+    Scores are compared after rounding to ``decimals``, so arithmetic noise never decides a tie. If it is
+    ``steered``, the share ``steer`` of each query weight meets the item's terms as if they alone had length 1.
     """
 
     power: int | None
     decimals: int
+    steered: bool = False
 
-    @property
-    def tolerance(self) -> float:
-        """More than rounding can move a score."""
-        return 2 * 10.0**-self.decimals
-
-    def mass(self, weight: Column) -> Column:
+    def mass(self, weight: str) -> str:
         """What one weight adds to a vector's size."""
-        return weight if self.power == 1 else weight * weight
+        return weight if self.power == 1 else f"{weight} * {weight}"
 
-    def size(self) -> Column:
-        """What a vector's terms cost against a vector that shares none of them."""
-        if not self.power:
-            return F.lit(0.0)
-        return F.aggregate("weights", F.lit(0.0), lambda total, weight: total + self.mass(weight))
+    def size(self) -> str:
+        return f"aggregate(weights, 0D, (total, weight) -> total + {self.mass('weight')})"
+
+    def reach(self, side: str = "") -> str:
+        """The mass of a posting's term and of the common ones ``before`` it."""
+        return f"({side}before + {self.mass(f'{side}weight')})"
 
-    def upper_bound(self, dimensions: int) -> Column:
-        """The best score between a query and any item of a block, if they share no term rarer than the block's.
+    def gain(self, asked: str = "asked_weight", weight: str = "weight", steer: str = "steer") -> str:
+        if self.power == 1:
+            return f"least({asked}, {weight})"
+        return f"{asked} * {weight}" + (f" * (1 + {steer} * (1 / sqrt({_POSITIVE_SIZE}) - 1))" if self.steered else "")
 
-        ``reach`` is the mass of the query's terms from that one on, and ``max_reach`` the largest such
-        mass in the block. ``low`` and ``high`` are the corners of the box around the block's dense values.
-        """
-        corners = [(F.col("dense")[axis], F.col("low")[axis], F.col("high")[axis]) for axis in range(dimensions)]
+    def most_gain(self, asked_mass: str, mass: str) -> str:
+        """The most that terms can gain which have these masses in the query and in the item."""
         if self.power == 1:
-            overlap = F.least("reach", "max_reach")
-        else:
-            overlap = F.sqrt(F.col("reach") * F.col("max_reach"))
+            return f"least({asked_mass}, {mass})"
+        return f"sqrt({asked_mass} * {f'least({mass} / {_POSITIVE_SIZE}, 1D)' if self.steered else mass})"
+
+    def base(self, dimensions: int, low: str = "dense", high: str = "dense") -> str:
+        """A pair's base or, given the corners of a box, the greatest base of an item whose dense values lie in it."""
+        axes = [(f"asked_dense[{axis}]", f"{low}[{axis}]", f"{high}[{axis}]") for axis in range(dimensions)]
         if not self.power:
-            return sum((F.greatest(value * low, value * high) for value, low, high in corners), overlap)
-        text = F.greatest(F.col("size") + F.col("min_size") - 2 * overlap, F.lit(0.0))
-        gaps = (F.greatest(low - value, value - high, F.lit(0.0)) for value, low, high in corners)
-        total = sum(map(self.mass, gaps), text)
-        return -total if self.power == 1 else -F.sqrt(total)
+            return " + ".join(["0D", *(f"greatest({own} * {least}, {own} * {most})" for own, least, most in axes)])
+        gaps = (self.mass(f"greatest({least} - {own}, {own} - {most}, 0D)") for own, least, most in axes)
+        return f"-({' + '.join(['asked_size + size', *gaps])}) / 2"
+
+    def ticks(self, total: str) -> str:
+        """The score for a sum of base and gains, in whole units of its last decimal."""
+        score = {None: f"({total})", 1: f"least(2 * ({total}), 0D)", 2: f"-sqrt(greatest(-2 * ({total}), 0D))"}
+        return f"rint({score[self.power]} * 1e{self.decimals})"
+
+    def score(self, ticks: str) -> str:
+        return f"({ticks}) / 1e{self.decimals} + 0D"
+
+    def total(self, ticks: str) -> str:
+        """The sum of base and gains that scores so many ticks."""
+        score = self.score(ticks)
+        return f"-pow(greatest(-({score}), 0D), {self.power}) / 2" if self.power else score
 
 
 INNER_PRODUCT = Metric(power=None, decimals=9)
+STEERED_PRODUCT = Metric(power=None, decimals=9, steered=True)
 MANHATTAN = Metric(power=1, decimals=6)
 EUCLIDEAN = Metric(power=2, decimals=6)
 
 
-def packed(vectors: DataFrame) -> DataFrame:
-    """``vectors`` as the kernels take them, with the terms in one text, which is far cheaper to move than a list."""
-    return vectors.withColumn("terms", F.array_join("terms", " ")).drop("frequencies")
-
-
 def scaled(vectors: DataFrame, factor: Column) -> DataFrame:
     """``vectors`` with all their values multiplied by ``factor``."""
-    parts = {part: F.transform(part, lambda value: value * F.col("factor")) for part in ("weights", "dense")}
+    parts = {part: F.expr(f"transform({part}, value -> value * factor)") for part in ("weights", "dense")}
     return vectors.withColumn("factor", factor).withColumns(parts).drop("factor")

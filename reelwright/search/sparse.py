@@ -1,191 +1,185 @@
-"""The nearest-neighbour join for sparse vectors.
+"""The nearest-neighbour join for sparse vectors, as joins of narrow postings that are summed per pair.
 
-A vector is a list of one-word ``terms`` with positive ``weights``, plus a short list of ``dense``
-values of any sign. Its ``frequencies`` say how many items hold each term. They only lay out the index
-and may be rough, but a term must have the same one in every vector.
+A vector is a list of distinct ``terms`` with positive ``weights``, plus a short list of ``dense`` values of any sign.
+Its ``frequencies`` say how many items hold each term. They only lay out the index and may be rough, but a term must
+have the same one in every vector.
 
-Queries are routed through a saved ``TermIndex`` in two passes. The first visits one cell per query term, so
-it is linear in the input, and its lists are the approximate answer at every size. The second visits just the
-blocks whose bound reaches the last score on a list, which makes the answer exact. Only an exact search that
-is no more than one task's work goes without the index.
+1. A query meets the first few postings of each block of its terms. Those sums are lower bounds, and so give a floor
+   that the last item of its list is sure to reach.
+2. It meets all postings of its rare terms, and of the common ones just those whose bound reaches that floor.
+3. What the skipped postings could add to a pair is bounded too, by their mass and by the bits that the two masks of
+   hashed terms share (Sandes et al. 2020). Only the pairs that may still be listed have their common terms compared.
+
+The approximate search leaves out the blocks' tails, so its work per query does not grow with the index. Nothing
+leaves the JVM, and a vector moves one narrow row per term.
 """
 
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelwright.kernels.sparse import search_tile
-from reelwright.operators.relational import Columns, first_per_group, skew_join, union_all
-from reelwright.search import tiles
-from reelwright.search.metrics import Metric, packed
-from reelwright.search.term_index import TermIndex, commonest_first, count_common, cut_to_depth
-from reelwright.session import concurrently
-from reelwright.storage.bundles import Save, saved_once
+from reelwright.operators.relational import (
+    broadcast_if_small,
+    estimated_bytes,
+    is_small,
+    look_up,
+    pruning_broadcast,
+    skew_join,
+)
+from reelwright.search.term_index import PREFIX, TermIndex, common_part, each_term, with_prefix
+from reelwright.session import concurrently, task_slots
 from reelwright.storage.scratch import materialize
 
-VECTOR = ["terms", "weights", "frequencies", "dense"]
+# One task sums the pairs of a batch of queries. It holds so many bytes of them at least, and at most.
+_BATCH_BYTES = 64 << 10, 1 << 20
+_MAX_BATCHES = 1 << 18
+# More than the order of a sum can change it.
+_NOISE = "1e-12"
+_QUERY = ["batch", "query"]
+_BEST_FIRST = "PARTITION BY batch, query ORDER BY ticks DESC, item_id"
 
 
-@dataclass(frozen=True)
-class SparseLimits:
-    """Sizes that decide how the work is laid out. They never change an exact result.
+def nearest(queries: DataFrame, index: Callable[[], TermIndex], k: int, exact: bool = True) -> DataFrame:
+    """``(query_id, item_rank, item_id, score)`` for each query's ``k`` best items, ties to the lower id.
 
-    Attributes:
-        direct_pairs: an exact search with no more pairs than this scores them directly.
-        tile_values: the stored values that one side of a tile may hold, which bounds task memory.
-        cell_rows: the items in an ordinary cell of the term index.
+    Items that share no term with a query compete too. A query never gets the item that its ``skip_id`` names. For a
+    steered metric it has ``steers``, one per term. ``index`` loads or builds the index while the queries are written.
     """
+    seen, empty = Observation(), {"terms": "''", "weights": "0D", "frequencies": "0L", "steers": "0D"}
+    with_empty_term = (f"concat(array({empty[name]}), {name}) AS {name}" for name in queries.columns if name in empty)
+    # The number is a far narrower key for pairs than an arbitrary id.
+    number = "monotonically_increasing_id() AS query"
+    numbered = queries.selectExpr(number, "query_id", "skip_id", "dense", *with_empty_term)
+    counted = numbered.observe(seen, F.count("*").alias("queries"))
+    asked, loaded = concurrently(queries.sparkSession, lambda: materialize(counted), index)
+    if not (seen.get["queries"] and loaded.most_copies):
+        no_item = F.lit(None).cast(loaded.vectors.schema["item_id"].dataType).alias("item_id")
+        return asked.select("query_id", F.lit(0).alias("item_rank"), no_item, F.lit(0.0).alias("score")).limit(0)
+    # One of the vectors on a list may belong to the skipped item alone.
+    return Search(asked, loaded.to_depth(k + 1), k + 1, exact).lists()
+
+
+def _reaches_floor(ticks: str) -> str:
+    return f"(floor IS NULL OR {ticks} - int(item_id > floor_id) >= floor)"
+
+
+class Search:
+    """The steps that find the best ``depth`` distinct vectors for each of the written ``queries``."""
+
+    def __init__(self, queries: DataFrame, index: TermIndex, depth: int, exact: bool):
+        self.index, self.metric, self.depth, self.exact = index, index.metric, depth, exact
+        self.base = index.metric.base(index.dimensions)
+        size = min(estimated_bytes(queries), _MAX_BATCHES * _BATCH_BYTES[1])
+        most, least = (size // limit + 1 for limit in _BATCH_BYTES)
+        self.n_batches = max(min(most, task_slots(queries.sparkSession)), least)
+        self.are_few = is_small(queries) and 2 * size < index.item_bytes
+        added = f"{index.metric.size()} AS asked_size", f"pmod(hash(query), {self.n_batches}) AS batch"
+        self.asked = queries.selectExpr("*", *added).withColumnRenamed("dense", "asked_dense")
+
+    def _in_batches(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.n_batches, "batch")
+
+    def _fetch(self, rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        """Join ``rows`` that lie in batches to a stored ``table``, and leave the result in them.
+
+        The matches are never shuffled: a row of a large table goes once to each batch that wants it.
+        """
+        if is_small(table):
+            return rows.join(F.broadcast(table), keys)
+        rows = materialize(rows)
+        sent = look_up(rows.select("batch", *keys).distinct(), table, keys)
+        return self._in_batches(rows).join(self._in_batches(sent).hint("merge"), ["batch", *keys])
 
-    direct_pairs: int = tiles.PAIRS_PER_TASK
-    tile_values: int = 1_000_000
-    cell_rows: int = 512
+    def _sums(self, visits: DataFrame, postings: DataFrame, keys: list[str], keep: str, **least: str) -> DataFrame:
+        """Per pair, what it ``gained`` in the matches to ``keep``, its ``rare`` part, and the ``least`` of some values.
 
+        The visits of few queries are broadcast instead, and dynamic partition pruning then reads only their cells.
+        """
+        are_few = self.are_few and is_small(visits)
+        met = postings.join(pruning_broadcast(visits), keys) if are_few else self._fetch(visits, postings, keys)
+        values = (f"{value} AS {name}" for name, value in ({"gain": self.metric.gain()} | least).items())
+        products = met.where(keep).selectExpr(*_QUERY, "item_id", "is_bounded", *values)
+        sums = "sum(gain) AS gained", "sum(if(is_bounded, 0D, gain)) AS rare"
+        totals = map(F.expr, (*sums, *(f"min({name}) AS {name}" for name in least)))
+        pairs = (self._in_batches(products) if are_few else products).groupBy(*_QUERY, "item_id").agg(*totals)
+        return pairs.withColumn("ticks", F.expr(self.metric.ticks(f"base + gained - {_NOISE}")))
+
+    def _reaches_floor(self, total: str) -> str:
+        return f"(floor IS NULL OR {self.metric.ticks(f'{total} + {_NOISE}')} - int(item_id > floor_id) >= floor)"
+
+    def floors(self) -> DataFrame:
+        """For each query that finds enough items, the ticks and the id that its last one has to match."""
+        terms = each_term(self.asked if self.are_few else self._in_batches(self.asked))
+        cell = self.index.head_cell().alias("cell")
+        visits = terms.select(*_QUERY, cell, "term", F.expr("weight AS asked_weight"), *self._query_values)
+        leading = self.index.postings.where(f"place <= {self.depth} AND NOT is_tail")
+        pairs = self._sums(visits, leading, ["cell", "term"], "true", base=self.base)
+        rank = f"row_number() OVER ({_BEST_FIRST}) AS rank"
+        return pairs.selectExpr(*_QUERY, "ticks AS floor", "item_id AS floor_id", rank).where(f"rank = {self.depth}")
+
+    def visits(self) -> DataFrame:
+        """One row per query and block that it has to meet."""
+        index, metric = self.index, self.metric
+        floored = self._in_batches(self.asked).join(self.floors().hint("merge"), _QUERY, "left")
+        renames = {name: f"asked_{name}" for name in ("weight", *PREFIX)}
+        terms = with_prefix(each_term(floored), "batch, query", metric, index.layout.head_rows)
+        blocks = index.blocks if self.exact else index.blocks.where("NOT is_tail")
+        offers = skew_join(terms.withColumnsRenamed(renames), broadcast_if_small(blocks), ["term"], "left")
+        bound = f"{metric.base(index.dimensions, 'low', 'high')} + {metric.most_gain(metric.reach('asked_'), 'reach')}"
+        taken = offers.where(f"block IS NULL OR {self._reaches_floor(bound)}").select(
+            *(*_QUERY, "term", "floor", "floor_id", *renames.values(), *self._query_values),
+            F.coalesce("cell", index.head_cell()).alias("cell"),
+            F.expr("coalesce(block, 0) AS block"),
+        )
+        return materialize(taken) if self.are_few else taken
 
-def nearest(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    metric: Metric,
-    exact: bool = True,
-    limits: SparseLimits = SparseLimits(),
-    index_location: str | None = None,
-) -> DataFrame:
-    """``(query_id, item_rank, item_id, score)`` for each query's ``k`` best items, ties to the lower id.
+    def contenders(self) -> DataFrame:
+        """The pairs that may be listed.
 
-    Items that share no term with a query compete too. A query never gets the item that its ``skip_id``
-    names, nor, if it has a ``skip_labels`` column, an item whose ``label`` is among them. The index is
-    built once under ``index_location``, which must belong to these items and this metric.
-    """
-    labelled = "skip_labels" in queries.columns
-    size = metric.size().alias("size")
-    queries = queries.select("query_id", *VECTOR, size, "skip_id", *(["skip_labels"] if labelled else []))
-    items = items.select("item_id", *VECTOR, size, *(["label"] if labelled else []))
-    asked, held = _measure(limits, queries, items)
-    # Rounded up, so that batches with similar lists share an index.
-    search = _Search(k, metric, limits, (1 << asked.skipped_labels.bit_length()) - 1)
-    if not asked.count * held.count or (exact and asked.count * held.count <= limits.direct_pairs):
-        return tiles.best(search.scan(asked, held), k)
-    return search.route(asked, search.index(held, index_location), exact)
-
-
-def save_index(items: DataFrame, k: int, metric: Metric, index_location: str) -> None:
-    """Build ahead of time the index that ``nearest`` uses for these arguments and queries without labels."""
-    limits = SparseLimits()
-    (held,) = _measure(limits, items.select("item_id", *VECTOR, metric.size().alias("size")))
-    _Search(k, metric, limits, skipped_labels=0).index(held, index_location)
-
-
-class _Measured(NamedTuple):
-    """A table of vectors and its sizes. ``skipped_labels`` is the length of the longest such list."""
-
-    vectors: DataFrame
-    count: int
-    values: int
-    rare_postings: int
-    dimensions: int
-    skipped_labels: int
-
-
-def _measure(limits: SparseLimits, *tables: DataFrame) -> list[_Measured]:
-    """Measure all ``tables`` in one Spark job."""
-
-    def sizes(position: int, vectors: DataFrame) -> DataFrame:
-        labels = F.array_size("skip_labels") if "skip_labels" in vectors.columns else F.lit(0)
-        return vectors.agg(
-            F.lit(position).alias("position"),
-            F.count("*").alias("count"),
-            F.sum(F.size("terms") + F.size("dense") + 1).alias("values"),
-            F.sum(F.size("terms") - count_common(limits.cell_rows)).alias("rare_postings"),
-            F.max(F.size("dense")).alias("dimensions"),
-            F.max(labels).alias("skipped_labels"),
+        A posting's bound rises from a vector's commonest term to its rarest. So the shared terms that a pair skipped
+        all come before those that it met, and together they stay below the floor. The sums are nearly whole by now,
+        and raise the floor once more.
+        """
+        metric, base = self.metric, self.base
+        postings = self.index.postings.where(f"depth <= {self.depth}" + ("" if self.exact else " AND NOT is_tail"))
+        may_lead = self._reaches_floor(f"{base} + {metric.most_gain(metric.reach('asked_'), metric.reach())}")
+        n_shared = "(bit_count(asked_mask & mask) + least(asked_clashes, clashes))"
+        by_mass, by_count = metric.most_gain("asked_before", "before"), metric.gain("asked_peak", "peak", "1D")
+        by_floor = f"greatest({metric.total('floor + 1')} - ({base}), 0D)"
+        skipped = f"if(floor IS NULL, 0D, least({by_mass}, {n_shared} * {by_count}, {by_floor}))"
+        values = {"base": base, "skipped": skipped, "floor": "floor", "floor_id": "floor_id"}
+        keep = f"NOT is_bounded OR {may_lead}"
+        pairs = self._sums(self.visits(), postings, ["cell", "term", "block"], keep, **values)
+
+        may_be_listed = self._reaches_floor("base + gained + skipped")
+        whole = f"OVER ({_BEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        raised = pairs.where(may_be_listed).selectExpr(
+            *(*_QUERY, "item_id", "base", "gained", "rare", "skipped"),
+            f"nth_value(ticks, {self.depth}) {whole} AS floor",
+            f"nth_value(item_id, {self.depth}) {whole} AS floor_id",
         )
+        return raised.where(may_be_listed).select(*_QUERY, "item_id", "rare", self.index.vector_cell().alias("cell"))
 
-    rows = sorted(union_all(sizes(*table) for table in enumerate(tables)).collect())
-    return [_Measured(vectors, *(size or 0 for size in row[1:])) for vectors, row in zip(tables, rows)]
+    def lists(self) -> DataFrame:
+        """The contenders scored with all their common terms, and replaced by the items that have their vector."""
 
+        def value(values: str, terms: str = "asked_terms") -> str:
+            return f"element_at({values}, int(array_position({terms}, term)))"
 
-@dataclass(frozen=True)
-class _Search:
-    k: int
-    metric: Metric
-    limits: SparseLimits
-    skipped_labels: int
+        asked, vectors = (common_part(side, self.index.layout.head_rows) for side in (self.asked, self.index.vectors))
+        held = self._fetch(self.contenders(), vectors, ["cell", "item_id"])
+        asked = self._in_batches(asked).withColumnsRenamed({"terms": "asked_terms", "weights": "asked_weights"})
+        gain = self.metric.gain(value("asked_weights"), value("weights", "terms"), value("steers"))
+        gained = f"aggregate(array_intersect(asked_terms, terms), rare, (total, term) -> total + {gain})"
+        scored = held.join(asked.hint("merge"), _QUERY).selectExpr(
+            *_QUERY, "query_id", "skip_id", "members", f"{self.metric.ticks(f'{self.base} + {gained}')} AS ticks"
+        )
+        members = scored.selectExpr("*", f"explode(slice(members, 1, {self.depth})) AS item_id")
+        rank, score = f"row_number() OVER ({_BEST_FIRST}) AS item_rank", f"{self.metric.score('ticks')} AS score"
+        listed = members.where("NOT item_id <=> skip_id").selectExpr("query_id", rank, "item_id", score)
+        return listed.where(f"item_rank < {self.depth}")
 
     @property
-    def kernel(self) -> tiles.Kernel:
-        return partial(search_tile, k=self.k, power=self.metric.power, decimals=self.metric.decimals)
-
-    def scan(self, queries: _Measured, items: _Measured) -> DataFrame:
-        def side(table: _Measured) -> tiles.Side:
-            values_per_row = max(table.values, 1) / max(table.count, 1)
-            return tiles.Side(packed(table.vectors), table.count, self.limits.tile_values / values_per_row)
-
-        return tiles.scan(side(queries), side(items), self.kernel)
-
-    def index(self, held: _Measured, location: str | None) -> dict:
-        """The tables and settings of the index, which is built first if ``location`` has none for such a search."""
-        spark, cell_rows = held.vectors.sparkSession, self.limits.cell_rows
-        sizes = [held.dimensions, cell_rows, held.rare_postings]
-
-        def build(save: Save) -> dict:
-            items = save("items", self.contenders(commonest_first(held.vectors), VECTOR, ["item_id"]))
-            _, (strangers,) = concurrently(
-                spark,
-                lambda: TermIndex(self.metric, *sizes).build(items, save),
-                lambda: _measure(self.limits, save("strangers", self._best_strangers(items))),
-            )
-            return {"sizes": sizes, "stranger_sizes": strangers[1:]}
-
-        name = f"best-{self.k}-skipping-{self.skipped_labels}-cells-{cell_rows}"
-        return saved_once(spark, location and f"{location}/{name}", build)
-
-    def route(self, queries: _Measured, saved: dict, exact: bool) -> DataFrame:
-        """A cell sees only part of each vector, so a pair's score is the greatest that any cell gives it."""
-        items, strangers = saved["items"], _Measured(saved["strangers"], *saved["stranger_sizes"])
-        index = TermIndex(self.metric, *saved["sizes"], saved["members"], saved["blocks"])
-        asked = commonest_first(queries.vectors)
-        # Block sizes vary a little, and a tile should still take the largest whole.
-        per_tile = index.largest_block * 5 // 4
-        # One pass may miss the block of a pair's rarest shared term. With all common terms, its score is still true.
-        least_depth = F.lit(0) if exact else count_common(index.cell_rows)
-
-        def improved(hits: DataFrame, visitors: DataFrame, visits: DataFrame) -> DataFrame:
-            sides = (packed(vectors.withColumn("least_depth", least_depth)) for vectors in (visitors, items))
-            tiled = tiles.lay_out(*sides, visits, index.members, per_tile, keep=["depth"])
-            found = tiles.score(*map(cut_to_depth, tiled), self.kernel)
-            return tiles.best_of_repeated(union_all([hits, found]), self.k)
-
-        likeliest = materialize(index.likeliest_cells(asked))
-        lists = improved(self.scan(queries, strangers), asked, likeliest)
-        if not exact:
-            return lists
-
-        lists = materialize(lists)
-        floored = tiles.with_floors(asked, lists, self.k)
-        remaining = materialize(index.contending_cells(floored).join(likeliest, ["query_id", "cell"], "left_anti"))
-        return lists if remaining.isEmpty() else improved(lists.drop("item_rank"), floored, remaining)
-
-    def contenders(self, items: DataFrame, alike: Columns, order: Columns) -> DataFrame:
-        """Of each group that every query ranks in the same ``order``, the items that can still make a list.
-
-        The rest are behind ``k`` others even when a query skips as many items as it can. This is what
-        keeps a large group of copies from being compared with itself.
-        """
-        if "label" in items.columns:
-            items = first_per_group(items, [*alike, "label"], order, self.k + 1)
-        return first_per_group(items, alike, order, (self.k + 1) * (self.skipped_labels + 1))
-
-    def _best_strangers(self, items: DataFrame) -> DataFrame:
-        """The items that can make the list of a query with which they share no term.
-
-        Such a score depends only on the item's dense values and size, so each distinct dense point needs
-        just its smallest items, along with any that rounding could tie with them.
-        """
-        sized = items.withColumn("level", F.round("size", 12))
-        distinct = materialize(self.contenders(sized, ["dense", "level"], ["item_id"]))
-        smallest = self.contenders(distinct, ["dense"], ["level", "item_id"])
-        cuts = smallest.groupBy("dense").agg((F.max("level") + self.metric.tolerance).alias("cut"))
-        return skew_join(distinct, cuts, ["dense"]).where(F.col("level") <= F.col("cut")).select(*items.columns)
+    def _query_values(self) -> list[str]:
+        return ["asked_dense", "asked_size", *(["steer"] if self.metric.steered else [])]

@@ -1,158 +1,231 @@
-"""A distributed inverted index that tells which few cells of items a query has to be scored against.
-
-The items of a rare term all lie in one cell. The items of a common term are cut into blocks, each
-with a summary that bounds the score of its items. The bound follows the prefix filters of Bayardo
-et al. (2007) and Anastasiu and Karypis (2014): a pair is accounted for under the rarest term that it
-shares, so under that term only the weights of it and of more common terms can add to their score.
-For the most common terms little weight is left, and most of their blocks are never visited. For the same
-reason a vector brings to a cell only its terms up to that cell's.
+"""A saved inverted index: narrow rows of term, item and weight, in Parquet partitions called cells.
+
+A rare term's postings are one block. A common term's are cut into blocks of items that can score alike, and each of
+those into a head of its heaviest items and a tail. A summary per block bounds what its items can score. The bound
+follows the prefix filters of Bayardo et al. (2007) and Anastasiu and Karypis (2014): if a term is the rarest that a
+pair shares, only that term and the commoner ones can add to its score. Their mass is the posting's reach.
+
+Items that share no term with a query compete too, so every vector also holds the empty term, with weight 0. Its
+postings are just the few items per dense point that could ever be listed on their base alone. Equal vectors are indexed
+once, under their lowest id.
 """
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelwright.operators.relational import broadcast_if_small, first_per_group, skew_join, union_all
+from reelwright.operators.relational import estimated_bytes, skew_join, spread, top_per_group, union_all
 from reelwright.search.metrics import Metric
-from reelwright.session import concurrently
-from reelwright.storage.bundles import Save
+from reelwright.storage.bundles import Save, saved_once
 from reelwright.storage.scratch import materialize
 
-# Sending a query to a block costs as much as scoring thousands of items there. So once a term has this
-# many blocks, they grow instead of multiplying.
-BLOCKS_PER_TERM = 32
-# A block stops growing at this many times the size of an ordinary cell.
-MAX_BLOCK_GROWTH = 32
+VECTOR = ["terms", "weights", "frequencies", "dense"]
+PREFIX = ["before", "peak", "mask", "clashes"]
+_PER_TERM = {"terms": "term", "weights": "weight", "frequencies": "df", "steers": "steer"}
+_DIGEST = ["digest_high", "digest_low"]
+
+# A common term's items are divided into so many bands of reach, and into so many zones along each dense axis.
+BANDS, ZONES = 8, 4
+# The empty term has few postings, and nothing but their zone to bound them by.
+STRANGER_ZONES = 16
+# The heads lie in at least and at most so many cells, and the tails in up to BANDS times as many.
+MIN_CELLS, MAX_CELLS = 4, 8192
+# One task sorts about so many postings of a term at most.
+SHARD_ROWS = 1 << 20
+
 
+@dataclass(frozen=True)
+class Layout:
+    """Sizes that decide how an index is laid out. They never change an exact result.
+
+    Attributes:
+        head_rows: a term that more items hold is common, and this many are the head of a block.
+        cell_bytes: a cell is added for so many bytes of vectors.
+        saved_depth: so many equal vectors, and so many items per dense point, are kept ready. Longer lists get
+            the others from a scan.
+    """
 
-def commonest_first(vectors: DataFrame) -> DataFrame:
-    """``vectors`` with their terms in the order that the index needs."""
-    rarities = F.transform("frequencies", lambda df: -df).alias("rarity")
-    ordered = vectors.withColumn("entries", F.sort_array(F.arrays_zip(rarities, "terms", "weights", "frequencies")))
-    parts = {part: F.col("entries")[part] for part in ("terms", "weights", "frequencies")}
-    return ordered.withColumns(parts).drop("entries")
+    head_rows: int = 128
+    cell_bytes: int = 32 << 20
+    saved_depth: int = 64
 
 
-def count_common(cell_rows: int) -> Column:
-    """How many of a vector's terms are held by more items than fit in one cell."""
-    return F.size(F.filter("frequencies", lambda df: df > cell_rows))
+def each_term(vectors: DataFrame) -> DataFrame:
+    """One row per vector and ``term``, with its ``weight``, its ``df`` and, if the vector has ``steers``, its own."""
+    lists, others = ([name for name in vectors.columns if (name in _PER_TERM) == wanted] for wanted in (True, False))
+    entries = f"inline(arrays_zip({', '.join(lists)})) AS ({', '.join(map(_PER_TERM.get, lists))})"
+    return vectors.selectExpr(*others, entries)
 
 
-def cut_to_depth(packed: DataFrame) -> DataFrame:
-    """Keep the first ``depth`` terms of each vector, but no fewer than its ``least_depth``."""
-    depth = "greatest(depth, least_depth)"
-    parts = {"terms": F.expr(f"substring_index(terms, ' ', {depth})"), "weights": F.expr(f"slice(weights, 1, {depth})")}
-    return packed.withColumns(parts).drop("depth", "least_depth")
+def common_part(vectors: DataFrame, head_rows: int) -> DataFrame:
+    """``vectors`` without their rare terms."""
+    cut = "filter({0}, (value, n) -> frequencies[n] > {1}) AS {0}"
+    return vectors.selectExpr(*(cut.format(name, head_rows) if name in _PER_TERM else name for name in vectors.columns))
 
 
-@dataclass(frozen=True)
-class TermIndex:
-    """Cells of ``cell_rows`` to ``largest_block`` items, over vectors that list their terms ``commonest_first``.
+def with_prefix(terms: DataFrame, owner: str, metric: Metric, head_rows: int) -> DataFrame:
+    """Add to ``each_term`` the ``PREFIX`` columns, which describe the common terms that come before it in its vector.
 
-    ``members`` lists ``(item_id, cell, depth)``, where ``depth`` is the place of the cell's term in the vector.
+    ``before`` is their mass and ``peak`` their greatest weight. Each sets one bit of the ``mask``, by its hash, and
+    ``clashes`` counts those whose bit was set already.
     """
+    earlier = f"OVER (PARTITION BY {owner} ORDER BY df DESC, term ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-    metric: Metric
-    dimensions: int
-    cell_rows: int
-    rare_postings: int
-    members: DataFrame | None = None
-    blocks: DataFrame | None = None
+    def of_common(aggregate: str, value: str) -> str:
+        return f"coalesce({aggregate}(if(df > {head_rows}, {value}, NULL)) {earlier}, 0)"
 
-    def build(self, items: DataFrame, save: Save) -> "TermIndex":
-        """This index, filled with ``items``."""
-        blocked = materialize(self._in_blocks(self._common_postings(items, "item_id")))
-        members = union_all([self._rare_cells(items, "item_id"), blocked.select("item_id", "cell", "depth")])
-        members, blocks = concurrently(
-            items.sparkSession, lambda: save("members", members), lambda: save("blocks", self._summaries(blocked))
-        )
-        return replace(self, members=members, blocks=blocks)
+    return terms.selectExpr(
+        "*",
+        f"{of_common('sum', metric.mass('weight'))} AS before",
+        f"{of_common('max', 'weight')} AS peak",
+        f"{of_common('bit_or', 'shiftleft(1L, hash(term))')} AS mask",
+        f"{of_common('count', 'term')} AS clashes",
+    ).withColumn("clashes", F.expr("clashes - bit_count(mask)"))
 
-    @property
-    def largest_block(self) -> int:
-        return MAX_BLOCK_GROWTH * self.cell_rows
 
-    def _rare_cells(self, vectors: DataFrame, owner: str) -> DataFrame:
-        """One row per vector and ``cell`` of its rare terms, with the ``depth`` of the rarest that lies there."""
-        n_cells = F.lit(max(1, math.ceil(self.rare_postings / self.cell_rows)))
+def _cell_of(key: str, n_cells: int) -> Column:
+    return F.expr(f"int(pmod(xxhash64({key}), {n_cells}))")
 
-        def cell_of(term: Column, df: Column) -> Column:
-            return F.when(df <= self.cell_rows, F.pmod(F.xxhash64(term), n_cells))
 
-        placed = vectors.select(owner, F.reverse(F.zip_with("terms", "frequencies", cell_of)).alias("cells"))
-        listed = placed.withColumn("cell", F.explode(F.array_distinct(F.array_compact("cells"))))
-        return listed.selectExpr(owner, "cell", "int(size(cells) + 1 - array_position(cells, cell)) AS depth")
+def _with_digest(items: DataFrame) -> DataFrame:
+    """Add the two halves of a 128-bit hash, which stands for the vector."""
+    return items.selectExpr("*", *(f"xxhash64('{half}', terms, weights, dense) AS {half}" for half in _DIGEST))
 
-    def _common_postings(self, vectors: DataFrame, *keep: str) -> DataFrame:
-        """One row per vector and common term, with ``reach``: the mass of that term and all more common ones."""
 
-        def add_next(sums: Column, weight: Column) -> Column:
-            return F.concat(sums, F.array(F.element_at(sums, -1) + self.metric.mass(weight)))
+def _distinct_vectors(items: DataFrame, metric: Metric, depth: int, n_cells: int) -> DataFrame:
+    """One row per digest, with the lowest ``depth`` ids that have it as its ``members``."""
+    members = f"collect_list(item_id) OVER (PARTITION BY {', '.join(_DIGEST)}) AS members"
+    firsts = top_per_group(items, _DIGEST, ["item_id"], depth).selectExpr("*", members).where("place = 1")
+    added = F.sort_array("members").alias("members"), F.expr(metric.size()).alias("size")
+    return firsts.select("item_id", *_DIGEST, *VECTOR, *added, _cell_of("item_id", n_cells).alias("cell"))
 
-        sums = F.aggregate(F.slice("weights", 1, count_common(self.cell_rows)), F.array(F.lit(0.0)), add_next)
-        entries = F.arrays_zip(
-            F.col("terms").alias("term"),
-            F.col("frequencies").alias("df"),
-            F.slice(sums, 2, F.size("terms")).alias("reach"),
-            F.transform("terms", lambda _, position: position + 1).alias("depth"),
-        )
-        return vectors.select(*keep, "size", "dense", F.inline(entries)).where(F.col("df") > self.cell_rows)
 
-    def _in_blocks(self, postings: DataFrame) -> DataFrame:
-        """Cut each term's items into blocks that are alike in dense values and in what they can score.
+@dataclass(frozen=True)
+class TermIndex:
+    """The index of ``items``, and its sizes. ``vectors`` and ``postings`` are partitioned by ``cell``.
+
+    A posting's ``place`` is its rank by weight in its ``block``. Only lists of at least its ``depth`` need it.
+    """
 
-        Positions come from a histogram, so the many items of a hot term are never sorted in one task.
-        A block is ``leading`` if it holds the most promising items around some dense point.
-        """
-        overlap = F.col("reach") if self.metric.power == 1 else F.sqrt("reach")
-        binned = postings.withColumns(
-            {
-                "point": F.transform("dense", lambda value: F.floor(value * 10)),
-                "band": F.floor((F.col("size") - 2 * overlap) * 100),
-            }
-        )
-        earlier = Window.partitionBy("term").orderBy("point", "band").rowsBetween(Window.unboundedPreceding, -1)
-        bins = (
-            binned.groupBy("term", "point", "band")
-            .count()
-            .withColumn("start", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
-            .withColumn("point_start", F.min("start").over(Window.partitionBy("term", "point")))
-        )
-        rows = F.least(F.greatest(F.col("df") / BLOCKS_PER_TERM, F.lit(self.cell_rows)), F.lit(self.largest_block))
-        block = F.floor((F.col("start") + F.pmod(F.xxhash64("item_id", "term"), F.col("count"))) / rows)
-        leading = block == F.floor(F.col("point_start") / rows)
-        # Both sides are exploded rows, whose size Spark cannot estimate.
-        return skew_join(binned, bins.hint("merge"), ["term", "point", "band"]).select(
-            *postings.columns, F.xxhash64("term", block).alias("cell"), leading.alias("leading")
-        )
+    items: DataFrame
+    metric: Metric
+    layout: Layout
+    item_bytes: int
+    vector_cells: int
+    dimensions: int
+    most_copies: int
+    vectors: DataFrame
+    postings: DataFrame | None = None
+    blocks: DataFrame | None = None
 
-    def _summaries(self, blocked: DataFrame) -> DataFrame:
-        values = [F.col("dense")[axis] for axis in range(self.dimensions)]
-        return blocked.groupBy("term", "cell").agg(
-            F.max("leading").alias("leading"),
-            F.max("reach").alias("max_reach"),
-            F.min("size").alias("min_size"),
-            F.array(*map(F.min, values)).cast("array<double>").alias("low"),
-            F.array(*map(F.max, values)).cast("array<double>").alias("high"),
+    @classmethod
+    def of(cls, items: DataFrame, metric: Metric, location: str | None = None, layout: Layout = Layout()) -> Self:
+        """The index of ``item_id`` and ``VECTOR``, built only if ``location``, which belongs to both, has none."""
+        name = f"heads-{layout.head_rows}-cells-{layout.cell_bytes}-depth-{layout.saved_depth}"
+        build = partial(cls.build, items, metric, layout)
+        return cls(items, metric, layout, **saved_once(items.sparkSession, location and f"{location}/{name}", build))
+
+    @classmethod
+    def build(cls, items: DataFrame, metric: Metric, layout: Layout, save: Save) -> dict:
+        """Save the three tables, and return the sizes."""
+        item_bytes, seen = min(estimated_bytes(items), MAX_CELLS * layout.cell_bytes), Observation()
+        n_cells = max(1, math.ceil(item_bytes / layout.cell_bytes))
+        distinct = _distinct_vectors(_with_digest(items), metric, layout.saved_depth, n_cells)
+        measures = map(F.expr, ("max(size(dense)) AS dimensions", "max(size(members)) AS most_copies"))
+        distinct = distinct.hint("rebalance", "cell") if n_cells > 1 else distinct
+        vectors = save("vectors", distinct.observe(seen, *measures), "cell")
+        sizes = {"item_bytes": item_bytes, "vector_cells": n_cells} | {name: n or 0 for name, n in seen.get.items()}
+
+        index = cls(items, metric, layout, vectors=vectors, **sizes)
+        blocked = union_all([index._in_blocks(), index._strangers(layout.saved_depth)])
+        save("blocks", index._summaries(save("postings", index._placed(blocked), "cell")))
+        return sizes
+
+    def to_depth(self, depth: int) -> Self:
+        """This index for lists of ``depth`` items. Beyond the saved depth, further strangers and copies are added."""
+        if depth <= self.layout.saved_depth:
+            return self
+        strangers, vectors = materialize(self._placed(self._strangers(depth))), self.vectors
+        if self.most_copies == self.layout.saved_depth:
+            is_cut = F.size("members") == self.most_copies
+            copies = skew_join(_with_digest(self.items), vectors.where(is_cut).select(*_DIGEST), _DIGEST, "left_semi")
+            longer = materialize(_distinct_vectors(copies, self.metric, depth, self.vector_cells))
+            vectors = vectors.where(~is_cut).unionByName(longer)
+        postings = self.postings.where("term != ''").unionByName(strangers)
+        blocks = self.blocks.where("term != ''").unionByName(self._summaries(strangers))
+        return replace(self, vectors=vectors, postings=postings, blocks=blocks)
+
+    @property
+    def head_cells(self) -> int:
+        return max(self.vector_cells, MIN_CELLS)
+
+    def head_cell(self) -> Column:
+        """The cell that holds the heads of all blocks of a ``term``."""
+        return _cell_of("term", self.head_cells)
+
+    def vector_cell(self) -> Column:
+        return _cell_of("item_id", self.vector_cells)
+
+    def _zone(self, levels: int) -> str:
+        """The number of a grid square. Dense values are first drawn into the unit ball, unless they lie in it."""
+        axes = [f"dense[{axis}]" for axis in range(self.dimensions)]
+        radius = f"sqrt({' + '.join(['1D', *(f'{axis} * {axis}' for axis in axes)])})" if self.metric.power else "1D"
+        steps = (f"least(floor(({axis} / {radius} + 1) * {levels} / 2), {levels - 1})" for axis in axes)
+        return " + ".join(["0L", *(f"{step} * {levels**axis}" for axis, step in enumerate(steps))])
+
+    def _in_blocks(self) -> DataFrame:
+        vectors = spread(self.vectors.select("item_id", "size", *VECTOR), "item_id", self.vectors)
+        reach = self.metric.reach()
+        weakness = f"size - 2 * {reach} + 1" if self.metric.power == 1 else f"{BANDS} * (1 - sqrt({reach}))"
+        band = F.expr(f"int(least(greatest({weakness}, 0D), {BANDS - 1}))")
+        block = F.expr(f"if(df > {self.layout.head_rows}, ({self._zone(ZONES)}) * {BANDS} + band, 0)")
+        terms = with_prefix(each_term(vectors), "item_id", self.metric, self.layout.head_rows)
+        return terms.withColumn("band", band).withColumns({"block": block, "depth": F.lit(1)})
+
+    def _strangers(self, depth: int) -> DataFrame:
+        """The postings of the empty term that lists up to ``depth`` need.
+
+        A base depends only on the item's dense point and size. So an item is behind those with the same of both and
+        a lower id and, for a distance, behind those of its point that are smaller by more than rounding can hide.
+        """
+        points = self.vectors.selectExpr("item_id", "size", "dense", "rint(size * 1e12) AS level")
+        needed = top_per_group(points, ["dense", "level"], ["item_id"], depth, "depth")
+        if self.metric.power == 1:
+            smaller = f"dense_rank() OVER (PARTITION BY dense ORDER BY floor(size * 1e{self.metric.decimals} / 2))"
+            needed = needed.withColumn("sizes", F.expr(smaller)).where(f"sizes <= {depth + 1}")
+            needed = needed.withColumn("depth", F.expr("greatest(depth, sizes - 1)"))
+        empty = ("'' AS term", "0D AS weight", "0L AS df", *(f"0 AS {name}" for name in ("band", *PREFIX)))
+        return needed.selectExpr("item_id", "size", "dense", *empty, f"{self._zone(STRANGER_ZONES)} AS block", "depth")
+
+    def _placed(self, blocked: DataFrame) -> DataFrame:
+        """Rank each block, part its head from its tail, and give both a cell. A task writes only a few cells.
+
+        A hot term is ranked in shards, whose ranks are then interleaved.
+        """
+        n_cells, head_rows = self.head_cells, self.layout.head_rows
+        shards = F.expr(f"least(df DIV {SHARD_ROWS} + 1, {n_cells})")
+        sharded = blocked.withColumns({"home": self.head_cell(), "shards": shards})
+        sharded = sharded.withColumn("shard", F.expr("pmod(xxhash64(item_id, term), shards)"))
+        tasks = sharded.withColumn("task", F.expr(f"int((home + shard) % {n_cells})")).repartitionById(n_cells, "task")
+        rank = "row_number() OVER (PARTITION BY task, term, block ORDER BY weight DESC, rint(size * 1e12), item_id)"
+        ranked = tasks.withColumn("place", F.expr(f"({rank} - 1) * shards + shard + 1"))
+        return ranked.withColumn("is_tail", F.expr(f"least(df, place) > {head_rows}")).selectExpr(
+            *("term", "item_id", "weight", *PREFIX, "size", "dense", "place", "depth", "is_tail"),
+            f"term = '' OR df > {head_rows} AS is_bounded",
+            "2 * block + int(is_tail) AS block",
+            f"home + if(is_tail, {n_cells} * (band + 1), 0) AS cell",
         )
 
-    def _bounded(self, queries: DataFrame, blocks: DataFrame, *keep: str) -> DataFrame:
-        offers = skew_join(self._common_postings(queries, "query_id", *keep), broadcast_if_small(blocks), ["term"])
-        return offers.withColumn("bound", self.metric.upper_bound(self.dimensions))
+    def _summaries(self, postings: DataFrame) -> DataFrame:
+        """One row per block of a common or the empty term, with the best that any of its items has to offer."""
 
-    def likeliest_cells(self, queries: DataFrame) -> DataFrame:
-        """One cell per query term: a rare term's only cell, or the best of a common term's leading blocks.
+        def corner(end: str) -> Column:
+            return F.array(*(F.expr(f"{end}(dense[{axis}])") for axis in range(self.dimensions))).cast("array<double>")
 
-        More items add no leading blocks, so the work per query does not grow with the index.
-        """
-        offers = self._bounded(queries, self.blocks.where("leading"))
-        best = first_per_group(offers, ["query_id", "term"], [F.desc("bound"), "cell"])
-        return union_all([self._rare_cells(queries, "query_id"), best.select("query_id", "cell", "depth")])
-
-    def contending_cells(self, floored: DataFrame) -> DataFrame:
-        """Every block that may hold an item with at least the query's ``floor``."""
-        offers = self._bounded(floored, self.blocks, "floor")
-        contending = offers.where(F.col("bound") >= F.col("floor") - self.metric.tolerance)
-        return contending.select("query_id", "cell", "depth")
+        bests = map(F.expr, (f"max({self.metric.reach()}) AS reach", "min(size) AS size", "min(item_id) AS item_id"))
+        blocks = postings.where("is_bounded").groupBy("term", "block", "cell", "is_tail")
+        return blocks.agg(*bests, corner("min").alias("low"), corner("max").alias("high"))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,7 +49,7 @@ def scan(queries: Side, items: Side, kernel: Kernel, schema: StructType | None =
     tasks = min(batches * shards, _MAX_TASKS)
     tiled = (
         rows.withColumn("tile", tile).drop("batch", "shard").repartitionById(tasks, "tile")
-        for rows in _cut(queries.rows, items.rows, F.lit(batches), F.lit(shards))
+        for rows in cut(queries.rows, items.rows, F.lit(batches), F.lit(shards))
     )
     return score(*tiled, kernel, schema, ["tile"])
 
@@ -85,7 +85,7 @@ def lay_out(
     parts = F.ceil(F.count("*") / per_tile).cast("int")
     batches = visits.groupBy("cell").agg(parts.alias("batches"))
     grid = materialize(batches.join(members.groupBy("cell").agg(parts.alias("shards")), "cell"))
-    asked, held = _cut(
+    asked, held = cut(
         skew_join(visits, grid, ["cell"]), skew_join(members, grid, ["cell"]), F.col("batches"), F.col("shards")
     )
     return (
@@ -99,7 +99,7 @@ def one_of(parts: Column, key: str) -> Column:
     return F.pmod(F.xxhash64(key), parts).cast("int")
 
 
-def _cut(queries: DataFrame, items: DataFrame, batches: Column, shards: Column) -> tuple[DataFrame, DataFrame]:
+def cut(queries: DataFrame, items: DataFrame, batches: Column, shards: Column) -> tuple[DataFrame, DataFrame]:
     """Put each query in one batch and each item in one shard, with a copy for each part of the other side."""
 
     def each_of(parts: Column) -> Column:

@@ -11,8 +11,8 @@ from reelwright.storage import files, scratch
 from reelwright.storage.formats import PARQUET
 from reelwright.storage.versions import FULL, Versions
 
-# Writes a table of the bundle under a name, and returns it as read back.
-Save = Callable[[str, DataFrame], DataFrame]
+# Takes a name, rows and perhaps a partition column, writes that table of the bundle, and returns it as read back.
+Save = Callable[..., DataFrame]
 
 _CONTENTS_FILE = "contents.json"
 _builds: dict[str, Lock] = {}
@@ -45,9 +45,9 @@ def saved_once(spark: SparkSession, location: str | None, build: Callable[[Save]
 def _write(versions: Versions, build: Callable[[Save], dict | None]) -> None:
     folder, schemas = versions.next_folder(FULL), {}
 
-    def save(name: str, rows: DataFrame) -> DataFrame:
+    def save(name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         schemas[name] = rows.schema.jsonValue()
-        return scratch.materialize(rows, f"{folder}/{name}")
+        return scratch.materialize(rows, f"{folder}/{name}", partition_by)
 
     contents = {"settings": build(save) or {}, "tables": schemas}
     files.write_text(versions.spark, f"{folder}/{_CONTENTS_FILE}", json.dumps(contents))

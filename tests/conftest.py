@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "400",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": SHORT_JOB_OPTIONS,
             "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -121,6 +122,38 @@ def settings(spark, values: dict[str, object]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def work_done(spark):
+    """A dict that, after the block, holds the number of Spark ``jobs`` that it ran."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    work["jobs"] = len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scans(collected: DataFrame, folder: str) -> list[dict[str, int]]:
+    """The metrics of each scan of ``folder`` that collecting a result has run."""
+    found, waiting = [], [collected._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        waiting += [children.apply(n) for n in range(children.size())]
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            waiting.append(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        elif name.startswith("Scan parquet") and folder in node.relation().location().rootPaths().toString():
+            metrics, wanted = node.metrics(), ("numOutputRows", "numPartitions")
+            found.append({metric: metrics.apply(metric).value() for metric in wanted if metrics.contains(metric)})
+    return found
+
+
 # Makes small inputs behave like large ones: many partitions, short Arrow batches and no broadcasts.
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,

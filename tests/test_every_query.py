@@ -7,7 +7,7 @@ import pytest
 
 from reelwright import cli
 from reelwright.plans.listing import named_queries
-from tests.support import assert_same_rows, computed_ahead, sql_rows, write_tables
+from tests.support import assert_same_rows, computed_ahead, physical_plan, sql_rows, write_tables
 
 QUERIES = named_queries()
 
@@ -21,10 +21,6 @@ FIXED_ROWS = {
 }
 
 
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def run_on_empty_tables(spark, tmp_path_factory):
     """Gives a query's rows. It fails if the query plans a slow operator, for its result or for any write."""

@@ -1,38 +1,30 @@
-"""The sparse neighbour join gives the same lists however its work is laid out."""
+"""The sparse neighbour join gives the same lists however its work is laid out, and does little of it."""
 
 import random
 from functools import partial
+from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelwright.jobs.training import fit_catalog_model
-from reelwright.kernels.sparse import search_tile
 from reelwright.operators import evaluation, feedback
-from reelwright.operators.models import METRICS, unit_length
+from reelwright.operators.models import METRICS
+from reelwright.plans.recommenders import requests
 from reelwright.schemas import SHOW_TYPES
-from reelwright.search import sparse, tiles
-from reelwright.search.metrics import INNER_PRODUCT, packed
-from reelwright.search.sparse import SparseLimits
-from reelwright.search.term_index import TermIndex, commonest_first
+from reelwright.search import sparse, term_index
+from reelwright.search.metrics import INNER_PRODUCT
+from reelwright.search.term_index import Layout, TermIndex
 from reelwright.session import side_by_side
 from reelwright.sources.inputs import Inputs
 from reelwright.storage.scratch import materialize
 from tests import brute_force
-from tests.support import AS_IF_LARGE, assert_same_rows, settings, tuples_of
+from tests.support import AS_IF_LARGE, assert_same_rows, scans, settings, tuples_of, work_done, write_tables
 
-SHARDED = SparseLimits(tile_values=4000)
-ROUTED = SparseLimits(direct_pairs=0, cell_rows=8)
-TILE = pa.schema(
-    dict.fromkeys(["query_id", "item_id", "skip_id"], pa.int64())
-    | dict.fromkeys(["weights", "dense"], pa.list_(pa.float64()))
-    | {"terms": pa.string(), "size": pa.float64()}
-)
+# Nearly every term is common and has tails, and every list is longer than the saved depth.
+CRAMPED = Layout(head_rows=4, saved_depth=8)
+VECTORS = "id long, terms array<string>, weights array<double>, frequencies array<long>, dense array<double>"
 
 
 @pytest.fixture(scope="module", params=SHOW_TYPES)
@@ -47,12 +39,13 @@ def feedback_requests(spark, catalog_dir, model):
 
 @pytest.fixture(scope="module")
 def routed(spark, model, feedback_requests):
-    """The rows of each kind of search when it is forced through the term index."""
-    searches = {metric: partial(model.neighbours, metric=metric) for metric in METRICS} | {
-        "approximate": partial(model.neighbours, exact=False),
-        "feedback": partial(feedback.candidates, feedback_requests, model, 5),
+    """The rows of each kind of search when the bounds have to decide on most postings."""
+    searches = {metric: partial(model.neighbours, metric=metric, layout=CRAMPED) for metric in METRICS} | {
+        "approximate": partial(model.neighbours, exact=False, layout=Layout(head_rows=8)),
+        "feedback": partial(feedback.candidates, feedback_requests, model, 5, CRAMPED),
+        "usual feedback": partial(feedback.candidates, feedback_requests, model, 5),
     }
-    found = side_by_side(spark, lambda search: tuples_of(search(limits=ROUTED)), searches.values())
+    found = side_by_side(spark, lambda search: tuples_of(search()), searches.values())
     return {name: [row[:4] for row in rows] for name, rows in zip(searches, found)}
 
 
@@ -62,68 +55,25 @@ def test_routing_through_the_term_index_is_exact(catalog_dir, model, routed, met
     assert_same_rows(routed[metric], brute_force.flat(expected))
 
 
-def test_crowded_cells_are_salted_without_changing_the_lists(spark, tiny_tables_dir):
-    movies = fit_catalog_model(Inputs(spark, tiny_tables_dir), "movie")
-    vectors = packed(movies.vectors).withColumns({"size": F.lit(0.0), "cell": F.lit(1), "skip_id": F.col("id")})
-    queries, items = (vectors.withColumnRenamed("id", key) for key in ("query_id", "item_id"))
-
-    def kernel(asked, held):
-        assert max(len(asked), len(held)) < 20
-        return search_tile(asked, held, k=9, power=None, decimals=9)
-
-    hits = tiles.visit(queries.drop("cell"), items.drop("cell"), queries, items, 8, kernel)
-    assert_same_rows(tiles.best(hits, 9), tuples_of(movies.neighbours().drop("distance")))
-
-
-def test_a_hit_found_twice_is_listed_once(spark):
-    hits = [(1, 7, 0.5), (1, 7, 0.5), (1, 7, 0.500000001), (1, 9, 0.4), (1, 8, 0.4)]
-    hits += [(1, 7, partial_score) for partial_score in (0.41, 0.42, 0.43, 0.44)]
-    merged = tiles.best_of_repeated(spark.createDataFrame(hits, "query_id long, item_id long, score double"), 2)
-    assert tuples_of(merged, "item_rank", "item_id") == [(1, 7), (2, 8)]
-
-
-def test_sharding_changes_nothing(spark, model):
+def test_sharding_changes_nothing(spark, model, monkeypatch):
     expected = tuples_of(evaluation.list_quality(model.neighbours(), model))
+    monkeypatch.setattr(term_index, "SHARD_ROWS", 8)
+    layout = Layout(head_rows=6, cell_bytes=model.index().item_bytes // 2)
     with settings(spark, AS_IF_LARGE):
-        assert_same_rows(evaluation.list_quality(model.neighbours(limits=SHARDED), model), expected)
+        assert_same_rows(evaluation.list_quality(materialize(model.neighbours(layout=layout)), model), expected)
 
 
-def test_routing_respects_shown_titles(model, feedback_requests, routed):
-    assert_same_rows(routed["feedback"], tuples_of(feedback.candidates(feedback_requests, model, 5)))
+def test_routing_respects_shown_titles(routed):
+    assert_same_rows(routed["feedback"], routed["usual feedback"])
 
 
-def test_first_pass_alone_finds_most_neighbours(catalog_dir, model, routed):
+def test_the_heads_alone_find_most_neighbours(catalog_dir, model, routed):
     truth = brute_force.recommender(catalog_dir, model.show_type)
-    exact = truth.lists()
     found = routed["approximate"]
-    assert [row[:2] for row in found] == sorted(row[:2] for row in brute_force.flat(exact))
-    assert len({(query, item) for query, _, item, _ in found if query != item}) == len(found)
+    assert all(query != item for query, _, item, _ in found)
     true_cosines = [truth.cosines[truth.ids.index(query), truth.ids.index(item)] for query, _, item, _ in found]
     assert [row[3] for row in found] == pytest.approx(true_cosines, abs=1e-9)
-    assert np.mean([similarity >= exact[query][-1][1] - 1e-6 for query, _, _, similarity in found]) >= 0.8
-
-
-def test_bounds_spare_most_blocks_of_common_terms(spark, data_root):
-    movies = fit_catalog_model(Inputs(spark, f"{data_root}/sf0.01"), "movie")
-    vectors = commonest_first(unit_length(movies.vectors)).withColumn("size", F.lit(0.0))
-    items = vectors.withColumnRenamed("id", "item_id")
-    empty = TermIndex(INNER_PRODUCT, dimensions=0, cell_rows=16, rare_postings=10_000)
-    index = empty.build(items, save=lambda _, rows: materialize(rows))
-    queries = vectors.withColumnRenamed("id", "query_id")
-    floors = tiles.with_floors(queries, movies.neighbours().withColumnRenamed("similarity", "score"), 9)
-    every_block = index.contending_cells(floors.withColumn("floor", F.lit(0.0)))
-    assert index.contending_cells(floors).count() < 0.4 * every_block.count()
-
-
-def test_five_hundred_shown_titles_are_skipped_through_the_index(spark):
-    vector = {"terms": F.array(F.col("id").cast("string")), "weights": F.array(F.lit(1.0))}
-    vector |= {"frequencies": F.array(F.lit(1)), "dense": F.array().cast("array<double>")}
-    vectors = spark.range(4000).withColumns(vector)
-    items = vectors.selectExpr("*", "id AS item_id", "string(id div 2) AS label")
-    shown = "transform(sequence(0, 499), n -> string(n)) AS skip_labels"
-    queries = vectors.where("id = 3000").selectExpr("*", "id AS query_id", "1001L AS skip_id", shown)
-    found = sparse.nearest(queries, items, 3, INNER_PRODUCT, limits=SparseLimits(direct_pairs=0))
-    assert tuples_of(found, "item_rank", "item_id") == [(1, 3000), (2, 1000), (3, 1002)]
+    assert brute_force.good_share(found, truth.lists()) >= 0.8
 
 
 @pytest.mark.parametrize("options", [{"metric": "chebyshev"}, {"n_neighbors": 1}])
@@ -132,25 +82,94 @@ def test_bad_settings_are_refused(model, options):
         model.neighbours(**options)
 
 
-@hypothesis_settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(0, 10**6), st.integers(0, 400), st.sampled_from([None, 1, 2]), st.sampled_from([0, 2]))
-def test_one_tile_equals_dense_arithmetic(seed, n_items, power, dimensions):
-    chance = random.Random(seed)
-    rows, matrix = [], np.zeros((n_items, 40 + dimensions))
-    for item, vector in enumerate(matrix):
-        terms = sorted({int(40 * chance.random() ** 3) for _ in range(chance.randint(0, 3))})
-        vector[terms] = chance.choices([0.25, 0.5, 1.0], k=len(terms))
-        vector[40:] = chance.choices([-1.0, 0.0, 0.5], k=dimensions)
-        rows.append(
-            dict.fromkeys(["query_id", "item_id", "skip_id"], item)
-            | {"terms": " ".join(map(str, terms)), "weights": list(vector[terms]), "dense": list(vector[40:])}
-            | {"size": sum(vector[:40] ** (power or 1))}
-        )
-    table = pa.Table.from_pylist(rows, TILE)
-
-    expected = []
-    for query, vector in enumerate(matrix[:50]):
-        scores = -np.linalg.norm(matrix - vector, ord=power, axis=1) if power else matrix @ vector
-        expected += [(query, *hit) for hit in brute_force.ranked(range(n_items), scores.round(6), 2, {query})]
-    found = search_tile(table[:50], table, k=2, power=power, decimals=6)
-    assert_same_rows([tuple(row.values()) for row in found.to_pylist()], expected)
+def written(spark, matrix: np.ndarray, dimensions: int = 0):
+    """The rows of a matrix as queries and as items. Its last ``dimensions`` columns are dense."""
+    text, dense = np.hsplit(matrix, [matrix.shape[1] - dimensions])
+    df, held = np.count_nonzero(text, axis=0), enumerate(map(np.flatnonzero, text))
+    rows = [(n, *(part.tolist() for part in (own.astype(str), text[n, own], df[own], dense[n]))) for n, own in held]
+    vectors = materialize(spark.createDataFrame(rows, VECTORS).coalesce(1))
+    return vectors.selectExpr("*", "id AS query_id", "id AS skip_id"), vectors.withColumnRenamed("id", "item_id")
+
+
+@pytest.mark.parametrize("dimensions", [0, 2])
+def test_vectors_full_of_ties_and_copies_equal_dense_arithmetic(spark, dimensions):
+    chance, matrix = random.Random(dimensions), np.zeros((400, 40 + dimensions))
+    for vector in matrix:
+        terms = sorted({int(40 * chance.random() ** 3) for _ in range(chance.randint(0, 5))})
+        vector[terms] = chance.choices([0.125, 0.25, 0.5], k=len(terms))
+        vector[40:] = chance.choices([-0.5, 0.0, 0.125, 0.25], k=dimensions)
+    queries, items = written(spark, matrix, dimensions)
+
+    def check(metric):
+        expected = {}
+        for query, vector in enumerate(matrix):
+            scores = -np.linalg.norm(matrix - vector, ord=metric.power, axis=1) if metric.power else matrix @ vector
+            expected[query] = brute_force.ranked(range(len(matrix)), scores.round(metric.decimals), 3, {query})
+        index = partial(TermIndex.of, items, metric, layout=Layout(head_rows=6))
+        assert_same_rows(sparse.nearest(queries, index, 3), brute_force.flat(expected))
+
+    side_by_side(spark, check, METRICS.values())
+
+
+def share_of_postings_met(search: sparse.Search) -> float:
+    """Of all pairs of a query's and an item's posting of one common term."""
+    common = search.index.postings.where("is_bounded AND term != ''")
+    possible = search.asked.select(F.explode("terms").alias("term")).join(common, "term")
+    return search.visits().join(common, ["term", "block"]).count() / possible.count()
+
+
+def test_bounds_spare_most_postings_of_common_terms(spark, data_root, monkeypatch):
+    movies = fit_catalog_model(Inputs(spark, f"{data_root}/sf0.01"), "movie")
+    monkeypatch.setattr(sparse.Search, "lists", share_of_postings_met)
+    queries = movies.vectors.selectExpr("*", "id AS query_id", "id AS skip_id")
+    assert sparse.nearest(queries, partial(movies.index, layout=Layout(head_rows=16)), 9) < 0.4
+
+
+def test_a_crowd_of_tied_near_copies_is_not_paired_with_itself(spark, monkeypatch):
+    queries, items = written(spark, np.hstack([np.full((1500, 15), 0.25), np.eye(1500) / 4]))
+    index = TermIndex.of(items, INNER_PRODUCT, layout=Layout(head_rows=16))
+    expected = {query: [(item, 15 / 16) for item in range(4) if item != query][:3] for query in range(1500)}
+    assert_same_rows(sparse.nearest(queries, lambda: index, 3), brute_force.flat(expected))
+    monkeypatch.setattr(sparse.Search, "lists", share_of_postings_met)
+    assert sparse.nearest(queries, lambda: index, 3) < 0.002
+
+
+def test_a_small_batch_reads_only_the_cells_that_it_visits(spark):
+    queries, items = written(spark, brute_force.unit(np.eye(600) + np.roll(np.eye(600), 1, axis=1)))
+    index = TermIndex.of(items, INNER_PRODUCT, layout=Layout(cell_bytes=400))
+    found = sparse.nearest(queries.where("id = 7"), lambda: index, 3)
+    assert tuples_of(found) == [(7, 1, 6, 0.5), (7, 2, 8, 0.5), (7, 3, 0, 0.0)]
+    (postings,) = scans(found, "postings")
+    assert postings["numPartitions"] <= 3 < index.head_cells / 5
+
+
+def test_three_and_five_hundred_shown_titles_share_one_index(spark, tmp_path):
+    chance = random.Random(0)
+    # The catalog is made up for this test. A third of it is one record under two titles.
+    texts = [" ".join(f"w{int(60 * chance.random() ** 2)}" for _ in range(8)) for _ in range(600)]
+    named = [(f"T{n}", text) for n, text in enumerate(texts)] + [("Copy", texts[0])] * 297 + [("Late", texts[0])] * 3
+    titles = [
+        {"row_no": n, "id": n, "show_type": "movie", "title": title, "overview": text}
+        for n, (title, text) in enumerate(named)
+    ]
+    request = {"request_id": 0, "content_type": "movie", "title": "T0", "feedback": "w3 w9", "shown_titles": []}
+    truth = brute_force.recommender(write_tables(tmp_path / "catalog", titles=titles), "movie")
+    best = list(dict.fromkeys(truth.rows[item]["title"] for item, _ in truth.with_feedback(request, 900)))
+
+    model_files = []
+    for shown in (["Copy", *best[2:4]], best[:500]):
+        batch = [request | {"request_id": n, "shown_titles": own} for n, own in enumerate([shown, best[:1]])]
+        tables = write_tables(tmp_path / f"{len(shown)}", titles=titles, rec_requests=batch)
+        found = requests.rerank_with_feedback(spark, tables, tmp_path / "kept").drop("title")
+        assert_same_rows(found, brute_force.flat({own["request_id"]: truth.with_feedback(own, 5) for own in batch}))
+        model_files.append(set(Path(tmp_path, "kept/models").rglob("*")))
+    assert model_files[0] == model_files[1]
+    assert len(list(tmp_path.glob("kept/models/movie/current/*/index/*/*"))) == 1
+
+
+@pytest.mark.parametrize("query", [requests.recommend_movies, requests.recommend_series, requests.route_predictions])
+def test_a_second_call_takes_at_most_twenty_jobs(spark, data_root, warehouse, query):
+    first = tuples_of(query(spark, f"{data_root}/sf0.01", warehouse.root))
+    with work_done(spark) as work:
+        assert tuples_of(query(spark, f"{data_root}/sf0.01", warehouse.root)) == first
+    assert 0 < work["jobs"] <= 20
