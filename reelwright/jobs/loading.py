@@ -5,21 +5,28 @@ finished by simply running it again.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators import incremental
-from reelwright.operators.relational import conform, union_all
+from reelwright.operators.relational import conform, is_among, union_all
 from reelwright.schemas import CATALOG_RECORD, INPUT_TABLES, TEXT, record
-from reelwright.session import side_by_side
+from reelwright.session import concurrently, side_by_side
 from reelwright.sources import datasets
 from reelwright.sources.datasets import Dataset
 from reelwright.sources.inputs import Inputs
+from reelwright.storage import files
+from reelwright.storage.contents import Contents, Counts
 from reelwright.storage.landing import Snapshot
-from reelwright.storage.tables import HistoryTable
 from reelwright.storage.warehouse import LOAD_AUDIT, Warehouse
 
+# The keys of a batch up to this size are named in the filter on the known ones. A larger one gives their range.
+MAX_NAMED_KEYS = 1000
+# A batch of more new periods is shuffled by period, so that its tasks do not each write a file for every one.
+_PERIODS_PER_TASK = 8
+
 
 def set_up(warehouse: Warehouse, dataset: Dataset, inputs: Inputs | None = None, drop_stage: bool = False) -> None:
     """Create the dataset's missing tables. A new stage table starts as the input table of its name."""
@@ -51,6 +58,12 @@ class CurrentTables(Inputs):
         rows = self.maintained[table].read()
         return rows if table == "chunk_vectors" else rows.select(*INPUT_TABLES[table].names)
 
+    def version(self, table: str) -> str:
+        """A text that changes whenever the table does."""
+        if table in self.maintained and self.maintained[table].exists():
+            return self.maintained[table].version()
+        return files.signature(self.spark, self.path(table))
+
 
 def loaded_titles(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     """The catalog that later jobs work from: the stage table once a load has created it, else the input."""
@@ -71,38 +84,47 @@ def load_snapshot(warehouse: Warehouse, dataset: Dataset, snapshot: Snapshot) ->
 
     A job is loaded again if late downloads have given it more records.
     """
-    raw, stage, audit = warehouse.raw(dataset), warehouse.stage(dataset), warehouse.load_audit(dataset)
+    raw, audit, contents = warehouse.raw(dataset), warehouse.load_audit(dataset), Contents(warehouse, dataset)
     token = f"{snapshot.job_id} with {snapshot.rows_written} rows"
-    if audit.has_appended(token):
+    if audit.has_written(token):
         return
-    raw.replace(warehouse.landing(dataset).read(snapshot))
-    batch = raw.read()
-    keyless = batch.where(F.isnull(dataset.load_key))
-    null_keys = keyless.count()
-    if null_keys:
-        warehouse.set_aside(f"{dataset.name}_without_key", keyless, token)
-    if not stage.has_appended(token):
-        stage.append(_unseen(dataset, batch, stage), token)
-    counts = {"raw_rows": snapshot.rows_written, "null_keys": null_keys, "new_rows": stage.tally(token).total()}
-    audit.append(_audit_row(warehouse, dataset, snapshot.job_id, **counts), token)
-
-
-def _unseen(dataset: Dataset, batch: DataFrame, stage: HistoryTable) -> DataFrame:
+    seen, key = Observation(), F.col(dataset.load_key)
+    measures = [F.count_if(F.isnull(key)).alias("null_keys"), F.min(key).alias("least"), F.max(key).alias("greatest")]
+    if dataset.periodic or snapshot.rows_written <= MAX_NAMED_KEYS:
+        measures.append(F.collect_set(key).alias("keys"))
+    landed = warehouse.landing(dataset).read(snapshot).observe(seen, *measures)
+    _, before = concurrently(warehouse.spark, lambda: raw.replace(landed), contents.counts)
+    if seen.get["null_keys"]:
+        warehouse.set_aside(f"{dataset.name}_without_key", raw.read().where(F.isnull(key)), token)
+    if contents.stage.has_written(token):
+        new_rows = contents.stage.count_written(token)
+        stage_rows = before.total
+    else:
+        stage_rows = _append_unseen(contents, before, raw.read(), seen.get, token).total
+        new_rows = stage_rows - before.total
+    counts = {"raw_rows": snapshot.rows_written, "null_keys": seen.get["null_keys"], "new_rows": new_rows}
+    audit.append(_audit_row(warehouse, dataset, snapshot.job_id, **counts, stage_rows=stage_rows), token)
+
+
+def _append_unseen(contents: Contents, before: Counts, batch: DataFrame, seen: dict, token: str) -> Counts:
+    """Write the batch's new periods or keys. No known period is read, and of the known keys only those near its own."""
+    dataset, stage, key = contents.dataset, contents.stage, contents.dataset.load_key
     if dataset.periodic:
-        return batch.where(F.isnotnull(dataset.load_key) & ~stage.in_days(list(stage.tally())))
-    loaded = stage.read()
-    rows = incremental.unseen_keys(batch, loaded, dataset.load_key)
-    if not dataset.arrival_order:
-        return rows
-    next_row_no = loaded.agg(F.coalesce(F.max("row_no") + 1, F.lit(0))).scalar()
-    # Sorted by a unique key, the ids rise in that order and come out the same if a task is retried.
-    return rows.orderBy(*dataset.arrival_order).withColumn("row_no", next_row_no + F.monotonically_increasing_id())
+        periods = sorted(set(seen["keys"]) - set(before.rows))
+        rows = batch.where(F.col(key).isin(periods))
+        rows = rows.hint("rebalance", key) if len(periods) > _PERIODS_PER_TASK else rows
+        return contents.record(before, periods, rows, partial(stage.replace_partitions, periods, token=token))
+    in_batch = is_among(key, seen["keys"]) if "keys" in seen else F.col(key).between(seen["least"], seen["greatest"])
+    rows = incremental.unseen_keys(batch, contents.keys().where(in_batch), key)
+    if dataset.arrival_order:
+        # Sorted by a unique key, the ids rise in that order and come out the same if a task is retried.
+        row_no = before.next_row_no + F.monotonically_increasing_id()
+        rows = rows.orderBy(*dataset.arrival_order).withColumn("row_no", row_no)
+    return contents.record(before, [], rows, partial(stage.append, token=token))
 
 
 def _audit_row(warehouse: Warehouse, dataset: Dataset, job_id: str | None, **counts: int) -> DataFrame:
-    """One load's counts, none of which takes a scan of the stage table."""
-    values = {"dataset": dataset.name, "job_id": job_id, "stage_rows": warehouse.stage(dataset).tally().total()}
-    columns = {name: F.lit(value) for name, value in (values | counts).items()}
+    columns = {name: F.lit(value) for name, value in ({"dataset": dataset.name, "job_id": job_id} | counts).items()}
     return conform(warehouse.spark.range(1, numPartitions=1).withColumns(columns), LOAD_AUDIT)
 
 
@@ -110,7 +132,8 @@ def load_newest(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """Load the dataset's newest snapshot and return that load's counts. Without one, nothing loads."""
     newest = warehouse.landing(dataset).newest()
     if not newest:
-        return _audit_row(warehouse, dataset, None, raw_rows=0, null_keys=0, new_rows=0)
+        stage_rows = Contents(warehouse, dataset).counts().total
+        return _audit_row(warehouse, dataset, None, raw_rows=0, null_keys=0, new_rows=0, stage_rows=stage_rows)
     load_snapshot(warehouse, dataset, newest)
     audit = warehouse.load_audit(dataset).read()
     return audit.where((F.col("job_id") == newest.job_id) & (F.col("raw_rows") == newest.rows_written))
@@ -118,17 +141,28 @@ def load_newest(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
 
 def backfill(warehouse: Warehouse, dataset: Dataset) -> None:
     """Load each landed snapshot of the dataset that has not been loaded, oldest first."""
-    loaded = warehouse.load_audit(dataset).read().withColumnRenamed("raw_rows", "rows_written")
-    for snapshot in warehouse.landing(dataset).snapshots(loaded):
-        load_snapshot(warehouse, dataset, snapshot)
+    audit, landing = warehouse.load_audit(dataset), warehouse.landing(dataset)
+    while waiting := landing.snapshots(audit.read().withColumnRenamed("raw_rows", "rows_written")):
+        for snapshot in waiting:
+            load_snapshot(warehouse, dataset, snapshot)
+
+
+def load_every_snapshot(warehouse: Warehouse, inputs: Inputs, dataset: Dataset) -> None:
+    """Set up one dataset, land its new jobs and load them all in turn."""
+    set_up(warehouse, dataset, inputs)
+    extract(warehouse, inputs, [dataset])
+    backfill(warehouse, dataset)
 
 
 def daily_load(warehouse: Warehouse, inputs: Inputs, drop_stage: bool = False) -> DataFrame:
     """Set up, extract and load all five datasets, and return one row of counts for each."""
-    for dataset in datasets.ALL:
+
+    def loaded(dataset: Dataset) -> DataFrame:
         set_up(warehouse, dataset, inputs, drop_stage)
-    extract(warehouse, inputs)
-    return union_all(side_by_side(warehouse.spark, lambda dataset: load_newest(warehouse, dataset), datasets.ALL))
+        extract(warehouse, inputs, [dataset])
+        return load_newest(warehouse, dataset)
+
+    return union_all(side_by_side(warehouse.spark, loaded, datasets.ALL))
 
 
 def refresh(warehouse: Warehouse, inputs: Inputs, dataset: Dataset) -> DataFrame:
@@ -147,9 +181,11 @@ def merge_chart_revisions(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     incomplete = F.greatest(*map(F.isnull, incremental.GLOBAL_SLOT))
     warehouse.set_aside("chart_global_without_slot", batch.where(incomplete))
     # The calendar bounds the number of weeks.
-    weeks = [week for (week,) in batch.where(~incomplete).select(F.col("week").cast(TEXT)).distinct().collect()]
-    revised = stage.in_days(weeks)
-    stage.replace_days(weeks, incremental.merge_chart_revisions(batch, stage.read().where(revised).drop("action")))
+    weeks = [week for (week,) in batch.where(~incomplete).select("week").distinct().collect()]
+    revised, contents = F.col("week").isin(weeks), Contents(warehouse, datasets.CHART_GLOBAL)
+    merged = incremental.merge_chart_revisions(batch, stage.read().where(revised).drop("action"))
+    write = partial(stage.replace_partitions, weeks)
+    contents.record(contents.counts(), weeks, merged.hint("rebalance", "week"), write)
     return stage.read().withColumn("action", F.when(revised, F.col("action")).otherwise("kept"))
 
 

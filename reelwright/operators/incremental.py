@@ -20,7 +20,7 @@ def _days(rows: DataFrame, period: str) -> DataFrame:
 def unseen_keys(batch: DataFrame, stage: DataFrame, key: str) -> DataFrame:
     """The batch rows, repeats included, whose ``key`` is not null and not in ``stage``.
 
-    ``stage`` is first cut down to the batch's keys, so a small batch costs it a scan but no shuffle.
+    ``stage`` is first cut down to the batch's keys, so a small batch never shuffles it.
     """
     keyed = batch.where(F.isnotnull(key))
     known = skew_join(stage.select(key), keyed.select(key).distinct(), [key], "left_semi")

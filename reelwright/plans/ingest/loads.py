@@ -54,9 +54,7 @@ def load_most_popular(spark: SparkSession, tables_dir: str, warehouse_dir: str |
 def load_videos(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The video table after loading every snapshot in turn, so each video stays as it was first seen."""
     warehouse = Warehouse(spark, warehouse_dir)
-    loading.set_up(warehouse, datasets.VIDEOS)
-    loading.extract(warehouse, Inputs(spark, tables_dir), [datasets.VIDEOS])
-    loading.backfill(warehouse, datasets.VIDEOS)
+    loading.load_every_snapshot(warehouse, Inputs(spark, tables_dir), datasets.VIDEOS)
     return warehouse.stage(datasets.VIDEOS).read()
 
 

@@ -12,12 +12,14 @@ from pyspark.sql import SparkSession
 Argument = TypeVar("Argument")
 Result = TypeVar("Result")
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 RUNTIME_DEFAULTS = {
     # Building the ICU case tables stalls the first `lower` of every JVM for about ten seconds.
     # The JVM's own Unicode mapping needs no such start.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Without this, a response in which any JSON key is repeated is unreadable. With it the last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    REPEATED_KEYS: "true",
 }
 
 SESSION_DEFAULTS = {

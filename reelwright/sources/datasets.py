@@ -54,10 +54,15 @@ class Dataset:
         column, value = self.job_marker
         return downloads.where(F.col(column) == value).select("job_id").distinct()
 
+    def own_rows(self, downloads: DataFrame) -> DataFrame:
+        """The downloads that it is extracted from."""
+        column, value = self.job_marker
+        return downloads.where(F.col(column).isin(value, *self.other_parts))
+
     def job_sizes(self, downloads: DataFrame) -> DataFrame:
-        """``job_ids`` with the number of ``downloads`` that each has delivered for it so far."""
+        """``job_ids`` with the number of ``downloads`` that each has delivered for it so far. Works on a stream too."""
         column, value = self.job_marker
-        jobs = downloads.where(F.col(column).isin(value, *self.other_parts)).groupBy("job_id")
+        jobs = self.own_rows(downloads).groupBy("job_id")
         sizes = jobs.agg(F.count("*").alias("downloads"), F.bool_or(F.col(column) == value).alias("crawled"))
         return sizes.where("crawled").drop("crawled")
 

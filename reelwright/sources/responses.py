@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.parsing import evaluated_once
 from reelwright.operators.relational import spread_if_small
+from reelwright.session import REPEATED_KEYS, apply_runtime_defaults
 
 
 def with_document(responses: DataFrame) -> DataFrame:
     """Add ``document``: the body as a variant, or null unless it is exactly one complete JSON object."""
+    if apply_runtime_defaults(responses.sparkSession).conf.get(REPEATED_KEYS).lower() != "true":
+        raise ValueError(f"leave {REPEATED_KEYS} unset or true, or responses that repeat a key would be lost")
     # The parser ignores whatever follows the first value. Inside brackets it has to read to the end.
     bracketed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
     trimmed = F.btrim("body", F.lit(" \t\r\n"))

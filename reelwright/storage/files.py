@@ -19,10 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+def signature(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file is rewritten, or when the files under a folder change."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return f"{path} {content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -52,6 +53,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"cannot create the folder {path}")
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away when the application ends. Fails if it exists."""
     file_system, location = _resolve(spark, path)

@@ -13,22 +13,42 @@ _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class FileFormat:
     name: str
     options: dict[str, str] = field(default_factory=dict)
+    sorted_by: str | None = None
 
     def reader(self, spark: SparkSession, schema: StructType) -> DataFrameReader:
         return spark.read.format(self.name).options(**self.options).schema(schema)
 
-    def load(self, spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
-        """The rows of all files under ``folders``; no folders give no rows."""
+    def load(
+        self, spark: SparkSession, schema: StructType, folders: list[str], partitioned_under: str | None = None
+    ) -> DataFrame:
+        """The rows of all files under ``folders``; no folders give no rows.
+
+        With ``partitioned_under``, they are partition folders of one table, which may lie anywhere below that path.
+        """
         if not folders:
             return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
-        return self.reader(spark, schema).option("recursiveFileLookup", "true").load(folders)
+        if not partitioned_under:
+            return self.reader(spark, schema).load(folders, recursiveFileLookup=True)
+        rows = self.reader(spark, schema).load(folders, basePath=partitioned_under, ignoreInvalidPartitionPaths=True)
+        return rows.select(*schema.names)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
         return rows.write.format(self.name).options(**self.options)
 
 
 PARQUET = FileFormat("parquet")
 
+
+def keyed_parquet(key: str) -> FileFormat:
+    """Parquet that lets a filter on ``key`` skip row groups by their Bloom filters, and pages by their ranges."""
+    # A thousand absent keys open one row group in a hundred. Each filter takes the least size that its keys allow.
+    per_key = {"enabled": "true", "fpp": "0.00001", "candidates.number": "12"}
+    options = {f"{name}#{key}": value for name, value in per_key.items()}
+    options |= {"adaptive.enabled": "true", "max.bytes": str(4 << 20)}
+    return FileFormat("parquet", {f"parquet.bloom.filter.{name}": value for name, value in options.items()}, key)
+
+
 JSON_LINES = FileFormat("json", _MICROSECONDS | {"mode": "FAILFAST"})
 
 # Quoted line breaks make a CSV file unsplittable, so files are kept short enough for one task each.

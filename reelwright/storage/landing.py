@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.functions.job_ids import is_valid_job, job_order
-from reelwright.operators.relational import first_per_group, skew_join, union_all
+from reelwright.operators.relational import first_per_group, look_up, skew_join, union_all
 from reelwright.schemas import DATE, LONG, TEXT, record
 from reelwright.sources.datasets import Dataset
 from reelwright.storage import files
@@ -38,7 +38,7 @@ class Snapshot(NamedTuple):
     rows_written: int
 
 
-def _job_folder() -> Column:
+def job_folder() -> Column:
     """The job id if it is safe in a path, else a digest of it."""
     return F.when(F.col("job_id").rlike(r"\A[a-z0-9-]{1,100}\z"), F.col("job_id")).otherwise(F.sha2("job_id", 256))
 
@@ -55,24 +55,27 @@ class Landing:
         self.dataset = dataset
         self.versions = Versions(spark, f"{root}/{dataset.name}")
 
-    def land(self, downloads: DataFrame, only_jobs: DataFrame | None = None) -> None:
-        """Extract the jobs in ``downloads`` that are new or have grown, or of these just ``only_jobs``."""
-        if self.versions.live() or only_jobs is not None:
+    def land(self, downloads: DataFrame, sizes: DataFrame | None = None) -> None:
+        """Extract the jobs in ``downloads`` that are new or have grown.
+
+        Given the ``job_sizes`` of those that may have, nothing is counted. If the downloads are partitioned by their
+        ``job_folder`` as ``job``, the files of the other jobs are not opened.
+        """
+        if self.versions.live() or sizes is not None:
             landed = self.manifest().select("job_id", F.col("downloads").alias("landed"))
-            sizes = self.dataset.job_sizes(downloads).join(landed, "job_id", "left")
-            new_jobs = sizes.where("downloads > coalesce(landed, 0)").select("job_id")
-            if only_jobs is not None:
-                new_jobs = new_jobs.join(only_jobs, "job_id", "left_semi")
-            named = [row.job_id for row in new_jobs.take(_MAX_NAMED_JOBS + 1)]
+            sizes = (self.dataset.job_sizes(downloads) if sizes is None else sizes).join(landed, "job_id", "left")
+            key = "job" if "job" in downloads.columns else "job_id"
+            new_jobs = sizes.where("downloads > coalesce(landed, 0)").withColumn("job", job_folder()).select(key)
+            named = [job for (job,) in new_jobs.take(_MAX_NAMED_JOBS + 1)]
             if not named:
                 return
             if len(named) <= _MAX_NAMED_JOBS:
-                downloads = downloads.where(F.col("job_id").isin(named))
+                downloads = downloads.where(F.col(key).isin(named))
             else:
-                downloads = skew_join(downloads, new_jobs, ["job_id"], "left_semi")
+                downloads = look_up(new_jobs, downloads, [key])
         folder = self.versions.next_folder(DELTA)
         outcome = F.when(F.isnull("reject_reason"), "accepted").otherwise("rejected")
-        records = self.dataset.extract(downloads).withColumns({"outcome": outcome, "job": _job_folder()})
+        records = self.dataset.extract(downloads).withColumns({"outcome": outcome, "job": job_folder()})
         JSON_LINES.writer(records).partitionBy("outcome", "job").save(f"{folder}/rows")
         manifest = self._describe(f"{folder}/rows", self.dataset.job_sizes(downloads))
         JSON_LINES.writer(manifest).save(f"{folder}/manifest")
@@ -91,7 +94,7 @@ class Landing:
             F.count_if(~accepted).alias("rows_rejected"),
             F.min(period).alias("first_period"),
             F.max(period).alias("last_period"),
-            F.concat(F.lit(f"{rows_folder}/outcome=accepted/job="), _job_folder()).alias("location"),
+            F.concat(F.lit(f"{rows_folder}/outcome=accepted/job="), job_folder()).alias("location"),
             F.max("downloads").alias("downloads"),
         )
 
@@ -116,9 +119,9 @@ class Landing:
         return Snapshot(listed.job_id, listed.location, listed.rows_written) if listed else None
 
     def snapshots(self, loaded: DataFrame) -> list[Snapshot]:
-        """The snapshots of valid jobs, oldest first, except those ``loaded`` as ``(job_id, rows_written)``."""
+        """The oldest few snapshots of valid jobs, in order, but not those ``loaded`` as ``(job_id, rows_written)``."""
         waiting = self.manifest().where(is_valid_job()).join(loaded, ["job_id", "rows_written"], "left_anti")
-        return [Snapshot(*row[1:]) for row in sorted(waiting.select(job_order(), *Snapshot._fields).collect())]
+        return [Snapshot(*row) for row in waiting.orderBy(job_order()).select(*Snapshot._fields).take(_MAX_NAMED_JOBS)]
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         return self._read([snapshot.location], self.dataset.schema)

@@ -1,27 +1,25 @@
-"""Typed tables over plain files, whose writes take effect wholly or not at all and cost as much as they change."""
+"""Typed tables over plain files. A write is one numbered folder, which takes effect wholly or not at all."""
 
-import json
-from collections import Counter
-from contextlib import suppress
+import math
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.operators.relational import conform, first_per_group, union_all
-from reelwright.schemas import BOOLEAN, record
+from reelwright.operators.relational import conform, estimated_bytes, is_among, union_all
+from reelwright.schemas import BOOLEAN, INT, record
 from reelwright.storage import files
 from reelwright.storage.formats import PARQUET, FileFormat
+from reelwright.storage.scratch import materialize
 from reelwright.storage.versions import DELTA, FULL, Versions
 
 _SCHEMA_FILE = "_SCHEMA"
 _SOURCE_FILE = "_SOURCE"
-_REPLACES_FILE = "_REPLACES"
-_TALLY_FILE = "_TALLY"
 
 
 class Table:
-    """A table that is appended to or replaced."""
+    """A table that is appended to or replaced. A ``token`` names a write, so that a replayed step can skip it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET):
         self.spark = spark
@@ -35,183 +33,142 @@ class Table:
     def create(self, source: str | None = None, replace: bool = False) -> None:
         """Create the table if it is missing; start it afresh only if ``replace`` is set.
 
-        With ``source`` the table starts as that Parquet table, which is read in place and never
-        copied or changed.
+        With ``source`` the table starts as that Parquet table, which is read in place and never changed.
         """
         if replace or not self.exists():
-            folder = self._start_over(source)
+            folder = self.versions.next_folder(FULL)
+            if source:
+                files.write_text(self.spark, f"{folder}/{_SOURCE_FILE}", source)
             files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", self.schema.json())
             self.versions.publish(folder)
 
+    def source(self) -> str | None:
+        notes = (f"{folder}/{_SOURCE_FILE}" for folder in self.versions.live()[:1])
+        return next((files.read_text(self.spark, note) for note in notes if files.exists(self.spark, note)), None)
+
+    def version(self) -> str:
+        """A text that changes whenever the table is written to or its source is."""
+        source = self.source()
+        return f"{self.versions.live()[-1:]} {source and files.signature(self.spark, source)}"
+
     def read(self) -> DataFrame:
         return self.read_marked().drop("is_new")
 
-    def read_written(self) -> DataFrame:
-        """The rows that were written to the table, without those of its source."""
-        return self._visible(self._written())
-
     def read_marked(self) -> DataFrame:
         """The rows, with ``is_new`` false for those of the table's source and true for written ones."""
-        source, rows = self._source(), self._written().withColumn("is_new", F.lit(True))
-        if source:
-            rows = self._combine(self._read_source(source).withColumn("is_new", F.lit(False)), rows)
-        return self._visible(rows)
+        source, written = self.source(), self._written()
+        return self._read_source(source).withColumn("is_new", F.lit(False)).unionByName(written) if source else written
+
+    def read_written(self) -> DataFrame:
+        return self.read_marked().where("is_new").drop("is_new")
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add ``rows``. A repeated ``token`` adds nothing, which makes a replayed step harmless."""
-        if token is None or not self.has_appended(token):
+        """Add ``rows``, unless the ``token`` has been written already."""
+        if token is None or not self.has_written(token):
             self._write(rows, self.versions.next_folder(DELTA, token))
 
-    def has_appended(self, token: str) -> bool:
-        return bool(self.versions.live(token))
-
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
-        self._write(rows, self._start_over())
+        self._write(rows, self.versions.next_folder(FULL, token))
 
-    def compact(self) -> None:
-        """Fold the written folders into one. This forgets their tokens, so do it only after a clean run."""
-        self._write(self._written(), self._start_over(self._source()))
+    def has_written(self, token: str) -> bool:
+        return bool(self.versions.live(token))
 
-    def _start_over(self, source: str | None = None) -> str:
-        folder = self.versions.next_folder(FULL)
-        if source:
-            files.write_text(self.spark, f"{folder}/{_SOURCE_FILE}", source)
-        return folder
+    def count_written(self, token: str) -> int:
+        return self.file_format.load(self.spark, self.schema, self.versions.live(token)).count()
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        self.file_format.writer(conform(rows, self.schema)).mode("append").save(folder)
+        self._writer(conform(rows, self.schema)).mode("append").save(folder)
         self.versions.publish(folder)
 
-    def _note(self, folder: str, name: str) -> str | None:
-        path = f"{folder}/{name}"
-        return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
-
-    def _source(self) -> str | None:
-        return next((self._note(folder, _SOURCE_FILE) for folder in self.versions.live()), None)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self.file_format.writer(rows)
 
     def _read_source(self, source: str) -> DataFrame:
         return PARQUET.reader(self.spark, self.schema).load(source)
 
-    def _written_folders(self) -> list[str]:
+    def _written(self) -> DataFrame:
         folders = self.versions.live()
         just_created = bool(folders) and files.exists(self.spark, f"{folders[0]}/{_SCHEMA_FILE}")
-        return folders[1:] if just_created else folders
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self.file_format.load(self.spark, self.schema, folders)
-
-    def _written(self) -> DataFrame:
-        return self._load(self._written_folders())
+        return self.file_format.load(self.spark, self.schema, folders[just_created:]).withColumn("is_new", F.lit(True))
 
-    def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.unionByName(newer)
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows
+class PartitionedTable(Table):
+    """A table that Spark partitions by a date or number ``column``. A partition's last write is its content."""
 
-
-class HistoryTable(Table):
-    """A long history, which knows its size without a scan and can replace single days of its ``period`` column.
-
-    Days are named as ``yyyy-MM-dd``. The calendar bounds their number, so lists of them are kept in small files.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: str | None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
         super().__init__(spark, path, schema)
-        self.period = period
+        self.column = column
 
-    def in_days(self, days: list[str]) -> Column:
-        return self._day().isin(days)
-
-    def tally(self, token: str | None = None) -> Counter[str]:
-        """The number of rows per day, under ``""`` for rows without one; with a ``token``, of just that append.
-
-        Each folder, and the source while its files stay the same, is counted only once.
-        """
-        rows = Counter()
-        if token is None and (source := self._source()):
-            name = f"{_TALLY_FILE}-{files.size(self.spark, source)}"
-            rows = self._tally_of(self._read_source, source, self.versions.live()[0], name)
-        for folder in self.versions.live(token) if token else self._written_folders():
-            for day in self._replaced_by([folder]):
-                del rows[day]
-            rows += self._tally_of(self._load, [folder], folder, _TALLY_FILE)
-        return rows
-
-    def replace_days(self, days: list[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``days``. The files of all other days stay as they are."""
-        self._write_over(days, rows, self.versions.next_folder(DELTA))
-
-    def compact(self) -> None:
-        self._write_over(self._replaced_by(self._written_folders()), self._written(), self._start_over(self._source()))
-
-    def _write_over(self, days: list[str], rows: DataFrame, folder: str) -> None:
-        files.write_text(self.spark, f"{folder}/{_REPLACES_FILE}", " ".join(days))
+    def replace_partitions(self, values: Iterable, rows: DataFrame, token: str | None = None) -> None:
+        """Make ``rows`` the whole content of these partitions. The files of all others stay as they are."""
+        folder = self.versions.next_folder(DELTA, token)
+        for value in values:
+            files.create_folder(self.spark, f"{folder}/{self.column}={value}")
         self._write(rows, folder)
 
-    def _day(self) -> Column:
-        return F.coalesce(F.col(self.period).cast("string"), F.lit("")) if self.period else F.lit("")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).partitionBy(self.column)
 
-    def _tally_of(self, read, location: str | list[str], folder: str, name: str) -> Counter[str]:
-        saved = self._note(folder, name)
-        # A tally that a stopped run left half written is passed over.
-        with suppress(json.JSONDecodeError):
-            return Counter(json.loads(saved or ""))
-        rows = Counter(dict(read(location).groupBy(self._day()).count().collect()))
-        if saved is None:
-            files.write_text(self.spark, f"{folder}/{name}", json.dumps(rows))
-        return rows
+    def _read_source(self, source: str) -> DataFrame:
+        return self._unwritten(super()._read_source(source))
 
-    def _replaced_by(self, folders: list[str]) -> list[str]:
-        return sorted({day for folder in folders for day in (self._note(folder, _REPLACES_FILE) or "").split()})
+    def _unwritten(self, rows: DataFrame) -> DataFrame:
+        is_written = is_among(f"string({self.column})", self.versions.partitions(self.column))
+        return rows.where(~F.coalesce(is_written, F.lit(False)))
 
     def _written(self) -> DataFrame:
-        parts, folders, replaced = [], [], []
-        for folder in reversed(self._written_folders()):
-            folders.append(folder)
-            if days := self._replaced_by([folder]):
-                parts.append(self._load(folders).where(~self.in_days(replaced)))
-                folders, replaced = [], replaced + days
-        return union_all([*parts, self._load(folders).where(~self.in_days(replaced))])
+        folders = list(self.versions.partitions(self.column).values())
+        rows = PARQUET.load(self.spark, self.schema, folders, partitioned_under=self.versions.root)
+        return rows if "is_new" in self.schema.names else rows.withColumn("is_new", F.lit(True))
 
-    def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.where(~self.in_days(self._replaced_by(self._written_folders()))).unionByName(newer)
 
+class KeyedTable(PartitionedTable):
+    """A table with one row per key, partitioned by a hash of it. An upsert writes anew just the shards it touches.
 
-class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only the changed rows, and the newest row wins."""
+    The ``n`` shards, a power of two, are numbered from ``n`` on, so any one of them tells how many there are.
+    """
 
-    # With this many written folders, the next upsert first folds them into one.
-    MAX_FOLDERS = 16
+    # A table gets so many shards at least and at most, and between that enough to keep each below both sizes.
+    MIN_SHARDS, MAX_SHARDS, SHARD_BYTES, SHARD_ROWS = 8, 1 << 18, 512 << 20, 1 << 20
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
-        super().__init__(spark, path, record(schema, is_deleted=BOOLEAN))
+        super().__init__(spark, path, record(schema, is_new=BOOLEAN, shard=INT), "shard")
         self.keys = keys
 
+    def read_marked(self) -> DataFrame:
+        return super().read_marked().drop("shard")
+
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and drop the keys in ``deleted``, all at once and with each key named once.
 
-        Doing it twice changes nothing.
+        Doing it twice changes nothing. A table that has outgrown its shards is divided anew by the same write.
         """
-        if len(self._written_folders()) >= self.MAX_FOLDERS:
-            self.compact()
-        if deleted is not None:
-            rows = union_all([rows, deleted.select(*self.keys, F.lit(True).alias("is_deleted"))])
-        self.append(rows)
-
-    def _written(self) -> DataFrame:
-        folders = self._written_folders()
-        if len(folders) <= 1:
-            return self._load(folders)
-        deltas = (self._load([folder]).withColumn("version", F.lit(n)) for n, folder in enumerate(folders[1:]))
-        changes = first_per_group(union_all(deltas), self.keys, [F.desc("version")])
-        return self._combine(self._load(folders[:1]), changes.drop("version"))
-
-    def _combine(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        stored, seen, key = super().read_marked(), Observation(), F.struct(*self.keys)
+        named = union_all(conform(part, self.schema).select(*self.keys) for part in (rows, deleted) if part is not None)
+        measures = F.count("*").alias("keys"), F.collect_set(self._shard(self.MAX_SHARDS)).alias("hashes")
+        changed = materialize(named.observe(seen, *measures).select(key.alias("changed")))
+        needed = max(estimated_bytes(stored) / self.SHARD_BYTES, seen.get["keys"] / self.SHARD_ROWS, self.MIN_SHARDS)
+        before = self._shards()
+        n = max(before, 1 << math.ceil(math.log2(min(needed, self.MAX_SHARDS))))
+        touched = range(n, 2 * n) if 0 < before < n else sorted({n + value % n for value in seen.get["hashes"]})
+
+        stored = stored if before else stored.withColumn("shard", self._shard(n))
+        stored = stored if len(touched) == n else stored.where(is_among("shard", touched))
         # Comparing the keys as a struct lets null equal null.
-        changed = newer.select(F.struct(*self.keys).alias("changed_key"))
-        return older.join(changed, F.struct(*self.keys) == F.col("changed_key"), "left_anti").unionByName(newer)
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnull("is_deleted")).drop("is_deleted")
+        kept = stored.join(changed, key == F.col("changed"), "left_anti")
+        merged = kept.unionByName(conform(rows.withColumn("is_new", F.lit(True)), self.schema))
+        merged = merged.withColumn("shard", self._shard(n))
+        if len(touched) == n:
+            self.replace(merged.repartitionById(n, "shard"))
+        elif touched:
+            self.replace_partitions(touched, merged.repartition(len(touched), "shard"))
+
+    def _shards(self) -> int:
+        return next((1 << int(shard).bit_length() - 1 for shard in self.versions.partitions(self.column)), 0)
+
+    def _shard(self, n: int) -> Column:
+        return (n + F.pmod(F.xxhash64(*self.keys), F.lit(n))).cast(INT)
+
+    def _unwritten(self, rows: DataFrame) -> DataFrame:
+        return super()._unwritten(rows.withColumn("shard", self._shard(self._shards() or 1)))

@@ -42,6 +42,11 @@ class Versions:
                     break
         return folders[::-1]
 
+    def partitions(self, column: str) -> dict[str, str]:
+        """For each value of a partition column, the last finished folder that Spark has written for it."""
+        named = ((folder, name) for folder in self.live() for name in files.child_names(self.spark, folder))
+        return {name.partition("=")[2]: f"{folder}/{name}" for folder, name in named if name.startswith(f"{column}=")}
+
     def next_folder(self, kind: str, token: str | None = None) -> str:
         """The path for the next write, numbered past unfinished attempts too."""
         names = self._names()

@@ -2,16 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from reelwright import schemas
 from reelwright.schemas import LONG, TEXT, record
 from reelwright.sources.datasets import Dataset
 from reelwright.storage import files, scratch
-from reelwright.storage.formats import PARQUET, FileFormat
+from reelwright.storage.formats import PARQUET, FileFormat, keyed_parquet
 from reelwright.storage.landing import Landing
-from reelwright.storage.tables import HistoryTable, KeyedTable, Table
+from reelwright.storage.tables import KeyedTable, PartitionedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,9 @@ class Warehouse:
     def table(self, name: str, schema: StructType, file_format: FileFormat = PARQUET) -> Table:
         return Table(self.spark, self.path(name), schema, file_format)
 
+    def partitioned_table(self, name: str, schema: StructType, column: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path(name), schema, column)
+
     def keyed_table(self, name: str, schema: StructType, keys: list[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, keys)
 
@@ -46,10 +50,12 @@ class Warehouse:
         """The dataset's last loaded snapshot."""
         return self.table(f"raw/{dataset.name}", dataset.schema)
 
-    def stage(self, dataset: Dataset, **extra_columns: DataType) -> HistoryTable:
-        """The dataset's history, which reports and models read."""
-        schema, period = record(dataset.stage_schema, **extra_columns), dataset.load_key if dataset.periodic else None
-        return HistoryTable(self.spark, self.path(f"stage/{dataset.name}"), schema, period)
+    def stage(self, dataset: Dataset, **extra_columns: DataType) -> Table:
+        """The dataset's history, which reports and models read: partitioned by period, or else searchable by key."""
+        name, schema = f"stage/{dataset.name}", record(dataset.stage_schema, **extra_columns)
+        if dataset.periodic:
+            return self.partitioned_table(name, schema, dataset.load_key)
+        return self.table(name, schema, keyed_parquet(dataset.load_key))
 
     def load_audit(self, dataset: Dataset) -> Table:
         """One row of counts per finished load of the dataset."""
@@ -60,15 +66,17 @@ class Warehouse:
         return self.path(f"models/{schemas.CONTENT_TYPES[show_type]}/{name}")
 
     def set_aside(self, name: str, rows: DataFrame, token: str | None = None) -> int:
-        """Keep unusable ``rows`` in a quarantine table, and log and return how many it now holds.
+        """Keep unusable ``rows`` in a quarantine table, and log and return how many were written.
 
-        With a ``token``, those that it lacks are added to it. Without, they are the whole content.
+        With a ``token``, those that it lacks are added to it, once. Without, they are the whole content.
         """
-        table = self.table(f"quarantine/{name}", rows.schema)
+        table, seen = self.table(f"quarantine/{name}", rows.schema), Observation()
+        count = F.count("*").alias("rows")
         if token is None:
-            table.replace(rows)
+            table.replace(rows.observe(seen, count))
+        elif table.has_written(token):
+            return 0
         else:
-            table.append(rows.exceptAll(table.read()), token)
-        count = table.read().count()
-        log.info("%d rows are set aside in %s", count, table.versions.root)
-        return count
+            table.append(rows.exceptAll(table.read()).observe(seen, count), token)
+        log.info("%d rows were set aside in %s", seen.get["rows"], table.versions.root)
+        return seen.get["rows"]

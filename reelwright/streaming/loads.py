@@ -9,25 +9,30 @@ from reelwright.operators.incremental import unseen_keys
 from reelwright.schemas import LONG, record
 from reelwright.sources.datasets import Dataset
 from reelwright.sources.inputs import Inputs
+from reelwright.storage.landing import job_folder
 from reelwright.storage.scratch import materialize
 from reelwright.storage.warehouse import Warehouse
-from reelwright.streaming.runner import catch_up
+from reelwright.streaming.runner import catch_up, run_to_end
 
 
 def load_downloads(warehouse: Warehouse, dataset: Dataset, inputs: Inputs) -> None:
     """Land and load every valid job as its downloads arrive. Jobs must begin to arrive oldest first.
 
-    A batch only tells which jobs have news. They are extracted from all their downloads, so late ones are not lost.
+    One stream files the arrivals by job. A second counts each job's downloads in Spark's state store, and so names
+    the jobs that a batch has added to. Only their files are extracted: the batch's own and, if it holds late pages,
+    those that the same job sent before. The table of downloads is never read twice.
     """
+    spark, inbox = warehouse.spark, warehouse.path(f"inbox/{dataset.name}")
+    arrivals = dataset.own_rows(inputs.stream(dataset.downloads)).where(is_valid_job()).withColumn("job", job_folder())
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        jobs = batch.select("job_id").distinct()
-        warehouse.landing(dataset).land(inputs.read(dataset.downloads), only_jobs=materialize(jobs))
+    def load(changed_jobs: DataFrame, _batch_id: int) -> None:
+        warehouse.landing(dataset).land(spark.read.schema(arrivals.schema).parquet(inbox), materialize(changed_jobs))
         loading.backfill(warehouse, dataset)
 
     loading.set_up(warehouse, dataset)
-    arrivals = inputs.stream(dataset.downloads).select("job_id").where(is_valid_job())
-    catch_up(warehouse, f"load_{dataset.name}", arrivals, load)
+    run_to_end(warehouse, f"file_{dataset.name}", arrivals.writeStream.format("parquet").partitionBy("job"), inbox)
+    sizes = dataset.job_sizes(spark.readStream.schema(arrivals.schema).parquet(inbox))
+    catch_up(warehouse, f"count_and_load_{dataset.name}", sizes, load, "update")
 
 
 def embed_titles(warehouse: Warehouse, titles: DataFrame, embedder: Embedder = hashed_words) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelwright.storage import scratch
 from reelwright.storage.warehouse import Warehouse
@@ -25,5 +26,10 @@ def catch_up(
         with scratch.scope(warehouse.spark):
             write_batch(batch, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(availableNow=True)
-    writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}")).start().awaitTermination()
+    run_to_end(warehouse, name, stream.writeStream.outputMode(output_mode).foreachBatch(write))
+
+
+def run_to_end(warehouse: Warehouse, name: str, writer: DataStreamWriter, path: str | None = None) -> None:
+    """Run a stream from its checkpoint until it has written all input that is there."""
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
+    writer.start(path).awaitTermination()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwright.operators import charts
 from reelwright.sources.videos import detail_readings
+from reelwright.storage.scratch import materialize
 from reelwright.storage.warehouse import Warehouse
 from reelwright.streaming.runner import catch_up
 
@@ -15,7 +16,7 @@ from reelwright.streaming.runner import catch_up
 def _mirror(warehouse: Warehouse, name: str, totals: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert the groups that each batch changed, and return the whole table."""
     table = warehouse.keyed_table(f"totals/{name}", totals.schema, keys)
-    catch_up(warehouse, name, totals, lambda changed, _batch_id: table.upsert(changed), "update")
+    catch_up(warehouse, name, totals, lambda changed, _batch_id: table.upsert(materialize(changed)), "update")
     return table.read()
 
 

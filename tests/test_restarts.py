@@ -1,26 +1,35 @@
 """Flows that are stopped, repeated or fed in pieces end with the same tables as one clean run."""
 
+import json
 import random
+import re
+from collections import Counter
 from datetime import datetime
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelwright.jobs import loading, training
-from reelwright.operators import registry
+from reelwright.operators import incremental, registry
 from reelwright.operators.models import load_model
 from reelwright.plans.ingest import extracts, loads
 from reelwright.plans.recommenders import runs
 from reelwright.plans.streams import flows
+from reelwright.session import REPEATED_KEYS
 from reelwright.sources import datasets
 from reelwright.sources.inputs import Inputs
-from reelwright.storage.tables import HistoryTable
+from reelwright.storage.contents import Contents
+from reelwright.storage.tables import PartitionedTable, Table
 from reelwright.streaming import totals
 from tests.support import (
     add_file,
     assert_same_rows,
+    physical_plan,
     read_rows,
     rows_of,
+    scans,
+    settings,
     sql_rows,
     stopped_while_writing,
     tuples_of,
@@ -30,7 +39,7 @@ from tests.support import (
 
 def test_daily_load(spark, tiny_tables_dir, warehouse):
     expected = sql_rows(tiny_tables_dir, "daily_load")
-    for table in ("stage/chart_", "audit/chart_global"):
+    for table in ("stage/chart_", "contents/chart_countries", "audit/chart_"):
         with stopped_while_writing(table):
             loads.daily_load(spark, tiny_tables_dir, warehouse.root)
     for _ in range(2):
@@ -91,15 +100,68 @@ def test_a_merge_rewrites_only_its_weeks_and_a_load_after_it_adds_nothing(spark,
     revised_weeks = {row.week for row in merged if row.action != "kept"}
     assert {row.week for row in stage.read_written().collect()} == revised_weeks < {row.week for row in merged}
 
-    stage.tally()
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(HistoryTable, "_read_source", None)
+        patch.setattr(PartitionedTable, "read_marked", None)
         counts = loading.refresh(warehouse, Inputs(spark, tiny_tables_dir), datasets.CHART_GLOBAL).first()
     assert (counts.new_rows, counts.stage_rows) == (0, len(merged))
-    stage.compact()
     loaded = loads.load_chart_global(spark, tiny_tables_dir, warehouse.root)
     assert_same_rows(loaded, [(*row[:-1], False) for row in merged])
-    assert stage.tally().total() == len(merged)
+    assert Contents(warehouse, datasets.CHART_GLOBAL).counts().rows == Counter(row.week for row in merged)
+
+    one_week = stage.read().where(F.col("week") == max(revised_weeks))
+    assert re.search(rf"PartitionFilters: \[[^]]*week\S* = {max(revised_weeks)}", physical_plan(one_week))
+    assert len(one_week.collect()) == sum(row.week == max(revised_weeks) for row in merged)
+    assert [scan["numPartitions"] for scan in scans(one_week, "stage")] == [1]
+
+
+def catalog_page(response_id: int, job_id: str, ids) -> dict:
+    body = json.dumps({"shows": [{"id": title_id} for title_id in ids]})
+    return {"response_id": response_id, "job_id": job_id, "endpoint": "catalog", "body": body}
+
+
+def test_a_small_batch_reads_a_small_share_of_the_known_ids(spark, warehouse, tmp_path, monkeypatch):
+    # Every file spans the whole range of ids, so only its Bloom filter can rule it out.
+    for part in range(8):
+        add_file(tmp_path, "titles", [{"row_no": n, "id": 2 * n} for n in range(part, 24_000, 8)])
+    add_file(tmp_path, "api_responses", [catalog_page(1, "202410010500-aa", range(1, 48_000, 40))])
+    with settings(spark, {"spark.sql.files.minPartitionNum": 8}):
+        loading.refresh(warehouse, Inputs(spark, tmp_path), datasets.TITLES)
+
+    compared, unseen_keys = [], incremental.unseen_keys
+    monkeypatch.setattr(incremental, "unseen_keys", lambda *given: compared.append(given[1]) or unseen_keys(*given))
+    known, new = [*range(0, 48_000, 3200)], [*range(3, 48_000, 4000)]
+    add_file(tmp_path, "api_responses", [catalog_page(2, "202410020500-aa", known + new)])
+    with pytest.MonkeyPatch.context() as patch:
+        read = Table.read
+        patch.setattr(Table, "read", lambda table: None if "/stage/" in table.versions.root else read(table))
+        counts = loading.refresh(warehouse, Inputs(spark, tmp_path), datasets.TITLES).first()
+    assert (counts.new_rows, counts.stage_rows) == (len(new), 24_000 + 1200 + len(new))
+    assert sorted(row.id for row in compared[0].collect()) == known
+    assert sum(scan["numOutputRows"] for scan in scans(compared[0], "")) <= 3000
+    assert [row.id for row in warehouse.stage(datasets.TITLES).read().orderBy("row_no").tail(len(new))] == new
+
+
+def test_a_new_batch_reads_no_file_of_an_unchanged_job(spark, warehouse, tmp_path):
+    first, second, third = (f"2024100{day}0500-aa" for day in (1, 2, 3))
+    tables = write_tables(tmp_path / "in", api_responses=[catalog_page(1, first, [1]), catalog_page(2, second, [2])])
+    flows.stream_load_titles(spark, tables, warehouse.root)
+    spoiled = [*tmp_path.glob("in/api_responses.parquet/*"), *tmp_path.glob(f"warehouse/**/job={first}/part-*")]
+    assert len(spoiled) == 3
+    for file in spoiled:
+        # Corrupted on purpose, so that reading it would fail the test.
+        file.write_bytes(b"?" * file.stat().st_size)
+    add_file(tables, "api_responses", [catalog_page(3, second, [3]), catalog_page(4, third, [1, 3, 4])])
+    loaded = flows.stream_load_titles(spark, tables, warehouse.root)
+    assert tuples_of(loaded, "id", "job_id") == [(1, first), (2, second), (3, second), (4, third)]
+
+
+def test_a_plain_session_cannot_lose_a_page_that_repeats_a_key(spark, tmp_path):
+    page = catalog_page(1, "202410010500-aa", []) | {"body": '{"shows": [{"id": 1, "id": 2}]}'}
+    tables, plain = write_tables(tmp_path, api_responses=[page]), spark.newSession()
+    assert tuples_of(extracts.extract_catalog(plain, tables), "id") == [(2,)]
+    plain.conf.set(REPEATED_KEYS, "false")
+    with pytest.raises(ValueError, match=REPEATED_KEYS):
+        extracts.extract_catalog(plain, tables)
 
 
 def test_video_backfill(spark, tiny_tables_dir, warehouse):

@@ -1,5 +1,6 @@
 """Published tables and scratch space."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from reelwright.storage import files, scratch
 from reelwright.storage.formats import CSV, JSON_LINES
 from reelwright.storage.tables import KeyedTable
 from reelwright.storage.warehouse import Warehouse
-from tests.support import stopped_while_writing, tuples_of
+from tests.support import physical_plan, stopped_while_writing, tuples_of
 
 PAIRS = record(key=TEXT, value=LONG)
 
@@ -45,15 +46,36 @@ def test_an_unfinished_write_is_never_seen(spark, warehouse):
     assert tuples_of(table.read()) == [("a", 2)]
 
 
-def test_the_newest_upsert_wins_across_compaction(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_FOLDERS", 3)
+def test_the_newest_upsert_wins_while_the_table_outgrows_its_shards(spark, warehouse, tmp_path, monkeypatch):
     pairs(spark, ("old", 0), ("a", 0), (None, 0)).write.parquet(f"{tmp_path}/source")
     table = warehouse.keyed_table("pairs", PAIRS, ["key"])
     table.create(f"{tmp_path}/source")
     for value, key in enumerate(["a", None, "b", "a", "a"], 1):
+        if value == 4:
+            monkeypatch.setattr(KeyedTable, "SHARD_BYTES", 1)
+            monkeypatch.setattr(KeyedTable, "MAX_SHARDS", 16)
         table.upsert(pairs(spark, (key, value)))
     assert tuples_of(table.read_marked()) == [(None, 2, True), ("a", 5, True), ("b", 3, True), ("old", 0, False)]
-    assert len(table.versions.live()) == 3
+    assert all(16 <= int(shard) < 32 for shard in table.versions.partitions("shard"))
+
+
+def test_an_upsert_writes_only_its_shards_and_a_read_has_no_join(spark, warehouse, tmp_path):
+    rows = {f"k{n}": n for n in range(80)}
+    pairs(spark, *rows.items()).write.parquet(f"{tmp_path}/source")
+    table = warehouse.keyed_table("pairs", PAIRS, ["key"])
+    table.create(f"{tmp_path}/source")
+    table.upsert(pairs(spark, ("k1", -1)))
+    (folder,) = table.versions.partitions("shard").values()
+    neighbours = spark.read.parquet(folder)
+    assert neighbours.count() < 20
+
+    with stopped_while_writing("pairs"):
+        table.upsert(pairs(spark, ("k2", -2)), deleted=pairs(spark, ("k1", None)))
+    assert dict(table.read().collect()) == rows | {"k1": -1}
+    table.upsert(pairs(spark), deleted=neighbours)
+    gone = {row.key for row in neighbours.collect()}
+    assert tuples_of(table.read()) == sorted((key, value) for key, value in rows.items() if key not in gone)
+    assert not re.search("Join|Exchange", physical_plan(table.read()))
 
 
 @pytest.mark.parametrize("file_format", [CSV, JSON_LINES], ids=["csv", "json"])
