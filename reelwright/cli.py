@@ -16,6 +16,9 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "warehouse_dir": {"help": "folder of the tables, models and checkpoints that are kept between runs"},
         "model": {"help": "the saved model to answer with: current, serving or the job id of a run"},
+        "country": {"help": "report on just this country"},
+        "category": {"help": "report on just this chart category"},
+        "title": {"help": "report on just this title"},
         "n_neighbors": {"type": int, "help": "neighbours per title, counting the title itself"},
         "metric": {"choices": list(METRICS)},
         "scheduled_for": {"type": datetime.fromisoformat, "help": "the run's scheduled time, in UTC"},

@@ -1,13 +1,15 @@
-"""Refreshing the dashboard's tables."""
+"""Refreshing the dashboard's tables and the title profiles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators import catalog, charts
+from reelwright.operators import catalog, charts, matching, profiles
 from reelwright.operators.relational import conform, skew_join, union_all
 from reelwright.schemas import DATE, DOUBLE, INT, LONG, TEXT, record
-from reelwright.session import concurrently
+from reelwright.session import concurrently, side_by_side
+from reelwright.sources import datasets
 from reelwright.sources.inputs import Inputs
+from reelwright.storage.scratch import materialize
 from reelwright.storage.warehouse import Warehouse
 
 PANELS = record(
@@ -17,14 +19,19 @@ PANELS = record(
 )
 
 
+def publish(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the report of this name, and return it as read back."""
+    table = warehouse.table(f"reports/{name}", rows.schema)
+    table.replace(rows)
+    return table.read()
+
+
 def refresh_dashboard(warehouse: Warehouse, tables: Inputs) -> DataFrame:
-    """Replace every report under ``reports/``, and return the three ranked ones with their titles' catalog ids."""
+    """Replace the dashboard's reports, and return the three ranked ones with their titles' catalog ids."""
     titles, worldwide, countries = map(tables.read, ("titles", "chart_global", "chart_countries"))
 
     def published(name: str, rows: DataFrame) -> DataFrame:
-        table = warehouse.table(f"reports/{name}", rows.schema)
-        table.replace(rows)
-        return table.read().withColumn("panel", F.lit(name))
+        return publish(warehouse, name, rows).withColumn("panel", F.lit(name))
 
     def country_leaders() -> DataFrame:
         leaders = published("top_country_titles", charts.top_country_titles(countries, worldwide))
@@ -43,3 +50,21 @@ def refresh_dashboard(warehouse: Warehouse, tables: Inputs) -> DataFrame:
     panels = union_all(report.withColumnsRenamed(renames) for report in ranked)
     ids = titles.groupBy(F.col("title").alias("show_title")).agg(F.min("id").alias("title_id"))
     return conform(skew_join(panels, ids, ["show_title"], "left"), PANELS)
+
+
+def refresh_title_profiles(warehouse: Warehouse, tables: Inputs) -> DataFrame:
+    """Replace the reports ``title_links`` and ``title_profiles``, and return the profiles.
+
+    The three charts and the loaded trailers share the links. Each source's unlinked names are set aside.
+    """
+    titles, sources = tables.read("titles"), {feed.name: tables.read(feed.name) for feed in datasets.CHART_FEEDS}
+    sources["videos"] = profiles.named_trailers(warehouse.stage(datasets.VIDEOS).read())
+    mentions = materialize(profiles.mentions(sources))
+    links = publish(warehouse, "title_links", matching.link_titles(matching.chart_titles(mentions), titles))
+    unlinked = mentions.join(links.where(F.isnull("title_id")), "show_title", "left_semi")
+
+    def set_aside(source: str) -> int:
+        return warehouse.set_aside(f"{source}_unlinked_names", unlinked.where(F.col("source") == source).drop("source"))
+
+    side_by_side(warehouse.spark, set_aside, sources)
+    return publish(warehouse, "title_profiles", profiles.title_profiles(titles, links, **sources))

@@ -6,11 +6,11 @@ from pyspark.sql.types import ArrayType
 
 from reelwright.jobs import training
 from reelwright.jobs.loading import loaded_titles
-from reelwright.operators import catalog, features, feedback, registry, serving
+from reelwright.operators import catalog, features, feedback, page, registry, serving
 from reelwright.operators.models import Model, fit_model, has_model, load_model, read_model
 from reelwright.operators.relational import conform, skew_join, union_all
 from reelwright.schemas import CONTENT_TYPES, DOUBLE, INT, LONG, SHOW_TYPES, TEXT, record
-from reelwright.session import side_by_side
+from reelwright.session import concurrently, side_by_side
 from reelwright.sources.inputs import Inputs
 from reelwright.storage.scratch import materialize
 from reelwright.storage.warehouse import Warehouse
@@ -51,10 +51,29 @@ def current_models(warehouse: Warehouse, inputs: Inputs) -> list[Model]:
 
 def recommend(warehouse: Warehouse, requests: DataFrame, model: Model) -> DataFrame:
     """Described recommendations for the requests of the model's type. Those with nothing to go by are set aside."""
-    prepared = serving.prepare(requests, model)
-    unusable = prepared.where(F.isnull("query_id")).select("request_id", "title")
-    warehouse.set_aside(f"{model.content_type}_requests_without_input", unusable)
-    return serving.recommendations(prepared, model)
+
+    def prepare() -> DataFrame:
+        prepared = serving.prepare(requests, model)
+        unusable = prepared.where(F.isnull("query_id")).select("request_id", "title")
+        warehouse.set_aside(f"{model.content_type}_requests_without_input", unusable)
+        return prepared
+
+    return serving.recommendations(concurrently(warehouse.spark, prepare, model.index)[0], model)
+
+
+def serve_page(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """The described offers of every visit to the recommendation page. Requests without a seed are set aside."""
+    titles = loaded_titles(warehouse, inputs)
+    chosen = materialize(page.with_chosen_title(inputs.read("rec_requests"), titles))
+
+    def offered(show_type: str) -> DataFrame:
+        model = current_model(warehouse, inputs, show_type)
+        prepared = page.prepare(chosen, model)
+        unseeded = prepared.where(F.isnull("seed_id")).select("request_id", "title")
+        warehouse.set_aside(f"{model.content_type}_visits_without_seed", unseeded)
+        return page.offers(chosen, prepared, model)
+
+    return page.described(materialize(union_all(side_by_side(warehouse.spark, offered, SHOW_TYPES))), titles)
 
 
 def publish_and_serve(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
@@ -77,13 +96,14 @@ def _by_latest_run(warehouse: Warehouse, inputs: Inputs, stand_in: bool) -> Data
     """
     training.set_up_registry(warehouse, inputs)
     latest = registry.latest_models(warehouse.model_runs.read(), warehouse.run_metrics.read())
+    served = latest.where(F.col("content_type").isin(*CONTENT_TYPES.values()))
+    runs = {run.content_type: run for run in served.collect()}
     resolved = materialize(catalog.resolve_title_type(loaded_titles(warehouse, inputs), inputs.read("rec_requests")))
     valid = F.col("status") == "ok"
 
     def routed(show_type: str) -> DataFrame:
         requests = resolved.where(valid & (F.col("show_type") == show_type))
-        run = latest.where(F.col("content_type") == CONTENT_TYPES[show_type]).first()
-        if run:
+        if run := runs.get(CONTENT_TYPES[show_type]):
             details = {"model_job_id": run.job_id, "model_path": run.model_path, "map_at_k": run.metric_value}
             requests = requests.withColumns({name: F.lit(value) for name, value in details.items()})
             if (run.model_path or "").startswith(warehouse.model_location(show_type, run.job_id)):

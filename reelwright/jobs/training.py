@@ -86,6 +86,34 @@ def for_both_models(inputs: Inputs, use: Callable[[Model], DataFrame], holdout:
     return union_all(side_by_side(inputs.spark, fitted_and_used, schemas.SHOW_TYPES))
 
 
+def feature_reliance(titles: DataFrame, stop_words: DataFrame, show_type: str) -> DataFrame:
+    """One row of metrics for the type's whole model, and one for a model without each feature in turn.
+
+    Every model is fitted afresh on all the type's titles, and judged by their true genres.
+    """
+    spark, without_counts = titles.sparkSession, ["counts"] if show_type == "series" else []
+    omissions = ["none", *features.TEXT_FEATURES, *without_counts]
+
+    def fitted(left_out: str) -> Model:
+        return fit_model(features.documents(titles, left_out), stop_words, show_type, with_counts=left_out != "counts")
+
+    whole = fitted("none")
+
+    def measured(left_out: str) -> DataFrame:
+        model = whole if left_out == "none" else fitted(left_out)
+        lists = model.neighbours()
+        return evaluation.model_metrics(lists, model).select(
+            F.lit(show_type).alias("show_type"),
+            F.lit(left_out).alias("left_out"),
+            F.lit(model.n_items).cast("bigint").alias("n_items"),
+            F.lit(model.vocabulary.count()).cast("bigint").alias("n_terms"),
+            *METRIC_NAMES,
+            F.lit(evaluation.kept_share(whole.neighbours(), lists)).alias("kept_share"),
+        )
+
+    return union_all(side_by_side(spark, measured, omissions)) if whole.n_items else measured("none").limit(0)
+
+
 def fit_serving_model(warehouse: Warehouse, exported: DataFrame, stop_words: DataFrame, show_type: str) -> Model:
     """Fit and index on the CSV export, and supersede the model at the type's fixed serving location."""
     location = warehouse.model_location(show_type, SERVING)

@@ -60,12 +60,16 @@ def title_cards(titles: DataFrame, wanted: DataFrame) -> DataFrame:
     return cards.select("title", "id", label, "release_year", "genres", "rating", "overview", "runtime", "item_type")
 
 
+def search_prefix() -> Column:
+    return F.lower(F.coalesce("search_text", F.lit("")))
+
+
 def prefix_matches(titles: DataFrame, requests: DataFrame) -> DataFrame:
     """Every catalog row that starts with a request's ``search_text``, ignoring case.
 
     Each title is cut to the lengths that someone typed, which turns "starts with" into an equi-join.
     """
-    prefix = F.lower(F.coalesce("search_text", F.lit(""))).alias("prefix")
+    prefix = search_prefix().alias("prefix")
     searches = requests.where(F.col("content_type").isin(*CONTENT_TYPES.values())).select("content_type", prefix)
     typed_lengths = searches.select(F.length("prefix").alias("length")).distinct()
     lowered = titles_of_type(titles).withColumn("lowered", F.lower("title"))
@@ -77,16 +81,16 @@ def prefix_matches(titles: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def readable_fields() -> list[Column]:
+    """A catalog row's title, cast, overview and genre names, as a page shows them."""
+    cast, genres = lists.display_list("cast_members"), lists.display_list("genres.name", "")
+    return [F.col("title"), cast.alias("cast_members"), F.col("overview"), genres.alias("genres")]
+
+
 def enrich_shown_titles(titles: DataFrame, requests: DataFrame) -> DataFrame:
     """Cast, overview and genre names of every catalog row named in a request's ``shown_titles``."""
     shown = requests.select("request_id", F.explode(F.array_distinct("shown_titles")).alias("title"))
-    described = titles.select(
-        "row_no",
-        "title",
-        lists.display_list("cast_members").alias("cast_members"),
-        "overview",
-        lists.display_list("genres.name", "").alias("genres"),
-    )
+    described = titles.select("row_no", *readable_fields())
     return skew_join(shown, broadcast_if_small(described), ["title"]).select("request_id", *described.columns)
 
 

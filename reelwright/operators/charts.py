@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators.catalog import first_by
+from reelwright.operators.catalog import first_by, title_label
 from reelwright.operators.incremental import as_first_loaded
-from reelwright.operators.relational import number_rows, skew_join, top_per_group
+from reelwright.operators.relational import broadcast_if_small, number_rows, skew_join, top_per_group
 from reelwright.schemas import CHART_GLOBAL
+from reelwright.storage.scratch import materialize
 
 BOARD_CATEGORIES = ("TV (English)", "TV (Non-English)", "Films (English)", "Films (Non-English)")
 UNKNOWN_GENRE = "unknown"
@@ -24,6 +25,19 @@ def _most_hours_first() -> list:
     return [F.desc_nulls_last("total_hours"), "show_title"]
 
 
+def only(rows: DataFrame, **selection: str | None) -> DataFrame:
+    """The rows with exactly these values, by a filter that reaches the scan. ``None`` selects all."""
+    for column, value in selection.items():
+        rows = rows if value is None else rows.where(F.col(column) == value)
+    return rows
+
+
+def of_titles(chart: DataFrame, selected: DataFrame) -> DataFrame:
+    """The rows of a stored ``chart`` for the titles in ``selected``, so that a report works out no others."""
+    titles = broadcast_if_small(materialize(selected.select("show_title").distinct()))
+    return skew_join(chart, titles, ["show_title"], "left_semi")
+
+
 def viewing_totals(chart_global: DataFrame) -> DataFrame:
     """Hours, views and last week per category and title. Works on a stream too."""
     views = F.nanvl("weekly_views", F.lit(None))
@@ -108,6 +122,22 @@ def weekly_trends(country_titles: DataFrame, chart_global: DataFrame) -> DataFra
     )
 
 
+def drill_down(leaders: DataFrame, chart_global: DataFrame, titles: DataFrame) -> DataFrame:
+    """Written ``top_country_titles``, each with its title's weekly hours and, if the catalog has one, its card.
+
+    A trend is the same in every country, so it is gathered once per title, with one point per week and figure.
+    """
+    points = F.sort_array(F.collect_set(F.struct("week", F.isnull("weekly_hours_viewed"), "weekly_hours_viewed")))
+    trends = of_titles(chart_global, leaders).groupBy("show_title").agg(points.alias("points"))
+    records = first_by(of_titles(titles.withColumn("show_title", F.col("title")), leaders), "show_title")
+    cards = records.withColumns({"title_id": F.col("id"), "label": title_label()})
+    return skew_join(skew_join(leaders, trends, ["show_title"]), cards, ["show_title"], "left").selectExpr(
+        *("country_name", "place", "show_title", "total_hours"),
+        *("points.week AS trend_weeks", "points.weekly_hours_viewed AS trend_hours"),
+        *("title_id", "label", "genres", "rating", "overview", "runtime", "item_type"),
+    )
+
+
 def same_week_trends(chart_countries: DataFrame, chart_global: DataFrame) -> DataFrame:
     """A title's worldwide hours, seasons summed, in each week that it was on a country's chart."""
     charted = chart_countries.select(*COUNTRY_TITLE, "week").dropna().distinct()

@@ -48,6 +48,14 @@ def fuzzy_match_titles(matches: DataFrame, titles: DataFrame, max_edits: int = 2
     )
 
 
+def link_titles(names: DataFrame, titles: DataFrame) -> DataFrame:
+    """``(show_title, title_id, match_kind)`` for distinct names: ``exact``, ``standardized``, ``fuzzy`` or ``none``."""
+    matches = materialize(match_titles(names, titles))
+    kind = F.when(F.isnull("title_id"), "none").otherwise("fuzzy")
+    linked = [matches.where("match_kind != 'none'"), fuzzy_match_titles(matches, titles).withColumn("match_kind", kind)]
+    return union_all(linked).select("show_title", "title_id", "match_kind")
+
+
 def close_keys(probes: DataFrame, candidates: DataFrame, max_edits: int) -> DataFrame:
     """All ``(key, candidate, edits)`` within ``max_edits``, from two tables of distinct ``key`` values.
 

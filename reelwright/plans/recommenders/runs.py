@@ -1,6 +1,7 @@
 """Training runs: fitting, measuring, registering and looking back on them."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,6 +160,13 @@ def tune_neighbour_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.for_both_models(Inputs(spark, tables_dir), measured)
 
 
+def measure_feature_reliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both recommenders' metrics without each feature in turn, and how much of their lists stays the same."""
+    inputs = Inputs(spark, tables_dir)
+    measured = partial(training.feature_reliance, inputs.read("titles"), inputs.read("stop_words"))
+    return union_all(side_by_side(spark, measured, SHOW_TYPES))
+
+
 def approx_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both recommenders' precision and list similarity to within 0.02, in time linear in the catalog."""
 

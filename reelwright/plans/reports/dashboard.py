@@ -1,4 +1,7 @@
-"""The chart dashboard, computed for every category and country at once."""
+"""The chart dashboard, computed for every category and country at once.
+
+Given a ``category``, ``country`` or ``title``, a report keeps just those rows, unchanged, and works out no others.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,43 +10,58 @@ from reelwright.jobs.loading import CurrentTables
 from reelwright.operators import charts
 from reelwright.sources import datasets
 from reelwright.sources.inputs import Inputs
+from reelwright.storage.scratch import materialize
 from reelwright.storage.warehouse import Warehouse
 
 
-def _both_charts(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    inputs = CurrentTables(spark, tables_dir, warehouse_dir)
-    return inputs.read("chart_countries"), inputs.read("chart_global")
+def _both_charts(tables: Inputs, country: str | None, title: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The country and the worldwide chart, cut down to what the selection needs."""
+    countries = charts.only(tables.read("chart_countries"), country_name=country, show_title=title)
+    worldwide = charts.only(tables.read("chart_global"), show_title=title)
+    return countries, worldwide if country is None else charts.of_titles(worldwide, countries)
 
 
-def top_ten_board(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def top_ten_board(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, category: str | None = None
+) -> DataFrame:
     """The leaderboard: each category's all-time list, with every title's weeks on the chart."""
     inputs = CurrentTables(spark, tables_dir, warehouse_dir)
-    return charts.leaderboard(inputs.read("most_popular"), inputs.read("chart_global"))
+    listed, worldwide = charts.only(inputs.read("most_popular"), category=category), inputs.read("chart_global")
+    return charts.leaderboard(listed, worldwide if category is None else charts.of_titles(worldwide, listed))
 
 
-def latest_chart_row(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def latest_chart_row(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, title: str | None = None
+) -> DataFrame:
     """Each title's last week on the worldwide chart, and its cumulative weeks then."""
     inputs = CurrentTables(spark, tables_dir, warehouse_dir)
-    return charts.latest_chart_rows(inputs.read("chart_global"))
+    return charts.latest_chart_rows(charts.only(inputs.read("chart_global"), show_title=title))
 
 
-def chart_history_of_popular(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def chart_history_of_popular(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, category: str | None = None
+) -> DataFrame:
     """The worldwide chart rows of the titles on each category's all-time list."""
     inputs = CurrentTables(spark, tables_dir, warehouse_dir)
-    return charts.history_of_popular(inputs.read("chart_global"), inputs.read("most_popular"))
+    listed = charts.only(inputs.read("most_popular"), category=category)
+    return charts.history_of_popular(inputs.read("chart_global"), listed)
 
 
-def view_rate(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def view_rate(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, category: str | None = None
+) -> DataFrame:
     """Total hours, total views and hours per view of every charted title."""
     inputs = CurrentTables(spark, tables_dir, warehouse_dir)
-    totals = charts.viewing_totals(inputs.read("chart_global"))
+    totals = charts.viewing_totals(charts.only(inputs.read("chart_global"), category=category))
     return charts.view_rates(totals).drop("latest_week")
 
 
-def top_view_rate(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def top_view_rate(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, category: str | None = None
+) -> DataFrame:
     """The five titles of each category with the most hours per view."""
     inputs = CurrentTables(spark, tables_dir, warehouse_dir)
-    return charts.top_view_rates(inputs.read("chart_global"))
+    return charts.top_view_rates(charts.only(inputs.read("chart_global"), category=category))
 
 
 def distinct_countries(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -52,31 +70,75 @@ def distinct_countries(spark: SparkSession, tables_dir: str, warehouse_dir: str
     return charts.countries(inputs.read("chart_countries"))
 
 
-def country_title_hours(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def country_title_hours(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse_dir: str | None = None,
+    country: str | None = None,
+    title: str | None = None,
+) -> DataFrame:
     """Every title's worldwide hours in every country, weighted by how often it charted there."""
-    return charts.country_title_hours(*_both_charts(spark, tables_dir, warehouse_dir))
+    return charts.country_title_hours(*_both_charts(CurrentTables(spark, tables_dir, warehouse_dir), country, title))
 
 
-def top_country_titles(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def top_country_titles(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, country: str | None = None
+) -> DataFrame:
     """Each country's five leading titles by weighted worldwide hours."""
-    top = charts.top_country_titles(*_both_charts(spark, tables_dir, warehouse_dir))
+    top = charts.top_country_titles(*_both_charts(CurrentTables(spark, tables_dir, warehouse_dir), country))
     return top.select("country_name", "place", "show_title", "total_hours", "latest_week")
 
 
-def country_weekly_trend(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def country_weekly_trend(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse_dir: str | None = None,
+    country: str | None = None,
+    title: str | None = None,
+) -> DataFrame:
     """The weekly worldwide hours behind each country's five leading titles."""
-    chart_countries, chart_global = _both_charts(spark, tables_dir, warehouse_dir)
-    return charts.weekly_trends(charts.top_country_titles(chart_countries, chart_global), chart_global)
-
-
-def country_trend_same_week(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    chart_countries, chart_global = _both_charts(CurrentTables(spark, tables_dir, warehouse_dir), country)
+    leaders = charts.only(charts.top_country_titles(chart_countries, chart_global), show_title=title)
+    return charts.weekly_trends(leaders, charts.only(chart_global, show_title=title))
+
+
+def dashboard_drill_down(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse_dir: str | None = None,
+    country: str | None = None,
+    title: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
+    """Each country's five leading titles with their weekly hours and catalog cards.
+
+    Given a ``category``, its leaderboard and its top view rates become the session's views ``selected_top_ten_board``
+    and ``selected_top_view_rate``, and the warehouse's reports of these names.
+    """
+    tables = CurrentTables(spark, tables_dir, warehouse_dir)
+    for report in (top_ten_board, top_view_rate) if category is not None else ():
+        name, rows = f"selected_{report.__name__}", report(spark, tables_dir, warehouse_dir, category)
+        reporting.publish(Warehouse(spark, warehouse_dir), name, rows).createOrReplaceTempView(name)
+    leaders = charts.only(charts.top_country_titles(*_both_charts(tables, country)), show_title=title)
+    return charts.drill_down(materialize(leaders), tables.read("chart_global"), tables.read("titles"))
+
+
+def country_trend_same_week(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse_dir: str | None = None,
+    country: str | None = None,
+    title: str | None = None,
+) -> DataFrame:
     """Every title's worldwide hours in just the weeks that it was on each country's chart."""
-    return charts.same_week_trends(*_both_charts(spark, tables_dir, warehouse_dir))
+    return charts.same_week_trends(*_both_charts(CurrentTables(spark, tables_dir, warehouse_dir), country, title))
 
 
-def country_hours_same_week(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def country_hours_same_week(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, country: str | None = None
+) -> DataFrame:
     """Each country's titles ranked by worldwide hours, counting only the weeks that they charted there."""
-    return charts.same_week_ranking(*_both_charts(spark, tables_dir, warehouse_dir))
+    return charts.same_week_ranking(*_both_charts(CurrentTables(spark, tables_dir, warehouse_dir), country))
 
 
 def approx_title_reach(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -103,3 +165,10 @@ def dashboard_after_load(spark: SparkSession, tables_dir: str, warehouse_dir: st
     warehouse = Warehouse(spark, warehouse_dir)
     loading.daily_load(warehouse, Inputs(spark, tables_dir))
     return reporting.refresh_dashboard(warehouse, CurrentTables(spark, tables_dir, warehouse.root))
+
+
+def build_title_profiles(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the trailers, link them and the charts to the catalog across spellings, and publish a profile per title."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    loading.load_every_snapshot(warehouse, Inputs(spark, tables_dir), datasets.VIDEOS)
+    return reporting.refresh_title_profiles(warehouse, CurrentTables(spark, tables_dir, warehouse.root))

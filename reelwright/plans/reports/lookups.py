@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.jobs.loading import CurrentTables
-from reelwright.operators import catalog, matching
+from reelwright.operators import catalog, charts, matching
 
 
 def _titles_and_requests(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> list[DataFrame]:
@@ -29,11 +29,13 @@ def last_row_per_title(spark: SparkSession, tables_dir: str, warehouse_dir: str
     return catalog.last_row_per_title(inputs.read("titles"))
 
 
-def title_details(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The catalog card and display label of every title on the country charts."""
+def title_details(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, title: str | None = None
+) -> DataFrame:
+    """The catalog card and display label of every title on the country charts, or of just one."""
     inputs = CurrentTables(spark, tables_dir, warehouse_dir)
     charted = inputs.read("chart_countries").withColumnRenamed("show_title", "title")
-    return catalog.title_cards(inputs.read("titles"), charted)
+    return catalog.title_cards(*(charts.only(rows, title=title) for rows in (inputs.read("titles"), charted)))
 
 
 def search_title_prefix(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
