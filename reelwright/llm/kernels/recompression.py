@@ -13,7 +13,6 @@ from reelwright.llm.kernels.text import (
     as_binary,
     as_records,
     chunked,
-    digests,
     hash64,
     ranges,
     run_starts,
@@ -45,16 +44,34 @@ def word_symbols(words: Words) -> Symbols:
     return Symbols(names[coded.indices.to_numpy()], offsets, offsets[:-1], offsets[1:])
 
 
-def recompress(symbols: Symbols, level: int) -> Symbols:
-    """The next level: name each run of one symbol, and then each pair of a left and a right symbol.
+class Round(NamedTuple):
+    """How one level became the next, its ``result``.
+
+    Run ``r`` has the symbols from ``runs[r]`` to ``runs[r + 1]``. It opens a new symbol if it ``survives``.
+    """
+
+    runs: np.ndarray
+    is_left: np.ndarray
+    survives: np.ndarray
+    result: Symbols
+
+
+def _run_names(names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Rename the runs of several symbols, in place."""
+    long = np.flatnonzero(lengths > 1)
+    names[long] = scramble(scramble(names[long]) + lengths[long].astype(np.uint64))
+    return names
+
+
+def recompress(symbols: Symbols, level: int) -> Round:
+    """Name each run of one symbol, and then each pair of a left and a right symbol.
 
     A hash of level and name makes a symbol left or right. A run takes the side of its symbol.
     """
     runs = np.flatnonzero(np.append(run_starts(symbols.names), True))
-    names, lengths = symbols.names[runs[:-1]], np.diff(runs)
+    names = symbols.names[runs[:-1]]
     is_left = scramble(scramble(names + np.uint64(level))).view(np.int64) < 0
-    long = np.flatnonzero(lengths > 1)
-    names[long] = scramble(scramble(names[long]) + lengths[long].astype(np.uint64))
+    names = _run_names(names, np.diff(runs))
 
     pairs = np.flatnonzero(is_left[:-1] & ~is_left[1:])
     names[pairs] = scramble(scramble(names[pairs]) + names[pairs + 1])
@@ -63,12 +80,48 @@ def recompress(symbols: Symbols, level: int) -> Symbols:
     kept = np.flatnonzero(survives)
     bounds = runs[kept]
     # A new symbol depends on its parts, and on the two neighbours that it did not take in.
-    return Symbols(
+    result = Symbols(
         names[kept[:-1]],
         symbols.offsets[bounds],
         np.append(np.int32(-_OUTSIDE), symbols.context_start)[bounds[:-1]],
         np.append(symbols.context_end, np.int32(_OUTSIDE - 1))[bounds[1:]],
     )
+    return Round(runs, is_left, survives, result)
+
+
+def parses(symbols: Symbols, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The few symbols that spell each range of words, as one ``(ranges, names)`` after the other.
+
+    Only at its borders can a range's parse depend on the words around it. So each level gives up the range's first
+    and last run, and then a run that could pair outwards, and passes the interior on to the next. Equal ranges thus
+    give the same symbols wherever they stand, and since these spell the range, different ones never do. A run that
+    stays is named 0.
+    """
+    owners, level = np.arange(len(starts)), 0
+    while len(owners):
+        level += 1
+        runs, is_left, survives, result = recompress(symbols, level)
+        run_of = np.repeat(np.arange(len(is_left), dtype=np.int32), np.diff(runs))
+        first, last = run_of[starts], run_of[ends - 1]
+        yield owners, _run_names(symbols.names[starts], np.minimum(runs[first + 1], ends) - starts)
+        yield owners, _run_names(symbols.names[ends - 1], ends - runs[last]) * (first < last)
+
+        has_interior = first + 1 < last
+        owners, first, last = owners[has_interior], first[has_interior] + 1, last[has_interior] - 1
+        for run, is_loose in ((first, ~is_left[first]), (last, is_left[last])):
+            yield owners, _run_names(symbols.names[runs[run]], runs[run + 1] - runs[run]) * is_loose
+        first, last, symbol_of = first + ~is_left[first], last - is_left[last], np.cumsum(survives, dtype=np.int32) - 1
+        goes_on = first <= last
+        symbols, owners, starts, ends = result, owners[goes_on], symbol_of[first[goes_on]], symbol_of[last[goes_on]] + 1
+
+
+def range_names(symbols: Symbols, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """For each range of words, the 128-bit name of one more symbol, whose parts are those of its parse."""
+    high, low = np.zeros((2, len(starts)), np.uint64)
+    for owners, names in parses(symbols, starts, ends):
+        high[owners] = mixed = scramble(scramble(high[owners] + np.uint64(1)) + names)
+        low[owners] = scramble(low[owners] ^ names) + mixed
+    return as_binary(np.column_stack([high, low]).reshape(-1), 16 * np.arange(len(starts) + 1)).cast(pa.binary())
 
 
 def window_anchors(symbols: Symbols, window: int) -> np.ndarray:
@@ -88,7 +141,7 @@ def window_anchors(symbols: Symbols, window: int) -> np.ndarray:
         if not (n_windows > 0).any():
             break
         level += 1
-        symbols = recompress(symbols, level)
+        symbols = recompress(symbols, level).result
     names, merit, last_window, n_windows = map(np.concatenate, zip(*found))
     ranks = merit << _INDEX_BITS | np.arange(1, len(names) + 1)
     best = _range_maxima(n_words, last_window, np.minimum(n_windows, last_window + 1), ranks)
@@ -114,19 +167,20 @@ def anchored_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterat
     """Replace each ``text`` by one row per run of its windows that have the same anchor."""
     for batch in chunked(batches):
         words = Words(batch["text"])
-        anchors = window_anchors(word_symbols(words), window)
+        symbols = word_symbols(words)
+        anchors = window_anchors(symbols, window)
         row, first, count = stretches(anchors, words.first, window)
         yield with_columns(
             batch.drop_columns(["text"]).take(row),
             first=(first - words.first[row]).astype(np.int32),
             count=count.astype(np.int32),
             anchor=anchors[first].view(np.int64),
-            content=digests(words.phrases(first, first + count + window - 1)),
+            content=range_names(symbols, first, first + count + window - 1),
         )
 
 
 def named_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Replace each ``text`` and its ``stretches`` by one row per window of these, with a digest of its words."""
+    """Replace each ``text`` and its ``stretches`` by one row per window of these, with the name of its parse."""
     for batch in chunked(batches):
         words, asked = Words(batch["text"]), batch["stretches"].flatten()
         counts = asked.field("count").to_numpy()
@@ -134,7 +188,7 @@ def named_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         first = ranges(asked.field("first").to_numpy(), counts)
         starts = words.first[row] + first
         owners = batch.drop_columns(["text", "stretches"]).take(row)
-        content = digests(words.phrases(starts, starts + window))
+        content = range_names(word_symbols(words), starts, starts + window)
         yield with_columns(owners, first=first.astype(np.int32), content=content)
 
 

@@ -4,8 +4,9 @@
    its parts, so names agree across the corpus and all rounds run in one pass without a shuffle.
 2. Every window is anchored at a high-level symbol that its own words determine. Windows whose anchor no
    other document has cannot repeat, and are done with.
-3. The others are verified by 128-bit digests of their words: first whole runs of windows, which settles
-   the inside of copied passages, and then the remaining windows one by one.
+3. The others are verified by their parse: the high-level symbols of the interior and the lower ones at both
+   borders, which are the same exactly for equal words. Whole runs of windows go first, which settles the inside of
+   copied passages, and then the remaining windows one by one.
 
 Occurrences are never paired. They meet only a minimum per key, so a passage may be in every document.
 """

@@ -163,3 +163,15 @@ def test_best_fit_opens_the_cheapest_size_fills_the_tightest_bin_and_downsizes()
     assert best_fit([17, 8, 3, 2], costs) == ([0, 1, 0, 1], [0, 0, 17, 8], [20, 10])
     assert best_fit([7, 7, 4], costs)[2] == [10, 10, 4]
     assert best_fit([4, 4, 4], {4: 6, 7: 7}) == ([0, 1, 2], [0, 0, 0], [4, 4, 4])
+
+
+@pytest.mark.parametrize("vocabulary", [1, 2, 3, 40])
+def test_ranges_have_one_name_exactly_if_their_words_are_equal(vocabulary):
+    rng = random.Random(vocabulary)
+    passage = prose(rng, 70, vocabulary)
+    texts = [f"{prose(rng, n, vocabulary)} {passage} {prose(rng, n, vocabulary)}" for n in (0, 1, 9)] + ["a b " * 30]
+    words = " ".join(texts).split()
+    starts, ends = np.triu_indices(len(words) + 1, 1)
+    names = recompression.range_names(recompression.word_symbols(Words(pa.array(texts))), starts, ends).to_pylist()
+    phrases = [" ".join(words[start:end]) for start, end in zip(starts, ends)]
+    assert len(set(names)) == len(set(phrases)) == len(set(zip(names, phrases)))
