@@ -79,6 +79,7 @@ class Sentences:
         self._vocabulary = pc.utf8_lower(coded.dictionary.cast(pa.string()))
 
         stops = (data == ord(".")) | (data == ord("!")) | (data == ord("?"))
+        stops[offsets[offsets > 0] - 1] = False
         closes = np.append(False, data == ord("\n"))
         closes[2:] |= stops[:-1] & is_white_space(data[1:])
         closes[offsets] = True
@@ -272,8 +273,8 @@ def _most_likely(
     return values.tolist(), totals
 
 
-def judge(texts: pa.Array, model: Model, least_sentence_score: float) -> pa.Array:
-    """Each text's score, and those of its sentences that score at least ``least_sentence_score``."""
+def judge(texts: pa.Array, model: Model, threshold: float) -> pa.Array:
+    """Each text's score, and its sentences that reach ``threshold`` alone, or else the fewest that do together."""
     sentences = Sentences(texts)
     text, n_sentences = sentences.text_of_sentences(), np.diff(sentences.first)
     numbers = sentences.stem_numbers(pa.array(model.stems, pa.string()))
@@ -283,9 +284,14 @@ def judge(texts: pa.Array, model: Model, least_sentence_score: float) -> pa.Arra
     decisive = np.logical_or.reduceat(decisive_words[sentences.words], sentences.first_word[:-1])
     length = np.where(decisive, 0, np.log(n_sentences[text]))
     hazards = np.logaddexp(0, logits + model.bias + model.length_weight * length)
-    scores = -np.expm1(-hazards)
-
-    offending = np.flatnonzero(scores >= least_sentence_score)
+    scores, totals = -np.expm1(-hazards), 0.0 - np.expm1(-np.bincount(text, hazards, len(texts)))
+
+    offends = scores >= threshold
+    for flagged in np.flatnonzero((totals >= threshold) & (np.bincount(text, offends, len(texts)) == 0)):
+        first, stop = sentences.first[flagged : flagged + 2]
+        worst = first + np.argsort(-hazards[first:stop], kind="stable")
+        offends[worst[: np.searchsorted(-np.expm1(-np.cumsum(hazards[worst])), threshold) + 1]] = True
+    offending = np.flatnonzero(offends)
     starts, origins = sentences.starts[offending], sentences.offsets[text[offending]]
     inner_bytes = np.flatnonzero(sentences.data & 0xC0 == 0x80)
     quoted = [sentence.decode().rstrip() for sentence in slices(sentences.data, starts, sentences.ends[offending])]
@@ -295,7 +301,7 @@ def judge(texts: pa.Array, model: Model, least_sentence_score: float) -> pa.Arra
         score=scores[offending],
     )
     return as_records(
-        score=0.0 - np.expm1(-np.bincount(text, hazards, len(texts))),
+        score=totals,
         n_sentences=n_sentences,
         offending=as_lists(np.searchsorted(offending, sentences.first), found),
     )

@@ -94,15 +94,16 @@ def _bags(sample: DataFrame, stems: list[str]) -> pa.Table:
     return sample.mapInArrow(partial(noisy_or.bags, stems=stems), _BAG).toArrow().sort_by("draw")
 
 
-def toxicity(text: Column | str, model: Model, least_sentence_score: float = THRESHOLD) -> Column:
+def toxicity(text: Column | str, model: Model, threshold: float = THRESHOLD) -> Column:
     """A struct of the text's ``score``, its ``n_sentences``, and the ``offending`` sentences.
 
-    Those are the ones that reach ``least_sentence_score``, each with its score and its start in characters.
+    Those are the ones that reach ``threshold``. If the text does but none of its sentences, they are the fewest that
+    reach it together, of equal ones the earlier. Each has its score and its start in characters.
     """
 
     @F.arrow_udf(_VERDICT)
     def noisy_or_score(texts: pa.Array) -> pa.Array:
-        return by_chunk(partial(judge, model=model, least_sentence_score=least_sentence_score), texts)
+        return by_chunk(partial(judge, model=model, threshold=threshold), texts)
 
     return noisy_or_score(F.make_valid_utf8(text))
 

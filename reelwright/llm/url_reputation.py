@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.steps import staged
-from reelwright.operators.relational import skew_join
+from reelwright.operators.relational import is_among, skew_join
 
 ALLOW, BLOCK = "allow", "block"
-# Widely used public suffixes of several labels. Any single last label is a suffix too.
-SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
+# The labels under which countries run second-level registries, as in co.kr or gob.mx.
+REGISTRIES = (
+    "ac asso biz co com ed edu gen go gob gouv gov govt gv id in info lg ltd me mil name ne net nhs nom or org plc "
+    "res sch web"
+).split()
 # A prior counts as this many pages at least and at most, and as the last if no siblings can be compared.
 MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 2.0, 1000.0, 10.0
 
@@ -40,18 +43,19 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     max_bad_rate: float = 0.5,
     deviations: float = 2.0,
-    suffixes: Sequence[str] = SUFFIXES,
+    suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """Allow or block each of ``(page_id, url)``, learning from ``outcomes`` of ``(url, is_bad)``.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and the host's ``labelled_pages``, posterior
     ``bad_rate`` and ``lower_bound``. The longest rule that fits decides, and of equally long ones the first.
     Without one, a page is blocked if the bound, which lies ``deviations`` standard deviations below the rate,
-    exceeds ``max_bad_rate``.
+    exceeds ``max_bad_rate``. A suffix is a last label, one of the ``REGISTRIES`` under a two-letter country, or
+    one of the ``suffixes``, which may be a whole public suffix list.
 
     A url that is null or lacks ``://`` has an empty host and path, and such pages share one reputation. Every row
     gets a verdict, so ids may be null or repeated. Each outcome counts, repeated or not, unless ``is_bad`` is null.
-    Without outcomes only rules block. No pages give no rows.
+    Without outcomes only rules block. Urls of any length are read whole. No pages give no rows.
     """
     located = pages.select("page_id", *_host_and_path())
     seen = outcomes.select(_host_and_path()[0], F.col("is_bad").cast("boolean"))
@@ -88,7 +92,7 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     return chosen
 
 
-def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = ()) -> DataFrame:
     """``(host, domain, labelled_pages, bad_rate, deviation)``: the posterior of every host in ``(host, is_bad)``."""
     counts = outcomes.groupBy("host").agg(F.count("is_bad").alias("pages"), F.count_if("is_bad").alias("bad"))
     keys = ["everything", "suffix", "domain", "host"]
@@ -124,9 +128,12 @@ def _with_ancestors(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
         return F.substring_index("name", ".", -count)
 
     ancestors = F.when(F.col("name").rlike(r"^(\[.*\]|[\d.]+)\z"), F.array("name", F.lit("")))
-    for count in sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True):
-        suffix = last_labels(count)
-        ancestors = ancestors.when(suffix.isin(*suffixes), F.array(last_labels(count + 1), suffix))
+    for count in sorted({suffix.count(".") + 1 for suffix in suffixes} - {1}, reverse=True):
+        as_long = (suffix for suffix in suffixes if suffix.count(".") + 1 == count)
+        is_listed = is_among(f"substring_index(name, '.', -{count})", as_long)
+        ancestors = ancestors.when(is_listed, F.array(last_labels(count + 1), last_labels(count)))
+    is_registry = last_labels(2).rlike(rf"^({'|'.join(REGISTRIES)})\.[a-z]{{2}}\z")
+    ancestors = ancestors.when(is_registry, F.array(last_labels(3), last_labels(2)))
     ancestors = ancestors.otherwise(F.array(last_labels(2), last_labels(1)))
     return named.withColumns({"domain": ancestors[0], "suffix": ancestors[1], "everything": F.lit(0)}).drop("name")
 
@@ -157,7 +164,7 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
 
     Pages and documents share no id, so they are matched on the article's text without headline, tags and white space.
     Every page gives one row. Repeated ids and texts are bad if any of their labels says so, and a page that matches no
-    labelled document has a null ``is_bad``.
+    labelled document has a null ``is_bad``. Pages and texts of any length are read whole.
     """
     judged = labels.groupBy("doc_id").agg(F.expr("max(toxic = 1 OR quality = 0)").alias("is_bad"))
     labelled = skew_join(docs.select("doc_id", _content(F.col("text"))), judged, ["doc_id"])

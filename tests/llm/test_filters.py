@@ -1,16 +1,20 @@
 """Toxicity and URL reputation."""
 
 import itertools
+import math
 import random
 import string
 import zlib
+from collections import defaultdict
 from importlib.resources import files
 
 import duckdb
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from reelwright.llm import queries, toxicity, url_reputation
+from reelwright.llm.kernels.noisy_or import Model
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose
 from tests.support import AS_IF_LARGE, assert_same_rows, read_rows, settings, tuples_of
 
@@ -21,7 +25,7 @@ def test_held_out_documents_are_judged_well(spark, data_root):
     assert len(scored) == len(read_rows(folder, "documents"))
     for doc_id, row in scored.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
-        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) == bool(row.offending)
     labelled = ((label["toxic"], scored[label["doc_id"]]) for label in read_rows(folder, "labels"))
     pairs = [(toxic, row.predicted) for toxic, row in labelled if row.held_out]
     # One toxic label in twenty is on a garbled text in which no insult is left, so this is all that can be found.
@@ -29,6 +33,38 @@ def test_held_out_documents_are_judged_well(spark, data_root):
     assert pairs.count((1, 1)) / (pairs.count((1, 1)) + pairs.count((0, 1))) >= 0.95
 
 
+def plain_verdict(text: str | None, model: Model) -> tuple:
+    weights, decisive = dict(zip(model.stems, model.weights)), set(itertools.compress(model.stems, model.decisive))
+    cuts = [0, *(end.end() for end in regex.finditer(r"[.!?][ \t-\r]|\n", text or "")), None]
+    parts = [(start, (text or "")[start:stop]) for start, stop in itertools.pairwise(cuts)]
+    parts, sentences = [(start, part) for start, part in parts if regex.search(r"[\p{L}\p{N}]", part)], []
+    for start, part in parts:
+        words = regex.findall(r"[\p{L}\p{N}]+", part.lower())
+        stems = [stem for word in words for stem in (f"{word}$", *(word[:n] for n in range(3, min(10, len(word)))))]
+        dilution = 0 if decisive & set(stems) else model.length_weight * math.log(len(parts))
+        odds = math.exp(model.bias + dilution + sum(weights.get(stem, 0) for stem in stems))
+        sentences.append((start, part.rstrip(), odds / (1 + odds)))
+
+    def any_of(chosen: list[tuple]) -> float:
+        return 1.0 - math.prod(1 - score for *_, score in chosen)
+
+    worst = sorted(sentences, key=lambda sentence: -sentence[2])
+    enough = (worst[:count] for count in range(len(worst) + 1) if any_of(worst[:count]) >= 0.3)
+    offending = [sentence for sentence in sentences if sentence[2] >= 0.3] or sorted(next(enough, []))
+    return any_of(sentences), int(any_of(sentences) >= 0.3), len(sentences), offending
+
+
+def test_scores_and_offending_sentences_equal_a_plain_noisy_or(spark):
+    rng = random.Random(5)
+    # The model and its insults are made up for this test.
+    model = Model(["grob", "meh$", "zülch$"], [2.0, 0.5, 3.25], -4.0, -0.5, [True, False, False])
+    fragments = ["Grobnak", "grob", "ZÜLCH", "meh", "çà", "7", *"    ", ". ", ".", "!\t", "?\n", "\n", "… "]
+    texts = ["".join(rng.choices(fragments, k=rng.randrange(200))) for _ in range(300)] + ODD_TEXTS[:7]
+    expected = [(doc_id, *plain_verdict(text, model)) for doc_id, text in enumerate(texts)]
+    assert sum(bool(row[4]) and row[4][0][2] < 0.3 for row in expected) > 20
+    assert_same_rows(toxicity.score_documents(documents(spark, list(enumerate(texts))), model), expected)
+
+
 def test_sentences_are_located_though_only_documents_are_labelled(spark):
     rng, rows, insults = random.Random(0), [], {}
     for doc_id in range(400):
@@ -145,6 +181,7 @@ def test_odd_urls_meet_the_rules(spark):
         "http://example.net?to=http://x.org/fr/": ("example.net", "", None, "allow"),
         "://É.com:80/de/\nmore": ("É.com:80", "/de/\nmore", None, "allow"),
         "x://org/fr/": ("org", "/fr/", "org/fr/", "allow"),
+        f"x://{'A.' * 10**5}net{'/b' * 10**5}?{'c' * 10**6}": ("a." * 10**5 + "net", "/b" * 10**5, "net/", "block"),
     }
     rows = [(None, url, "", "") for url in [*cases] * 2]
     pages = spark.createDataFrame(rows, "page_id int, url string, host string, rule string")
@@ -158,6 +195,7 @@ def test_pages_take_the_worst_label_of_repeated_documents(spark):
     labels = [*[(1, 1, 0)] * 300, (1, 0, None), (2, 1, 0), (2, None, None), (4, 0, 1), (None, 0, 1)]
     labels = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
     expected = {"<h1>Top</h1><p>a &lt;\nb</p>": True, "fine": False, "unlabelled": None, "no id": None, "": None}
+    expected["<p>f</p>" + "<br> " * 200_000 + "ine"] = False
     rows = [(article, f"<article>{article}</article>") for article in expected]
     pages = spark.createDataFrame([*rows, (None, None)], "url string, html string")
     with settings(spark, AS_IF_LARGE):
@@ -193,3 +231,74 @@ def test_hosts_borrow_from_their_domain_and_suffix(spark):
         rates = dict(tuples_of(judged, "host", "bad_rate"))
     assert rates["h0.site1.test"] < rates["unlucky.site1.test"] < 0.5
     assert rates["rogue.site2.test"] == pytest.approx(0.8, abs=0.01)
+
+
+def test_one_bad_site_does_not_taint_its_registry(spark):
+    # The hosts and their outcomes are made up for this test.
+    suffixes = ("co.kr", "gob.mx", "co.uk", "pages.host.test", "test")
+    seen = [(f"http://h{h}.site{d}.test/", n <= d % 3) for h in range(3) for d in range(12) for n in range(40)]
+    seen += [(f"http://h{h}.spam.{suffix}/", True) for h in range(4) for suffix in suffixes] * 40
+    verdicts = {"new.spam": "block", "innocent": "allow"}
+    expected = {f"{name}.{suffix}": verdict for name, verdict in verdicts.items() for suffix in suffixes}
+    pages = spark.createDataFrame([(1, f"https://{host}/") for host in expected], "page_id int, url string")
+    outcomes = spark.createDataFrame(seen, "url string, is_bad boolean")
+    judged = url_reputation.judge_urls(pages, outcomes, suffixes=["pages.host.test", "kr"])
+    assert dict(tuples_of(judged, "host", "verdict")) == expected
+
+
+def plain_strength(families: list[list[tuple]]) -> float:
+    """One over the correlation within a child, less one, by weighted moments over families of ``(pages, bad)``."""
+    excess = scale = 0
+    for family in filter(None, ([child for child in family if child[0]] for family in families)):
+        children = [(pages / (pages + 10), pages, bad / pages) for pages, bad in family]
+        total = sum(say for say, _, _ in children)
+        mean = sum(say * rate for say, _, rate in children) / total
+        for say, pages, rate in children:
+            variance = mean * (1 - mean) * say * (1 - say / total)
+            excess += say * (rate - mean) ** 2 - variance / pages
+            scale += variance * (1 - 1 / pages)
+    return min(max(scale / excess - 1, 2), 1000) if excess > 0 else 1000
+
+
+def plain_posteriors(counts: dict[tuple, tuple]) -> dict[tuple, tuple]:
+    """``(alpha, beta)`` for each name of one level, given as its labels, from its ``(pages, bad)``."""
+    if () in counts:
+        return {(): (1 + counts[()][1], 1 + counts[()][0] - counts[()][1])}
+    families = defaultdict(list)
+    for name, own in counts.items():
+        families[name[1:]].append(own)
+    strength = plain_strength(list(families.values()))
+
+    def told(pages: float, bad: float) -> tuple[float, float]:
+        return pages / (1 + (pages - 1) / (strength + 1)), bad / (1 + (pages - 1) / (strength + 1))
+
+    parents = {name: tuple(map(sum, zip(*itertools.starmap(told, family)))) for name, family in families.items()}
+    above, found = plain_posteriors(parents), {}
+    for name, (pages, bad) in counts.items():
+        alpha, mass = above[name[1:]][0] - told(pages, bad)[1], sum(above[name[1:]]) - told(pages, bad)[0]
+        correlation = 1 - (1 - 1 / (mass + 1)) * (1 - 1 / (strength + 1))
+        prior = max(1 / correlation - 1, 2)
+        found[name] = prior * alpha / mass + bad, prior * (1 - alpha / mass) + pages - bad
+    return found
+
+
+def test_reputations_equal_a_plain_three_level_posterior(spark):
+    rng, counts = random.Random(6), {}
+    # The hosts and their outcomes are made up for this test.
+    for suffix, usual in {"test": 0.1, "example": 0.3, "co.zz": 0.7, "invalid": 0.5}.items():
+        for domain in range(8):
+            rate = rng.betavariate(9 * usual, 9 - 9 * usual)
+            for host, pages in enumerate(rng.choices([0, 1, 6, 60], k=rng.randrange(1, 5))):
+                own = rng.betavariate(0.1 + 6 * rate, 6.1 - 6 * rate)
+                counts[f"h{host}", f"d{domain}", suffix] = pages, sum(rng.random() < own for _ in range(pages))
+    urls = {f"http://{'.'.join(name)}/": own for name, own in counts.items()}
+    seen = [(url, n < bad) for url, (pages, bad) in urls.items() for n in range(pages)]
+    expected = []
+    for name, (alpha, beta) in plain_posteriors(counts).items():
+        rate, variance = alpha / (alpha + beta), alpha * beta / (alpha + beta) ** 2 / (alpha + beta + 1)
+        bound = max(rate - 2 * math.sqrt(variance), 0.0)
+        expected.append((".".join(name), "block" if bound > 0.5 else "allow", counts[name][0], rate, bound))
+    assert {row[1] for row in expected} == {"allow", "block"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    judged = url_reputation.judge_urls(pages, spark.createDataFrame(seen, "url string, is_bad boolean"))
+    assert_same_rows(judged.drop("page_id", "path", "rule"), expected)
