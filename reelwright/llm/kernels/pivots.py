@@ -8,22 +8,30 @@ import pyarrow as pa
 from reelwright.llm.kernels.text import with_columns
 from reelwright.llm.kernels.vectors import blocks, in_blocks, matrix, squared_lengths
 
-NO_SCORE = np.iinfo(np.int64).min
+# The first stands for no score, and the second, with either sign, for one that 64 bits cannot hold.
+NO_SCORE, OVERFLOW = -(2**63), 2**63 - 1
 # Bounds are raised by this share of the products of lengths behind them, far more than rounding can take away.
 SLACK = 1e-6
 _REFINEMENTS = 5
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact products of integer rows. Doubles are much faster, and are used where they cannot round."""
-    if float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * left.shape[1] < 2**53:
+    """Exact products of whole-numbered rows, held between minus and plus ``OVERFLOW``.
+
+    Doubles are used where they cannot round, else 64-bit integers, and Python's own for the pairs beyond those.
+    """
+    lengths = [np.sqrt(squared_lengths(side.astype(float))) for side in (left, right)]
+    if lengths[0].max(initial=0) * lengths[1].max(initial=0) < 2**52:
         return (left.astype(float) @ right.astype(float).T).astype(np.int64)
-    return left @ right.T
+    scores = np.clip(left, -(2**62), 2**62).astype(np.int64) @ np.clip(right, -(2**62), 2**62).astype(np.int64).T
+    for row, column in zip(*np.nonzero(np.outer(*lengths) >= 2**62)):
+        score = sum(int(a) * int(b) for a, b in zip(left[row].tolist(), right[column].tolist()))
+        scores[row, column] = min(max(score, -OVERFLOW), OVERFLOW)
+    return scores
 
 
 def distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    squares = squared_lengths(rows).astype(float)[:, None] + squared_lengths(pivots)
-    return np.sqrt(np.maximum(squares - 2.0 * inner_products(rows, pivots), 0))
+    return np.sqrt(np.maximum(squared_lengths(rows)[:, None] + squared_lengths(pivots) - 2 * rows @ pivots.T, 0))
 
 
 def nearest_pivots(rows: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,13 +43,14 @@ def nearest_pivots(rows: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np
 
 
 def choose_pivots(sample: np.ndarray, n_pivots: int, n_annuli: int) -> tuple[np.ndarray, np.ndarray]:
-    """Whole-numbered k-means centres of a shuffled ``sample``, and the radii that cut each into equal annuli."""
-    pivots = sample[:n_pivots].copy() if len(sample) else np.zeros((1, sample.shape[1]), np.int64)
+    """The k-means centres of a shuffled ``sample``, and the radii that cut each into equal annuli."""
+    sample = sample.astype(float)
+    pivots = sample[:n_pivots].copy() if len(sample) else np.zeros((1, sample.shape[1]))
     for _ in range(_REFINEMENTS):
         pivot, _ = nearest_pivots(sample, pivots)
         totals, counts = np.zeros(pivots.shape), np.bincount(pivot, minlength=len(pivots))
-        np.add.at(totals, pivot, sample.astype(float))
-        pivots[counts > 0] = np.trunc(totals[counts > 0] / counts[counts > 0, None])
+        np.add.at(totals, pivot, sample)
+        pivots[counts > 0] = totals[counts > 0] / counts[counts > 0, None]
     pivot, distance = nearest_pivots(sample, pivots)
     radii = np.zeros((len(pivots), n_annuli - 1))
     for number in np.unique(pivot):
@@ -52,7 +61,7 @@ def choose_pivots(sample: np.ndarray, n_pivots: int, n_annuli: int) -> tuple[np.
 def add_keys(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, radii: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Add each vector's nearest ``pivot``, its ``distance`` from it, its annulus or ``cell``, and its ``square``."""
     for batch in batches:
-        rows = matrix(batch["vector"], pivots.shape[1], np.int64)
+        rows = matrix(batch["vector"], pivots.shape[1])
         pivot, distance = nearest_pivots(rows, pivots)
         cell = pivot * (radii.shape[1] + 1) + (distance[:, None] > radii[pivot]).sum(axis=1)
         yield with_columns(batch, pivot=pivot, distance=distance, cell=cell, square=squared_lengths(rows))
@@ -69,23 +78,25 @@ def due_annuli(
     pivot's own score by more than its distance from it times the query's length, which is the tighter bound for
     queries much longer or shorter than the members.
     """
-    held_squares = annuli["square"].astype(float) + squared_lengths(pivots)[annuli["pivot"]]
+    held_squares = annuli["square"] + squared_lengths(pivots)[annuli["pivot"]]
     for batch in in_blocks(batches):
-        rows = matrix(batch["vector"], pivots.shape[1], np.int64)
-        squares, to_pivot = squared_lengths(rows).astype(float)[:, None], distances(rows, pivots)[:, annuli["pivot"]]
+        rows = matrix(batch["vector"], pivots.shape[1])
+        squares, to_pivot = squared_lengths(rows)[:, None], distances(rows, pivots)[:, annuli["pivot"]]
         gaps = np.maximum(np.maximum(to_pivot - annuli["outer"], annuli["inner"] - to_pivot), 0)
         by_gap = (squares + annuli["square"] - gaps**2) / 2 + SLACK * (squares + held_squares)
-        by_pivot = inner_products(rows, pivots)[:, annuli["pivot"]] + np.sqrt(squares) * annuli["outer"]
+        by_pivot = (rows @ pivots.T)[:, annuli["pivot"]] + np.sqrt(squares) * annuli["outer"]
         by_length = np.sqrt(squares * annuli["square"])
         bounds = np.minimum(by_gap, np.minimum(by_pivot, by_length) + SLACK * np.sqrt(squares * held_squares))
         order = np.lexsort((to_pivot, -bounds))[:, places]
-        query, place = np.nonzero(np.take_along_axis(bounds, order, 1) >= batch["floor"].to_numpy()[:, None])
+        floors = batch["floor"].to_numpy()[:, None]
+        query, place = np.nonzero((np.take_along_axis(bounds, order, 1) >= floors) | (floors == NO_SCORE))
         yield pa.record_batch({"query_id": batch["query_id"].take(query), "cell": annuli["cell"][order[query, place]]})
 
 
 def search_annulus(queries: pa.Table, members: pa.Table, width: int, k: int) -> pa.Table:
     """Each query's ``k`` best ``members`` that reach its floor, except itself. Members come in the order of ids."""
-    asked, held = matrix(queries["vector"], width, np.int64), matrix(members["vector"], width, np.int64)
+    sides = queries["vector"], members["vector"]
+    asked, held = (matrix(side, width, float if pa.types.is_floating(side.type.value_type) else int) for side in sides)
     query_ids, item_ids = queries["query_id"].to_numpy(), members["item_id"].to_numpy()
     floors, found = np.maximum(queries["floor"].to_numpy(), NO_SCORE + 1), [np.empty((3, 0), np.int64)]
     for part in blocks(len(queries)):

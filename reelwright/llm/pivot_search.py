@@ -12,14 +12,15 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.parsing import finite
-from reelwright.llm.kernels.pivots import NO_SCORE, add_keys, choose_pivots, due_annuli, search_annulus
+from reelwright.llm.kernels.pivots import NO_SCORE, OVERFLOW, add_keys, choose_pivots, due_annuli, search_annulus
 from reelwright.llm.kernels.vectors import matrix
 from reelwright.llm.steps import hash_sample, one_vector_per_id, staged, staged_with_totals
-from reelwright.operators.relational import first_per_group
+from reelwright.operators.relational import top_per_group
 from reelwright.schemas import DOUBLE, LONG, record
 from reelwright.search import tiles
 from reelwright.storage.bundles import Save, saved_once
@@ -27,28 +28,46 @@ from reelwright.storage.bundles import Save, saved_once
 ANNULI_PER_PIVOT = 4
 # Each wave goes so many times as far down a query's order of annuli as the one before.
 WAVE_GROWTH = 12
-# Below this squared length, no inner product leaves 64 bits.
-MAX_SQUARE = 9.2e18
+# No length or bound of vectors with smaller values leaves a double. Any 32-bit float is far below it.
+MAX_VALUE = 1e70
+_INTEGERS = {"tinyint": 7, "smallint": 15, "int": 31}
+_HITS = record(query_id=LONG, item_id=LONG, score=LONG)
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """``members`` holds ``(item_id, vector, pivot, distance, cell)``, and ``annuli`` the extent of each ``cell``."""
+    """``members`` holds ``(item_id, vector, place, cell)``, and ``annuli`` the extent and ``size`` of each ``cell``.
+
+    ``place`` counts equal vectors by id. Only those that a list of up to ``max_k`` could name are members.
+    """
 
     members: DataFrame
     pivots: np.ndarray
     annuli: dict[str, np.ndarray]
+    max_k: int
 
 
 def quantize(embedding: Column | str, steps: int = 64) -> Column:
-    """``floor(steps * x)`` for each value as a double, or null where it is not finite."""
-    return F.transform(embedding, lambda x: F.when(finite(x), F.floor(x.cast("double") * steps)))
+    """``floor(steps * x)`` for each value, in doubles, or null where it is not finite."""
+
+    def floored(value: Column) -> Column:
+        return F.when(F.abs(value) < 2**52, F.floor(value)).otherwise(value)
+
+    return F.transform(embedding, lambda x: F.when(finite(x), floored(x.cast("double") * steps)))
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("vector").cast("array<bigint>")
-    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return one_vector_per_id(rows, "vec_id", F.when(square < MAX_SQUARE, vector)).dropna()
+def _usable(rows: DataFrame) -> tuple[DataFrame, dict]:
+    """``(id, vector)`` in the narrowest type that holds all values, which is what the waves shuffle, and its sizes."""
+    is_usable = F.forall(F.col("vector").cast("array<double>"), finite)
+    vectors = one_vector_per_id(rows, "vec_id", F.when(is_usable, F.col("vector"))).dropna()
+    largest = F.expr("max(greatest(double(array_max(vector)), -double(array_min(vector))))")
+    vectors, sizes = staged_with_totals(vectors, count=F.count("*"), width=F.max(F.size("vector")), largest=largest)
+    if (sizes["largest"] or 0) >= MAX_VALUE:
+        raise OverflowError(f"vectors must have values below {MAX_VALUE}")
+    for kind, bits in _INTEGERS.items():
+        if (sizes["largest"] or 0) < 2**bits:
+            return vectors.withColumn("vector", F.col("vector").cast(f"array<{kind}>")), sizes
+    return vectors, sizes
 
 
 def build_index(
@@ -57,36 +76,38 @@ def build_index(
     max_pivots: int = 2048,
     sample_rows: int = 32_768,
     location: str | None = None,
+    max_k: int = 999,
 ) -> PivotIndex:
-    """Index all of ``(vec_id, vector)``. The arguments lay out the work and never change a result.
+    """Index all of ``(vec_id, vector)`` for lists of up to ``max_k``. The other arguments never change a result.
 
     Pivots and radii are fitted on at most ``sample_rows`` vectors, aiming at ``annulus_rows`` per annulus. Their
     number is limited by ``max_pivots``, which bounds what every task is sent; larger annuli are searched in parts.
     With a ``location``, which must belong to these rows, the index is built once and later calls read it from there.
 
-    A vector takes no part if it is null, holds a null, or is so long that scores could leave 64 bits. Rows without
-    an id are left out, and a repeated id counts once, with its least usable vector.
+    Values are whole numbers of any numeric type. A vector takes no part if it is null, or holds a null or a value that
+    is not finite. Rows without an id are left out, and a repeated id counts once, with its least usable vector.
     """
-    saved = saved_once(rows.sparkSession, location, partial(_save_index, rows, annulus_rows, max_pivots, sample_rows))
+    build = partial(_save_index, rows, annulus_rows, max_pivots, sample_rows, max_k)
+    saved = saved_once(rows.sparkSession, location, build)
     annuli = saved["annuli"].toArrow().sort_by("cell")
     extents = {name: annuli[name].to_numpy() for name in annuli.column_names}
-    return PivotIndex(saved["members"], np.array(saved["pivots"], np.int64), extents)
+    return PivotIndex(saved["members"], np.array(saved["pivots"]), extents, saved["max_k"])
 
 
-def _save_index(rows: DataFrame, annulus_rows: int, max_pivots: int, sample_rows: int, save: Save) -> dict:
-    items, sizes = staged_with_totals(_usable(rows), count=F.count("*"), width=F.max(F.size("vector")))
+def _save_index(rows: DataFrame, annulus_rows: int, max_pivots: int, sample_rows: int, max_k: int, save: Save) -> dict:
+    items, sizes = _usable(rows)
     sample = hash_sample(items, "id", sizes["count"], sample_rows).toArrow()
     n_pivots = min(math.ceil(sizes["count"] / annulus_rows / ANNULI_PER_PIVOT), max_pivots)
-    pivots, radii = choose_pivots(matrix(sample["vector"], sizes["width"] or 1, np.int64), n_pivots, ANNULI_PER_PIVOT)
+    pivots, radii = choose_pivots(matrix(sample["vector"], sizes["width"] or 1), n_pivots, ANNULI_PER_PIVOT)
 
-    schema = record(items.schema, pivot=LONG, distance=DOUBLE, cell=LONG, square=LONG)
+    # Of equal vectors only the first k can be listed, or one more if the query is among them.
+    items = top_per_group(items.withColumnRenamed("id", "item_id"), ["vector"], ["item_id"], max_k + 1)
+    schema = record(items.schema, pivot=LONG, distance=DOUBLE, cell=LONG, square=DOUBLE)
     keyed = items.mapInArrow(partial(add_keys, pivots=pivots, radii=radii), schema)
-    members = save("members", keyed.withColumnRenamed("id", "item_id").sortWithinPartitions("pivot", "distance"))
-    extents = members.groupBy("cell", "pivot").agg(
-        F.min("distance").alias("inner"), F.max("distance").alias("outer"), F.max("square").alias("square")
-    )
-    save("annuli", extents)
-    return {"pivots": pivots.tolist()}
+    members = save("members", keyed.sortWithinPartitions("pivot", "distance"))
+    extents = ("min(distance) AS inner", "max(distance) AS outer", "max(square) AS square", "count(*) AS size")
+    save("annuli", members.groupBy("cell", "pivot").agg(*map(F.expr, extents)))
+    return {"pivots": pivots.tolist(), "max_k": max_k}
 
 
 def _waves(n_annuli: int) -> Iterator[slice]:
@@ -102,33 +123,37 @@ def search(index: PivotIndex, queries: DataFrame, k: int, tile_rows: int = 8192)
 
     A query never finds the vector with its own id, and gets fewer rows only if fewer exist. Ties go to the smaller
     id. Shorter vectors are filled up with zeros. Queries are chosen as ``build_index`` chooses vectors, and no
-    queries or an empty index give no rows. One task scores at most about ``tile_rows`` of either side.
+    queries or an empty index give no rows. One task scores at most about ``tile_rows`` of either side. Vectors of
+    any length take part, and the job fails only if a score that is to be returned does not fit in 64 bits.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    asked, sizes = staged_with_totals(_usable(queries).toDF("query_id", "vector"), width=F.max(F.size("vector")))
-    width = max(sizes["width"] or 1, index.pivots.shape[1])
+    if not 1 <= k <= index.max_k:
+        raise ValueError(f"k must be from 1 to the index's max_k of {index.max_k}")
+    asked, sizes = _usable(queries)
+    asked, width = asked.toDF("query_id", "vector"), max(sizes["width"] or 1, index.pivots.shape[1])
     pivots = np.pad(index.pivots, [(0, 0), (0, width - index.pivots.shape[1])])
-    # Of equal vectors only the first k can be listed, or one more if the query is among them.
-    members = staged(first_per_group(index.members.select("item_id", "vector", "cell"), ["vector"], ["item_id"], k + 1))
+    members = index.members.where(F.col("place") <= k + 1).select("item_id", "vector", "cell")
 
-    lists, floored = None, asked.withColumn("floor", F.lit(int(NO_SCORE)))
+    lists, floored = None, asked.withColumn("floor", F.lit(NO_SCORE))
     for places in _waves(len(index.annuli["cell"])):
         due = partial(due_annuli, pivots=pivots, annuli=index.annuli, places=places)
         visits = staged(floored.mapInArrow(due, "query_id bigint, cell bigint"))
+        grid = _grid(index, visits, tile_rows)
         # Bounds only fall and floors only rise, so no wave after an empty one has a visit.
-        if lists is not None and visits.isEmpty():
+        if lists is not None and not len(grid):
             break
-        hits = tiles.visit(
-            queries=floored,
-            items=members.drop("cell"),
-            visits=visits,
-            members=members.drop("vector"),
-            per_tile=tile_rows,
-            kernel=partial(search_annulus, width=width, k=k),
-            schema=record(query_id=LONG, item_id=LONG, score=LONG),
-        )
+        parts = F.broadcast(queries.sparkSession.createDataFrame(grid))
+        sides = visits.join(floored, "query_id").join(parts, "cell"), members.join(parts, "cell")
+        tiled = (side.drop("batches", "shards") for side in tiles.cut(*sides, F.col("batches"), F.col("shards")))
+        hits = tiles.score(*tiled, partial(search_annulus, width=width, k=k), _HITS)
         lists = staged(tiles.best(hits if lists is None else hits.unionByName(lists.drop("item_rank")), k))
         floors = lists.where(F.col("item_rank") == k).selectExpr("query_id", "score AS floor")
-        floored = asked.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(int(NO_SCORE))))
-    return lists.toDF("query_id", "rank", "vec_id", "score")
+        floored = asked.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+    score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(F.raise_error("a score leaves 64 bits"))
+    return lists.withColumn("score", score).toDF("query_id", "rank", "vec_id", "score")
+
+
+def _grid(index: PivotIndex, visits: DataFrame, tile_rows: int) -> pa.Table:
+    """For each visited annulus, the ``batches`` of its visitors and the ``shards`` of its members."""
+    cells, visitors = (column.to_numpy() for column in visits.groupBy("cell").count().toArrow().columns)
+    sizes = {"batches": visitors, "shards": index.annuli["size"][np.searchsorted(index.annuli["cell"], cells)]}
+    return pa.table({"cell": cells} | {name: np.ceil(n / tile_rows).astype(np.int32) for name, n in sizes.items()})

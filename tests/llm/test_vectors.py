@@ -151,14 +151,28 @@ def test_a_saved_index_is_searched_without_its_rows(spark, tmp_path):
     assert tuples_of(pivot_search.search(index, rows, k=3)) == best_products(vectors, range(40), 3)
 
 
+def test_very_long_vectors_take_part(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [5e7, 0.0]), (20, [0.0, 5e7]), (3, [0.0, 0.0, 3e38])]
+    table(spark, rows, "embedding", "float").write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert tuples_of(queries.top_inner_products(spark, str(tmp_path))) == [
+        *[(0, 1, 2, 204_800_000_000), (0, 2, 1, 2048), (0, 3, 3, 0), (0, 4, 20, 0)],
+        *[(20, 1, 1, 102_400_000_000), (20, 2, 0, 0), (20, 3, 2, 0), (20, 4, 3, 0)],
+    ]
+
+
 def test_odd_vectors_are_searched_as_documented(spark):
     large = 2**31 + 1
-    odd = [None, [1, None], [2**62, 2**62], [large, 1], [large], [], [-1, 0, 5]]
+    odd = [None, [1, None], [-(2**62), -(2**62)], [large, 1], [large], [], [-1, 0, 5], [2**31, 7 - large * 2**31]]
     rows = table(spark, [*enumerate(odd), (6, [3, 3, 3]), (None, [9, 9])], "vector", "bigint")
-    assert tuples_of(pivot_search.search(pivot_search.build_index(rows), rows.where("vec_id < 4"), k=9)) == [
+    index = pivot_search.build_index(rows)
+    assert tuples_of(pivot_search.search(index, rows.where("vec_id IN (0, 1, 3)"), k=4)) == [
         (3, 1, 4, large**2),
-        (3, 2, 5, 0),
-        (3, 3, 6, -large),
+        (3, 2, 7, 7),
+        (3, 3, 5, 0),
+        (3, 4, 6, -large),
     ]
+    for query, k in [(3, 5), (2, 1)]:
+        with pytest.raises(Exception, match="leaves 64 bits"):
+            pivot_search.search(index, rows.where(f"vec_id = {query}"), k).collect()
     floats = spark.createDataFrame([([-0.001, 0.5, float("nan"), float("-inf"), None],)], "embedding array<float>")
     assert floats.select(pivot_search.quantize("embedding")).first()[0] == [-1, 32, None, None, None]
