@@ -5,6 +5,7 @@ from bisect import bisect_left, insort
 import numpy as np
 import pyarrow as pa
 
+PIECE_KEY = ("doc_id", "version", "copy", "doc_offset")
 _SHARD_BITS = 32
 
 
@@ -41,11 +42,11 @@ def best_fit(lengths: list[int], costs: dict[int, float]) -> tuple[list[int], li
 
 
 def pack_shard(pieces: pa.Table, costs: dict[int, float]) -> pa.Table:
-    pieces = pieces.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_offset", "ascending")])
+    pieces = pieces.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in PIECE_KEY)])
     bins, offsets, sizes = map(np.array, best_fit(pieces["n_tokens"].to_pylist(), costs))
     places = {
         "sequence_id": pieces["shard"].to_numpy() << _SHARD_BITS | bins,
         "capacity": sizes[bins],
         "sequence_offset": offsets,
     }
-    return pa.table({name: pieces[name] for name in ("doc_id", "doc_offset", "n_tokens")} | places)
+    return pa.table({name: pieces[name] for name in (*PIECE_KEY, "n_tokens")} | places)

@@ -8,19 +8,18 @@ import math
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.kernels.best_fit import pack_shard
+from reelwright.llm.kernels.best_fit import PIECE_KEY, pack_shard
 from reelwright.llm.kernels.text import by_chunk
-from reelwright.llm.steps import staged, texts_of
+from reelwright.llm.steps import ROW_KEY, keyed_texts, staged
 from reelwright.llm.vocabulary import library_tokenizer
+from reelwright.operators.relational import first_per_group, skew_join
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 
-_PLACED = (
-    "doc_id bigint, doc_offset bigint, n_tokens bigint, sequence_id bigint, capacity bigint, sequence_offset bigint"
-)
+_PLACED = ", ".join(f"{name} bigint" for name in (*PIECE_KEY, "n_tokens", "sequence_id", "capacity", "sequence_offset"))
 
 
 def sequence_costs(
@@ -34,53 +33,67 @@ def sequence_costs(
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str | None = None, end_tokens: int = 1) -> DataFrame:
-    """``(doc_id, n_tokens)`` for every row: the ids of its whole text, none if it is null, and ``end_tokens``."""
+    """``ROW_KEY`` and ``n_tokens`` for every row: the ids of its whole text, none if it is null, and ``end_tokens``."""
     tokenize = library_tokenizer(docs.sparkSession, tokenizer_file)
 
     @F.arrow_udf("int")
     def count_tokens(texts: pa.Array) -> pa.Array:
         return by_chunk(lambda chunk: tokenize(chunk).value_lengths(), texts)
 
-    return texts_of(docs).select("doc_id", (count_tokens("text").cast("bigint") + end_tokens).alias("n_tokens"))
+    return keyed_texts(docs).select(*ROW_KEY, (count_tokens("text").cast("bigint") + end_tokens).alias("n_tokens"))
+
+
+def _row_key(rows: DataFrame) -> list[Column]:
+    """``ROW_KEY``. A table whose ids each stand for one text needs no ``version``."""
+    return [(F.col(name) if name in rows.columns else F.lit(0)).cast("bigint").alias(name) for name in ROW_KEY]
 
 
 def pack(lengths: DataFrame, costs: dict[int, float] | None = None, shard_pieces: int = 50_000) -> DataFrame:
-    """Place ``(doc_id, n_tokens)`` into sequences. ``costs`` has the permitted lengths and what each costs.
+    """Place every row of ``ROW_KEY`` and ``n_tokens`` into sequences. ``costs`` has their lengths and what each costs.
 
-    Returns one row per piece: ``n_tokens`` tokens from ``doc_offset`` of ``doc_id`` go to ``sequence_offset`` of
+    Returns one row per piece: ``n_tokens`` tokens from ``doc_offset`` of ``ROW_KEY`` go to ``sequence_offset`` of
     ``sequence_id``, which has room for ``capacity``. Only a document longer than the greatest length is cut, into
-    pieces of that length and a rest. Equal lengths are placed by id, so the same input gives the same plan.
+    pieces of that length and a rest. Equal lengths are placed by key, so the same input gives the same plan.
 
-    Pieces name their document by id, so rows without one are left out and a repeated id is packed once, at its
-    greatest length. Lengths that are null or not positive give no piece. No rows give none.
+    Ids may be null or repeated, and rows that are equal are told apart by their ``copy``, from 0. Lengths that are
+    null or not positive give no piece. No rows give none.
     """
     costs = sequence_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1:
         raise ValueError("at least one sequence length is needed, and all must be positive")
-    longest = F.lit(max(costs)).cast("bigint")
-    usable = lengths.select(F.col("doc_id").cast("bigint"), F.col("n_tokens").cast("bigint")).dropna(subset="doc_id")
-    documents = usable.groupBy("doc_id").agg(F.max("n_tokens").alias("total")).where("total > 0")
-    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1, longest))
-    size = F.least(F.col("total") - F.col("doc_offset"), longest)
-    pieces = staged(documents.withColumn("doc_offset", starts).select("doc_id", "doc_offset", size.alias("n_tokens")))
+    totals = lengths.select(*_row_key(lengths), F.col("n_tokens").cast("bigint").alias("total"))
+    distinct = staged(totals.groupBy(*totals.columns).agg(F.count("*").alias("copies"))).where("total > 0")
+    # Copies are numbered a shard's worth at a time, so that no list grows with their crowd.
+    pieces = (
+        distinct.withColumn("first", F.expr(f"explode(sequence(0L, copies - 1, {shard_pieces}))"))
+        .withColumn("copy", F.expr(f"explode(sequence(first, least(first + {shard_pieces}, copies) - 1))"))
+        .withColumn("doc_offset", F.expr(f"explode(sequence(0L, total - 1, {max(costs)}))"))
+        .selectExpr(*PIECE_KEY, f"least(total - doc_offset, {max(costs)}) AS n_tokens")
+    )
 
     def place(shard: pa.Table) -> pa.Table:
         return pack_shard(shard, costs)
 
     n_shards = max(1, math.ceil(pieces.count() / shard_pieces))
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "doc_offset"), F.lit(n_shards)))
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64(*PIECE_KEY), F.lit(n_shards)))
     return sharded.groupBy("shard").applyInArrow(place, _PLACED)
 
 
 def assemble(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
-    """Carry out a ``plan`` on ``(doc_id, ids)``, which has each id once.
+    """Carry out a ``plan`` on ``ROW_KEY`` and ``ids``.
 
     Returns ``(sequence_id, capacity, ids, doc_ids, piece_starts)``, with ``ids`` padded to the capacity. The last
     two say whose piece starts where, for attention masks.
+
+    Null ids match each other, and the rows of a repeated key must be equal. The job fails if ``encoded`` lacks tokens
+    that the plan places, as with a null list. An empty plan gives no rows.
     """
-    cut = F.slice("ids", (F.col("doc_offset") + 1).cast("int"), F.col("n_tokens").cast("int")).alias("ids")
-    placed = plan.join(encoded.select("doc_id", "ids"), "doc_id")
-    pieces = F.sort_array(F.collect_list(F.struct("sequence_offset", "doc_id", cut))).alias("pieces")
+    key = F.struct(*_row_key(encoded)).alias("key")
+    distinct = first_per_group(encoded.select(key, "ids"), ["key"], [F.array_size("ids").desc()])
+    cut = F.expr("slice(ids, int(doc_offset + 1), int(n_tokens))")
+    cut = F.when(F.array_size(cut) == F.col("n_tokens"), cut).otherwise(F.raise_error("a planned piece has no tokens"))
+    placed = skew_join(plan.withColumn("key", F.struct(*ROW_KEY)), distinct, ["key"], "left")
+    pieces = F.sort_array(F.collect_list(F.struct("sequence_offset", "doc_id", cut.alias("ids")))).alias("pieces")
     sequences = placed.groupBy("sequence_id", "capacity").agg(pieces, F.sum("n_tokens").alias("used"))
     padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.col("used")).cast("int"))
     return sequences.select(
@@ -90,3 +103,18 @@ def assemble(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.sequence_offset").alias("piece_starts"),
     )
+
+
+def training_sequences(docs: DataFrame, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
+    """``assemble`` every row's tokens and an ``end_id`` by the plan that ``pack`` makes. That id is the padding too.
+
+    The texts are tokenized twice, which is cheaper than keeping their ids until the plan is ready.
+    """
+    tokenize = library_tokenizer(docs.sparkSession, tokenizer_file)
+
+    @F.arrow_udf("array<int>")
+    def token_ids(texts: pa.Array) -> pa.Array:
+        return by_chunk(tokenize, texts).cast(pa.list_(pa.int32()))
+
+    encoded = keyed_texts(docs).select(*ROW_KEY, F.concat(token_ids("text"), F.array(F.lit(end_id))).alias("ids"))
+    return assemble(pack(token_counts(docs, tokenizer_file)), encoded, end_id)

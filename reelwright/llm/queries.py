@@ -27,6 +27,8 @@ from reelwright.llm.url_reputation import ALLOW, BLOCK, Rule
 from reelwright.storage.scratch import temporary_folder
 
 END_ID = 2
+# The default vocabulary's own id for the end of a text.
+END_OF_TEXT = 50256
 URL_RULES = (
     Rule("net", "/", BLOCK),
     Rule("example.net", "/en/", ALLOW),
@@ -80,6 +82,11 @@ def sequence_packing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(packing.token_counts(read_table(spark, tables_dir, "documents")))
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The padded training sequences of ``sequence_packing_plan``, with the places at which their documents start."""
+    return packing.training_sequences(read_table(spark, tables_dir, "documents"), END_OF_TEXT)
+
+
 def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, in steps of 1/64."""
     embeddings = read_table(spark, tables_dir, "embeddings")

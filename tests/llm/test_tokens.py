@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -84,11 +85,11 @@ def test_tokenizers_that_would_be_misread_are_refused(tmp_path):
         streaming_bpe.load_merges(path)
 
 
-def assert_sound(plan, lengths, capacities):
+def assert_sound(plan, lengths, capacities, key=lambda piece: piece.doc_id):
     """Every token is placed once, pieces lie side by side, and no sequence could be shorter. Returns the fill."""
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for piece in plan:
-        by_document[piece.doc_id].append((piece.doc_offset, piece.n_tokens))
+        by_document[key(piece)].append((piece.doc_offset, piece.n_tokens))
         by_sequence[piece.sequence_id, piece.capacity].append((piece.sequence_offset, piece.n_tokens))
     longest = max(capacities)
     assert {doc_id: sorted(pieces) for doc_id, pieces in by_document.items()} == {
@@ -111,23 +112,65 @@ def test_the_corpus_is_packed_with_little_padding(spark, corpus, corpus_dir):
 
 def test_packing_odd_lengths_in_many_shards_is_repeatable(spark):
     rng = random.Random(3)
-    lengths = {doc_id: rng.choice([1, 7, 7, 16, 64, 65, rng.randrange(1, 300)]) for doc_id in range(400)}
-    rows = [*lengths.items(), (0, 1), (1, lengths[1]), (None, 5), (900, None), (901, 0), (902, -4)]
-    table = spark.createDataFrame([(*row, 0) for row in rows], "doc_id int, n_tokens int, shard int")
+    lengths = {(doc_id, 0, 0): rng.choice([1, 7, 7, 16, 64, 65, rng.randrange(1, 300)]) for doc_id in range(400)}
+    lengths |= {(0, 1, 0): 1, (None, 0, 0): 5} | {(1, 0, copy): lengths[1, 0, 0] for copy in range(200)}
+    rows = [*((*key[:2], total) for key, total in lengths.items()), (900, 0, None), (901, 0, 0), (902, 0, -4)]
+    table = spark.createDataFrame([(*row, 0) for row in rows], "doc_id int, version int, n_tokens int, shard int")
     costs = packing.sequence_costs([16, 32, 64], overhead=2, attention_length=512)
-    plans = [sorted(packing.pack(table.repartition(n), costs, shard_pieces=100).collect()) for n in (1, 5)]
+    plans = [Counter(packing.pack(table.repartition(n), costs, shard_pieces=100).collect()) for n in (1, 5)]
     assert plans[0] == plans[1]
-    assert assert_sound(plans[0], lengths, costs) > 0.95
+    assert assert_sound(plans[0].elements(), lengths, costs, key=lambda piece: piece[:3]) > 0.95
+
+
+def naive_best_fit(lengths: list[int], costs: dict[int, float]) -> list[tuple[int, list[int]]]:
+    """Each sequence's length and pieces. Of equally full sequences, the one that was last added to is taken."""
+    sequences, waiting = [], sorted(lengths)
+    while waiting:
+        fitting = [own for own in sequences if own[0] - sum(own[1]) >= waiting[-1]]
+        rates = {size: cost / min(size, sum(waiting)) for size, cost in sorted(costs.items()) if size >= waiting[-1]}
+        chosen = min(fitting, key=lambda own: own[0] - sum(own[1]), default=(min(rates, key=rates.get), []))
+        chosen[1].append(waiting.pop())
+        sequences = [chosen, *(other for other in sequences if other is not chosen)]
+    return [(min((size for size in costs if size >= sum(own)), key=costs.get), own) for _, own in sequences]
+
+
+@pytest.mark.parametrize("attention_length", [40, 5000])
+def test_the_plan_equals_a_naive_best_fit(spark, attention_length):
+    rng, costs = random.Random(attention_length), packing.sequence_costs([20, 50, 90, 128], 9, attention_length)
+    lengths = [1 + int(rng.expovariate(1 / 45)) for _ in range(300)]
+    found = defaultdict(list)
+    plan = packing.pack(spark.createDataFrame(list(enumerate(lengths)), "doc_id int, n_tokens int"), costs)
+    for piece in plan.orderBy("sequence_offset").collect():
+        found[piece.sequence_id, piece.capacity].append(piece.n_tokens)
+    pieces = [min(128, total - start) for total in lengths for start in range(0, total, 128)]
+    assert sorted((size, own) for (_, size), own in found.items()) == sorted(naive_best_fit(pieces, costs))
 
 
 def test_sequences_are_assembled_from_the_plan(spark):
-    encoded = spark.createDataFrame([(1, [1, 2, 3, 4, 5, 6]), (2, [7])], "doc_id bigint, ids array<int>")
+    encoded = spark.createDataFrame([(1, [1, 2, 3, 4, 5, 6]), (2, [7]), (3, None)], "doc_id bigint, ids array<int>")
     plan = packing.pack(encoded.selectExpr("doc_id", "size(ids) AS n_tokens"), {4: 4})
     assert tuples_of(packing.assemble(plan, encoded, pad_id=0)) == [
         (0, 4, [1, 2, 3, 4], [1], [0]),
         (1, 4, [5, 6, 7, 0], [1, 2], [0, 2]),
     ]
+    with pytest.raises(Exception, match="has no tokens"):
+        packing.assemble(plan, encoded.where("doc_id = 1"), pad_id=0).collect()
+
+
+def test_the_sequences_hold_every_odd_row(spark, library):
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (None, "nor this"), (3, "one"), (3, "same id")]
+    rows.append((70, LONG_TEXT[:30_000]))
+    sequences = packing.training_sequences(documents(spark, rows), end_id=-1).collect()
+    assert all(len(sequence.ids) == sequence.capacity for sequence in sequences)
+    found = Counter(
+        (doc_id, tuple(takewhile((-1).__ne__, sequence.ids[start:])))
+        for sequence in sequences
+        for doc_id, start in zip(sequence.doc_ids, sequence.piece_starts)
+    )
+    encoded = [(doc_id, tuple(ids_of(library, text))) for doc_id, text in rows]
+    assert found == Counter((n, ids[start:][:8192]) for n, ids in encoded for start in range(0, len(ids) + 1, 8192))
 
 
 def test_odd_rows_are_counted(spark, odd_ids):
-    assert_same_rows(packing.token_counts(documents(spark, ODD_ROWS)), [(n, len(ids) + 1) for n, ids in odd_ids])
+    counts = packing.token_counts(documents(spark, ODD_ROWS)).drop("version")
+    assert_same_rows(counts, [(n, len(ids) + 1) for n, ids in odd_ids])
