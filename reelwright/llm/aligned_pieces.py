@@ -30,7 +30,7 @@ _ALGORITHM, _MARKS_WORD_ENDS, _UNKNOWN_SPELLING = 3, 24, 44
 _CHARACTER_MAP, _ADDS_BLANK, _TRIMS_BLANKS, _MARKS_WORDS = 2, 3, 4, 5
 _BPE = 2
 # Of a repeated field the last counts, so a file that ends in this has a normaliser that does nothing.
-_NO_NORMALIZER = bytes([_NORMALIZER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _ADDS_BLANK << 3, 0, _TRIMS_BLANKS << 3, 0])
+_NO_RULES = bytes([_NORMALIZER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _ADDS_BLANK << 3, 0, _TRIMS_BLANKS << 3, 0])
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -70,7 +70,7 @@ def load_model(path: str | None = None) -> PieceModel:
     kinds = [piece.get(_KIND, NORMAL) for piece in pieces]
     spellings = [spelling(piece[_SPELLING], kind) for piece, kind in zip(pieces, kinds)]
     ordinary = [text for text, kind in zip(spellings, kinds) if kind == NORMAL]
-    merger = SentencePieceProcessor(model_proto=content + _NO_NORMALIZER)
+    merger = SentencePieceProcessor(model_proto=content + _NO_RULES)
     unsupported = {
         "an algorithm other than BPE with byte fallback": training.get(_ALGORITHM) != _BPE or BYTE not in kinds,
         "user-defined or unused pieces": set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},

@@ -44,7 +44,7 @@ def _merged(texts: Aligned, merger: SentencePieceProcessor) -> tuple[np.ndarray,
 
 
 def encode_texts(sources: pa.Array, model: PieceModel) -> dict[str, pa.Array]:
-    """Lists of ``ids`` between the begin and the end id, with the source bytes at which each ``begins`` and ``ends``."""
+    """Lists of ``ids`` between begin and end id, with the source bytes at which each ``begins`` and ``ends``."""
     texts, source_offsets = normalize(sources, model.rules), flatten(sources)[1]
     ids, first = _merged(texts, model.merger)
     counts, sizes = np.diff(first), np.diff(source_offsets)

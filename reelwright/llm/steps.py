@@ -1,14 +1,13 @@
 """Steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.operators.relational import skew_join, spread_if_small
 from reelwright.storage.bundles import Save, saved_once
-from reelwright.storage.scratch import materialize
+from reelwright.storage.scratch import materialize, scope
 
 # Rows are told apart by id and a hash of the text, so that null and repeated ids never mix up two texts.
 ROW_KEY = ["doc_id", "version"]
@@ -16,39 +15,34 @@ ROW_KEY = ["doc_id", "version"]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files behind each write of a block as soon as it ends.
+def _release_shuffles(spark: SparkSession) -> None:
+    """Have the session free the shuffle files behind each write as soon as it ends, unless its owner said otherwise.
 
-    Spark would otherwise keep those until its next garbage collection, and a job's disk use would be the sum of
-    all its steps instead of the largest.
+    Spark would keep those until its next garbage collection, and a job's disk use would be the sum of all its steps
+    instead of the largest.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        if before != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+    if spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, freeing the shuffle files behind them at once."""
-    with _releasing_shuffles(rows.sparkSession):
-        return materialize(rows)
+    _release_shuffles(rows.sparkSession)
+    return materialize(rows)
 
 
 def staged_once(spark: SparkSession, location: str | None, compute: Callable[[], DataFrame]) -> DataFrame:
     """The rows at ``location``, which are computed only if no earlier run finished writing them there.
 
-    Without a location they are temporary, like ``staged`` rows.
+    Without a location they are temporary, like ``staged`` rows. What ``compute`` stages on the way is removed as soon
+    as they are written.
     """
 
     def build(save: Save) -> None:
-        rows = compute()
-        with _releasing_shuffles(spark):
-            save("rows", rows)
+        with scope(spark):
+            save("rows", compute())
 
+    _release_shuffles(spark)
     return saved_once(spark, location, build)["rows"]
 
 

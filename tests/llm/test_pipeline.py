@@ -9,6 +9,8 @@ import pytest
 
 import corpus_pipeline
 from reelwright.llm import queries
+from reelwright.llm.steps import staged
+from reelwright.storage import files
 from reelwright.storage.scratch import materialize
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose
 from tests.support import computed_ahead, tuples_of
@@ -65,6 +67,19 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
         assert started == ["first", "second", "second"]
 
 
+def test_a_stage_leaves_nothing_but_its_result(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    steps = []
+
+    def stage(spark, docs, sf_dir):
+        steps.append(staged(docs))
+        return steps[0]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", stage)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, library, tmp_path):
     rng = random.Random(0)
     clean = {doc_id: f"{prose(rng, 40)}.\n\n{prose(rng, 40)}." for doc_id in range(100)}
@@ -94,5 +109,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, library, tmp_path):
 
     plan = corpus_pipeline.run(spark, str(tmp_path))
     assert dict(plan.groupBy("doc_id").sum("n_tokens").collect()) == {
-        doc_id: len(library.encode(text or "").ids) + 1 for doc_id, text in texts.items() if doc_id is not None
+        doc_id: len(library.encode(text or "").ids) + 1 for doc_id, text in texts.items()
     }
