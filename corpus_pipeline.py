@@ -45,7 +45,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens and an end token in training sequences, with one row per piece.
 
-    A null or empty text is just its end token. Rows without an id are left out, and a repeated id is packed once.
+    A null or empty text is just its end token, and one that is longer than the longest sequence is cut into pieces.
+    Every row is packed, even if its id is null or repeated. Equally long pieces are placed in the order of their ids.
     """
     return packing.pack(packing.token_counts(docs))
 
