@@ -159,7 +159,7 @@ def daily_load(warehouse: Warehouse, inputs: Inputs, drop_stage: bool = False) -
 
     def loaded(dataset: Dataset) -> DataFrame:
         set_up(warehouse, dataset, inputs, drop_stage)
-        extract(warehouse, inputs, [dataset])
+        concurrently(warehouse.spark, partial(extract, warehouse, inputs, [dataset]), Contents(warehouse, dataset).take)
         return load_newest(warehouse, dataset)
 
     return union_all(side_by_side(warehouse.spark, loaded, datasets.ALL))

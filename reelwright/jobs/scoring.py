@@ -10,7 +10,7 @@ from reelwright.operators import catalog, features, feedback, page, registry, se
 from reelwright.operators.models import Model, fit_model, has_model, load_model, read_model
 from reelwright.operators.relational import conform, skew_join, union_all
 from reelwright.schemas import CONTENT_TYPES, DOUBLE, INT, LONG, SHOW_TYPES, TEXT, record
-from reelwright.session import concurrently, side_by_side
+from reelwright.session import side_by_side
 from reelwright.sources.inputs import Inputs
 from reelwright.storage.scratch import materialize
 from reelwright.storage.warehouse import Warehouse
@@ -52,13 +52,13 @@ def current_models(warehouse: Warehouse, inputs: Inputs) -> list[Model]:
 def recommend(warehouse: Warehouse, requests: DataFrame, model: Model) -> DataFrame:
     """Described recommendations for the requests of the model's type. Those with nothing to go by are set aside."""
 
-    def prepare() -> DataFrame:
+    def answer() -> DataFrame:
         prepared = serving.prepare(requests, model)
         unusable = prepared.where(F.isnull("query_id")).select("request_id", "title")
         warehouse.set_aside(f"{model.content_type}_requests_without_input", unusable)
-        return prepared
+        return serving.recommendations(prepared, model)
 
-    return serving.recommendations(concurrently(warehouse.spark, prepare, model.index)[0], model)
+    return model.while_indexing(answer)
 
 
 def serve_page(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
@@ -135,7 +135,8 @@ def write_prompts(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
 
     def prompted(show_type: str) -> DataFrame:
         model = current_model(warehouse, inputs, show_type)
-        return feedback.prompts(feedback.prepare(inputs.read("rec_requests"), model), model)
+        requests = inputs.read("rec_requests")
+        return model.while_indexing(lambda: feedback.prompts(feedback.prepare(requests, model), model))
 
     table = warehouse.table("feedback/prompts", PROMPTS)
     table.replace(union_all(side_by_side(warehouse.spark, prompted, SHOW_TYPES)))

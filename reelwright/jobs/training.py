@@ -14,7 +14,7 @@ from reelwright.operators import catalog, discovery, evaluation, features
 from reelwright.operators.models import N_NEIGHBORS, SETTINGS_FILE, Model, check_settings, fit_model
 from reelwright.operators.registry import METRIC_NAMES
 from reelwright.operators.relational import union_all
-from reelwright.session import side_by_side
+from reelwright.session import concurrently, side_by_side
 from reelwright.sources import datasets
 from reelwright.sources.inputs import Inputs
 from reelwright.storage.formats import CSV
@@ -163,8 +163,11 @@ def register(warehouse: Warehouse, trained: Trained) -> None:
             "created_at": time_literal(run.created_at),
         }
     )
-    warehouse.run_metrics.append(row.select("*", F.inline(metrics)), run.job_id)
-    warehouse.run_parameters.append(row.select("*", F.inline(parameters)), run.job_id)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.run_metrics.append(row.select("*", F.inline(metrics)), run.job_id),
+        lambda: warehouse.run_parameters.append(row.select("*", F.inline(parameters)), run.job_id),
+    )
     warehouse.model_runs.append(row, run.job_id)
 
 

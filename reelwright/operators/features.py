@@ -96,12 +96,21 @@ def split(rows: DataFrame, holdout: float, seed: int = SPLIT_SEED) -> DataFrame:
     return drawn.withColumn("split", F.when(F.col("draw") < holdout, "test").otherwise("train"))
 
 
-def fit_vocabulary(training: DataFrame, stop_words: DataFrame, n_documents: int) -> DataFrame:
-    """Document frequency and smoothed inverse document frequency of every term in ``n_documents`` texts."""
+def document_frequencies(training: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(term, df)``: how many of the texts hold each term."""
     held = training.select(F.explode(F.array_distinct(text.terms("feature_text"))).alias("term"))
     counted = held.groupBy("term").agg(F.count("*").alias("df"))
-    kept = counted.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
-    return kept.withColumn("idf", F.log((1 + n_documents) / (1 + F.col("df"))) + 1)
+    return counted.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
+
+
+def with_idf(frequencies: DataFrame, n_documents: int) -> DataFrame:
+    """Add the smoothed inverse document frequency."""
+    return frequencies.withColumn("idf", F.log((1 + n_documents) / (1 + F.col("df"))) + 1)
+
+
+def fit_vocabulary(training: DataFrame, stop_words: DataFrame, n_documents: int) -> DataFrame:
+    """``(term, df, idf)`` for every term in ``n_documents`` texts."""
+    return with_idf(document_frequencies(training, stop_words), n_documents)
 
 
 def _weighted_terms(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A fitted recommender: Parquet tables and a few settings in one folder, published together."""
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,6 +15,7 @@ from reelwright.schemas import BOOLEAN, CONTENT_TYPES, DOUBLE, LONG, TEXT, TEXTS
 from reelwright.search import sparse
 from reelwright.search.metrics import EUCLIDEAN, INNER_PRODUCT, MANHATTAN, scaled
 from reelwright.search.term_index import Layout, TermIndex
+from reelwright.session import concurrently
 from reelwright.storage import files, scratch
 from reelwright.storage.bundles import Save, load_bundle, saved_once
 from reelwright.storage.formats import PARQUET
@@ -121,6 +123,10 @@ class Model:
         items = unit_length(items) if metric == "cosine" else items
         return TermIndex.of(items, METRICS[metric], f"{self.path}/index/{metric}", layout)
 
+    def while_indexing(self, answer: Callable[[], DataFrame]) -> DataFrame:
+        """Run ``answer``, so that a cosine index that is still missing is built while it prepares its queries."""
+        return concurrently(self.items.sparkSession, answer, self.index)[0]
+
     def seeds(self) -> DataFrame:
         """For each ``lowered`` title, the lowest ``seed_id`` that has it, and that title's features as ``seed``."""
 
@@ -171,10 +177,18 @@ def fit_model(
     counts = features.COUNTS if show_type == "series" and with_counts else ()
     scales = (features.fitted_scale(F.when(trains, F.col(count))).alias(count) for count in counts)
     measured = chosen.observe(seen, F.count_if(trains).alias("n_items"), *scales)
-    training = scratch.materialize(measured, f"{path}/items").where(trains)
+    items, frequencies = concurrently(
+        spark,
+        lambda: scratch.materialize(measured, f"{path}/items"),
+        lambda: scratch.materialize(features.document_frequencies(chosen.where(trains), stop_words)),
+    )
     n_items, scaling = seen.get["n_items"], {count: seen.get[count] for count in counts}
-    vocabulary = scratch.materialize(features.fit_vocabulary(training, stop_words, n_items), f"{path}/vocabulary")
-    scratch.materialize(features.feature_vectors(spread(training, "id"), vocabulary, scaling), f"{path}/vectors")
+    training, vocabulary = spread(items.where(trains), "id"), features.with_idf(frequencies, n_items)
+    concurrently(
+        spark,
+        lambda: scratch.materialize(vocabulary, f"{path}/vocabulary"),
+        lambda: scratch.materialize(features.feature_vectors(training, vocabulary, scaling), f"{path}/vectors"),
+    )
     settings = {"show_type": show_type, "holdout": holdout, "n_items": n_items, "scaling": scaling}
     files.write_text(spark, f"{path}/{SETTINGS_FILE}", json.dumps(settings))
     model = read_model(spark, path)

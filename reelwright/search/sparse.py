@@ -34,6 +34,8 @@ from reelwright.storage.scratch import materialize
 # One task sums the pairs of a batch of queries. It holds so many bytes of them at least, and at most.
 _BATCH_BYTES = 64 << 10, 1 << 20
 _MAX_BATCHES = 1 << 18
+# Queries are few below this share of the items' bytes. More would visit nearly every cell, and share their postings.
+_FEW = 1 / 16
 # More than the order of a sum can change it.
 _NOISE = "1e-12"
 _QUERY = ["batch", "query"]
@@ -73,7 +75,7 @@ class Search:
         size = min(estimated_bytes(queries), _MAX_BATCHES * _BATCH_BYTES[1])
         most, least = (size // limit + 1 for limit in _BATCH_BYTES)
         self.n_batches = max(min(most, task_slots(queries.sparkSession)), least)
-        self.are_few = is_small(queries) and 2 * size < index.item_bytes
+        self.are_few = is_small(queries) and size < _FEW * index.item_bytes
         added = f"{index.metric.size()} AS asked_size", f"pmod(hash(query), {self.n_batches}) AS batch"
         self.asked = queries.selectExpr("*", *added).withColumnRenamed("dense", "asked_dense")
 

@@ -33,7 +33,7 @@ BANDS, ZONES = 8, 4
 # The empty term has few postings, and nothing but their zone to bound them by.
 STRANGER_ZONES = 16
 # The heads lie in at least and at most so many cells, and the tails in up to BANDS times as many.
-MIN_CELLS, MAX_CELLS = 4, 8192
+MIN_CELLS, MAX_CELLS = 8, 8192
 # One task sorts about so many postings of a term at most.
 SHARD_ROWS = 1 << 20
 

@@ -6,6 +6,7 @@ from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
+from py4j.java_gateway import java_import
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -25,12 +26,18 @@ RUNTIME_DEFAULTS = {
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for each column expression makes plans slow to build.
+    # Recording a call site for each column expression makes plans slow to build.
+    "spark.sql.dataFrameQueryContext.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A plan is described anew for listeners after each of its stages, which in the long form outlasts a short stage.
+    "spark.sql.ui.explainMode": "simple",
     # A flow is many short Spark jobs, which share generated code if the cache is large enough and
-    # is not split by session.
+    # is split neither by session nor by the number of a stage.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Each sort and aggregate of a task begins with a whole page of memory, and a search has a dozen in one stage.
+    "spark.buffer.pageSize": "2m",
 }
 
 
@@ -39,7 +46,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("reelwright").config(map=SESSION_DEFAULTS | (settings or {}))
     if master:
         builder = builder.master(master)
-    return apply_runtime_defaults(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    # PySpark names this class without its package in most DataFrame calls, each of which would search the class path.
+    java_import(spark._jvm, "org.apache.spark.api.python.PythonUtils")
+    return apply_runtime_defaults(spark)
 
 
 def apply_runtime_defaults(spark: SparkSession) -> SparkSession:

@@ -144,6 +144,10 @@ class KeyedTable(PartitionedTable):
 
         Doing it twice changes nothing. A table that has outgrown its shards is divided anew by the same write.
         """
+        rows = conform(rows.withColumn("is_new", F.lit(True)), self.schema)
+        if not (self.source() or self._shards()):
+            self.replace(rows.withColumn("shard", self._shard(self.MIN_SHARDS)).hint("rebalance", "shard"))
+            return
         stored, seen, key = super().read_marked(), Observation(), F.struct(*self.keys)
         named = union_all(conform(part, self.schema).select(*self.keys) for part in (rows, deleted) if part is not None)
         measures = F.count("*").alias("keys"), F.collect_set(self._shard(self.MAX_SHARDS)).alias("hashes")
@@ -157,8 +161,7 @@ class KeyedTable(PartitionedTable):
         stored = stored if len(touched) == n else stored.where(is_among("shard", touched))
         # Comparing the keys as a struct lets null equal null.
         kept = stored.join(changed, key == F.col("changed"), "left_anti")
-        merged = kept.unionByName(conform(rows.withColumn("is_new", F.lit(True)), self.schema))
-        merged = merged.withColumn("shard", self._shard(n))
+        merged = kept.unionByName(rows).withColumn("shard", self._shard(n))
         if len(touched) == n:
             self.replace(merged.repartitionById(n, "shard"))
         elif touched:
