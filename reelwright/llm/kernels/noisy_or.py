@@ -25,6 +25,8 @@ from reelwright.llm.kernels.text import (
 # A word's stems are its proper prefixes of these lengths, and the whole word with this mark after it.
 STEM_LENGTHS = range(3, 10)
 WORD_END = "$"
+# Training holds every stem of every word, which takes about a hundred times the memory of the text.
+_TRAINING_CHUNK_BYTES = 512 << 10
 
 # Gains and hazards are whole multiples of this while stems are picked, so their sums are the same in any order.
 _UNIT = 2.0**-30
@@ -109,7 +111,7 @@ class Sentences:
 
 def stem_gains(batches: Iterator[pa.RecordBatch], causes: dict[str, float]) -> Iterator[pa.RecordBatch]:
     """Per chunk and stem, how many toxic and clean documents hold it, and its ``GAINS`` on top of ``causes``."""
-    for batch in chunked(batches):
+    for batch in chunked(batches, limit=_TRAINING_CHUNK_BYTES):
         sentences = Sentences(batch["text"])
         stems = pc.unique(sentences.stems()).drop_null()
         numbers = sentences.stem_numbers(stems)[sentences.words]
@@ -126,7 +128,7 @@ def stem_gains(batches: Iterator[pa.RecordBatch], causes: dict[str, float]) -> I
 
 def bags(batches: Iterator[pa.RecordBatch], stems: list[str]) -> Iterator[pa.RecordBatch]:
     """Per document, its label, its number of sentences, and the sentence and stem of every use of ``stems``."""
-    for batch in chunked(batches):
+    for batch in chunked(batches, limit=_TRAINING_CHUNK_BYTES):
         sentences = Sentences(batch["text"])
         numbers = sentences.stem_numbers(pa.array(stems, pa.string()))[sentences.words]
         word, kind = np.nonzero(numbers >= 0)

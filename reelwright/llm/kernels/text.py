@@ -51,17 +51,19 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold at most ``CHUNK_BYTES``, or a single longer text."""
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of rows that hold at most ``limit`` bytes, or a single longer text."""
     offsets, start = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy()), 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
 
 
-def chunked(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in chunks(batch[column]))
+def chunked(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in chunks(batch[column], limit))
 
 
 def by_chunk(function: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
