@@ -12,7 +12,6 @@ once, under their lowest id.
 
 import math
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -126,8 +125,9 @@ class TermIndex:
     def of(cls, items: DataFrame, metric: Metric, location: str | None = None, layout: Layout = Layout()) -> Self:
         """The index of ``item_id`` and ``VECTOR``, built only if ``location``, which belongs to both, has none."""
         name = f"heads-{layout.head_rows}-cells-{layout.cell_bytes}-depth-{layout.saved_depth}"
-        build = partial(cls.build, items, metric, layout)
-        return cls(items, metric, layout, **saved_once(items.sparkSession, location and f"{location}/{name}", build))
+        location = location and f"{location}/{name}"
+        saved = saved_once(items.sparkSession, location, lambda save: cls.build(items, metric, layout, save))
+        return cls(items, metric, layout, **saved)
 
     @classmethod
     def build(cls, items: DataFrame, metric: Metric, layout: Layout, save: Save) -> dict:

@@ -135,8 +135,8 @@ def test_a_crowd_of_tied_near_copies_is_not_paired_with_itself(spark, monkeypatc
 
 
 def test_a_small_batch_reads_only_the_cells_that_it_visits(spark):
-    queries, items = written(spark, brute_force.unit(np.eye(600) + np.roll(np.eye(600), 1, axis=1)))
-    index = TermIndex.of(items, INNER_PRODUCT, layout=Layout(cell_bytes=400))
+    queries, items = written(spark, brute_force.unit(np.eye(4000) + np.eye(4000, k=1)))
+    index = TermIndex.of(items, INNER_PRODUCT, layout=Layout(cell_bytes=2500))
     found = sparse.nearest(queries.where("id = 7"), lambda: index, 3)
     assert tuples_of(found) == [(7, 1, 6, 0.5), (7, 2, 8, 0.5), (7, 3, 0, 0.0)]
     (postings,) = scans(found, "postings")
