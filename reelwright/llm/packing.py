@@ -88,11 +88,19 @@ def assemble(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
     Null ids match each other, and the rows of a repeated key must be equal. The job fails if ``encoded`` lacks tokens
     that the plan places, as with a null list. An empty plan gives no rows.
     """
-    key = F.struct(*_row_key(encoded)).alias("key")
-    distinct = first_per_group(encoded.select(key, "ids"), ["key"], [F.array_size("ids").desc()])
+
+    def key(rows: DataFrame) -> Column:
+        """Of one type on both sides, as a join that has to cast its key cannot keep a partitioning."""
+        return F.struct(*_row_key(rows)).cast("struct<doc_id: bigint, version: bigint>").alias("key")
+
+    distinct = first_per_group(encoded.select(key(encoded), "ids"), ["key"], [F.array_size("ids").desc()])
     cut = F.expr("slice(ids, int(doc_offset + 1), int(n_tokens))")
     cut = F.when(F.array_size(cut) == F.col("n_tokens"), cut).otherwise(F.raise_error("a planned piece has no tokens"))
-    placed = skew_join(plan.withColumn("key", F.struct(*ROW_KEY)), distinct, ["key"], "left")
+    # First copies meet their ids where these already lie. Only those of repeated rows are shuffled once more.
+    keyed = staged(plan).select("*", key(plan))
+    repeated = distinct.join(keyed.where("copy = 1"), "key", "left_semi")
+    further = skew_join(keyed.where("copy > 0"), repeated, ["key"], "left")
+    placed = keyed.where("copy = 0").join(distinct, "key", "left").unionByName(further)
     pieces = F.sort_array(F.collect_list(F.struct("sequence_offset", "doc_id", cut.alias("ids")))).alias("pieces")
     sequences = placed.groupBy("sequence_id", "capacity").agg(pieces, F.sum("n_tokens").alias("used"))
     padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.col("used")).cast("int"))
