@@ -3,7 +3,10 @@
 Unit vectors with a cosine of at least ``t`` are within a squared distance of ``2 - 2t``. After a random rotation
 has spread that evenly, the axes are cut into blocks; at least one block then holds no more than its share. Each
 block is range-joined under that share: a k-d tree divides it into cells, and a vector meets only the cells in its
-range. Tasks verify the candidates with the full vectors and emit counts and spanning links, never the pairs.
+range. The tree goes on inside each task, so cells can be large, and a vector is sent to few of them.
+
+What is sent is a code of one byte per axis. A second pass brings whole vectors only to the tasks in which their code
+had a candidate, and verifies these exactly. Both passes emit at most a row per vector and task, never the pairs.
 
 A large group of near copies would crowd the same cells in every block. Those within half the linking angle of the
 group's centre are sure to link with each other, so these links are counted, and the join finds all their others.
@@ -13,25 +16,30 @@ import math
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.parsing import finite
-from reelwright.llm.kernels.subspaces import GRID, PARTS, STEPS, Crowds, Subspaces, join_tile, route
+from reelwright.llm.kernels.subspaces import GRID, PARTS, STEPS, Crowds, Subspaces, route, screen_tile, verify_tile
 from reelwright.llm.steps import hash_sample, one_vector_per_id, staged, staged_with_totals
 from reelwright.operators.graphs import connected_components
-from reelwright.operators.relational import skew_join
-from reelwright.schemas import LONG, record
-from reelwright.search import tiles
+from reelwright.operators.relational import broadcast_if_small, skew_join
+from reelwright.search.tiles import one_of
 
-_SAMPLED_PER_CELL = 8
+# So many vectors are drawn per cell at least, and at most.
+_SAMPLED_PER_CELL = 8, 2048
+# Unless told otherwise, a cell holds so many bytes of codes.
+_CELL_BYTES = 4 << 20
+_VISIT = "id bigint, cell bigint, is_home boolean"
+_TILE = ["cell", "batch", "shard"]
 
 
 def near_duplicate_vectors(
     rows: DataFrame,
     threshold: float = 0.95,
     block_size: int = 8,
-    cell_rows: int = 8192,
+    cell_rows: int | None = None,
     sample_rows: int = 32_768,
     seed: int = 42,
 ) -> DataFrame:
@@ -54,15 +62,19 @@ def near_duplicate_vectors(
 
     spaces = random_subspaces(sizes["width"] or 1, threshold, block_size, seed)
     crowds = Crowds(np.empty((0, len(spaces.rotation))), math.acos(threshold))
-    n_cells = min(math.ceil(sizes["count"] / cell_rows), sample_rows // _SAMPLED_PER_CELL)
-    if n_cells > 1:
-        sample = hash_sample(classes, "id", sizes["count"], sample_rows).toArrow()["vector"]
+    cell_rows = cell_rows or math.ceil(_CELL_BYTES / len(spaces.rotation))
+    n_cells = min(math.ceil(sizes["count"] / cell_rows), sample_rows // _SAMPLED_PER_CELL[0])
+    if n_cells:
+        n_drawn = min(sample_rows, n_cells * _SAMPLED_PER_CELL[1])
+        sample = hash_sample(classes, "id", sizes["count"], n_drawn).toArrow()["vector"]
         crowds = crowds.found_in(sample)
         parts, _ = crowds.place(sample)
         spaces = spaces.with_trees(sample.filter(parts == 0), depth=math.ceil(math.log2(n_cells)))
     router = partial(route, spaces=spaces, crowds=crowds)
-    visits = staged(classes.mapInArrow(router, "id bigint, cell bigint, is_home boolean"))
-    joined = _links_per_tile(classes, visits, spaces, threshold, cell_rows)
+    visits = staged(classes.mapInArrow(router, _VISIT))
+    # Routing again is cheaper than writing a code per visit, or joining one to it.
+    coded = classes.mapInArrow(partial(router, with_codes=True), f"{_VISIT}, code binary")
+    joined = _links_per_tile(_in_tiles(coded, _grid(visits, 2 * cell_rows)), classes, spaces, threshold)
     found = staged(joined.unionByName(_links_in_crowds(classes, visits)))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -82,10 +94,15 @@ def random_subspaces(width: int, threshold: float, block_size: int, seed: int) -
     """Blocks of one cell each, with a budget that every pair from ``threshold`` on meets in at least one."""
     n_blocks = math.ceil(width / block_size)
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(n_blocks * block_size,) * 2))
-    # Rounding moves two vectors apart: to the grid by no more than this, and to whole steps by one step per axis.
-    off_grid = math.sqrt(len(rotation)) * (4 + math.sqrt(block_size)) / GRID
-    radius = STEPS * (math.sqrt((2 - 2 * threshold) / n_blocks) + off_grid) + math.sqrt(block_size)
-    return Subspaces(np.rint(GRID * rotation), block_size, math.ceil(radius**2), np.zeros((n_blocks, 1), np.int64))
+
+    def budget(axes: int) -> int:
+        # Rounding moves two vectors apart: to the grid by no more than this, and to whole steps by one step per axis.
+        off_grid = math.sqrt(len(rotation)) * (4 + math.sqrt(axes)) / GRID
+        share = math.sqrt((2 - 2 * threshold) * axes / len(rotation))
+        return math.ceil((STEPS * math.sqrt(len(rotation)) * (share + off_grid) + math.sqrt(axes)) ** 2)
+
+    splits = np.zeros((n_blocks, 1), np.int64)
+    return Subspaces(np.rint(GRID * rotation), block_size, budget(block_size), budget(len(rotation)), splits)
 
 
 def _is_crowd_member() -> Column:
@@ -101,22 +118,39 @@ def _links_in_crowds(classes: DataFrame, visits: DataFrame) -> DataFrame:
     return members.join(totals, "crowd").selectExpr("id", "total - copies AS links", "root")
 
 
-def _links_per_tile(
-    classes: DataFrame, visits: DataFrame, spaces: Subspaces, threshold: float, cell_rows: int
-) -> DataFrame:
-    """``(id, links, root)`` from every tile. A cell that turns out crowded is split into several shards.
+def _grid(visits: DataFrame, per_tile: int) -> DataFrame:
+    """For each cell that has work, the ``shards`` of members and ``batches`` of visitors that bound its tiles."""
+    counts = visits.groupBy("cell").agg(F.count_if("is_home").alias("members"), F.count("*").alias("all"))
+    cells = counts.selectExpr("*", f"int(ceil(members / {per_tile})) AS shards", f"cell % {PARTS} > 0 AS is_crowd")
+    visitors = "if(shards > 1 AND NOT is_crowd, all, all - members)"
+    batches = f"int(greatest(ceil({visitors} / {per_tile}), int(NOT is_crowd))) AS batches"
+    return staged(cells.selectExpr("cell", "shards", batches).where("shards > 0 AND batches > 0"))
+
+
+def _in_tiles(visits: DataFrame, grid: DataFrame) -> DataFrame:
+    """A row per vector and tile: as a member it is in every batch of its shard, as a visitor in every shard.
 
-    A shard's members meet each other where they are, so in its own cell a vector visits only the later shards.
+    A shard's members meet each other where they are, so in its own cell a vector visits only the earlier shards.
     """
-    asked, held = tiles.lay_out(
-        queries=classes.withColumnRenamed("id", "query_id"),
-        items=classes.withColumnRenamed("id", "item_id"),
-        visits=visits.where(~_is_crowd_member()).withColumnRenamed("id", "query_id"),
-        members=visits.where("is_home").withColumnRenamed("id", "item_id"),
-        per_tile=2 * cell_rows,
-        keep=["is_home", "shards"],
+    own = {"own_batch": one_of(F.col("batches"), "id"), "own_shard": one_of(F.col("shards"), "id")}
+    placed = skew_join(visits, broadcast_if_small(grid), ["cell"]).withColumns(own)
+    as_member = F.when(F.col("is_home"), F.col("batches")).otherwise(0)
+    as_visitor = F.when(_is_crowd_member(), 0).when(F.col("is_home"), F.col("own_shard")).otherwise(F.col("shards"))
+    return placed.withColumn("turn", F.explode(F.sequence(-as_member, as_visitor - 1))).selectExpr(
+        *("id", "code", "cell", "turn < 0 AS is_member"),
+        "if(turn < 0, -turn - 1, own_batch) AS batch",
+        "if(turn < 0, own_shard, turn) AS shard",
     )
-    visitors = asked.where(~F.col("is_home") | (F.col("shard") > tiles.one_of(F.col("shards"), "query_id")))
-    sides = (side.drop("is_home", "shards") for side in (visitors, held))
-    kernel = partial(join_tile, spaces=spaces, threshold=threshold)
-    return tiles.score(*sides, kernel, record(id=LONG, links=LONG, root=LONG))
+
+
+def _links_per_tile(tiled: DataFrame, classes: DataFrame, spaces: Subspaces, threshold: float) -> DataFrame:
+    """``(id, links, root)`` from every tile, which gets the whole vectors of just the codes that pass its screen."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return screen_tile(tile, spaces)
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return verify_tile(tile, spaces, threshold)
+
+    passed = staged(tiled.groupBy(*_TILE).applyInArrow(screen, tiled.drop("code").schema))
+    return passed.join(classes, "id").groupBy(*_TILE).applyInArrow(verify, "id bigint, links bigint, root bigint")

@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 
 from reelwright.kernels.links import lowest_linked
+from reelwright.llm.kernels.text import as_binary, flatten
 from reelwright.llm.kernels.vectors import blocks, in_blocks, matrix, squared_lengths
 
-# Rotated coordinates are whole multiples of 1 / STEPS. Their squared distances are then exact in
-# 32-bit floats, so every task agrees on which block is the first to find a pair.
-STEPS = 2000
+# A vector's code has one byte per rotated coordinate, and a coordinate of average size is so many steps long. Squared
+# distances between codes are whole numbers, so every task agrees on which block is the first to find a pair.
+STEPS = 40
 # Vectors and the rotation are first rounded to whole multiples of 1 / GRID. Their products are then exact in
-# doubles, in whatever order they are added, so every task finds the same coordinates and none are shuffled.
+# doubles, in whatever order they are added, so every task finds the same code for a vector.
 GRID = 1 << 20
 # A cell has so many parts: one per crowd, and part 0 for the vectors that are in none.
 PARTS = 64
@@ -21,19 +22,22 @@ PARTS = 64
 _CROWD_SAMPLE, _LEAST_CROWD = 2048, 8
 # Angles are trusted to within this, far more than rounding can change them.
 _ANGLE_SLACK = 1e-6
+# Inside a tile, the k-d tree goes on down to leaves of so many members, which meet so many vectors at a time.
+LEAF_ROWS, _VISITORS_AT_ONCE = 256, 1024
 
 
 class Subspaces(NamedTuple):
     """How vectors are rotated, cut into blocks of ``block_size`` axes, and divided into each block's cells.
 
     Each block has a k-d tree in ``splits``: node ``n`` has the children ``2n`` and ``2n + 1``, the root is 1,
-    and the levels take the axes in turn. ``budget`` is a block's share of the squared distance, in steps, and
-    ``rotation`` is in units of 1 / ``GRID``.
+    and the levels take the axes in turn. The codes of linked vectors are within ``whole_budget`` in squared distance,
+    and in some block within ``budget``. ``rotation`` is in units of 1 / ``GRID``.
     """
 
     rotation: np.ndarray
     block_size: int
     budget: int
+    whole_budget: int
     splits: np.ndarray
 
     @property
@@ -41,10 +45,14 @@ class Subspaces(NamedTuple):
         return self.splits.shape[1].bit_length() - 1
 
     def rotate(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """Coordinates by vector, block and axis. Each vector's depend on nothing but itself."""
+        """Codes by vector, block and axis. Each vector's depends on nothing but itself.
+
+        A coordinate beyond a byte's range is clipped, which can only bring two codes closer.
+        """
         rows = np.rint(GRID * _scaled(vectors, len(self.rotation)))
         rotated = rows @ self.rotation / np.sqrt(squared_lengths(rows.astype(np.int64)))[:, None]
-        return np.rint(STEPS / GRID * rotated).astype(np.int16).reshape(len(rows), len(self.splits), self.block_size)
+        steps = np.rint(STEPS * np.sqrt(len(self.rotation)) / GRID * rotated)
+        return steps.clip(-127, 127).astype(np.int8).reshape(len(rows), len(self.splits), self.block_size)
 
     def with_trees(self, sample: pa.Array, depth: int) -> "Subspaces":
         """Split every node at the median of the ``sample`` vectors in it."""
@@ -114,76 +122,121 @@ class Crowds(NamedTuple):
         return np.insert(inside, 0, False, axis=1).argmax(axis=1), np.insert(in_reach, 0, True, axis=1)
 
 
-def route(batches: Iterator[pa.RecordBatch], spaces: Subspaces, crowds: Crowds) -> Iterator[pa.RecordBatch]:
+def route(
+    batches: Iterator[pa.RecordBatch], spaces: Subspaces, crowds: Crowds, with_codes: bool = False
+) -> Iterator[pa.RecordBatch]:
     """``(id, cell, is_home)``: each vector's own part of a cell in every block, and the later ones in its range.
 
-    A member of a crowd leaves out that crowd's parts of other cells.
+    A member of a crowd leaves out that crowd's parts of other cells. ``with_codes`` adds the vector's ``code``.
     """
     for batch in in_blocks(batches, 1024):
         coordinates, (own, in_reach) = spaces.rotate(batch["vector"]), crowds.place(batch["vector"])
+        codes = as_binary(coordinates.ravel().view(np.uint8), np.arange(len(batch) + 1) * len(spaces.rotation))
         for block in range(len(spaces.splits)):
             point, cell = spaces.cells_in_range(coordinates[:, block], block)
             visit, part = np.nonzero(in_reach[point])
             point, cell = point[visit], cell[visit] * PARTS + part
             home = (spaces.home_cells(coordinates[:, block], block) * PARTS + own)[point]
-            visits = pa.record_batch({"id": batch["id"].take(point), "cell": cell, "is_home": cell == home})
-            yield visits.filter(np.where((part > 0) & (part == own[point]), cell == home, cell >= home))
-
-
-class _Side:
-    """The visitors or the members of a tile."""
+            is_due = np.where((part > 0) & (part == own[point]), cell == home, cell >= home)
+            visits = {"id": batch["id"].take(point[is_due]), "cell": cell[is_due], "is_home": (cell == home)[is_due]}
+            yield pa.record_batch(visits | ({"code": codes.take(point[is_due])} if with_codes else {}))
 
-    def __init__(self, rows: pa.Table, key: str, spaces: Subspaces):
-        self.ids, self.copies = rows[key].to_numpy(), rows["copies"].to_numpy().astype(float)
-        self.vectors = _scaled(rows["vector"], len(spaces.rotation))
-        self.lengths = np.sqrt(squared_lengths(self.vectors))
-        self.points = spaces.rotate(rows["vector"]).astype(np.float32)
-        self.squares = squared_lengths(self.points)
 
+def leaves_in_range(
+    points: np.ndarray, members: np.ndarray, visitors: np.ndarray, budget: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walk a k-d tree over the ``members`` of ``points``: for each leaf, the ``visitors`` in its range and its members.
 
-def join_tile(visitors: pa.Table, members: pa.Table, spaces: Subspaces, threshold: float) -> pa.Table:
-    """``(id, links, root)``: how many links each vector has in this tile, and the lowest id that they lead to.
-
-    A pair counts only in the first block that finds it, and there in just one tile. Members meet each other in
-    the tile of their cell's first batch, unless they are of one crowd.
+    A visitor that is a member too goes to no leaf after its own, so two members of different leaves meet just once.
+    Nodes are halved by rank, so equal points make no leaf larger.
+    """
+    axes, is_passed = points.T.astype(np.int32, order="C"), np.zeros(len(points), bool)
+    waiting = [(members, visitors, np.zeros((len(axes), len(visitors)), np.int32))]
+    while waiting:
+        members, visitors, gaps = waiting.pop()
+        if len(members) <= LEAF_ROWS:
+            yield visitors[~is_passed[visitors]], members
+            is_passed[members] = True
+        elif len(visitors):
+            axis = axes[:, members].var(axis=1).argmax()
+            own, room = axes[axis, visitors], budget - gaps.sum(axis=0, dtype=np.int32) + gaps[axis]
+            room[is_passed[visitors]] = -1
+            for half in np.array_split(members[np.argsort(axes[axis, members], kind="stable")], 2):
+                gap = (own - own.clip(*axes[axis, half[[0, -1]]])) ** 2
+                near = np.flatnonzero(gap <= room)
+                narrowed = gaps.take(near, axis=1)
+                narrowed[axis] = gap[near]
+                waiting.append((half, visitors[near], narrowed))
+
+
+def _within(left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:
+    """Which pairs of codes are no further apart than ``budget``, in squared distance."""
+    # Up to this many bytes, no sum below leaves the whole numbers that 32-bit floats hold exactly.
+    kind = np.float32 if left[0].size <= 256 else np.float64
+    left, right = (side.reshape(len(side), -1).astype(kind) for side in (left, right))
+    # With two more columns, one matrix product gives the squared distances.
+    lifted_left = np.column_stack([-2 * left, squared_lengths(left), np.ones(len(left), kind)])
+    return lifted_left @ np.vstack([right.T, np.ones(len(right), kind), squared_lengths(right)]) <= budget
+
+
+class _Pairs(NamedTuple):
+    """Some of a tile's vectors as ``rows`` and as ``columns``, and a mark for each pair of them that is ``found``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    found: np.ndarray
+
+    def trimmed(self) -> "_Pairs":
+        used_rows = self.found.any(axis=1)
+        found = self.found[used_rows]
+        used_columns = found.any(axis=0)
+        return _Pairs(self.rows[used_rows], self.columns[used_columns], found[:, used_columns])
+
+
+def _candidates(tile: pa.Table, codes: np.ndarray, spaces: Subspaces) -> Iterator[_Pairs]:
+    """The pairs that the tile's block is the first to find, and that the whole ``codes`` do not rule out.
+
+    Members meet each other in the tile of their cell's first batch, unless they are of one crowd.
     """
-    found = [pa.table(dict.fromkeys(("id", "links", "root"), np.empty(0, np.int64)))]
-    if len(members):
-        cell, part = divmod(members["cell"][0].as_py(), PARTS)
-        block, held = cell >> spaces.depth, _Side(members, "item_id", spaces)
-        if part == 0 and members["batch"][0].as_py() == 0:
-            found.append(_range_join(held, held, block, spaces.budget, threshold))
-        if len(visitors):
-            found.append(_range_join(_Side(visitors, "query_id", spaces), held, block, spaces.budget, threshold))
-    return pa.concat_tables(found)
-
-
-def _range_join(left: _Side, right: _Side, block: int, budget: int, threshold: float) -> pa.Table:
-    """Count and merge the links between two sides, or within one, that ``block`` is the first to find."""
-    ids, numbers = np.unique(np.concatenate([left.ids, right.ids]), return_inverse=True)
-    left_numbers, right_numbers = np.split(numbers, [len(left.ids)])
+    cell, part = divmod(tile["cell"][0].as_py(), PARTS)
+    block, is_member = cell >> spaces.depth, tile["is_member"].to_numpy()
+    visits = ~is_member | (part == 0 and tile["batch"][0].as_py() == 0)
+    points = codes[:, block].copy()
+    for visitors, leaf in leaves_in_range(points, np.flatnonzero(is_member), np.flatnonzero(visits), spaces.budget):
+        for some in blocks(len(visitors) if len(leaf) else 0, _VISITORS_AT_ONCE):
+            rows = visitors[some]
+            rows, columns, found = _Pairs(rows, leaf, _within(points[rows], points[leaf], spaces.budget)).trimmed()
+            if len(rows):
+                found &= _within(codes[rows], codes[columns], spaces.whole_budget)
+                rows, columns, found = _Pairs(rows, columns, found).trimmed()
+            if len(rows):
+                found &= ~np.isin(rows, leaf)[:, None] | (rows[:, None] < columns)
+                for earlier in range(block):
+                    found &= ~_within(codes[rows, earlier], codes[columns, earlier], spaces.budget)
+            if found.any():
+                yield _Pairs(rows, columns, found).trimmed()
+
+
+def screen_tile(tile: pa.Table, spaces: Subspaces) -> pa.Table:
+    """The rows of a tile that are in one of its candidate pairs, without their codes."""
+    data, _ = flatten(tile["code"].combine_chunks())
+    codes, is_needed = data.view(np.int8).reshape(len(tile), -1, spaces.block_size), np.zeros(len(tile), bool)
+    for rows, columns, _ in _candidates(tile, codes, spaces):
+        is_needed[rows] = is_needed[columns] = True
+    return tile.drop_columns("code").filter(is_needed)
+
+
+def verify_tile(tile: pa.Table, spaces: Subspaces, threshold: float) -> pa.Table:
+    """``(id, links, root)``: how many of a vector's candidates in this tile link, and the lowest id they lead to."""
+    vectors, copies = tile["vector"].combine_chunks(), tile["copies"].to_numpy().astype(float)
+    codes = np.concatenate([spaces.rotate(vectors[some]) for some in blocks(len(tile), _VISITORS_AT_ONCE)])
+    ids, numbers = np.unique(tile["id"], return_inverse=True)
     roots, links = np.arange(len(ids)), np.zeros(len(ids))
-    # With these extra columns, one matrix product gives a visitor's squared length less its squared distances.
-    lifted_left = np.dstack([2 * left.points, -np.ones_like(left.squares)]).transpose(1, 0, 2).copy()
-    lifted_right = np.dstack([right.points, right.squares]).transpose(1, 0, 2).copy()
-
-    def in_range(rows: slice | np.ndarray, columns: slice | np.ndarray, block: int) -> np.ndarray:
-        return lifted_left[block, rows] @ lifted_right[block, columns].T >= left.squares[rows, block, None] - budget
-
-    for part in blocks(len(left.ids)):
-        first_column = part.start if left is right else 0
-        found = in_range(part, slice(first_column, None), block)
-        rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-        found, rows, columns = found[:, columns][rows], rows + part.start, columns + first_column
-        if left is right:
-            found &= rows[:, None] < columns
-        for earlier in range(block):
-            found &= ~in_range(rows, columns, earlier)
-        if found.any():
-            products = left.vectors[rows] @ right.vectors[columns].T
-            found &= products / (left.lengths[rows, None] * right.lengths[columns]) >= threshold
-            links[left_numbers[rows]] += found @ right.copies[columns]
-            links[right_numbers[columns]] += left.copies[rows] @ found
-            row, column = np.nonzero(found)
-            roots = lowest_linked(roots, left_numbers[rows[row]], right_numbers[columns[column]])
+    for rows, columns, found in _candidates(tile, codes, spaces):
+        left, right = (_scaled(vectors.take(side), len(spaces.rotation)) for side in (rows, columns))
+        found &= left @ right.T / np.outer(np.sqrt(squared_lengths(left)), np.sqrt(squared_lengths(right))) >= threshold
+        links[numbers[rows]] += found @ copies[columns]
+        links[numbers[columns]] += copies[rows] @ found
+        row, column = np.nonzero(found & (roots[numbers[rows], None] != roots[numbers[columns]]))
+        roots = lowest_linked(roots, numbers[rows[row]], numbers[columns[column]])
     return pa.table({"id": ids, "links": links.astype(np.int64), "root": ids[roots]}).filter(links > 0)

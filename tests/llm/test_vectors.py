@@ -8,7 +8,7 @@ import pytest
 
 from reelwright.llm import embedding_dedup, pivot_search, queries
 from reelwright.llm.kernels.pivots import add_keys, choose_pivots, due_annuli
-from reelwright.llm.kernels.subspaces import PARTS, Crowds, route
+from reelwright.llm.kernels.subspaces import LEAF_ROWS, PARTS, Crowds, leaves_in_range, route, screen_tile
 from tests.llm.corpora import groups_of
 from tests.support import AS_IF_LARGE, read_rows, settings, tuples_of
 
@@ -80,9 +80,44 @@ def test_a_pair_on_the_threshold_stays_in_budget_when_all_blocks_are_equally_far
     left, right = (pa.array(list((middle + side).reshape(-1, width) @ unrotate.T)) for side in (offset, -offset))
     gaps = spaces.rotate(left).astype(int) - spaces.rotate(right)
     assert (gaps**2).sum(axis=2).max() <= spaces.budget
+    assert (gaps**2).sum(axis=(1, 2)).max() <= spaces.whole_budget
     assert np.array_equal(np.vstack([spaces.rotate(left[n : n + 1]) for n in range(20)]), spaces.rotate(left)[:20])
 
 
+@pytest.mark.parametrize("layout", [{}, {"cell_rows": 700}, {"cell_rows": 400, "sample_rows": 16}])
+def test_links_near_the_threshold_survive_the_codes_and_the_trees_inside_tiles(spark, layout):
+    rng = np.random.default_rng(3)
+    rotation = embedding_dedup.random_subspaces(32, 0.95, block_size=8, seed=42).rotation
+    # Vectors along the rotated axes have coordinates far beyond a byte's range.
+    seeds = np.vstack([rng.normal(size=(1200, 32)), rotation.T / np.linalg.norm(rotation[0]) * np.sqrt(32)])
+    vectors = np.vstack([seeds + rng.normal(0, 0.23, seeds.shape) for _ in range(3)])
+    rows = table(spark, enumerate(vectors.tolist()), "embedding", "double")
+    assert tuples_of(embedding_dedup.near_duplicate_vectors(rows, **layout)) == linked_groups(vectors, 0.95)
+
+
+def test_the_tree_inside_a_tile_brings_close_points_together_once_and_few_others():
+    rng = np.random.default_rng(0)
+    points = np.vstack([np.zeros((600, 3)), rng.integers(-127, 128, (4400, 3))]).astype(np.int8)
+    members, meetings = np.arange(4000), np.zeros((5000, 5000), np.int8)
+    for visitors, leaf in leaves_in_range(points, members, np.arange(5000), budget=200):
+        assert len(leaf) <= LEAF_ROWS
+        meetings[np.ix_(visitors, leaf)] += ~np.isin(visitors, leaf)[:, None] | (visitors[:, None] < leaf)
+    meetings = np.triu(meetings + meetings.T, 1)[members]
+    squares = (points.astype(float) ** 2).sum(axis=1)
+    close = np.triu(squares[members, None] + squares - 2.0 * points[members] @ points.T <= 200, 1)
+    assert meetings.max() == 1 and meetings[close].all() and meetings.mean() < 0.1
+
+
+def test_only_vectors_with_a_close_code_pass_the_screen_and_only_in_one_block():
+    rng, spaces = np.random.default_rng(0), embedding_dedup.random_subspaces(64, 0.95, block_size=8, seed=1)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[:50] = vectors[50:100] + rng.normal(0, 0.1, (50, 64))
+    batch = pa.record_batch({"id": np.arange(len(vectors)), "vector": list(vectors)})
+    visits = pa.Table.from_batches(route([batch], spaces, Crowds(np.empty((0, 64)), 0.3), with_codes=True)).to_pandas()
+    tiles = (pa.Table.from_pandas(tile.assign(batch=0, is_member=True)) for _, tile in visits.groupby("cell"))
+    assert sorted(n for tile in tiles for n in screen_tile(tile, spaces)["id"].to_pylist()) == list(range(100))
+
+
 def test_odd_embeddings_link_as_documented(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     usable = [(10, [1.0, 0.0]), (10, None), (10, [1.0, 0.0]), (11, [1e300]), (12, [1e-300, 0.0, 0.0])]
