@@ -70,17 +70,9 @@ def visit(
     kernel: Kernel,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Score each query against the ``members`` of just the cells that it ``visits``."""
-    return score(*lay_out(queries, items, visits, members, per_tile), kernel, schema)
+    """Score each query against the ``members`` of just the cells that it ``visits``.
 
-
-def lay_out(
-    queries: DataFrame, items: DataFrame, visits: DataFrame, members: DataFrame, per_tile: int, keep: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """A row per query or item and tile of its cells, with the columns to ``keep`` from its visit or membership.
-
-    A cell with more than ``per_tile`` visitors or members is salted into several tiles. Its numbers of ``batches``
-    and ``shards`` can be kept too.
+    A cell with more than ``per_tile`` visitors or members is salted into several tiles.
     """
     parts = F.ceil(F.count("*") / per_tile).cast("int")
     batches = visits.groupBy("cell").agg(parts.alias("batches"))
@@ -88,10 +80,8 @@ def lay_out(
     asked, held = cut(
         skew_join(visits, grid, ["cell"]), skew_join(members, grid, ["cell"]), F.col("batches"), F.col("shards")
     )
-    return (
-        asked.select("query_id", *_TILE_OF_CELL, *keep).join(queries, "query_id"),
-        held.select("item_id", *_TILE_OF_CELL, *keep).join(items, "item_id"),
-    )
+    asked = asked.select("query_id", *_TILE_OF_CELL).join(queries, "query_id")
+    return score(asked, held.select("item_id", *_TILE_OF_CELL).join(items, "item_id"), kernel, schema)
 
 
 def one_of(parts: Column, key: str) -> Column:
