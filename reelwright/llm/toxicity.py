@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from reelwright.llm.kernels import noisy_or
 from reelwright.llm.kernels.noisy_or import Model, judge
 from reelwright.llm.kernels.text import by_chunk
-from reelwright.llm.steps import hash_sample, staged_with_totals, texts_of
-from reelwright.operators.relational import spread
+from reelwright.llm.steps import hash_sample, staged, texts_of
+from reelwright.operators.relational import is_among, spread
 
 THRESHOLD = 0.3
 
@@ -31,10 +31,17 @@ _BAG = "draw bigint, toxic boolean, n_sentences bigint, sentence array<int>, ste
 _VERDICT = "score double, n_sentences bigint, offending array<struct<start: bigint, sentence: string, score: double>>"
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, uses_per_pass: int = 5_000_000) -> Model:
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 20_000,
+    uses_per_pass: int = 5_000_000,
+    max_bytes: int = 128 << 20,
+) -> Model:
     """Learn from ``labels`` of ``(doc_id, toxic)``, where ``toxic`` is 0 or 1. The same input gives the same model.
 
-    The fit takes at most ``max_documents`` labelled ids, drawn by hash, with their whole texts. Every stem of theirs
+    The fit draws at most ``max_documents`` labelled ids by hash, and takes in that order each whole text that still
+    fits into ``max_bytes`` of UTF-8. So what it collects is bounded however long the texts are. Every stem of theirs
     that leans to toxic competes for a weight. ``uses_per_pass`` says how many uses of competing stems are collected
     at once; a smaller number takes more passes over the texts to reach the same model.
 
@@ -46,14 +53,26 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, uses_
     drawn = F.broadcast(hash_sample(known, "doc_id", known.count(), max_documents))
     labelled = texts_of(docs).join(drawn, "doc_id").groupBy("draw", "toxic").agg(F.max("text").alias("text"))
     distinct = labelled.groupBy(F.make_valid_utf8("text").alias("text"))
-    sample = distinct.agg(F.min("draw").alias("draw"), F.max("toxic").alias("toxic"))
-    sample, counts = staged_with_totals(sample, all=F.count("*"), toxic=F.count_if("toxic"))
+    sample = staged(distinct.agg(F.min("draw").alias("draw"), F.max("toxic").alias("toxic")))
+    sample, toxic = _within_bytes(sample, max_bytes)
 
     sample = spread(sample, "draw")
-    stems = _picked_stems(sample, (counts["toxic"] + 1) / (counts["all"] + 2), uses_per_pass)
+    stems = _picked_stems(sample, (sum(toxic) + 1) / (len(toxic) + 2), uses_per_pass)
     return noisy_or.fit(_bags(sample, stems), stems)
 
 
+def _within_bytes(sample: DataFrame, room: int) -> tuple[DataFrame, list[bool]]:
+    """The texts of ``sample`` that fit into ``room`` as they are drawn, and their labels."""
+    labels, left_out = [], []
+    for draw, toxic, size in sorted(sample.selectExpr("draw", "toxic", "coalesce(octet_length(text), 0)").collect()):
+        if size <= room:
+            room -= size
+            labels.append(toxic)
+        else:
+            left_out.append(draw)
+    return sample.where(~is_among("draw", left_out)), labels
+
+
 def _picked_stems(sample: DataFrame, toxic_share: float, uses_per_pass: int) -> list[str]:
     """The stems that explain the toxic labels, by a greedy choice among all candidates.
 

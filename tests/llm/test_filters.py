@@ -127,6 +127,18 @@ def test_the_model_does_not_depend_on_the_size_of_a_pass(spark):
     assert toxicity.train(docs, labels, uses_per_pass=1) == model
 
 
+def test_training_takes_whole_texts_up_to_its_bytes_and_scoring_takes_all(spark):
+    rng = random.Random(6)
+    # The insults are made up for this test.
+    short = [(n, f"Çà {prose(rng, 9, 50)}." + " Grobnak." * (n % 4 == 0)) for n in range(80)]
+    long = [(n, "Zülch. " * 20_000 + f"Grobnak {n}.") for n in range(80, 120, 4)]
+    expected = [(n, int(n % 4 == 0)) for n, _ in short + long]
+    docs, labels = documents(spark, short + long), spark.createDataFrame(expected, "doc_id bigint, toxic int")
+    model = toxicity.train(docs, labels, max_bytes=sum(len(text.encode()) for _, text in short))
+    assert model == toxicity.train(documents(spark, short), labels)
+    assert_same_rows(toxicity.score_documents(docs, model).select("doc_id", "predicted"), expected)
+
+
 def test_a_long_text_neither_hides_an_insult_nor_adds_up_ambiguous_words(spark):
     rng = random.Random(4)
 
