@@ -1,4 +1,4 @@
-"""Distances to pivots, the score bounds that they give, and the search of one annulus (Jagadish et al. 2005)."""
+"""Distances to pivots, the score bounds that they give, and the search of a few annuli (Jagadish et al. 2005)."""
 
 from collections.abc import Iterator
 
@@ -13,6 +13,8 @@ NO_SCORE, OVERFLOW = -(2**63), 2**63 - 1
 # Bounds are raised by this share of the products of lengths behind them, far more than rounding can take away.
 SLACK = 1e-6
 _REFINEMENTS = 5
+# A shelf holds at most so many annuli, which one positive 64-bit integer can mark.
+SLOTS = 63
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -93,20 +95,52 @@ def due_annuli(
         yield pa.record_batch({"query_id": batch["query_id"].take(query), "cell": annuli["cell"][order[query, place]]})
 
 
-def search_annulus(queries: pa.Table, members: pa.Table, width: int, k: int) -> pa.Table:
-    """Each query's ``k`` best ``members`` that reach its floor, except itself. Members come in the order of ids."""
+def shelve(sizes: np.ndarray, shelf_rows: int) -> dict[str, np.ndarray]:
+    """Each annulus' ``shelf`` and its ``slot`` there. Only an annulus that is alone on it can exceed ``shelf_rows``."""
+    places, shelf, slot, filled = np.empty((2, len(sizes)), np.int64), 0, 0, 0
+    for annulus, size in enumerate(sizes.tolist()):
+        if slot == SLOTS or (slot and filled + size > shelf_rows):
+            shelf, slot, filled = shelf + 1, 0, 0
+        places[:, annulus] = shelf, slot
+        slot, filled = slot + 1, filled + size
+    return {"shelf": places[0], "slot": places[1]}
+
+
+def due_shelves(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, annuli: dict[str, np.ndarray], places: slice
+) -> Iterator[pa.RecordBatch]:
+    """``due_annuli`` as one row per query and ``shelf``, in which ``due`` has a bit for each of their slots."""
+    for visits in due_annuli(batches, pivots, annuli, places):
+        annulus = np.searchsorted(annuli["cell"], visits["cell"].to_numpy())
+        marks = {"query_id": visits["query_id"], "shelf": annuli["shelf"][annulus], "due": 1 << annuli["slot"][annulus]}
+        merged = pa.table(marks).group_by(["query_id", "shelf"], use_threads=False).aggregate([("due", "sum")])
+        yield from merged.rename_columns({"due_sum": "due"}).select(list(marks)).to_batches()
+
+
+def _leading(hits: np.ndarray, k: int) -> np.ndarray:
+    """Of columns of query, item and score, each query's ``k`` best, ties to the lower item."""
+    hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+    return hits[:, np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) < k]
+
+
+def search_shelf(queries: pa.Table, members: pa.Table, width: int, k: int) -> pa.Table:
+    """Each query's ``k`` best ``members`` of its due annuli that reach its floor, except itself."""
     sides = queries["vector"], members["vector"]
     asked, held = (matrix(side, width, float if pa.types.is_floating(side.type.value_type) else int) for side in sides)
-    query_ids, item_ids = queries["query_id"].to_numpy(), members["item_id"].to_numpy()
+    query_ids, due = queries["query_id"].to_numpy(), queries["due"].to_numpy()
+    item_ids, slots = members["item_id"].to_numpy(), members["slot"].to_numpy()
+    annuli = [(slot, item_ids[slots == slot], held[slots == slot]) for slot in np.unique(slots)]
     floors, found = np.maximum(queries["floor"].to_numpy(), NO_SCORE + 1), [np.empty((3, 0), np.int64)]
     for part in blocks(len(queries)):
-        scores, least = inner_products(asked[part], held), floors[part]
-        scores[query_ids[part, None] == item_ids] = NO_SCORE
-        if len(members) > k:
-            least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
-        query, item = np.nonzero(scores >= least[:, None])
-        item = item[np.lexsort((-scores[query, item], query))]
-        leading = np.arange(len(query)) - np.searchsorted(query, query) < k
-        query, item = query[leading], item[leading]
-        found.append(np.stack([query_ids[part][query], item_ids[item], scores[query, item]]))
+        hits = found[:1]
+        for slot, ids, vectors in annuli:
+            rows = part.start + np.flatnonzero(due[part] >> slot & 1)
+            scores = inner_products(asked[rows], vectors)
+            scores[query_ids[rows, None] == ids] = NO_SCORE
+            has_more = np.count_nonzero(scores >= floors[rows, None], axis=1) > k
+            if has_more.any():
+                floors[rows[has_more]] = np.partition(scores[has_more], -k, axis=1)[:, -k]
+            row, column = np.nonzero(scores >= floors[rows, None])
+            hits.append(_leading(np.stack([query_ids[rows[row]], ids[column], scores[row, column]]), k))
+        found.append(_leading(np.hstack(hits), k))
     return pa.table(dict(zip(("query_id", "item_id", "score"), np.hstack(found))))

@@ -4,6 +4,9 @@ Every vector is keyed by its nearest pivot and its distance from it, and each pi
 distance into annuli. A query sorts the annuli by the best score that the triangle inequality allows in them and
 expands through that order in ever wider waves. After each wave its k-th score so far rules out the annuli that cannot
 reach it, and the search stops when no query has any left.
+
+Small annuli give tight bounds, but a copy of a query for each would fill the shuffle. So neighbouring annuli share a
+shelf, which one task searches. A query is sent there once per wave, with a mark for each annulus that it is due at.
 """
 
 import math
@@ -17,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.parsing import finite
-from reelwright.llm.kernels.pivots import NO_SCORE, OVERFLOW, add_keys, choose_pivots, due_annuli, search_annulus
+from reelwright.llm.kernels.pivots import NO_SCORE, OVERFLOW, add_keys, choose_pivots, due_shelves, search_shelf, shelve
 from reelwright.llm.kernels.vectors import matrix
 from reelwright.llm.steps import hash_sample, one_vector_per_id, staged, staged_with_totals
 from reelwright.operators.relational import top_per_group
 from reelwright.schemas import DOUBLE, LONG, record
 from reelwright.search import tiles
+from reelwright.session import task_slots
 from reelwright.storage.bundles import Save, saved_once
 
 ANNULI_PER_PIVOT = 4
@@ -31,6 +35,8 @@ WAVE_GROWTH = 12
 # No length or bound of vectors with smaller values leaves a double. Any 32-bit float is far below it.
 MAX_VALUE = 1e70
 _INTEGERS = {"tinyint": 7, "smallint": 15, "int": 31}
+# Unless told otherwise, either side of a tile holds so many values.
+_TILE_VALUES = 2 << 20
 _HITS = record(query_id=LONG, item_id=LONG, score=LONG)
 
 
@@ -118,7 +124,7 @@ def _waves(n_annuli: int) -> Iterator[slice]:
         places = slice(places.stop, places.stop * WAVE_GROWTH)
 
 
-def search(index: PivotIndex, queries: DataFrame, k: int, tile_rows: int = 8192) -> DataFrame:
+def search(index: PivotIndex, queries: DataFrame, k: int, tile_rows: int | None = None) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products for each of ``(vec_id, vector)``.
 
     A query never finds the vector with its own id, and gets fewer rows only if fewer exist. Ties go to the smaller
@@ -132,19 +138,23 @@ def search(index: PivotIndex, queries: DataFrame, k: int, tile_rows: int = 8192)
     asked, width = asked.toDF("query_id", "vector"), max(sizes["width"] or 1, index.pivots.shape[1])
     pivots = np.pad(index.pivots, [(0, 0), (0, width - index.pivots.shape[1])])
     members = index.members.where(F.col("place") <= k + 1).select("item_id", "vector", "cell")
+    spark, tile_rows = queries.sparkSession, tile_rows or math.ceil(_TILE_VALUES / width)
+    shelf_rows = min(tile_rows, index.annuli["size"].sum() // task_slots(spark))
+    annuli = index.annuli | shelve(index.annuli["size"], shelf_rows)
 
     lists, floored = None, asked.withColumn("floor", F.lit(NO_SCORE))
-    for places in _waves(len(index.annuli["cell"])):
-        due = partial(due_annuli, pivots=pivots, annuli=index.annuli, places=places)
-        visits = staged(floored.mapInArrow(due, "query_id bigint, cell bigint"))
-        grid = _grid(index, visits, tile_rows)
+    for places in _waves(len(annuli["cell"])):
+        due = partial(due_shelves, pivots=pivots, annuli=annuli, places=places)
+        visits = staged(floored.mapInArrow(due, "query_id bigint, shelf bigint, due bigint"))
+        shelves, visited = _grid(annuli, visits, tile_rows)
         # Bounds only fall and floors only rise, so no wave after an empty one has a visit.
-        if lists is not None and not len(grid):
+        if lists is not None and not len(shelves):
             break
-        parts = F.broadcast(queries.sparkSession.createDataFrame(grid))
-        sides = visits.join(floored, "query_id").join(parts, "cell"), members.join(parts, "cell")
+        # Neither has more rows than the index has annuli.
+        shelves, visited = (F.broadcast(spark.createDataFrame(table)) for table in (shelves, visited))
+        sides = visits.join(floored, "query_id").join(shelves, "shelf"), members.join(visited, "cell").drop("cell")
         tiled = (side.drop("batches", "shards") for side in tiles.cut(*sides, F.col("batches"), F.col("shards")))
-        hits = tiles.score(*tiled, partial(search_annulus, width=width, k=k), _HITS)
+        hits = tiles.score(*tiled, partial(search_shelf, width=width, k=k), _HITS, ["shelf", "batch", "shard"])
         lists = staged(tiles.best(hits if lists is None else hits.unionByName(lists.drop("item_rank")), k))
         floors = lists.where(F.col("item_rank") == k).selectExpr("query_id", "score AS floor")
         floored = asked.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
@@ -152,8 +162,17 @@ def search(index: PivotIndex, queries: DataFrame, k: int, tile_rows: int = 8192)
     return lists.withColumn("score", score).toDF("query_id", "rank", "vec_id", "score")
 
 
-def _grid(index: PivotIndex, visits: DataFrame, tile_rows: int) -> pa.Table:
-    """For each visited annulus, the ``batches`` of its visitors and the ``shards`` of its members."""
-    cells, visitors = (column.to_numpy() for column in visits.groupBy("cell").count().toArrow().columns)
-    sizes = {"batches": visitors, "shards": index.annuli["size"][np.searchsorted(index.annuli["cell"], cells)]}
-    return pa.table({"cell": cells} | {name: np.ceil(n / tile_rows).astype(np.int32) for name, n in sizes.items()})
+def _grid(annuli: dict[str, np.ndarray], visits: DataFrame, tile_rows: int) -> tuple[pa.Table, pa.Table]:
+    """The visited shelves and their due annuli, with each shelf's ``batches`` of queries and ``shards`` of members."""
+    totals = visits.groupBy("shelf").agg(F.count("*"), F.bit_or("due")).toArrow()
+    visitors, due = np.zeros((2, len(annuli["cell"])), np.int64)
+    shelves = totals[0].to_numpy()
+    visitors[shelves], due[shelves] = totals[1].to_numpy(), totals[2].to_numpy()
+    is_due = due[annuli["shelf"]] >> annuli["slot"] & 1 == 1
+    visited = {name: annuli[name][is_due] for name in ("cell", "shelf", "slot")}
+    sizes = {"batches": visitors, "shards": np.bincount(visited["shelf"], annuli["size"][is_due])}
+
+    def parts(shelf: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: np.ceil(rows[shelf] / tile_rows).astype(np.int32) for name, rows in sizes.items()}
+
+    return pa.table({"shelf": shelves} | parts(shelves)), pa.table(visited | parts(visited["shelf"]))

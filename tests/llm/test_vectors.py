@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reelwright.llm import embedding_dedup, pivot_search, queries
-from reelwright.llm.kernels.pivots import add_keys, choose_pivots, due_annuli
+from reelwright.llm.kernels.pivots import SLOTS, add_keys, choose_pivots, due_annuli, due_shelves, shelve
 from reelwright.llm.kernels.subspaces import LEAF_ROWS, PARTS, Crowds, leaves_in_range, route, screen_tile
 from tests.llm.corpora import groups_of
 from tests.support import AS_IF_LARGE, read_rows, settings, tuples_of
@@ -141,14 +141,15 @@ def test_the_queries_over_the_embeddings_table(spark, corpus_dir):
     assert tuples_of(found) == expected
 
 
-def test_the_search_is_exact_through_ties_and_copies_and_skips_far_annuli(spark):
+@pytest.mark.parametrize("tile_rows", [16, None])
+def test_the_search_is_exact_through_ties_and_copies_and_skips_far_annuli(spark, tile_rows):
     rng = np.random.default_rng(0)
     vectors = 60 * np.eye(12, dtype=int)[rng.integers(0, 12, 700)] + rng.integers(-2, 3, (700, 12))
     vectors = np.vstack([np.zeros((1, 12), int), vectors, vectors[[5] * 300]])
     rows = table(spark, enumerate(vectors.tolist()), "vector", "int")
     with settings(spark, AS_IF_LARGE):
         index = pivot_search.build_index(rows, annulus_rows=8, sample_rows=500)
-        lists = pivot_search.search(index, rows.where("vec_id % 6 = 0"), k=5, tile_rows=16)
+        lists = pivot_search.search(index, rows.where("vec_id % 6 = 0"), k=5, tile_rows=tile_rows)
         assert tuples_of(lists) == best_products(vectors, range(0, len(vectors), 6), 5)
 
     floors = lists.where("rank = 5").selectExpr("query_id", "score AS floor")
@@ -177,6 +178,21 @@ def test_an_annulus_is_due_whenever_a_member_reaches_the_floor_whatever_the_leng
     assert set(zip(query, keyed["cell"].to_numpy()[item])) <= set(zip(*due.to_pydict().values()))
     assert len(due) < 0.15 * len(asked) * len(annuli["cell"])
 
+    annuli |= shelve(np.ones(len(annuli["cell"]), int), shelf_rows=1000)
+    sent = pa.Table.from_batches(due_shelves([batch], pivots, annuli, slice(None))).to_pandas()
+    assert annuli["slot"].max() == SLOTS - 1 and not sent.duplicated(["query_id", "shelf"]).any()
+    marked = {
+        (query, cell)
+        for query, shelf, slots in sent.itertuples(index=False)
+        for cell in annuli["cell"][(annuli["shelf"] == shelf) & (slots >> annuli["slot"] & 1 == 1)]
+    }
+    assert marked == set(zip(*due.to_pydict().values()))
+
+
+def test_annuli_share_a_shelf_while_they_fit():
+    places = shelve(np.array([50, 3, 4, 3, 1, 50, 2]), shelf_rows=10)
+    assert (places["shelf"].tolist(), places["slot"].tolist()) == ([0, 1, 1, 1, 2, 3, 4], [0, 0, 1, 2, 0, 0, 0])
+
 
 def test_a_saved_index_is_searched_without_its_rows(spark, tmp_path):
     vectors = np.random.default_rng(1).integers(-9, 10, (40, 4))
