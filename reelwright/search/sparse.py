@@ -62,10 +62,6 @@ def nearest(queries: DataFrame, index: Callable[[], TermIndex], k: int, exact: b
     return Search(asked, loaded.to_depth(k + 1), k + 1, exact).lists()
 
 
-def _reaches_floor(ticks: str) -> str:
-    return f"(floor IS NULL OR {ticks} - int(item_id > floor_id) >= floor)"
-
-
 class Search:
     """The steps that find the best ``depth`` distinct vectors for each of the written ``queries``."""
 
