@@ -1,7 +1,8 @@
 """Keeping the saved cosine index in step with the vector store.
 
 The index is its cells' centres, and their members in one partition per cell. Centres are added before their members
-are written and dropped after the last has left, so a stopped run leaves an index that can be searched.
+are written and dropped after the last has left, so a stopped run leaves an index that the next one completes.
+That last step also notes each cell's size and rim, so that a search reads no member of a cell that it does not visit.
 """
 
 from pyspark.sql import DataFrame, Observation
@@ -9,14 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from reelwright.operators.relational import is_among, union_all
-from reelwright.schemas import INT, LONG, TEXT, record
-from reelwright.search.cells import Cells, assign_to, cells_of, split_overgrown, usable_vectors, with_codes
+from reelwright.schemas import DOUBLE, INT, LONG, TEXT, record
+from reelwright.search.cells import (
+    Cells,
+    assign_to,
+    cells_of,
+    split_overgrown,
+    usable_vectors,
+    with_codes,
+    with_extents,
+)
 from reelwright.storage.scratch import materialize
 from reelwright.storage.tables import PartitionedTable, Table
 from reelwright.storage.warehouse import Warehouse
 
-CENTRES = record(cell=INT, vector=BinaryType())
-MEMBERS = record(id=TEXT, digest=LONG, code=BinaryType(), vector=BinaryType(), cell=INT)
+CENTRES = record(cell=INT, vector=BinaryType(), size=LONG, rim=DOUBLE)
+MEMBERS = record(id=TEXT, digest=LONG, code=BinaryType(), vector=BinaryType(), similarity=DOUBLE, cell=INT)
 
 
 def saved_index(warehouse: Warehouse, store: DataFrame, version: str | None = None) -> Cells:
@@ -31,8 +40,10 @@ def saved_index(warehouse: Warehouse, store: DataFrame, version: str | None = No
         _follow(store, centres, members)
         while _split(centres, members):
             continue
-        centres.replace(centres.read().join(members.read().select("cell").distinct(), "cell"), version)
-    return Cells(members.read(), centres.read(), centres.read().count())
+        centres.replace(with_extents(centres.read(), members.read()), version)
+    saved = centres.read()
+    n_cells, n_members = saved.agg(F.count("*"), F.sum("size")).first()
+    return Cells(members.read(), saved, n_cells, n_members or 0)
 
 
 def _follow(store: DataFrame, centres: Table, members: PartitionedTable) -> None:

@@ -63,7 +63,6 @@ def _grid(queries: Side, items: Side) -> tuple[int, int]:
 
 def visit(
     queries: DataFrame,
-    items: DataFrame,
     visits: DataFrame,
     members: DataFrame,
     per_tile: int,
@@ -72,7 +71,8 @@ def visit(
 ) -> DataFrame:
     """Score each query against the ``members`` of just the cells that it ``visits``.
 
-    A cell with more than ``per_tile`` visitors or members is salted into several tiles.
+    A cell with more than ``per_tile`` visitors or members is salted into several tiles. The members hold all that
+    the ``kernel`` needs of them, and go straight to their tiles.
     """
     parts = F.ceil(F.count("*") / per_tile).cast("int")
     batches = visits.groupBy("cell").agg(parts.alias("batches"))
@@ -81,7 +81,7 @@ def visit(
         skew_join(visits, grid, ["cell"]), skew_join(members, grid, ["cell"]), F.col("batches"), F.col("shards")
     )
     asked = asked.select("query_id", *_TILE_OF_CELL).join(queries, "query_id")
-    return score(asked, held.select("item_id", *_TILE_OF_CELL).join(items, "item_id"), kernel, schema)
+    return score(asked, held.drop("batches", "shards"), kernel, schema)
 
 
 def one_of(parts: Column, key: str) -> Column:
