@@ -7,6 +7,7 @@ reach it, and the search stops when no query has any left.
 
 Small annuli give tight bounds, but a copy of a query for each would fill the shuffle. So neighbouring annuli share a
 shelf, which one task searches. A query is sent there once per wave, with a mark for each annulus that it is due at.
+The vectors are stored by pivot and in the order of their distance, and a wave reads only the pivots that it visits.
 """
 
 import math
@@ -23,7 +24,7 @@ from reelwright.functions.parsing import finite
 from reelwright.llm.kernels.pivots import NO_SCORE, OVERFLOW, add_keys, choose_pivots, due_shelves, search_shelf, shelve
 from reelwright.llm.kernels.vectors import matrix
 from reelwright.llm.steps import hash_sample, one_vector_per_id, staged, staged_with_totals
-from reelwright.operators.relational import top_per_group
+from reelwright.operators.relational import is_among, top_per_group
 from reelwright.schemas import DOUBLE, LONG, record
 from reelwright.search import tiles
 from reelwright.session import task_slots
@@ -44,7 +45,8 @@ _HITS = record(query_id=LONG, item_id=LONG, score=LONG)
 class PivotIndex:
     """``members`` holds ``(item_id, vector, place, cell)``, and ``annuli`` the extent and ``size`` of each ``cell``.
 
-    ``place`` counts equal vectors by id. Only those that a list of up to ``max_k`` could name are members.
+    ``place`` counts equal vectors by id. Only those that a list of up to ``max_k`` could name are members. They are
+    partitioned by their ``pivot``.
     """
 
     members: DataFrame
@@ -110,7 +112,7 @@ def _save_index(rows: DataFrame, annulus_rows: int, max_pivots: int, sample_rows
     items = top_per_group(items.withColumnRenamed("id", "item_id"), ["vector"], ["item_id"], max_k + 1)
     schema = record(items.schema, pivot=LONG, distance=DOUBLE, cell=LONG, square=DOUBLE)
     keyed = items.mapInArrow(partial(add_keys, pivots=pivots, radii=radii), schema)
-    members = save("members", keyed.sortWithinPartitions("pivot", "distance"))
+    members = save("members", keyed.hint("rebalance", "pivot").sortWithinPartitions("pivot", "distance"), "pivot")
     extents = ("min(distance) AS inner", "max(distance) AS outer", "max(square) AS square", "count(*) AS size")
     save("annuli", members.groupBy("cell", "pivot").agg(*map(F.expr, extents)))
     return {"pivots": pivots.tolist(), "max_k": max_k}
@@ -137,7 +139,7 @@ def search(index: PivotIndex, queries: DataFrame, k: int, tile_rows: int | None
     asked, sizes = _usable(queries)
     asked, width = asked.toDF("query_id", "vector"), max(sizes["width"] or 1, index.pivots.shape[1])
     pivots = np.pad(index.pivots, [(0, 0), (0, width - index.pivots.shape[1])])
-    members = index.members.where(F.col("place") <= k + 1).select("item_id", "vector", "cell")
+    listable = index.members.where(F.col("place") <= k + 1)
     spark, tile_rows = queries.sparkSession, tile_rows or math.ceil(_TILE_VALUES / width)
     shelf_rows = min(tile_rows, index.annuli["size"].sum() // task_slots(spark))
     annuli = index.annuli | shelve(index.annuli["size"], shelf_rows)
@@ -150,6 +152,8 @@ def search(index: PivotIndex, queries: DataFrame, k: int, tile_rows: int | None
         # Bounds only fall and floors only rise, so no wave after an empty one has a visit.
         if lists is not None and not len(shelves):
             break
+        due_pivots = np.unique(annuli["pivot"][np.isin(annuli["cell"], visited["cell"])]).tolist()
+        members = listable.where(is_among("pivot", due_pivots)).select("item_id", "vector", "cell")
         # Neither has more rows than the index has annuli.
         shelves, visited = (F.broadcast(spark.createDataFrame(table)) for table in (shelves, visited))
         sides = visits.join(floored, "query_id").join(shelves, "shelf"), members.join(visited, "cell").drop("cell")

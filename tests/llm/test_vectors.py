@@ -10,7 +10,7 @@ from reelwright.llm import embedding_dedup, pivot_search, queries
 from reelwright.llm.kernels.pivots import SLOTS, add_keys, choose_pivots, due_annuli, due_shelves, shelve
 from reelwright.llm.kernels.subspaces import LEAF_ROWS, PARTS, Crowds, leaves_in_range, route, screen_tile
 from tests.llm.corpora import groups_of
-from tests.support import AS_IF_LARGE, read_rows, settings, tuples_of
+from tests.support import AS_IF_LARGE, read_rows, scans, settings, tuples_of
 
 
 def table(spark, rows, column, kind):
@@ -202,6 +202,20 @@ def test_a_saved_index_is_searched_without_its_rows(spark, tmp_path):
     assert tuples_of(pivot_search.search(index, rows, k=3)) == best_products(vectors, range(40), 3)
 
 
+def test_a_wave_reads_only_the_pivots_that_it_visits(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = 60 * np.eye(12, dtype=int)[np.arange(1200) % 12] + rng.integers(-2, 3, (1200, 12))
+    rows = table(spark, enumerate(vectors.tolist()), "vector", "int")
+    index, waves, score = pivot_search.build_index(rows, annulus_rows=8), [], pivot_search.tiles.score
+    monkeypatch.setattr(pivot_search.tiles, "score", lambda *sides: waves.append(sides[1]) or score(*sides))
+    assert tuples_of(pivot_search.search(index, rows.where("vec_id = 0"), k=2)) == best_products(vectors, [0], 2)
+    assert waves
+    for members in waves:
+        members.collect()
+        (read,) = scans(members, "members")
+        assert read["numPartitions"] < len(index.pivots) / 3 and read["numOutputRows"] < len(vectors) / 3
+
+
 def test_very_long_vectors_take_part(spark, tmp_path):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [5e7, 0.0]), (20, [0.0, 5e7]), (3, [0.0, 0.0, 3e38])]
     table(spark, rows, "embedding", "float").write.parquet(f"{tmp_path}/embeddings.parquet")
