@@ -26,6 +26,8 @@ from reelwright.operators.relational import number_rows, spread_if_small, union_
 
 # Weights and scores are whole numbers of such fractions of a natural logarithm, so no sum depends on its order.
 STEPS = 1000
+# A selection writes the remaining keys anew once it has discarded all but this share of the written ones.
+_REWRITTEN_SHARE = 1 / 8
 
 Key = tuple[int, int]
 
@@ -94,15 +96,19 @@ def gumbel_noise(seed: int) -> Column:
     return F.floor(-STEPS * F.log(-F.log(uniform)))
 
 
-def select_key(keys: DataFrame, place: int) -> Key:
+def select_key(keys: DataFrame, place: int, rewrite_above: int = 1 << 20) -> Key:
     """The key at ``place``, from 1, in the ascending order of a written table of ``(major, minor)``.
 
     A round is one scan without a shuffle, from which each partition sends at most three rows. It both counts the
-    keys on each side of the pivot and finds the medians for the next.
+    keys on each side of the pivot and finds the medians for the next. While the table has more than ``rewrite_above``
+    keys, it is now and then replaced by those that remain, so that all rounds together read each key only a few times.
     """
-    pivot, limits = None, {BELOW: F.lit(True), ABOVE: F.lit(True)}
+    pivot, limits, n_written, n_remaining = None, {BELOW: F.lit(True), ABOVE: F.lit(True)}, 0, 0
     while True:
         remaining = keys.where(limits[BELOW] & limits[ABOVE])
+        if n_written > rewrite_above and n_remaining <= _REWRITTEN_SHARE * n_written:
+            keys = remaining = staged(remaining.hint("rebalance"))
+            n_written = n_remaining
         schema = "side bigint, size bigint, major bigint, minor bigint"
         parts = remaining.mapInArrow(partial(sides, pivot=pivot), schema).collect()
         below, equal, above = (sum(part.size for part in parts if part.side == side) for side in (BELOW, EQUAL, ABOVE))
@@ -111,6 +117,7 @@ def select_key(keys: DataFrame, place: int) -> Key:
         if below < place <= below + equal:
             return pivot
         side, place = (BELOW, place) if place <= below else (ABOVE, place - below - equal)
+        n_written, n_remaining = n_written or above, below if side == BELOW else above
         if pivot:
             limits[side] = _below(pivot) if side == BELOW else _above(pivot)
         pivot = weighted_median([part for part in parts if part.side == side])

@@ -93,3 +93,19 @@ def test_selection_discards_a_quarter_each_round_however_uneven_the_partitions(s
         assert all(later <= 0.75 * earlier for earlier, later in zip(remaining, remaining[1:]))
     with pytest.raises(IndexError):
         resampling.select_key(table, 2001)
+
+
+def test_all_rounds_of_a_selection_read_each_key_only_a_few_times(spark, monkeypatch):
+    keys = resampling.staged(spark.range(6000, numPartitions=4).selectExpr("id * 7919 % 50 AS major", "id AS minor"))
+    tables, read, write, median = [6000], [6000], resampling.staged, resampling.weighted_median
+
+    def rewritten(rows):
+        rows = write(rows)
+        tables.append(rows.count())
+        read.append(tables[-1])
+        return rows
+
+    monkeypatch.setattr(resampling, "staged", rewritten)
+    monkeypatch.setattr(resampling, "weighted_median", lambda parts: read.append(tables[-1]) or median(parts))
+    assert resampling.select_key(keys, 301, rewrite_above=200) == sorted(map(tuple, keys.collect()))[300]
+    assert len(tables) == 3 and len(read) > 10 and sum(read) < 7 * 6000
