@@ -135,6 +135,23 @@ def work_done(spark):
     work["jobs"] = len(context.statusTracker().getJobIdsForGroup(group))
 
 
+@contextmanager
+def shuffled(spark):
+    """A dict that, after the block, holds the ``rows`` and the ``bytes`` that its jobs wrote to shuffles."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    moved["rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    moved["bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
