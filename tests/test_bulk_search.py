@@ -70,3 +70,63 @@ def test_a_bulk_search_shuffles_a_few_rows_per_vector(spark):
     expected = {query: [(item, float(scores[query, item])) for item in own] for query, own in enumerate(best)}
     assert_same_rows(found, brute_force.flat(expected))
     assert moved["rows"] <= 15 * len(matrix)
+
+
+def worded_vectors(count: int) -> tuple[pa.Table, pa.Table]:
+    """Queries and items of length 1, with up to 30 of 20,000 terms whose frequencies fall like those of words."""
+    drawn = (20_000 ** np.random.default_rng(0).random((count, 30))).astype(int)
+    held = [np.unique(own) for own in drawn]
+    weights = [np.log1p(own) / np.linalg.norm(np.log1p(own)) for own in held]
+    parts = {"terms": [own.astype(str).tolist() for own in held], "weights": weights}
+    parts["dense"] = pa.array([[]] * count, pa.list_(pa.float64()))
+    queries = pa.table({"query_id": range(count), "floor": [-np.inf] * count} | parts)
+    return queries, pa.table({"item_id": range(count), "members": [[n] for n in range(count)]} | parts)
+
+
+def test_a_query_scores_few_items_and_meets_few_postings(monkeypatch):
+    (queries, items), scored, met, totals = worded_vectors(20_000), [], {}, postings._Block.totals
+
+    def counted(block, chosen):
+        scored.append(chosen.sum() * block.tile.strip)
+        met[block] = sum(map(len, block.matched))
+        return totals(block, chosen)
+
+    monkeypatch.setattr(postings._Block, "totals", counted)
+    found = postings.best_of_tile(queries[:1000], items, 5, **asdict(INNER_PRODUCT))
+    terms, weights = (items[name].combine_chunks() for name in ("terms", "weights"))
+    numbers, owners, matches = terms.values.cast("int64").to_numpy(), terms.value_parent_indices().to_numpy(), 0
+    for query, listed in zip(range(0, 1000, 10), found["item_id"].to_numpy().reshape(1000, 5)[::10]):
+        asked = np.bincount(numbers[owners == query], weights[query].as_py(), 20_000)[numbers]
+        ticks = np.rint(np.bincount(owners, asked * weights.values.to_numpy()) * 1e9)
+        assert listed.tolist() == np.argsort(-ticks, kind="stable")[:5].tolist()
+        matches += 10 * np.count_nonzero(asked)
+    assert sum(scored) < 0.1 * 1000 * len(items)
+    assert sum(met.values()) < 0.02 * matches
+
+
+@pytest.mark.parametrize("metric", [INNER_PRODUCT, STEERED_PRODUCT, MANHATTAN, EUCLIDEAN], ids=str)
+@pytest.mark.parametrize("dimensions, n_common, most_matches", [(0, 0, 900), (0, 6, 90_000), (2, 6, 900), (2, 0, 9000)])
+def test_rare_terms_raised_floors_and_small_steps_are_exact(metric, dimensions, n_common, most_matches, monkeypatch):
+    for name, value in {"MAX_COMMON": n_common, "MOST_MATCHES": most_matches, "CROWD": 2}.items():
+        monkeypatch.setattr(postings, name, value)
+    test_pieces_of_any_size_equal_dense_arithmetic(metric, dimensions, 3, 299, monkeypatch)
+
+
+@pytest.mark.parametrize("n_common", [0, 256])
+def test_scores_closer_than_single_precision_keep_their_order(n_common, monkeypatch):
+    monkeypatch.setattr(postings, "MAX_COMMON", n_common)
+    chance, ids = np.random.default_rng(1), range(600)
+    matrix = chance.uniform(0.05, 0.2, 62) + chance.uniform(0, 2e-8, (600, 62))
+    queries = as_table(matrix * ([1] * 60 + [-50, 1]), query_id=ids, floor=[-np.inf] * 600)
+    items = as_table(matrix, item_id=ids, members=[[n] for n in ids])
+    found = postings.best_of_tile(queries, items, 3, **asdict(INNER_PRODUCT))
+    ticks = np.rint(matrix * ([1] * 60 + [-50, 1]) @ matrix.T * 1e9)
+    assert found["item_id"].to_pylist() == np.argsort(-ticks, kind="stable")[:, :3].ravel().tolist()
+
+
+def test_a_tile_without_terms_is_ranked_by_its_dense_values():
+    matrix, ids = np.hstack([np.eye(4, 60), [[1.0], [0.25], [0.5], [0.25]]]), range(4)
+    matrix[1:, :60] = 0
+    queries, items = as_table(matrix, query_id=ids, floor=[-np.inf] * 4), as_table(matrix, item_id=ids, members=ids)
+    found = postings.best_of_tile(queries[:2], items[1:], 2, **asdict(INNER_PRODUCT))
+    assert found["item_id"].to_pylist() == [2, 1, 2, 1]
