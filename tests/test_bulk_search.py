@@ -9,12 +9,12 @@ import pyarrow as pa
 import pytest
 
 from reelwright.kernels import pieces, postings
-from reelwright.search import sparse
+from reelwright.search import sparse, tiles
 from reelwright.search.metrics import EUCLIDEAN, INNER_PRODUCT, MANHATTAN, STEERED_PRODUCT
 from reelwright.search.term_index import Layout, TermIndex
 from tests import brute_force
 from tests.support import assert_same_rows, shuffled
-from tests.test_sparse_search import written
+from tests.test_sparse_search import VECTORS, written
 
 
 def tied_vectors(count: int, dimensions: int) -> np.ndarray:
@@ -130,3 +130,23 @@ def test_a_tile_without_terms_is_ranked_by_its_dense_values():
     queries, items = as_table(matrix, query_id=ids, floor=[-np.inf] * 4), as_table(matrix, item_id=ids, members=ids)
     found = postings.best_of_tile(queries[:2], items[1:], 2, **asdict(INNER_PRODUCT))
     assert found["item_id"].to_pylist() == [2, 1, 2, 1]
+
+
+def test_terms_reach_the_tiles_as_one_text_and_stay_distinct(spark, monkeypatch):
+    lists = [["a b"], ["a", "b"], ["a%20b"], [" "], [], ["%", "é"], ["a b", "%"], [" ", "a%20b", "b"]]
+    rows = [(n, own, [0.5] * len(own), [1] * len(own), []) for n, own in enumerate(lists)]
+    vectors, sent, scan = spark.createDataFrame(rows, VECTORS).coalesce(1), [], tiles.scan
+
+    def watched(queries, items, *rest):
+        sent.extend(dict(side.rows.dtypes)["terms"] for side in (queries, items))
+        return scan(queries, items, *rest)
+
+    monkeypatch.setattr(tiles, "scan", watched)
+    for limit in ("BULK_QUERIES", "BULK_PAIRS"):
+        monkeypatch.setattr(sparse, limit, 0)
+    index = partial(TermIndex.of, vectors.withColumnRenamed("id", "item_id"), INNER_PRODUCT)
+    found = sparse.nearest(vectors.selectExpr("*", "id AS query_id", "id AS skip_id"), index, 3)
+    scores = np.array([[len({*own} & {*other}) / 4 for other in lists] for own in lists])
+    expected = {query: brute_force.ranked(range(len(lists)), own, 3, {query}) for query, own in enumerate(scores)}
+    assert_same_rows(found, brute_force.flat(expected))
+    assert sent == ["string", "string"]
