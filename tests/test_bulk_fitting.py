@@ -1,4 +1,6 @@
-"""Fitting a model moves the catalog once."""
+"""Fitting a model moves the catalog once, and only the texts of its own type."""
+
+import random
 
 from reelwright.jobs.training import fit_catalog_model
 from reelwright.sources.inputs import Inputs
@@ -23,3 +25,13 @@ def test_a_fit_finds_the_first_records_once(spark, tmp_path):
     model, moved = fitted(spark, tmp_path, titles, "movie")
     assert_same_rows(model.vocabulary.select("term", "df"), [("space", 500), ("war", 500)])
     assert moved["rows"] < 2.5 * len(titles)
+
+
+def test_other_types_move_without_their_texts_and_still_count_as_first_records(spark, tmp_path):
+    chance = random.Random(3)
+    movies = [title(n, "movie", chance.randbytes(1000).hex()) for n in range(10, 210)]
+    first_as_series = [title(1, "series", "river ghost", id=10)]
+    later_as_series = [title(300, "series", "night", id=11), title(2, None, "love"), title(301, "series", "city", id=2)]
+    model, moved = fitted(spark, tmp_path, movies + first_as_series + later_as_series, "series")
+    assert_same_rows(model.items.select("id", "title", "overview"), [(10, "Title 1", "river ghost")])
+    assert moved["bytes"] < 0.1 * sum(len(movie["overview"]) for movie in movies)
