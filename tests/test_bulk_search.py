@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelwright.kernels import pieces, postings
 from reelwright.search import sparse, tiles
@@ -72,6 +73,23 @@ def test_a_bulk_search_shuffles_a_few_rows_per_vector(spark):
     assert moved["rows"] <= 15 * len(matrix)
 
 
+def test_an_index_of_several_cells_moves_each_vector_once(spark):
+    matrix = np.random.default_rng(2).random((300, 200))
+    matrix[100:110] = matrix[7]
+    items = written(spark, matrix)[1].withColumn("item_id", F.nullif("item_id", F.lit(50)))
+
+    def built(cell_bytes: int) -> tuple[TermIndex, int]:
+        with shuffled(spark) as moved:
+            index = TermIndex.of(items, INNER_PRODUCT, layout=Layout(cell_bytes=cell_bytes, saved_depth=4))
+        return index, moved["bytes"]
+
+    (whole, whole_bytes), (split, split_bytes) = built(32 << 20), built(100_000)
+    assert whole.vector_cells == 1 < split.vector_cells == len(split.vectors.inputFiles())
+    assert (split.count, split.most_copies) == (290, 4)
+    assert split.vectors.drop("cell").sort("item_id").collect() == whole.vectors.drop("cell").sort("item_id").collect()
+    assert split_bytes < 1.3 * whole_bytes
+
+
 def worded_vectors(count: int) -> tuple[pa.Table, pa.Table]:
     """Queries and items of length 1, with up to 30 of 20,000 terms whose frequencies fall like those of words."""
     drawn = (20_000 ** np.random.default_rng(0).random((count, 30))).astype(int)
