@@ -137,7 +137,10 @@ def work_done(spark):
 
 @contextmanager
 def shuffled(spark):
-    """A dict that, after the block, holds the ``rows`` and the ``bytes`` that its jobs wrote to shuffles."""
+    """A dict that, after the block, holds the ``rows`` and the ``bytes`` that its jobs wrote to shuffles.
+
+    ``file_rows`` and ``file_bytes`` are those that they wrote to files.
+    """
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, {}
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -150,6 +153,8 @@ def shuffled(spark):
     stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     moved["rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
     moved["bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
+    moved["file_rows"] = sum(stage.outputRecords() for stage in stages)
+    moved["file_bytes"] = sum(stage.outputBytes() for stage in stages)
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from reelwright.jobs.training import fit_catalog_model
+from reelwright.operators import evaluation
 from reelwright.operators.models import read_model
 from reelwright.sources.inputs import Inputs
-from tests.support import tuples_of, write_tables
+from tests.support import assert_same_rows, shuffled, tuples_of, write_tables
 from tests.test_bulk_fitting import title
 
 N_TITLES = 2100
@@ -48,3 +49,15 @@ def test_a_model_saved_with_plain_weights_has_the_same_vectors(spark, model, tmp
     plain = model.vectors.drop("factors")
     plain.write.parquet(f"{tmp_path}/model/vectors")
     assert tuples_of(read_model(spark, f"{tmp_path}/model").vectors, *plain.columns) == tuples_of(plain)
+
+
+def test_held_out_vectors_are_written_once(spark, tmp_path):
+    titles = [title(n, "movie", f"w{n % 7} w{n % 11}") for n in range(40)]
+    model = fit_catalog_model(Inputs(spark, write_tables(tmp_path, titles=titles)), "movie", holdout=0.3)
+    model.index().with_postings()
+    with shuffled(spark) as needed:
+        expected = evaluation.model_metrics(model.neighbours(model.vectorize(model.items.where("held_out"))), model)
+    with shuffled(spark) as moved:
+        found = evaluation.holdout_metrics(model)
+    assert_same_rows(found, tuples_of(expected))
+    assert moved["file_rows"] == needed["file_rows"]
