@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 from reelwright.jobs.training import fit_catalog_model
-from reelwright.operators import evaluation
+from reelwright.operators import evaluation, serving
 from reelwright.operators.models import read_model
 from reelwright.sources.inputs import Inputs
-from tests.support import assert_same_rows, shuffled, tuples_of, write_tables
-from tests.test_bulk_fitting import title
+from tests.support import assert_same_rows, frame, settings, shuffled, tuples_of, write_tables
+from tests.test_bulk_fitting import fitted, title
 
 N_TITLES = 2100
 
@@ -61,3 +61,24 @@ def test_held_out_vectors_are_written_once(spark, tmp_path):
         found = evaluation.holdout_metrics(model)
     assert_same_rows(found, tuples_of(expected))
     assert moved["file_rows"] == needed["file_rows"]
+
+
+def long_titles(count: int) -> list[dict]:
+    """Made-up movies, each with an overview of one word of its own that hardly compresses."""
+    chance = random.Random(1)
+    return [title(n, "movie", chance.randbytes(1000).hex()) for n in range(count)]
+
+
+def test_responses_are_not_shuffled_and_reach_all_requests_of_a_hot_query(spark, tmp_path, monkeypatch):
+    model, _ = fitted(spark, tmp_path, long_titles(180), "movie")
+    asked = [{"request_id": n, "content_type": "movie", "title": f"Title {min(n, 19)}"} for n in range(25)]
+    prepared = serving.prepare(frame(spark, "rec_requests", asked), model)
+    ranks = prepared.selectExpr("query_id", "seed_id", "explode(sequence(1, 9)) AS item_rank").distinct()
+    lists = ranks.selectExpr("*", "9 * seed_id + item_rank - 1 AS item_id", "0D AS similarity", "1D AS distance")
+    monkeypatch.setattr(serving, "score", lambda *_: lists.drop("seed_id"))
+    monkeypatch.setattr(serving, "REQUESTS_PER_PART", 2, raising=False)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), shuffled(spark) as moved:
+        found = serving.responses(prepared, model).collect()
+    expected = [(n, [f"Title {9 * min(n, 19) + place}" for place in range(9)]) for n in range(25)]
+    assert sorted((row.request_id, row.item_titles) for row in found) == expected
+    assert moved["bytes"] < 2.8 * 180 * 2000
