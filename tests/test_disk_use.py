@@ -82,3 +82,9 @@ def test_responses_are_not_shuffled_and_reach_all_requests_of_a_hot_query(spark,
     expected = [(n, [f"Title {9 * min(n, 19) + place}" for place in range(9)]) for n in range(25)]
     assert sorted((row.request_id, row.item_titles) for row in found) == expected
     assert moved["bytes"] < 2.8 * 180 * 2000
+
+
+def test_indexed_vectors_take_less_than_their_weights_and_keep_every_bit(model, weight_bytes):
+    indexed = model.index().vectors
+    assert tuples_of(indexed, "item_id", "weights") == tuples_of(model.vectors, "id", "weights")
+    assert 0 < stored_bytes(indexed.inputFiles()[0].partition("/cell=")[0]) < 0.8 * weight_bytes
