@@ -9,6 +9,8 @@ import pytest
 from reelwright.jobs.training import fit_catalog_model
 from reelwright.operators import evaluation, serving
 from reelwright.operators.models import read_model
+from reelwright.search.metrics import INNER_PRODUCT
+from reelwright.search.term_index import TermIndex
 from reelwright.sources.inputs import Inputs
 from tests.support import assert_same_rows, frame, settings, shuffled, tuples_of, write_tables
 from tests.test_bulk_fitting import fitted, title
@@ -88,3 +90,15 @@ def test_indexed_vectors_take_less_than_their_weights_and_keep_every_bit(model,
     indexed = model.index().vectors
     assert tuples_of(indexed, "item_id", "weights") == tuples_of(model.vectors, "id", "weights")
     assert 0 < stored_bytes(indexed.inputFiles()[0].partition("/cell=")[0]) < 0.8 * weight_bytes
+
+
+def test_postings_are_cut_from_vectors_that_moved_as_factors(spark, model):
+    def cut(index: TermIndex) -> tuple[int, int]:
+        with shuffled(spark) as moved:
+            (checksum,) = index._in_blocks().selectExpr("bit_xor(xxhash64(*))").first()
+        return checksum, moved["bytes"]
+
+    plain, plain_bytes = cut(TermIndex.of(model.index().items.drop("factors"), INNER_PRODUCT))
+    factored, factored_bytes = cut(model.index())
+    assert factored == plain
+    assert factored_bytes < 0.9 * plain_bytes
