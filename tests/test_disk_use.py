@@ -102,3 +102,12 @@ def test_postings_are_cut_from_vectors_that_moved_as_factors(spark, model):
     factored, factored_bytes = cut(model.index())
     assert factored == plain
     assert factored_bytes < 0.9 * plain_bytes
+
+
+def test_seeds_are_chosen_without_moving_their_texts(spark, tmp_path):
+    namesakes = [title(200, "movie", "later", title="TITLE 3"), title(201, "movie", "no id", title="Title 4", id=None)]
+    model, _ = fitted(spark, tmp_path, long_titles(100) + namesakes, "movie")
+    with shuffled(spark) as moved:
+        seeds = model.seeds()
+    assert_same_rows(seeds.select("lowered", "seed_id"), [(f"title {n}", None if n == 4 else n) for n in range(100)])
+    assert moved["bytes"] < 0.1 * 100 * 2000
