@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from reelwright.jobs.training import fit_catalog_model
-from reelwright.operators import evaluation, serving
+from reelwright.operators import evaluation, feedback, serving
 from reelwright.operators.models import read_model
 from reelwright.search.metrics import INNER_PRODUCT
 from reelwright.search.term_index import TermIndex
@@ -111,3 +111,13 @@ def test_seeds_are_chosen_without_moving_their_texts(spark, tmp_path):
         seeds = model.seeds()
     assert_same_rows(seeds.select("lowered", "seed_id"), [(f"title {n}", None if n == 4 else n) for n in range(100)])
     assert moved["bytes"] < 0.1 * 100 * 2000
+
+
+def test_shown_titles_are_struck_with_one_shuffle_of_the_lists(spark):
+    columns = "id DIV 20 AS query_id", "int(id % 20 + 1) AS item_rank", "id AS item_id", "0D AS score"
+    found = spark.range(1000).selectExpr(*columns, "string(id % 20 DIV 2) AS title")
+    prepared = spark.range(100).selectExpr("id % 50 AS query_id", "array('0', '0', 'other') AS shown_titles")
+    with shuffled(spark) as moved:
+        kept = tuples_of(feedback._without_shown(found, prepared, 2, 20), "query_id", "item_rank", "item_id")
+    assert kept == [(query, rank, 20 * query + rank + 1) for query in range(50) for rank in (1, 2)]
+    assert moved["rows"] < 1500
