@@ -12,6 +12,7 @@ from reelwright.operators.models import read_model
 from reelwright.search.metrics import INNER_PRODUCT
 from reelwright.search.term_index import TermIndex
 from reelwright.sources.inputs import Inputs
+from tests import brute_force
 from tests.support import assert_same_rows, frame, settings, shuffled, tuples_of, write_tables
 from tests.test_bulk_fitting import fitted, title
 
@@ -121,3 +122,11 @@ def test_shown_titles_are_struck_with_one_shuffle_of_the_lists(spark):
         kept = tuples_of(feedback._without_shown(found, prepared, 2, 20), "query_id", "item_rank", "item_id")
     assert kept == [(query, rank, 20 * query + rank + 1) for query in range(50) for rank in (1, 2)]
     assert moved["rows"] < 1500
+
+
+def test_queries_are_written_in_less_than_their_weights(spark, catalog, model, weight_bytes):
+    model.index()
+    with shuffled(spark) as moved:
+        found = model.neighbours(model.vectorize(model.items))
+    assert_same_rows(found.drop("distance"), brute_force.flat(brute_force.recommender(catalog, "movie").lists()))
+    assert 0 < moved["file_bytes"] < 0.8 * weight_bytes
