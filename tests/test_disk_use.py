@@ -130,3 +130,11 @@ def test_queries_are_written_in_less_than_their_weights(spark, catalog, model, w
         found = model.neighbours(model.vectorize(model.items))
     assert_same_rows(found.drop("distance"), brute_force.flat(brute_force.recommender(catalog, "movie").lists()))
     assert 0 < moved["file_bytes"] < 0.8 * weight_bytes
+
+
+def test_a_search_for_all_titles_writes_only_their_lists(spark, model):
+    model.index("euclidean")
+    with shuffled(spark) as moved:
+        lists = model.neighbours(metric="euclidean")
+    assert tuples_of(lists) == tuples_of(model.neighbours(model.vectors.drop("factors"), metric="euclidean"))
+    assert moved["file_rows"] == 9 * N_TITLES
