@@ -4,6 +4,7 @@ import random
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from reelwright.jobs.training import fit_catalog_model
@@ -138,3 +139,20 @@ def test_a_search_for_all_titles_writes_only_their_lists(spark, model):
         lists = model.neighbours(metric="euclidean")
     assert tuples_of(lists) == tuples_of(model.neighbours(model.vectors.drop("factors"), metric="euclidean"))
     assert moved["file_rows"] == 9 * N_TITLES
+
+
+@pytest.fixture(scope="module")
+def assessment(spark, model) -> tuple[list[tuple], dict]:
+    """The similarity within each title's list, and what finding it moved."""
+    lists = model.neighbours()
+    with shuffled(spark) as moved:
+        found = tuples_of(evaluation.list_quality(lists, model), "id", "intra_list_similarity")
+    return found, moved
+
+
+def test_listed_vectors_move_in_less_than_plain_vectors(catalog, assessment, weight_bytes):
+    (found, moved), truth = assessment, brute_force.recommender(catalog, "movie")
+    listed = {query: [item for item, _ in own] for query, own in truth.lists().items()}
+    within = {query: truth.cosines[np.ix_(own, own)][np.triu_indices(9, 1)] for query, own in listed.items()}
+    assert_same_rows(found, [(query, float(cosines.mean())) for query, cosines in within.items()])
+    assert moved["bytes"] < 1.15 * 9 * weight_bytes
