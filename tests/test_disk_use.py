@@ -156,3 +156,12 @@ def test_listed_vectors_move_in_less_than_plain_vectors(catalog, assessment, wei
     within = {query: truth.cosines[np.ix_(own, own)][np.triu_indices(9, 1)] for query, own in listed.items()}
     assert_same_rows(found, [(query, float(cosines.mean())) for query, cosines in within.items()])
     assert moved["bytes"] < 1.15 * 9 * weight_bytes
+
+
+def test_vectors_reach_their_tiles_in_compressed_parcels(spark, model, weight_bytes):
+    expected = tuples_of(model.neighbours().where("item_rank = 1"))
+    with shuffled(spark) as moved:
+        assert tuples_of(model.neighbours(n_neighbors=2)) == expected
+    # In a grid of two by two a vector goes to four tiles, and two of them give it a hit.
+    assert moved["rows"] < 3 * N_TITLES
+    assert moved["bytes"] < 0.7 * 4 * weight_bytes
