@@ -165,3 +165,13 @@ def test_vectors_reach_their_tiles_in_compressed_parcels(spark, model, weight_by
     # In a grid of two by two a vector goes to four tiles, and two of them give it a hit.
     assert moved["rows"] < 3 * N_TITLES
     assert moved["bytes"] < 0.7 * 4 * weight_bytes
+
+
+def test_terms_of_a_single_title_stay_out_of_the_lists_and_in_its_length(spark, tmp_path):
+    titles = [row | {"overview": f"{row['overview']} space"} for row in long_titles(100)]
+    model, _ = fitted(spark, tmp_path, titles, "movie")
+    lists = spark.range(100).selectExpr("id DIV 2 AS query_id", "int(id % 2 + 1) AS item_rank", "id AS item_id")
+    with shuffled(spark) as moved:
+        metrics = evaluation.model_metrics(lists, model).first()
+    assert metrics.intra_list_similarity == pytest.approx(1 / (1 + (np.log(101 / 2) + 1) ** 2))
+    assert moved["bytes"] < 0.2 * 100 * 2000
