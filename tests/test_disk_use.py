@@ -5,6 +5,7 @@ import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from reelwright.jobs.training import fit_catalog_model
@@ -175,3 +176,14 @@ def test_terms_of_a_single_title_stay_out_of_the_lists_and_in_its_length(spark,
         metrics = evaluation.model_metrics(lists, model).first()
     assert metrics.intra_list_similarity == pytest.approx(1 / (1 + (np.log(101 / 2) + 1) ** 2))
     assert moved["bytes"] < 0.2 * 100 * 2000
+
+
+def stored_columns(folder: str) -> list[pq.ColumnChunkMetaData]:
+    files = map(pq.read_metadata, Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    groups = (file.row_group(n) for file in files for n in range(file.num_row_groups))
+    return [group.column(n) for group in groups for n in range(group.num_columns)]
+
+
+def test_a_models_tables_are_compressed_tightly(model):
+    for table in ("items", "vocabulary", "vectors"):
+        assert {column.compression for column in stored_columns(f"{model.path}/{table}")} == {"ZSTD"}
