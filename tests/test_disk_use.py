@@ -187,3 +187,9 @@ def stored_columns(folder: str) -> list[pq.ColumnChunkMetaData]:
 def test_a_models_tables_are_compressed_tightly(model):
     for table in ("items", "vocabulary", "vectors"):
         assert {column.compression for column in stored_columns(f"{model.path}/{table}")} == {"ZSTD"}
+
+
+def test_indexes_and_saved_lists_are_compressed_tightly(model):
+    model.neighbours()
+    for bundle in ("index", "neighbours"):
+        assert {column.compression for column in stored_columns(f"{model.path}/{bundle}")} == {"ZSTD"}
