@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelwright.jobs.training import fit_catalog_model
-from reelwright.operators import evaluation, feedback, serving
+from reelwright.operators import evaluation, features, feedback, serving
 from reelwright.operators.models import read_model
 from reelwright.search.metrics import INNER_PRODUCT
 from reelwright.search.term_index import TermIndex
@@ -193,3 +193,10 @@ def test_indexes_and_saved_lists_are_compressed_tightly(model):
     model.neighbours()
     for bundle in ("index", "neighbours"):
         assert {column.compression for column in stored_columns(f"{model.path}/{bundle}")} == {"ZSTD"}
+
+
+def test_an_overview_is_stored_once(spark, tmp_path):
+    titles = [row | {"directors": ["Zoë 🎬"]} for row in long_titles(100)] + [title(100, "movie", "")]
+    model, _ = fitted(spark, tmp_path, titles, "movie")
+    assert tuples_of(model.items.drop("held_out")) == tuples_of(features.documents(frame(spark, "titles", titles)))
+    assert sum(column.total_uncompressed_size for column in stored_columns(f"{model.path}/items")) < 1.5 * 100 * 2000
