@@ -200,3 +200,10 @@ def test_an_overview_is_stored_once(spark, tmp_path):
     model, _ = fitted(spark, tmp_path, titles, "movie")
     assert tuples_of(model.items.drop("held_out")) == tuples_of(features.documents(frame(spark, "titles", titles)))
     assert sum(column.total_uncompressed_size for column in stored_columns(f"{model.path}/items")) < 1.5 * 100 * 2000
+
+
+def test_cosine_lists_are_saved_without_their_distances(model):
+    for lists in (model.neighbours(), model.saved_neighbours()):
+        assert lists.where("distance = 1 - similarity").count() == 9 * N_TITLES
+    saved = {column.path_in_schema for column in stored_columns(f"{model.path}/neighbours/cosine-10")}
+    assert saved == {"query_id", "item_rank", "item_id", "similarity"}
