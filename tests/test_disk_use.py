@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelwright.jobs.training import fit_catalog_model
 from reelwright.operators import evaluation, features, feedback, serving
@@ -207,3 +208,8 @@ def test_cosine_lists_are_saved_without_their_distances(model):
         assert lists.where("distance = 1 - similarity").count() == 9 * N_TITLES
     saved = {column.path_in_schema for column in stored_columns(f"{model.path}/neighbours/cosine-10")}
     assert saved == {"query_id", "item_rank", "item_id", "similarity"}
+
+
+def test_the_key_of_a_request_is_short_and_tells_requests_apart(spark):
+    keys = spark.range(20_000).select(serving.fingerprint(F.col("id") % 100, F.col("id") % 101).alias("key"))
+    assert tuple(keys.selectExpr("count(DISTINCT key)", "max(length(key))").first()) == (100 * 101, 16)
