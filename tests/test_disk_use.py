@@ -213,3 +213,16 @@ def test_cosine_lists_are_saved_without_their_distances(model):
 def test_the_key_of_a_request_is_short_and_tells_requests_apart(spark):
     keys = spark.range(20_000).select(serving.fingerprint(F.col("id") % 100, F.col("id") % 101).alias("key"))
     assert tuple(keys.selectExpr("count(DISTINCT key)", "max(length(key))").first()) == (100 * 101, 16)
+
+
+def test_only_the_rows_of_repeated_ids_are_shuffled_for_a_fit(spark, tmp_path):
+    twice = [title(200, "movie", "twice")] * 2
+    others = [title(201, "movie", "later", id=3), title(-1, "series", "first", id=4)]
+    without_id = [title(202, "movie", "first", id=None), title(203, "movie", "later", id=None)]
+    rows = long_titles(100) + twice + others + without_id
+    titles = Inputs(spark, write_tables(tmp_path, titles=rows)).read("titles")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 20_000}), shuffled(spark) as moved:
+        found = tuples_of(features.documents(titles, show_type="movie"))
+    assert found == tuples_of(features.documents(titles).where("show_type = 'movie'"))
+    assert len(found) == 101
+    assert moved["bytes"] < 0.2 * 100 * 2000
