@@ -226,3 +226,7 @@ def test_only_the_rows_of_repeated_ids_are_shuffled_for_a_fit(spark, tmp_path):
     assert found == tuples_of(features.documents(titles).where("show_type = 'movie'"))
     assert len(found) == 101
     assert moved["bytes"] < 0.2 * 100 * 2000
+
+
+def test_listed_vectors_move_in_compressed_parcels(assessment, weight_bytes):
+    assert assessment[1]["bytes"] < 0.6 * 9 * weight_bytes
