@@ -13,11 +13,12 @@ from reelwright.jobs.training import fit_catalog_model
 from reelwright.operators import evaluation, features, feedback, serving
 from reelwright.operators.models import read_model
 from reelwright.search.metrics import INNER_PRODUCT
-from reelwright.search.term_index import TermIndex
+from reelwright.search.term_index import Layout, TermIndex
 from reelwright.sources.inputs import Inputs
 from tests import brute_force
 from tests.support import assert_same_rows, frame, settings, shuffled, tuples_of, write_tables
 from tests.test_bulk_fitting import fitted, title
+from tests.test_sparse_search import written
 
 N_TITLES = 2100
 
@@ -230,3 +231,20 @@ def test_only_the_rows_of_repeated_ids_are_shuffled_for_a_fit(spark, tmp_path):
 
 def test_listed_vectors_move_in_compressed_parcels(assessment, weight_bytes):
     assert assessment[1]["bytes"] < 0.6 * 9 * weight_bytes
+
+
+def test_an_index_with_few_copies_moves_no_vector_and_any_other_moves_each_once(spark):
+    matrix = np.random.default_rng(2).random((300, 200))
+    matrix[100:110], matrix[51] = matrix[7], matrix[50]
+    items = written(spark, matrix)[1].withColumn("item_id", F.nullif("item_id", F.lit(50)))
+
+    def built(cell_bytes: int, broadcast_bytes: int) -> tuple[list, int]:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}), shuffled(spark) as moved:
+            index = TermIndex.of(items, INNER_PRODUCT, layout=Layout(cell_bytes=cell_bytes, saved_depth=4))
+        return index.vectors.drop("cell").sort("item_id").collect(), moved["bytes"]
+
+    whole, whole_bytes = built(32 << 20, -1)
+    (in_place, in_place_bytes), (by_cell, by_cell_bytes) = built(100_000, 20_000), built(100_000, -1)
+    assert in_place == by_cell == whole
+    assert in_place_bytes < 0.1 * whole_bytes
+    assert by_cell_bytes < 1.3 * whole_bytes
